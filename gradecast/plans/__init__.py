@@ -1,5 +1,6 @@
 """The batch jobs on the school records.
 
 A report takes a session and the folder that holds the tables, and returns a DataFrame. One that also writes its result
-takes an ``output_dir``. Where DuckDB can state a report, the statement that the tests compare it with lies in ``sql/``.
+takes an ``output_dir``. Where plain SQL can state a report, the ``*_sql`` module beside it holds the DuckDB statement
+that the tests compare it with.
 """
