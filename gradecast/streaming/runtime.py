@@ -13,6 +13,8 @@ from gradecast.functions.sql import ddl
 from gradecast.sources.csv_files import TEXT_OPTIONS, locate_lines
 from gradecast.sources.tables import TABLE_COLUMNS
 
+EXPORTS = "exports"
+
 # Every form id ever seen is state, so state lives on disk and only its changes are checkpointed.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,16 +65,24 @@ def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
                 spark.conf.set(key, value)
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+@dataclass(frozen=True)
+class Landing:
+    """The folder in which files arrive: CSV exports under ``exports``, and Parquet files under each table's name."""
+
+    spark: SparkSession
+    root: str
+    files_per_batch: int | None = None
 
+    def folder(self, source: str) -> str:
+        return f"{self.root.rstrip('/')}/{source}"
 
-def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream of rows of the named table."""
-    return _reader(spark, files_per_batch).schema(ddl(TABLE_COLUMNS[table])).parquet(folder)
+    def rows(self, table: str) -> DataFrame:
+        return self._reader().schema(ddl(TABLE_COLUMNS[table])).parquet(self.folder(table))
 
+    def lines(self) -> DataFrame:
+        folder = self.folder(EXPORTS)
+        return locate_lines(self._reader().options(**TEXT_OPTIONS).text(folder), folder)
 
-def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The CSV exports that land in a folder, as a stream of their lines."""
-    return locate_lines(_reader(spark, files_per_batch).options(**TEXT_OPTIONS).text(folder), folder)
+    def _reader(self) -> DataStreamReader:
+        reader = self.spark.readStream.option("recursiveFileLookup", "true")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader

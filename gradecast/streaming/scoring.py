@@ -8,11 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 from gradecast.functions.numeric import all_finite
 from gradecast.operators.linear import LinearModel
 from gradecast.plans.cohort import with_derived_features
+from gradecast.plans.scoring import fit_scoring_model, load_model, save_model
 from gradecast.sources.tables import FEATURES
-from gradecast.sources.versions import KeyedTable
+from gradecast.sources.versions import KeyedTable, VersionedTable
 from gradecast.streaming.runtime import StreamJob
 
 
+def pinned_model(job: StreamJob, data_dir: str) -> LinearModel:
+    """The model fitted before the job's first start, so that a restart never mixes two models' predictions."""
+    path = job.path("model")
+    if VersionedTable(job.spark, path).exists():
+        return load_model(job.spark, path)
+    model = fit_scoring_model(job.spark, data_dir)
+    save_model(job.spark, model, path)
+    return model
+
+
 def scored_forms(forms: DataFrame, model: LinearModel) -> DataFrame:
     """(student_id, submitted_at, submission_id, prediction) of the forms whose flags and numerics are all finite."""
     complete = with_derived_features(forms).where(all_finite(FEATURES.numbers))

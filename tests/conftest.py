@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from gradecast.operators.trees import BOOSTED, TREE_LEARNERS
 from gradecast.session import get_session
 from tests.support import made_up
 from tests.support.tables import Tables
@@ -40,3 +41,10 @@ def odd_tables(tmp_path_factory) -> Tables:
 @pytest.fixture(scope="session", params=["sample_tables", "odd_tables"])
 def tables(request) -> Tables:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def few_boosted_trees(monkeypatch) -> int:
+    """For tests of the jobs around the boosted model. The model itself is tested at its full size."""
+    monkeypatch.setitem(TREE_LEARNERS[BOOSTED][1], "maxIter", 4)
+    return 4
