@@ -8,7 +8,6 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from gradecast.plans import exports
 from gradecast.plans.catalog import REPORTS
@@ -27,11 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("gradecast").setLevel(logging.INFO)
-    result = arguments.run(get_session(), arguments)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    else:
-        result.show(SHOWN_ROWS, truncate=60)
+    arguments.run(get_session(), arguments).show(SHOWN_ROWS, truncate=60)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -63,6 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     load = command("load", _load)
     load.add_argument("--output", required=True, help="folder for the typed table and the quarantine")
+    load.add_argument("--infer-types", action="store_true", help="take names from the header and types from the data")
 
     report = command("report", _report, REPORTS)
     report.add_argument("--data", required=True, help="the folder that holds the tables")
@@ -70,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--seed", type=int, help="for reports that draw at random")
     report.add_argument("--mode", type=int, choices=(1, 2, 3), help="for reports with a choice of preprocessing")
 
-    stream = command("stream", _stream, STREAMS)
+    stream = command("stream", _stream, {name: job.start for name, job in STREAMS.items()})
     stream.add_argument("--data", required=True, help="the folder that holds the students table")
     stream.add_argument("--landing", required=True, help="the folder with one subfolder of arriving files per source")
     stream.add_argument("--state", required=True, help="folder for the job's checkpoint and tables")
@@ -99,6 +95,8 @@ def _profile(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Load CSV exports into a typed table and show the lines that were set aside."""
+    if arguments.infer_types:
+        return exports.load_undeclared_exports(spark, arguments.dataset, arguments.output)
     exports.load_exports(spark, arguments.dataset, arguments.output)
     return exports.quarantined_lines(spark, arguments.output)
 
@@ -116,7 +114,8 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return publish(result, arguments.output, arguments.name) if arguments.output else result
 
 
-def _stream(spark: SparkSession, arguments: argparse.Namespace) -> StreamingQuery:
-    """Run one streaming job."""
-    job = StreamJob(spark, arguments.state, arguments.interval)
-    return STREAMS[arguments.name](job, Landing(spark, arguments.landing, arguments.files_per_batch), arguments.data)
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Run one streaming job, and show its result once it has caught up."""
+    stream, job = STREAMS[arguments.name], StreamJob(spark, arguments.state, arguments.interval)
+    stream.start(job, Landing(spark, arguments.landing, arguments.files_per_batch), arguments.data).awaitTermination()
+    return stream.result(job)

@@ -1,5 +1 @@
-"""Builders of Spark SQL expressions.
-
-Feature expressions have hundreds of terms. They are written as SQL text, which reaches the JVM in one call,
-where the Column API would need several calls per term. Use them with ``selectExpr``, ``where`` or ``F.expr``.
-"""
+"""Column expressions, built from Spark's own functions so that they run in the JVM."""

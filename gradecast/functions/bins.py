@@ -2,45 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from gradecast.functions.numeric import as_double, is_finite
-from gradecast.functions.sql import double, identifier
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 N_BINS = 30
 
 
-@dataclass(frozen=True)
-class Bins:
-    """``count`` bins from ``low`` to ``high``; the last one includes its upper edge."""
-
-    low: float
-    high: float
-    count: int = N_BINS
-
-    @classmethod
-    def spanning(cls, low: float, high: float, count: int = N_BINS) -> Bins:
-        """Bins between two extremes; a constant column gets a range of one unit around its value."""
-        return cls(low - 0.5, high + 0.5, count) if low == high else cls(low, high, count)
-
-    def edge(self, number: int) -> float:
-        return self.low + number * (self.high - self.low) / self.count
-
-    def number_of(self, column: str, outer_bins: bool = False) -> str:
-        """A value's bin from 0, or null if it is not finite.
-
-        Values outside the range join the nearest bin, or with ``outer_bins`` get the numbers -1 and ``count``.
-        """
-        value, low, last = as_double(column), double(self.low), self.count - 1
-        below, above = (-1, self.count) if outer_bins else (0, last)
-        position = f"try_divide({value} - {low}, {double(self.high - self.low)}) * {double(self.count)}"
-        return (
-            f"CASE WHEN ({is_finite(column)}) IS NOT TRUE THEN NULL"
-            f" WHEN {value} < {low} THEN {below} WHEN {value} > {double(self.high)} THEN {above}"
-            f" ELSE CAST(least({double(last)}, {position}) AS INT) END"
-        )
+def bin_number(value: Column, low: Column, high: Column, n_bins: int = N_BINS) -> Column:
+    """A finite value's bin from 0. The last bin includes ``high``; values outside the range join the nearest bin."""
+    position = F.try_divide(value - low, high - low) * n_bins
+    return F.greatest(F.lit(0.0), F.least(F.lit(n_bins - 1.0), position)).cast("int")
 
 
-def week_start(column: str) -> str:
+def week_start(timestamp: Column) -> Column:
     """The Monday of a timestamp's week."""
-    return f"trunc(CAST({identifier(column)} AS DATE), 'week')"
+    return F.trunc(timestamp.cast("date"), "week")

@@ -1,52 +1,98 @@
-"""Strict CSV fields and numbers.
+"""Strict CSV lines, fields and numbers.
 
-Spark's CSV reader repairs stray quotes and accepts padded numbers, 'NaN' and '1d'. Deciding which lines to send back
-to a school needs the format to be exact, so it is stated here as patterns that run in the JVM.
+Spark's CSV parser repairs stray quotes and accepts padded numbers, 'NaN' and '1d'. Deciding which lines to send back
+to a school needs the format to be exact, so patterns judge a line first, and the parser only reads what they pass.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable, Mapping, Sequence
 
-from gradecast.functions.sql import double, text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Column types from narrowest to widest.
+from gradecast.functions.numeric import is_finite
+from gradecast.functions.sql import ddl
+
+# Column types from narrowest to widest. A type's width is its position here.
 TYPE_LADDER = ("int", "bigint", "double", "string")
+INT, BIGINT, DOUBLE, STRING = range(len(TYPE_LADDER))
+
+NO_FAULT, MALFORMED = 0, -1
+
+# Has Spark's parser read a doubled quote as one. Without the second option it takes NUL characters for escapes.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # The quantifiers are possessive, so that a field of any length is matched without backtracking.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_INT_RANGE = f"BETWEEN {-(2**31)} AND {2**31 - 1}"
+
+# Everyday numbers, which are too short to leave their type's range.
+_PLAIN_NUMBERS = {"int": r"-?[0-9]{1,9}+", "bigint": r"-?[0-9]{1,18}+", "double": r"-?[0-9]{1,18}+(?:\.[0-9]++)?+"}
+
+
+def is_well_formed(line: Column, n_fields: int) -> Column:
+    """Whether the line has exactly ``n_fields`` fields and no quote out of place."""
+    return _consists_of(line, [_FIELD] * n_fields)
 
 
-def split_fields(line: str) -> str:
-    """A line's fields without their quotes, or null if it has a quote out of place."""
-    quoted_fields = f"regexp_extract_all(concat({line}, ','), {text(f'({_FIELD}),')}, 1)"
-    unquoted = """IF(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
+def line_fault(line: Column, types: Sequence[str]) -> Column:
+    """``NO_FAULT``, ``MALFORMED``, or the number from 1 of the first field that is no value of its type.
+
+    One match clears nearly every line. Only the others are taken apart field by field.
+    """
     return (
-        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')"""
-        f" WHEN {line} RLIKE {text(_LINE)} THEN transform({quoted_fields}, field -> {unquoted}) END"
+        F.when(_consists_of(line, map(_plain_field, types)), NO_FAULT)
+        .when(is_well_formed(line, len(types)), _first_misfit(line, types))
+        .otherwise(MALFORMED)
     )
 
 
-def typed_value(field: str, data_type: str) -> str:
-    """A field as a value of one of the types in ``TYPE_LADDER``; null if it is empty or no such value."""
+def typed_record(line: Column, columns: Mapping[str, str]) -> Column:
+    """A faultless line as a struct of the ``columns`` (name to type). Empty fields are null."""
+    return F.from_csv(line, ddl(columns), DOUBLED_QUOTES)
+
+
+def text_record(line: Column, n_fields: int) -> Column:
+    """A well-formed line as a struct of unquoted text fields, which are named by their position from 0."""
+    return typed_record(line, {str(position): "string" for position in range(n_fields)})
+
+
+def type_widths(types: Iterable[str]) -> Column:
+    """A constant array of the types' positions in ``TYPE_LADDER``."""
+    return F.lit([TYPE_LADDER.index(data_type) for data_type in types])
+
+
+def needed_width(field: Column) -> Column:
+    """The width of the narrowest type that fits a text field; null for null."""
+    integer = field.try_cast("bigint")
+    whole = F.when(integer.between(-(2**31), 2**31 - 1), INT).when(integer.isNotNull(), BIGINT).otherwise(DOUBLE)
+    return F.when(field.rlike(_INTEGER), whole).when(field.rlike(_DECIMAL), DOUBLE).when(field.isNotNull(), STRING)
+
+
+def is_misfit(field: Column, needed: Column, declared: Column) -> Column:
+    """Whether a field of the ``needed`` width is no value of the ``declared`` one, as 16.5 is no int."""
+    overflows = (needed == DOUBLE) & (declared == DOUBLE) & ~is_finite(field.try_cast("double"))
+    return (needed > declared) | overflows
+
+
+def _consists_of(line: Column, field_patterns: Iterable[str]) -> Column:
+    return line.rlike(rf"\A{','.join(field_patterns)}\z")
+
+
+def _plain_field(data_type: str) -> str:
     if data_type not in TYPE_LADDER:
         raise ValueError(f"a CSV column is one of {', '.join(TYPE_LADDER)}, got {data_type!r}")
-    if data_type == "string":
-        return f"CASE WHEN {field} != '' THEN {field} END"
-    value = f"try_cast({field} AS {data_type})"
-    if data_type == "double":
-        return f"CASE WHEN {field} RLIKE {text(_DECIMAL)} AND abs({value}) < {double(math.inf)} THEN {value} END"
-    return f"CASE WHEN {field} RLIKE {text(_INTEGER)} THEN {value} END"
+    number = _PLAIN_NUMBERS.get(data_type)
+    return f'(?:{number}|"{number}"|""|)' if number else _FIELD
 
 
-def narrowest_type(field: str) -> str:
-    """The position in ``TYPE_LADDER`` of the first type that fits a field; null if it is empty."""
-    fits_int = f"try_cast({field} AS BIGINT) {_INT_RANGE}"
-    return (
-        f"CASE WHEN {field} RLIKE {text(_INTEGER)} THEN CASE {fits_int} WHEN true THEN 0 WHEN false THEN 1 ELSE 2 END"
-        f" WHEN {field} RLIKE {text(_DECIMAL)} THEN 2 WHEN {field} != '' THEN 3 END"
-    )
+def _first_misfit(line: Column, types: Sequence[str]) -> Column:
+    def misfits(record: Column) -> Column:
+        fields = F.array(*(record[str(position)] for position in range(len(types))))
+        return F.zip_with(fields, type_widths(types), lambda field, width: is_misfit(field, needed_width(field), width))
+
+    # Handing the record to a lambda has it parsed once, not once per field.
+    verdicts = F.transform(F.array(text_record(line, len(types))), misfits)[0]
+    return F.array_position(verdicts, True).cast("int")

@@ -8,36 +8,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from gradecast.functions.sql import double, identifier, text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from gradecast.functions.columns import column
+
+TRAIN, TEST = "train", "test"
 TRAIN_SHARE = 0.8
 N_FOLDS = 5
 
 
-def _uniform(purpose: str, keys: Sequence[str], seed: int) -> str:
+def _uniform(purpose: str, keys: Sequence[str], seed: int) -> Column:
     """A number in [0, 1). Draws for different purposes are independent even under one seed."""
-    hashed = f"xxhash64({text(purpose)}, {int(seed)}L, {', '.join(map(identifier, keys))})"
-    return f"shiftrightunsigned({hashed}, 11) / {double(2.0**53)}"
+    hashed = F.xxhash64(F.lit(purpose), F.lit(seed).cast("bigint"), *map(column, keys))
+    return F.shiftrightunsigned(hashed, 11) / 2.0**53
 
 
-def is_sampled(keys: Sequence[str], fraction: float, seed: int) -> str:
+def is_sampled(keys: Sequence[str], fraction: float, seed: int) -> Column:
     """True with probability ``fraction``. Under one seed, a smaller sample is part of every larger one."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"a sample fraction lies between 0 and 1, got {fraction}")
-    return f"{_uniform('sample', keys, seed)} < {double(fraction)}"
+    return _uniform("sample", keys, seed) < fraction
+
+
+def random_side(keys: Sequence[str], seed: int, train_share: float = TRAIN_SHARE) -> Column:
+    """``TRAIN`` with probability ``train_share``, otherwise ``TEST``."""
+    return F.when(_uniform("side", keys, seed) < train_share, TRAIN).otherwise(TEST)
 
 
-def random_side(keys: Sequence[str], seed: int, train_share: float = TRAIN_SHARE) -> str:
-    """'train' with probability ``train_share``, otherwise 'test'."""
-    return f"IF({_uniform('side', keys, seed)} < {double(train_share)}, 'train', 'test')"
+def on_side(side: str) -> Column:
+    """Whether a row's ``side`` column names the given side."""
+    return F.col("side") == side
 
 
-def random_fold(keys: Sequence[str], seed: int, n_folds: int = N_FOLDS) -> str:
+def random_fold(keys: Sequence[str], seed: int, n_folds: int = N_FOLDS) -> Column:
     """A fold number from 0, all equally likely."""
-    return f"CAST({_uniform('fold', keys, seed)} * {n_folds} AS INT)"
+    return (_uniform("fold", keys, seed) * n_folds).cast("int")
 
 
-def is_md5_test(key: str, seed: int, train_share: float = TRAIN_SHARE) -> str:
+def is_md5_test(key: str, seed: int, train_share: float = TRAIN_SHARE) -> Column:
     """A test-side draw that any other tool can repeat: the MD5 of 'seed|key' lies beyond the train share."""
     boundary = f"{int(train_share * 16**8):08x}"
-    return f"md5(concat('{int(seed)}|', {identifier(key)})) >= '{boundary}'"
+    return F.md5(F.concat(F.lit(f"{seed}|"), column(key))) >= boundary

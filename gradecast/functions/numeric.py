@@ -3,39 +3,54 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from gradecast.functions.sql import double, identifier, text
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from gradecast.functions import sql
+from gradecast.functions.columns import column
 
-def as_double(column: str) -> str:
-    return f"CAST({identifier(column)} AS DOUBLE)"
 
-
-def is_finite(column: str) -> str:
+def is_finite(value: Column) -> Column:
     """True for an ordinary number, false for NaN (which Spark orders above infinity) and infinities, null for null."""
-    return f"abs({as_double(column)}) < {double(math.inf)}"
+    return F.abs(value.cast("double")) < math.inf
 
 
-def all_finite(columns: Sequence[str]) -> str:
-    return " AND ".join(map(is_finite, columns)) or "true"
+def all_finite(rows: DataFrame, names: Sequence[str]) -> Column:
+    """True where all the named columns of ``rows`` are finite; otherwise false or null."""
+    return F.expr(" AND ".join(_finite_test(rows, name) for name in names) or "true")
 
 
-def finite_or_null(column: str) -> str:
-    return f"CASE WHEN {is_finite(column)} THEN {as_double(column)} END"
+def first_non_finite(rows: DataFrame, names: Sequence[str]) -> Column:
+    """The name of the first of these columns that is null, NaN or infinite; null if there is none."""
+    branches = " ".join(f"WHEN ({_finite_test(rows, name)}) IS NOT TRUE THEN {sql.text(name)}" for name in names)
+    return F.expr(f"CASE {branches} END")
 
 
-def first_non_finite(columns: Sequence[str], otherwise: str) -> str:
-    """The name of the first column that is null, NaN or infinite."""
-    branches = " ".join(f"WHEN ({is_finite(column)}) IS NOT TRUE THEN {text(column)}" for column in columns)
-    return f"CASE {branches} ELSE {text(otherwise)} END"
+def _finite_test(rows: DataFrame, name: str) -> str:
+    if isinstance(rows.schema[name].dataType, IntegralType):
+        return f"{sql.identifier(name)} IS NOT NULL"
+    return f"abs({sql.cast(name)}) < {sql.double(math.inf)}"
 
 
-def row_mean(columns: Sequence[str]) -> str:
+def row_mean(names: Sequence[str]) -> Column:
     """The mean of the columns, summed in the given order; null if any of them is."""
-    return f"({' + '.join(map(as_double, columns))}) / {double(len(columns))}"
+    return reduce(operator.add, (column(name).cast("double") for name in names)) / len(names)
 
 
-def mean_to_column_ratio(columns: Sequence[str], divisor: str) -> str:
+def mean_to_column_ratio(names: Sequence[str], divisor: str) -> Column:
     """The mean of the columns over another column; null where that one is zero."""
-    return f"try_divide({row_mean(columns)}, {as_double(divisor)})"
+    return F.try_divide(row_mean(names), column(divisor))
+
+
+def dot(left: Column, right: Column) -> Column:
+    """The dot product of two arrays of equal length."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def euclidean_length(vector: Column) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, element: total + element * element))

@@ -1,4 +1,8 @@
-"""Safe SQL text for names and constants."""
+"""Safe SQL text for names and constants.
+
+Every Column operation is a round trip to the JVM. The few expressions that have a term per feature are therefore
+written as text and parsed in one call.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +10,6 @@ import math
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ ,./()-]*")
 
 
@@ -16,6 +17,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def cast(name: str, data_type: str = "double") -> str:
+    """The named column as a value of the given type."""
+    return f"CAST({identifier(name)} AS {data_type})"
+
+
 def text(value: str) -> str:
     """A string constant. Anything but plain ASCII goes as UTF-8 bytes, out of reach of escapes and ${variables}."""
     if _PLAIN_TEXT.fullmatch(value):
@@ -36,20 +42,6 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
-def struct(fields: Mapping[str, str]) -> str:
-    return f"named_struct({', '.join(f'{text(name)}, {value}' for name, value in fields.items())})"
-
-
-def aliased(expressions: Mapping[str, str]) -> list[str]:
-    """Arguments for ``selectExpr``: each expression under its name."""
-    return [f"{expression} AS {identifier(name)}" for name, expression in expressions.items()]
-
-
-def as_columns(expressions: Mapping[str, str]) -> list[Column]:
-    """Arguments for ``agg`` or ``groupBy``: each expression under its name."""
-    return [F.expr(expression) for expression in aliased(expressions)]
-
-
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema from column names and their types."""
     return ", ".join(f"{identifier(name)} {data_type}" for name, data_type in columns.items())

@@ -1 +1 @@
-"""Reusable steps over any DataFrame. Tables, columns and parameters are arguments; nothing here knows about students."""
+"""Reusable steps over any DataFrame. Tables, columns and parameters are arguments; none of them is about students."""

@@ -8,28 +8,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradecast.functions.csv_fields import TYPE_LADDER, narrowest_type, split_fields, typed_value
-from gradecast.functions.sql import aliased, array, as_columns, identifier, text
-from gradecast.operators.reshape import with_blank_row
+from gradecast.functions import csv_fields
+from gradecast.functions.columns import column, named, texts
+from gradecast.functions.csv_fields import MALFORMED, NO_FAULT
+from gradecast.operators.reshape import at_position, column_name, with_blank_row
 from gradecast.sources.csv_files import LINE_COLUMNS
 
-_IS_DATA = "NOT is_header AND raw_line != ''"
-# The widest type that any field needs. A column without values is text.
-_INFERRED_TYPE = f"{array(map(text, TYPE_LADDER))}[coalesce(max({narrowest_type('field')}), {len(TYPE_LADDER) - 1})]"
+LOADED, REJECTED, SKIPPED = "loaded", "rejected", "skipped"
 
 
-def _evaluated_once(expression: str, name: str) -> str:
-    """Name an expression through a generator, which keeps later filters from being rewritten into copies of it."""
-    return f"explode(array({expression})) AS {name}"
+def has_status(status: str) -> Column:
+    return F.col("status") == status
 
 
-def _with_fields(lines: DataFrame, n_columns: int) -> DataFrame:
-    """Add ``fields``, which is null unless the line is a well-formed data line."""
-    split = _evaluated_once(f"CASE WHEN {_IS_DATA} THEN {split_fields('raw_line')} END", "fields")
-    return lines.selectExpr("*", split).withColumn("fields", F.expr(f"IF(size(fields) = {n_columns}, fields, NULL)"))
+def _is_data() -> Column:
+    return ~F.col("is_header") & (F.col("raw_line") != "")
+
+
+def valid_records(lines: DataFrame, columns: Mapping[str, str], keep: Sequence[Column | str] = ()) -> DataFrame:
+    """(``keep``..., ``columns``...) of the data lines that fit the declared ``columns`` (name to type)."""
+    line = F.col("raw_line")
+    valid = lines.where(_is_data() & (csv_fields.line_fault(line, list(columns.values())) == NO_FAULT))
+    return _unpacked(valid.select(*keep, csv_fields.typed_record(line, columns).alias("_record")))
 
 
 def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -38,22 +41,19 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     ``status`` is 'loaded', 'rejected', or 'skipped' for headers and empty lines. A rejected line has the ``reason``
     'malformed' or 'bad_number', and for the latter names its first faulty column in ``bad_column``.
     """
-    fields = {name: f"fields[{position}]" for position, name in enumerate(columns)}
-    values = {name: typed_value(fields[name], data_type) for name, data_type in columns.items()}
-    faults = " ".join(f"WHEN {identifier(name)} IS NULL AND {fields[name]} != '' THEN {text(name)}" for name in columns)
+    line, fault = F.col("raw_line"), F.col("_fault")
     verdict = {
-        "status": f"CASE WHEN NOT ({_IS_DATA}) THEN 'skipped'"
-        " WHEN fields IS NULL OR bad_column IS NOT NULL THEN 'rejected' ELSE 'loaded' END",
-        "reason": "CASE WHEN bad_column IS NOT NULL THEN 'bad_number'"
-        f" WHEN {_IS_DATA} AND fields IS NULL THEN 'malformed' END",
+        "bad_column": F.get(texts(columns), fault - 1),
+        "reason": F.when(fault == MALFORMED, "malformed").when(fault != NO_FAULT, "bad_number"),
+        "status": F.when(~_is_data(), SKIPPED).when(fault == NO_FAULT, LOADED).otherwise(REJECTED),
     }
-    return (
-        _with_fields(lines, len(columns))
-        .selectExpr("*", *aliased(values))
-        .selectExpr("*", _evaluated_once(f"CASE {faults} END", "bad_column"))
-        .selectExpr("*", *aliased(verdict))
-        .drop("fields", "is_header")
-    )
+    judged = lines.withColumn("_fault", F.when(_is_data(), csv_fields.line_fault(line, list(columns.values()))))
+    typed = judged.withColumn("_record", F.when(fault == NO_FAULT, csv_fields.typed_record(line, columns)))
+    return _unpacked(typed).withColumns(verdict).drop("_fault", "is_header")
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    return rows.select("*", "_record.*").drop("_record")
 
 
 def for_storage(parsed: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def for_storage(parsed: DataFrame) -> DataFrame:
 
     Written partitioned by status, this gives the typed table and the quarantine from a single parse.
     """
-    return parsed.withColumn("raw_line", F.expr("IF(status = 'loaded', NULL, raw_line)"))
+    return parsed.withColumn("raw_line", F.when(~has_status(LOADED), F.col("raw_line")))
 
 
 def stored_columns(columns: Mapping[str, str]) -> dict[str, str]:
@@ -69,68 +69,81 @@ def stored_columns(columns: Mapping[str, str]) -> dict[str, str]:
     return {**LINE_COLUMNS, **columns, "bad_column": "string", "reason": "string", "status": "string"}
 
 
-def loaded_rows(parsed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    return parsed.where("status = 'loaded'").selectExpr("file_name", *map(identifier, columns))
+def loaded_rows(stored: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The typed table among stored lines, with each row's ``file_name``."""
+    return stored.where(has_status(LOADED)).select("file_name", *map(column, columns))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """What a sender needs to mend each rejected line. ``parsed`` has a ``line_no``; see ``with_line_numbers``."""
-    return parsed.where("status = 'rejected'").select("file_name", "line_no", "reason", "bad_column", "raw_line")
+    return parsed.where(has_status(REJECTED)).select("file_name", "line_no", "reason", "bad_column", "raw_line")
 
 
 def with_line_numbers(stored: DataFrame) -> DataFrame:
     """Add ``line_no`` to stored lines that were read from files, from the number of lines in each earlier block."""
-    block = ["file_name", "from_line", "block_start"]
-    earlier = Window.partitionBy("file_name", "from_line").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    piece = ["file_name", "from_line"]
+    block = [*piece, "block_start"]
+    earlier = Window.partitionBy(*piece).orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stored.groupBy(*block).count().select(*block, F.sum("count").over(earlier).alias("_offset"))
-    line_no = F.expr("from_line + coalesce(_offset, 0) + block_row")
+    line_no = F.col("from_line") + F.zeroifnull("_offset") + F.col("block_row")
     return stored.join(offsets, block).withColumn("line_no", line_no).drop("_offset")
 
 
-def _one_row_per_field(lines: DataFrame, n_columns: int, keep: Mapping[str, str]) -> DataFrame:
-    """(``keep``..., position, field). Lines that are not well-formed give null fields, so their groups still show."""
+def _one_row_per_field(lines: DataFrame, n_columns: int, keep: Sequence[str] = ()) -> DataFrame:
+    """(``keep``..., is_well_formed, position, field, width). Other lines give null fields, so their groups show."""
+    line = F.col("raw_line")
+    record = F.when(_is_data() & csv_fields.is_well_formed(line, n_columns), csv_fields.text_record(line, n_columns))
     return (
-        _with_fields(lines, n_columns)
-        .selectExpr(*aliased(keep), "fields")
-        .selectExpr(*keep, f"posexplode(coalesce(fields, array_repeat(string(NULL), {n_columns}))) AS (position, field)")
+        lines.select(*keep, record.alias("record"))
+        .select(*keep, F.isnotnull("record").alias("is_well_formed"), F.array("record.*").alias("fields"))
+        .select(*keep, "is_well_formed", F.posexplode_outer("fields").alias("position", "field"))
+        .withColumn("width", csv_fields.needed_width(F.col("field")))
     )
 
 
+def _inferred_type() -> Column:
+    """The widest type that any field needs. A column without values is text."""
+    return texts(csv_fields.TYPE_LADDER)[F.coalesce(F.max("width"), F.lit(csv_fields.STRING))]
+
+
+def infer_types(lines: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """For each of the named columns, the narrowest type that fits its fields in all well-formed lines."""
+    fields = _one_row_per_field(with_blank_row(lines), len(names))
+    types = dict(fields.groupBy("position").agg(_inferred_type()).collect())
+    return {name: types[position] for position, name in enumerate(names)}
+
+
+def inferred_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """All well-formed data lines as a table of the named columns, under the types that ``infer_types`` finds."""
+    line = F.col("raw_line")
+    well_formed = lines.where(_is_data() & csv_fields.is_well_formed(line, len(names)))
+    return _unpacked(well_formed.select(csv_fields.typed_record(line, infer_types(lines, names)).alias("_record")))
+
+
 def infer_types_by_file(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Per file and column: the narrowest type that fits, the number of values, and how many miss the declared type."""
-    positions = {data_type: [] for data_type in columns.values()}
-    for position, data_type in enumerate(columns.values()):
-        positions[data_type].append(str(position))
-    misfit = " ".join(
-        f"WHEN position IN ({', '.join(numbers)}) THEN ({typed_value('field', data_type)}) IS NULL"
-        for data_type, numbers in positions.items()
-    )
+    declared = at_position(csv_fields.type_widths(columns.values()))
     totals = {
-        "data_type": _INFERRED_TYPE,
-        "n_values": "count_if(field != '')",
-        "n_misfits": f"count_if(field != '' AND CASE {misfit} END)",
+        "data_type": _inferred_type(),
+        "n_values": F.count("field"),
+        "n_misfits": F.count_if(csv_fields.is_misfit(F.col("field"), F.col("width"), declared)),
     }
-    return (
-        _one_row_per_field(lines, len(columns), {"file_name": "file_name"})
-        .groupBy("file_name", "position")
-        .agg(*as_columns(totals))
-        .selectExpr("file_name", f"{array(map(text, columns))}[position] AS column_name", *totals)
-    )
+    fields = _one_row_per_field(lines, len(columns), keep=["file_name"])
+    by_file = fields.groupBy("file_name", "position").agg(*named(totals))
+    return by_file.select("file_name", column_name(columns), *totals)
 
 
-def profile_sample(lines: DataFrame, names: Sequence[str], in_sample: str) -> DataFrame:
+def profile_sample(lines: DataFrame, names: Sequence[str], in_sample: Column) -> DataFrame:
     """Per column: the type inferred from all well-formed lines, and null and row counts of those ``in_sample``.
 
     Inference and profile share one pass.
     """
+    is_counted = F.col("is_well_formed") & F.col("in_sample")
     totals = {
-        "data_type": _INFERRED_TYPE,
-        "null_count": "count_if(kept AND field = '')",
-        "total_rows": "count_if(kept AND field IS NOT NULL)",
+        "data_type": _inferred_type(),
+        "null_count": F.count_if(is_counted & F.isnull("field")),
+        "total_rows": F.count_if(is_counted),
     }
-    return (
-        _one_row_per_field(with_blank_row(lines), len(names), {"kept": in_sample})
-        .groupBy("position")
-        .agg(*as_columns(totals))
-        .selectExpr(f"{array(map(text, names))}[position] AS column_name", *totals)
-    )
+    drawn = with_blank_row(lines.withColumn("in_sample", in_sample))
+    fields = _one_row_per_field(drawn, len(names), keep=["in_sample"])
+    return fields.groupBy("position").agg(*named(totals)).select(column_name(names), *totals)

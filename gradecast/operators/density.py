@@ -3,7 +3,7 @@
 Summing every row's kernel at every grid point would cost rows x points. Here all rows are first pooled into cells
 much narrower than the kernel, each cell standing at its centre of mass, and a cell is then spread over the grid points
 that its kernel reaches. Only cells are shuffled, and the result is within a fraction of a percent of the exact peak.
-Positions are measured in kernel deviations from the first grid point.
+Offsets are measured in kernel deviations from the first grid point.
 """
 
 from __future__ import annotations
@@ -12,18 +12,18 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from gradecast.functions.numeric import all_finite, as_double, finite_or_null
-from gradecast.functions.sql import aliased, as_columns, double, struct
-from gradecast.operators.reshape import melt
+from gradecast.functions.columns import column, named
+from gradecast.functions.numeric import all_finite
+from gradecast.operators.reshape import column_name, melt_numbers
 from gradecast.sources.frames import small_frame
 
 N_POINTS = 200
 UNSHADED_SHARE = 0.05
 
-_MARGIN = 3.0
+_SURFACE_MARGIN = 3.0
 _SINGULAR = 1e-12
 
 
@@ -42,13 +42,14 @@ class _Axis(NamedTuple):
 
     @property
     def step(self) -> float:
+        """The offset from one grid point to the next."""
         return self.spacing / self.bandwidth
 
-    def position(self, value: str) -> str:
-        return f"({value} - {double(self.start)}) / {double(self.bandwidth)}"
+    def offset(self, value: Column) -> Column:
+        return (value - self.start) / self.bandwidth
 
-    def value_at(self, point: str) -> str:
-        return f"{double(self.start)} + {point} * {double(self.spacing)}"
+    def value_at(self, point: Column) -> Column:
+        return point * self.spacing + self.start
 
 
 def _cell_width_and_reach(step: float) -> tuple[float, float]:
@@ -60,60 +61,60 @@ def _cell_width_and_reach(step: float) -> tuple[float, float]:
     return (1 / 8, 5.0) if step <= 1 else (1 / 64, 9.0)
 
 
-def _extent(value: str) -> str:
-    return struct(
-        {"n": f"count({value})", "low": f"min({value})", "high": f"max({value})", "deviation": f"stddev_samp({value})"}
-    )
+def _extent(name: str) -> Column:
+    statistics = {"n": F.count(name), "low": F.min(name), "high": F.max(name), "deviation": F.stddev_samp(name)}
+    return F.struct(*named(statistics))
 
 
-def _spread(cells: DataFrame, centre: str, step: str, reach: str, n_points: int, point: str) -> DataFrame:
-    """One row per cell and grid ``point`` within its reach, with the cell's ``weight`` scaled by the kernel."""
-    first = f"int(greatest(0, ceil(({centre} - {reach}) / {step})))"
-    last = f"int(least({n_points - 1}, floor(({centre} + {reach}) / {step})))"
-    reached = cells.selectExpr("*", f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL)) AS {point}")
-    return reached.withColumn("weight", F.expr(f"weight * exp(-0.5D * pow({point} * {step} - {centre}, 2))"))
+def _spread(cells: DataFrame, step: Column | float, reach: Column | float, n_points: int, point: str) -> DataFrame:
+    """One row per cell and grid ``point`` in reach of its ``centre``, with its ``weight`` scaled by the kernel."""
+    centre = F.col("centre")
+    first = F.greatest(F.lit(0), F.ceil((centre - reach) / step))
+    last = F.least(F.lit(n_points - 1), F.floor((centre + reach) / step))
+    reached = F.explode(F.when(first <= last, F.sequence(first, last).cast("array<int>")))
+    kernel = F.exp(-0.5 * (F.col(point) * step - centre) ** 2)
+    return cells.withColumn(point, reached).withColumn("weight", F.col("weight") * kernel)
 
 
-def density_curves(rows: DataFrame, columns: Sequence[str], n_points: int = N_POINTS) -> DataFrame:
+def density_curves(rows: DataFrame, names: Sequence[str], n_points: int = N_POINTS) -> DataFrame:
     """(column_name, point_no, x, bandwidth, density) from each column's smallest finite value to its largest.
 
     Columns without two different values have no curve. All columns share two passes over the rows.
     """
-    [extents] = rows.selectExpr(*(_extent(finite_or_null(column)) for column in columns)).collect()
-    axes = {
-        column: _Axis.covering(extent, dimensions=1, margin=0.0, n_points=n_points)
-        for column, extent in zip(columns, extents, strict=True)
-        if extent.n and extent.low < extent.high
-    }
-    sizes = {column: extent.n for column, extent in zip(columns, extents, strict=True)}
-    curves = small_frame(
-        rows.sparkSession,
-        [(column, sizes[column], *axis, axis.step, *_cell_width_and_reach(axis.step)) for column, axis in axes.items()],
-        "column_name string, n bigint, start double, spacing double, bandwidth double, step double, "
-        "width double, reach double",
-    )
-    grid = curves.selectExpr("*", f"explode(sequence(0, {n_points - 1})) AS point_no")
-    located = ["column_name", "point_no", "start + point_no * spacing AS x", "bandwidth"]
-    if not axes:
-        return grid.selectExpr(*located, "0D AS density")
-
-    in_cell_widths = {
-        column: f"{axis.position(finite_or_null(column))} / {double(_cell_width_and_reach(axis.step)[0])}"
-        for column, axis in axes.items()
-    }
+    values = melt_numbers(rows, names).where(F.isnotnull("value"))
     # The broadcast sides have one row per column, and one per column and grid point.
+    axes = _curve_axes(values, n_points)
+    offset = (F.col("value") - F.col("start")) / F.col("bandwidth")
     cells = (
-        melt(rows, in_cell_widths)
-        .groupBy("column_name", F.expr("floor(value)"))
-        .agg(*as_columns({"weight": "count(value)", "mean": "avg(value)"}))
-        .join(F.broadcast(curves), "column_name")
-        .where("weight > 0")
-        .selectExpr("*", "mean * width AS centre")
+        values.join(F.broadcast(axes), "position")
+        .groupBy("position", F.floor(offset / F.col("width")))
+        .agg(F.count("*").alias("weight"), F.avg(offset).alias("centre"))
+    )
+    spread = _spread(cells.join(F.broadcast(axes), "position"), F.col("step"), F.col("reach"), n_points, "point_no")
+    weights = spread.groupBy("position", "point_no").agg(F.sum("weight").alias("weight"))
+    grid = axes.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))))
+    return grid.join(F.broadcast(weights), ["position", "point_no"], "left").select(
+        column_name(names),
+        "point_no",
+        (F.col("start") + F.col("point_no") * F.col("spacing")).alias("x"),
+        "bandwidth",
+        (F.zeroifnull("weight") / (F.col("n") * F.col("bandwidth") * math.sqrt(math.tau))).alias("density"),
+    )
+
+
+def _curve_axes(values: DataFrame, n_points: int) -> DataFrame:
+    """The grid, kernel and cells of every melted column that has two different values."""
+    records = []
+    for position, extent in values.groupBy("position").agg(_extent("value")).collect():
+        if extent.low < extent.high:
+            axis = _Axis.covering(extent, dimensions=1, margin=0.0, n_points=n_points)
+            records.append((position, extent.n, *axis, axis.step, *_cell_width_and_reach(axis.step)))
+    return small_frame(
+        values.sparkSession,
+        sorted(records),
+        "position int, n bigint, start double, spacing double, bandwidth double, step double, "
+        "width double, reach double",
     )
-    spread = _spread(cells, "centre", "step", "reach", n_points, "point_no")
-    weights = spread.groupBy("column_name", "point_no").agg(F.expr("sum(weight) AS weight"))
-    density = f"coalesce(weight, 0) / (n * bandwidth * {double(math.sqrt(math.tau))}) AS density"
-    return grid.join(F.broadcast(weights), ["column_name", "point_no"], "left").selectExpr(*located, density)
 
 
 def density_surface(rows: DataFrame, x: str, y: str, n_points: int = N_POINTS) -> DataFrame:
@@ -123,27 +124,31 @@ def density_surface(rows: DataFrame, x: str, y: str, n_points: int = N_POINTS) -
     hold 5% of the total; y_low and y_high are the extremes of y. Points that all lie on one line give no rows.
     """
     spark = rows.sparkSession
-    points = rows.where(all_finite([x, y])).selectExpr(f"{as_double(x)} AS x", f"{as_double(y)} AS y")
-    [(across, up, covariance)] = points.selectExpr(_extent("x"), _extent("y"), "covar_samp(x, y)").collect()
+    points = rows.where(all_finite(rows, [x, y])).select(column(x).cast("double"), column(y).cast("double"))
+    points = points.toDF("x", "y")
+    [(across, up, covariance)] = points.agg(_extent("x"), _extent("y"), F.covar_samp("x", "y")).collect()
     both_vary = across.n > 2 and across.low < across.high and up.low < up.high
     correlation = covariance / (across.deviation * up.deviation) if both_vary else 1.0
     if 1 - correlation**2 < _SINGULAR:
         ddl = "ix int, iy int, x double, y double, density double, shaded boolean, y_low double, y_high double"
         return small_frame(spark, [], ddl)
 
-    x_axis, y_axis = (_Axis.covering(extent, 2, _MARGIN, n_points) for extent in (across, up))
+    x_axis, y_axis = (_Axis.covering(extent, 2, _SURFACE_MARGIN, n_points) for extent in (across, up))
     weights = _surface_weights(points, x_axis, y_axis, correlation, n_points)
     volume = across.n * math.tau * x_axis.bandwidth * y_axis.bandwidth * math.sqrt(1 - correlation**2)
-    grid = spark.range(n_points**2).selectExpr(f"int(id DIV {n_points}) AS ix", f"int(id % {n_points}) AS iy")
-    values = {"x": x_axis.value_at("ix"), "y": y_axis.value_at("iy"), "density": f"coalesce(weight, 0) / {double(volume)}"}
-    # The broadcast and the window both cover the grid, whose size is fixed.
-    marks = {
-        "shaded": f"sum(density) OVER (ORDER BY density) > {double(UNSHADED_SHARE)} * sum(density) OVER ()",
-        "y_low": double(up.low),
-        "y_high": double(up.high),
-    }
-    surface = grid.join(F.broadcast(weights), ["ix", "iy"], "left").selectExpr("ix", "iy", *aliased(values))
-    return surface.selectExpr("*", *aliased(marks))
+    point_no = F.col("id").cast("int")
+    grid = spark.range(n_points**2).select((point_no / n_points).cast("int"), point_no % n_points).toDF("ix", "iy")
+    # The broadcast and the windows cover the grid, whose size is fixed.
+    surface = grid.join(F.broadcast(weights), ["ix", "iy"], "left").select(
+        "ix",
+        "iy",
+        x_axis.value_at(F.col("ix")).alias("x"),
+        y_axis.value_at(F.col("iy")).alias("y"),
+        (F.zeroifnull("weight") / volume).alias("density"),
+    )
+    as_thin_or_thinner = F.sum("density").over(Window.orderBy("density"))
+    shaded = as_thin_or_thinner > UNSHADED_SHARE * F.sum("density").over(Window.partitionBy())
+    return surface.withColumns({"shaded": shaded, "y_low": F.lit(up.low), "y_high": F.lit(up.high)})
 
 
 def _surface_weights(points: DataFrame, x_axis: _Axis, y_axis: _Axis, correlation: float, n_points: int) -> DataFrame:
@@ -154,19 +159,16 @@ def _surface_weights(points: DataFrame, x_axis: _Axis, y_axis: _Axis, correlatio
     """
     thickness = math.sqrt(1 - correlation**2)
     u_step, v_step, tilt = x_axis.step, y_axis.step / thickness, correlation / thickness
-    width, reach = map(double, _cell_width_and_reach(max(u_step, v_step)))
-    u = x_axis.position("x")
-    v = f"{y_axis.position('y')} / {double(thickness)} - {double(tilt)} * {u}"
-    cells = (
-        points.selectExpr(f"{u} AS u", f"{v} AS v")
-        .groupBy(*as_columns({"u_cell": f"floor(u / {width})", "v_cell": f"floor(v / {width})"}))
-        .agg(*as_columns({"weight": "count(*)", "u": "avg(u)", "v": "avg(v)"}))
+    width, reach = _cell_width_and_reach(max(u_step, v_step))
+    u = x_axis.offset(F.col("x"))
+    v = y_axis.offset(F.col("y")) / thickness - u * tilt
+    cells = points.groupBy(F.floor(u / width), F.floor(v / width).alias("v_cell")).agg(
+        F.count("*").alias("weight"), F.avg(u).alias("centre"), F.avg(v).alias("v")
     )
-    centre = f"sum(weight * v) / sum(weight) + {double(tilt * u_step)} * ix"
+    mean_v = F.sum(F.col("weight") * F.col("v")) / F.sum("weight")
     strips = (
-        _spread(cells, "u", double(u_step), reach, n_points, "ix")
+        _spread(cells, u_step, reach, n_points, "ix")
         .groupBy("ix", "v_cell")
-        .agg(*as_columns({"centre": centre, "weight": "sum(weight)"}))
+        .agg((mean_v + F.col("ix") * (tilt * u_step)).alias("centre"), F.sum("weight").alias("weight"))
     )
-    spread = _spread(strips, "centre", double(v_step), reach, n_points, "iy")
-    return spread.groupBy("ix", "iy").agg(F.expr("sum(weight) AS weight"))
+    return _spread(strips, v_step, reach, n_points, "iy").groupBy("ix", "iy").agg(F.sum("weight").alias("weight"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.functions.sql import array, identifier, text
+from gradecast.functions.columns import column, texts
 from gradecast.operators.ordering import with_row_number
-from gradecast.operators.reshape import melt, with_blank_row
+from gradecast.operators.reshape import column_name, melt, with_blank_row
 from gradecast.spec import MAX_SLOTS, Slot, check_width
 
 
@@ -23,11 +23,12 @@ class Vocabulary(NamedTuple):
 
 def category_counts(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     """(column_name, category_value, n_rows), always with a row for null. All categories share one pass."""
-    counted = with_blank_row(rows.selectExpr(*map(identifier, categories), "true AS _counted"))
+    counted = with_blank_row(rows.select(*map(column, categories), F.lit(True).alias("_counted")))
     return (
-        melt(counted, {column: identifier(column) for column in categories}, keep=["_counted"])
-        .groupBy("column_name", F.expr("value AS category_value"))
-        .agg(F.expr("count(_counted) AS n_rows"))
+        melt(counted, categories, "string", keep=["_counted"])
+        .groupBy("position", F.col("value").alias("category_value"))
+        .agg(F.count("_counted").alias("n_rows"))
+        .select(column_name(categories), "category_value", "n_rows")
     )
 
 
@@ -38,7 +39,8 @@ def index_categories(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     """
     order = [F.isnull("category_value"), F.desc("n_rows"), F.col("category_value")]
     numbered = with_row_number(category_counts(rows, categories), order, "place", within=["column_name"])
-    return numbered.selectExpr("column_name", "int(place - 1) AS value_index", "category_value", "n_rows")
+    index = (F.col("place") - 1).cast("int")
+    return numbered.select("column_name", index.alias("value_index"), "category_value", "n_rows")
 
 
 def by_frequency(counts: Mapping[Slot, float], categories: Sequence[str]) -> tuple[Slot, ...]:
@@ -48,39 +50,36 @@ def by_frequency(counts: Mapping[Slot, float], categories: Sequence[str]) -> tup
 
 
 def learn_vocabulary(rows: DataFrame, categories: Sequence[str]) -> Vocabulary:
+    """The indicators of the values in ``rows``, for jobs that need no other statistic of them."""
     if not categories:
         return Vocabulary((), rows.count())
     # One value more than a vector may hold is enough to tell that there are too many.
     found = category_counts(rows, categories).limit(MAX_SLOTS + len(categories) + 1).collect()
-    counts = {Slot(column, value): n_rows for column, value, n_rows in found}
+    counts = {Slot(name, value): n_rows for name, value, n_rows in found}
     slots = by_frequency(counts, categories)
     check_width(len(slots))
     return Vocabulary(slots, sum(counts.values()) // len(categories))
 
 
 def values_of(slots: Sequence[Slot], category: str) -> list[str]:
+    """The category's values that have a slot, in slot order."""
     return [slot.value for slot in slots if slot.column == category and slot.is_indicator]
 
 
-def value_index(category: str, values: Sequence[str]) -> str:
-    """SQL for a value's position among ``values``; null and unknown values get the position after the last."""
-    if not values:
-        return "0"
-    branches = " ".join(f"WHEN {text(value)} THEN {position}" for position, value in enumerate(values))
-    return f"CASE {identifier(category)} {branches} ELSE {len(values)} END"
+def value_index(slots: Sequence[Slot], category: str) -> Column:
+    """The number from 0 of a row's value in the category; null and unknown values get the number after the last."""
+    values = values_of(slots, category)
+    place = F.array_position(texts(values), column(category))
+    return F.when(place > 0, place - 1).otherwise(len(values)).cast("int")
 
 
-def one_hot(category: str, values: Sequence[str]) -> str:
-    """SQL for an array with 1.0 at the value's position; all zeros for null and unknown values."""
-    indicators = array(f"IF({identifier(category)} = {text(value)}, 1D, 0D)" for value in values)
-    return f"CAST({indicators} AS ARRAY<DOUBLE>)"
+def one_hot(slots: Sequence[Slot], category: str) -> Column:
+    """An array with 1.0 at the row's ``value_index``; all zeros for null and unknown values."""
+    known = texts(values_of(slots, category))
+    return F.transform(known, lambda value: value.eqNullSafe(column(category)).cast("double"))
 
 
-def count_unseen(slots: Sequence[Slot], categories: Sequence[str]) -> str:
-    """SQL for the number of a row's categories whose value is neither null nor among the slots."""
-
-    def is_unseen(category: str) -> str:
-        values = values_of(slots, category)
-        return f"int({identifier(category)} IS NOT NULL AND {value_index(category, values)} = {len(values)})"
-
-    return " + ".join(map(is_unseen, categories)) or "0"
+def count_unseen(slots: Sequence[Slot], categories: Sequence[str]) -> Column:
+    """The number of a row's categories whose value is neither null nor among the slots."""
+    is_known = (F.array_contains(texts(values_of(slots, category)), column(category)) for category in categories)
+    return sum((F.when(~known, 1).otherwise(0) for known in is_known), F.lit(0))

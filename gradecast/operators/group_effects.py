@@ -12,11 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.functions.numeric import as_double
-from gradecast.functions.sql import array, as_columns, double, identifier, text
+from gradecast.functions import sql
+from gradecast.functions.columns import column, doubles
+from gradecast.functions.numeric import dot
 from gradecast.operators.linear import RIDGE, LinearModel, fit_linear
 from gradecast.operators.moments import Moments, summarise
 from gradecast.sources.storage import checkpoint
@@ -40,19 +41,18 @@ def ridge_with_group_effects(
     sums = checkpoint(_centred_sums(train, spec, group, moments))
     label_deviation = moments.deviation(ddof=0)[-1]
     if label_deviation == 0:
-        return GroupEffects(fit_linear(moments), sums.selectExpr(identifier(group), "n_train", "0D AS effect"))
+        return GroupEffects(fit_linear(moments), sums.select(column(group), "n_train", F.lit(0.0).alias("effect")))
 
     # One over the group's diagonal entry. A group that holds every row has a constant indicator, and so no effect.
-    l2, n = reg_param / label_deviation, moments.n_rows
-    inverse = f"IF(n_train = {n}, 0D, 1 / (n_train * (1 + {double(l2)} * (1 - n_train / {n}))))"
+    l2, size = reg_param / float(label_deviation), F.col("n_train")
+    inverse = F.when(size < moments.n_rows, 1 / (size * (1 + l2 * (1 - size / moments.n_rows)))).otherwise(0.0)
     offset, coefficients = _solve_reduced(moments, _weighted_products(sums, inverse, len(moments.slots) + 2), l2)
 
-    weights = (-offset, *-coefficients, 1.0)
-    residual_sum = " + ".join(f"{double(weight)} * sums[{position}]" for position, weight in enumerate(weights))
+    residual_sum = dot(F.col("sums"), doubles([-offset, *-coefficients, 1.0]))
     intercept = offset + moments.mean[-1] - moments.mean[:-1] @ coefficients
     return GroupEffects(
         LinearModel(moments.slots, coefficients, float(intercept)),
-        sums.selectExpr(identifier(group), "n_train", f"{inverse} * ({residual_sum}) AS effect"),
+        sums.select(column(group), "n_train", (inverse * residual_sum).alias("effect")),
     )
 
 
@@ -61,15 +61,15 @@ def _centred_sums(train: DataFrame, spec: FeatureSpec, group: str, moments: Mome
 
     def centred_sum(slot: Slot, mean: float) -> str:
         if slot.is_indicator:
-            return f"count_if({identifier(slot.column)} = {text(slot.value)}) - count(*) * {double(mean)}"
-        return f"sum({as_double(slot.column)} - {double(mean)})"
+            return f"count_if({sql.identifier(slot.column)} = {sql.text(slot.value)}) - count(*) * {sql.double(mean)}"
+        return f"sum({sql.cast(slot.column)} - {sql.double(mean)})"
 
-    sums = array(["double(count(*))", *map(centred_sum, (*moments.slots, Slot(spec.label)), moments.mean)])
-    grouped = train.where(f"{identifier(group)} IS NOT NULL").groupBy(identifier(group))
-    return grouped.agg(*as_columns({"n_train": "count(*)", "sums": sums}))
+    sums = F.expr(sql.array(["double(count(*))", *map(centred_sum, (*moments.slots, Slot(spec.label)), moments.mean)]))
+    grouped = train.where(column(group).isNotNull()).groupBy(column(group))
+    return grouped.agg(F.count("*").alias("n_train"), sums.alias("sums"))
 
 
-def _weighted_products(sums: DataFrame, weight: str, width: int) -> np.ndarray:
+def _weighted_products(sums: DataFrame, weight: Column, width: int) -> np.ndarray:
     """The total over all groups of ``weight`` times the outer product of their ``sums``."""
 
     def add_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,8 +79,8 @@ def _weighted_products(sums: DataFrame, weight: str, width: int) -> np.ndarray:
             total += (vectors.T * batch["weight"].to_numpy()) @ vectors
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    partials = sums.selectExpr("sums", f"{weight} AS weight").mapInArrow(add_products, "cell bigint, value double")
-    cells = partials.groupBy("cell").agg(F.expr("sum(value) AS value")).toArrow()
+    partials = sums.select("sums", weight.alias("weight")).mapInArrow(add_products, "cell bigint, value double")
+    cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     products = np.zeros((width, width))
     products.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
     return products

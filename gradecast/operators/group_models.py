@@ -12,10 +12,12 @@ from functools import partial
 from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from gradecast.functions.sql import identifier
+from gradecast.functions.columns import column
+from gradecast.functions.draws import TEST, TRAIN, on_side
 from gradecast.operators.linear import NEGLIGIBLE, RIDGE, Penalty, fit_linear, without_dust
 from gradecast.operators.moments import (
     Group,
@@ -33,10 +35,17 @@ LARGE_GROUP_ROWS = 50_000
 # Any group beyond the largest thousand holds at most a thousandth of the rows, and takes the ordinary way.
 _MAX_LARGE_GROUPS = 1000
 _RESULTS_PER_BATCH = 1000
-_RESULT_DDL = (
-    "key bigint, n_train bigint, n_test bigint, n_features int, intercept double, rmse_train double, rmse_test double"
+_RESULT = pa.schema(
+    {
+        "key": pa.int64(),
+        "n_train": pa.int64(),
+        "n_test": pa.int64(),
+        "n_features": pa.int32(),
+        "intercept": pa.float64(),
+        "rmse_train": pa.float64(),
+        "rmse_test": pa.float64(),
+    }
 )
-_RESULT_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.float64())
 
 _Pieces = Iterator[tuple[Group, Moments]]
 
@@ -53,24 +62,24 @@ def ridge_per_group(
     Returns (``group``, n_train, n_test, n_features, intercept, rmse_train, rmse_test) for each group that has a
     training row. Rows without a group are left out.
     """
-    key, sides = identifier(group), ["side = 'train'", "side = 'test'"]
-    rows = rows.where(f"{key} IS NOT NULL")
+    key, sides = column(group), [on_side(TRAIN), on_side(TEST)]
+    rows = rows.where(key.isNotNull())
     large = _largest_groups(rows, key, large_group_rows)
-    is_large = f"{key} IN ({', '.join(map(str, large))})" if large else "false"
+    is_large = key.isin(large)
 
-    def fitted(records: DataFrame, by: str, read: Callable[[Iterator[pa.RecordBatch]], _Pieces]) -> DataFrame:
-        in_order = records.repartition(by).sortWithinPartitions(by)
-        return in_order.mapInArrow(partial(_fit_groups, read, spec, penalty), _RESULT_DDL)
+    def fitted(records: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], _Pieces]) -> DataFrame:
+        in_order = records.repartition("key").sortWithinPartitions("key")
+        return in_order.mapInArrow(partial(_fit_groups, read, spec, penalty), from_arrow_schema(_RESULT))
 
-    ordinary = tag_rows(rows.where(f"NOT ({is_large})"), spec, sides, key)
-    results = fitted(ordinary, "_key", partial(from_tagged_rows, spec=spec))
+    ordinary = tag_rows(rows.where(~is_large), spec, sides, key)
+    results = fitted(ordinary, partial(from_tagged_rows, spec=spec))
     if large:
-        results = results.union(fitted(partial_moments(rows.where(is_large), spec, sides, key), "key", from_batches))
+        results = results.union(fitted(partial_moments(rows.where(is_large), spec, sides, key), from_batches))
     return results.withColumnRenamed("key", group)
 
 
-def _largest_groups(rows: DataFrame, key: str, min_rows: int) -> list[int]:
-    sizes = rows.groupBy(F.expr(f"{key} AS key")).count().where(f"count >= {min_rows}")
+def _largest_groups(rows: DataFrame, key: Column, min_rows: int) -> list[int]:
+    sizes = rows.groupBy(key.alias("key")).count().where(F.col("count") >= min_rows)
     return [size.key for size in sizes.orderBy(F.desc("count")).limit(_MAX_LARGE_GROUPS).collect()]
 
 
@@ -80,10 +89,9 @@ def _fit_groups(
     penalty: Penalty,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    names = [field.split()[0] for field in _RESULT_DDL.split(",")]
     for results in batched(_evaluations(read(batches), spec, penalty), _RESULTS_PER_BATCH):
-        columns = zip(zip(*results, strict=True), _RESULT_TYPES, strict=True)
-        yield pa.record_batch([pa.array(values, kind, from_pandas=True) for values, kind in columns], names=names)
+        columns = [pa.array(values, from_pandas=True) for values in zip(*results, strict=True)]
+        yield pa.record_batch(columns, schema=_RESULT)
 
 
 def _evaluations(pieces: _Pieces, spec: FeatureSpec, penalty: Penalty) -> Iterator[tuple]:

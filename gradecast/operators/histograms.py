@@ -2,66 +2,89 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradecast.functions.bins import N_BINS, Bins
-from gradecast.functions.numeric import as_double, finite_or_null
-from gradecast.functions.sql import array, as_columns, identifier, struct, text
-from gradecast.operators.reshape import melt, with_blank_row
+from gradecast.functions.bins import N_BINS, bin_number
+from gradecast.functions.columns import column, doubles, named
+from gradecast.operators.reshape import at_position, column_name, melt, melt_numbers
 from gradecast.sources.frames import small_frame
 
 
-def fit_bins(rows: DataFrame, columns: Sequence[str], n_bins: int = N_BINS) -> dict[str, Bins]:
-    """Bins between the finite extremes of each column that has any, found in one pass."""
-    values = [finite_or_null(column) for column in columns]
-    [extremes] = rows.selectExpr(*(f"array(min({value}), max({value}))" for value in values)).collect()
-    return {
-        column: Bins.spanning(low, high, n_bins)
-        for column, (low, high) in zip(columns, extremes, strict=True)
-        if low is not None
-    }
+@dataclass(frozen=True)
+class Bins:
+    """``count`` bins of equal width for each column in ``ranges``, from its low end to its high end."""
+
+    ranges: Mapping[str, tuple[float, float]]
+    count: int = N_BINS
+
+    @classmethod
+    def fit(cls, rows: DataFrame, names: Sequence[str], count: int = N_BINS) -> Bins:
+        """Between the finite extremes of each column that has any. A constant gets one unit around its value."""
+        extremes = melt_numbers(rows, names).groupBy("position").agg(F.min("value"), F.max("value"))
+        ranges = {
+            names[position]: (low, high) if low < high else (low - 0.5, high + 0.5)
+            for position, low, high in sorted(extremes.collect())
+            if low is not None
+        }
+        return cls(ranges, count)
+
+    def assign(self, rows: DataFrame, keep: Sequence[Column | str] = (), outer_bins: bool = False) -> DataFrame:
+        """(``keep``..., position, value, bin) for every finite value; ``position`` counts the columns in ``ranges``.
+
+        Values outside their range join the nearest bin, or with ``outer_bins`` get the numbers -1 and ``count``.
+        """
+        value = F.col("value")
+        low = at_position(doubles(low for low, _ in self.ranges.values()))
+        high = at_position(doubles(high for _, high in self.ranges.values()))
+        number = bin_number(value, low, high, self.count)
+        if outer_bins:
+            number = F.when(value < low, -1).when(value > high, self.count).otherwise(number)
+        return melt_numbers(rows, self.ranges, keep).where(value.isNotNull()).withColumn("bin", number)
 
+    def edges(self, spark: SparkSession) -> DataFrame:
+        """(position, bin, bin_low, bin_high) for every bin."""
+        records = [
+            (position, number, *(low + edge * (high - low) / self.count for edge in (number, number + 1)))
+            for position, (low, high) in enumerate(self.ranges.values())
+            for number in range(self.count)
+        ]
+        return small_frame(spark, records, "position int, bin int, bin_low double, bin_high double")
 
-def histograms(rows: DataFrame, columns: Sequence[str], n_bins: int = N_BINS) -> DataFrame:
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        records = [(position, name, *ends, self.count) for position, (name, ends) in enumerate(self.ranges.items())]
+        return small_frame(spark, records, "position int, column_name string, low double, high double, n_bins int")
+
+    @classmethod
+    def from_frame(cls, table: DataFrame) -> Bins:
+        records = sorted(table.collect())
+        ranges = {record.column_name: (record.low, record.high) for record in records}
+        return cls(ranges, records[0].n_bins if records else N_BINS)
+
+
+def histograms(rows: DataFrame, names: Sequence[str], n_bins: int = N_BINS) -> DataFrame:
     """(column_name, bin, bin_low, bin_high, n_rows) over each column's finite values, empty bins included."""
-    bins = fit_bins(rows, columns, n_bins)
-    edges = small_frame(
-        rows.sparkSession,
-        [(column, n, fitted.edge(n), fitted.edge(n + 1)) for column, fitted in bins.items() for n in range(n_bins)],
-        "column_name string, bin int, bin_low double, bin_high double",
-    )
-    if not bins:
-        return edges.selectExpr("*", "0L AS n_rows")
-    binned = melt(rows, {column: fitted.number_of(column) for column, fitted in bins.items()})
-    counts = binned.withColumnRenamed("value", "bin").groupBy("column_name", "bin").count()
+    bins = Bins.fit(rows, names, n_bins)
+    counts = bins.assign(rows).groupBy("position", "bin").count()
     # The broadcast side has one row per column and bin at most.
-    return edges.join(F.broadcast(counts), ["column_name", "bin"], "left").selectExpr(
-        "column_name", "bin", "bin_low", "bin_high", "coalesce(count, 0) AS n_rows"
-    )
+    filled = bins.edges(rows.sparkSession).join(F.broadcast(counts), ["position", "bin"], "left")
+    return filled.select(column_name(bins.ranges), "bin", "bin_low", "bin_high", F.zeroifnull("count").alias("n_rows"))
 
 
 def binned_response(rows: DataFrame, features: Sequence[str], label: str, n_bins: int = N_BINS) -> DataFrame:
     """How the label moves along each feature: its mean and deviation in every occupied bin."""
-    bins = fit_bins(rows, features, n_bins)
-    placed = array(
-        struct({"feature_name": text(feature), "bin": _bin_or_null(bins, feature), "value": as_double(feature)})
-        for feature in features
-    )
+    bins = Bins.fit(rows, features, n_bins)
     statistics = {
-        "n_rows": "count(*)",
-        "mean_value": "avg(value)",
-        f"mean_{label}": "avg(label)",
-        f"std_{label}": "stddev_samp(label)",
+        "n_rows": F.count("*"),
+        "mean_value": F.avg("value"),
+        f"mean_{label}": F.avg("label"),
+        f"std_{label}": F.stddev_samp("label"),
     }
-    return (
-        rows.selectExpr(f"{as_double(label)} AS label", f"inline({placed})")
-        .where("bin IS NOT NULL")
-        .groupBy("feature_name", "bin")
-        .agg(*as_columns(statistics))
-    )
+    by_bin = bins.assign(rows, keep=[column(label).alias("label")]).groupBy("position", "bin").agg(*named(statistics))
+    return by_bin.select(column_name(bins.ranges).alias("feature_name"), "bin", *map(column, statistics))
 
 
 def drift(baseline: DataFrame, recent: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
@@ -70,34 +93,30 @@ def drift(baseline: DataFrame, recent: DataFrame, categories: Sequence[str], num
     A category is compared value by value, null included. A number is compared by its finite values on the baseline's
     bins. The distance is 0 for equal shares, 1 for disjoint ones, and null if either side has no values.
     """
-    bins = fit_bins(baseline, numbers) if numbers else {}
-    # A column that the baseline never fills has no range, but its recent values are still counted.
-    bins = {column: bins.get(column, Bins(0.0, 1.0)) for column in numbers}
-    groups = [{"column_name": text(column), "bin": "0", "value": identifier(column)} for column in categories]
-    groups += [
-        {"column_name": text(column), "bin": fitted.number_of(column), "value": "string(NULL)"}
-        for column, fitted in bins.items()
-    ]
-    compared = list(map(identifier, [*categories, *numbers]))
-    both = baseline.selectExpr(*compared, "false AS is_recent").union(recent.selectExpr(*compared, "true"))
-    sizes = {
-        "in_baseline": "count_if(bin IS NOT NULL AND NOT is_recent)",
-        "in_recent": "count_if(bin IS NOT NULL AND is_recent)",
-    }
-    counts = (
-        with_blank_row(both)
-        .selectExpr("is_recent", f"inline({array(map(struct, groups))})")
-        .groupBy("column_name", "bin", "value")
-        .agg(*as_columns(sizes))
+    sizes = _group_sizes(baseline, recent, categories, numbers)
+    totals = sizes.groupBy("column_name").agg(
+        F.sum("in_baseline").alias("n_baseline"), F.sum("in_recent").alias("n_recent")
     )
-    totals = counts.groupBy("column_name").agg(
-        *as_columns({"n_baseline": "sum(in_baseline)", "n_recent": "sum(in_recent)"})
-    )
-    distance = "sum(abs(try_divide(in_baseline, n_baseline) - try_divide(in_recent, n_recent))) / 2 AS distance"
+    gap = F.abs(F.try_divide("in_baseline", "n_baseline") - F.try_divide("in_recent", "n_recent"))
     # The broadcast side has one row per column.
-    joined = counts.join(F.broadcast(totals), "column_name")
-    return joined.groupBy("column_name", "n_baseline", "n_recent").agg(F.expr(distance))
+    shares = sizes.join(F.broadcast(totals), "column_name")
+    return shares.groupBy("column_name", "n_baseline", "n_recent").agg((F.sum(gap) / 2).alias("distance"))
 
 
-def _bin_or_null(bins: dict[str, Bins], column: str) -> str:
-    return bins[column].number_of(column) if column in bins else "int(NULL)"
+def _group_sizes(
+    baseline: DataFrame, recent: DataFrame, categories: Sequence[str], numbers: Sequence[str]
+) -> DataFrame:
+    """(column_name, in_baseline, in_recent) for each category value and each bin, and an empty group per column."""
+    # A column that the baseline never fills has no range, but its recent values are still counted.
+    bins = Bins({**dict.fromkeys(numbers, (0.0, 1.0)), **Bins.fit(baseline, numbers).ranges})
+    compared = [column(name) for name in (*categories, *numbers)]
+    both = baseline.select(*compared, F.lit(False).alias("is_recent")).union(recent.select(*compared, F.lit(True)))
+    counts = {"in_baseline": F.count_if(~F.col("is_recent")), "in_recent": F.count_if("is_recent")}
+    by_value = melt(both, categories, "string", keep=["is_recent"]).groupBy("position", "value").agg(*named(counts))
+    by_bin = bins.assign(both, keep=["is_recent"]).groupBy("position", "bin").agg(*named(counts))
+    empty_groups = [(name, 0, 0) for name in (*categories, *numbers)]
+    return (
+        small_frame(baseline.sparkSession, empty_groups, "column_name string, in_baseline bigint, in_recent bigint")
+        .union(by_value.select(column_name(categories), *counts))
+        .union(by_bin.select(column_name(numbers), *counts))
+    )

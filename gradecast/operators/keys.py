@@ -5,35 +5,56 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradecast.functions.sql import identifier
+from gradecast.functions.columns import column
+from gradecast.sources.versions import MAX_VERSIONS, VersionedTable
 
 
 def latest_per_key(rows: DataFrame, key: str, sequence: Sequence[str]) -> DataFrame:
     """Each key's last row by the ``sequence`` columns.
 
-    This is an aggregate and not a window, so every task sends one row per key however many versions the key has.
+    Spark applies a limit on a row number before the shuffle too, so every task sends one row per key however many
+    versions the key has.
     """
-    others = [column for column in rows.columns if column != key and column not in sequence]
-    latest = F.expr(f"max(struct({', '.join(map(identifier, [*sequence, *others]))})) AS _latest")
-    restored = [identifier(column) if column == key else f"_latest.{identifier(column)}" for column in rows.columns]
-    return rows.groupBy(identifier(key)).agg(latest).selectExpr(*restored)
+    newest_first = Window.partitionBy(column(key)).orderBy(*(column(name).desc() for name in sequence))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
 
 
 def changed_rows(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """The updates whose key is new or whose stored row differs."""
-    same = [
-        f"stored.{identifier(column)} {'=' if column == key else '<=>'} updates.{identifier(column)}"
-        for column in updates.columns
-    ]
-    return updates.alias("updates").join(stored.alias("stored"), F.expr(" AND ".join(same)), "left_anti")
+    whole_row = F.struct(*map(column, updates.columns))
+    known = stored.select(column(key), whole_row.alias("_row"))
+    return updates.withColumn("_row", whole_row).join(known, [key, "_row"], "left_anti").drop("_row")
 
 
 def merge_by_key(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """The stored rows with each update replacing or adding the row of its key. Both sides have one row per key."""
-    return stored.join(updates.select(identifier(key)), key, "left_anti").unionByName(updates)
+    """One row per key: its update if it has one, otherwise its stored row. Either side may hold copies of a row."""
+    both = stored.withColumn("_is_update", F.lit(False)).unionByName(updates.withColumn("_is_update", F.lit(True)))
+    return latest_per_key(both, key, ["_is_update"]).drop("_is_update")
+
+
+class KeyedTable:
+    """A stored table with one row per key, in which the row that comes last by ``sequence`` wins.
+
+    An upsert writes only its own rows, and repeating it or applying it out of order changes nothing. Readers pick the
+    winners; once ``max_versions`` folders have piled up, the winners are written out as one.
+    """
+
+    def __init__(self, table: VersionedTable, key: str, sequence: Sequence[str], max_versions: int = MAX_VERSIONS):
+        self._table = table
+        self._key = key
+        self._sequence = sequence
+        self._max_versions = max_versions
+
+    def read(self) -> DataFrame:
+        return latest_per_key(self._table.read(), self._key, self._sequence)
+
+    def upsert(self, rows: DataFrame) -> None:
+        self._table.append(latest_per_key(rows, self._key, self._sequence))
+        if len(self._table.current()) >= self._max_versions:
+            self._table.replace(self.read())
 
 
 def first_deliveries(stream: DataFrame, *keys: str) -> DataFrame:

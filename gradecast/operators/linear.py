@@ -1,19 +1,19 @@
-"""Linear models: fitted from moments, applied to rows as a plain SQL expression, and stored as a table."""
+"""Linear models: fitted from moments, applied to rows as a plain expression, and stored as a table."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradecast.functions.numeric import as_double
-from gradecast.functions.sql import array, double
+from gradecast.functions import sql
 from gradecast.operators.elastic_net import solve
-from gradecast.operators.encoding import value_index, values_of
+from gradecast.operators.encoding import values_of
 from gradecast.operators.moments import Moments
 from gradecast.operators.preprocessing import FeatureMap
 from gradecast.sources.frames import small_frame
@@ -22,6 +22,8 @@ from gradecast.spec import Slot
 INTERCEPT = "(intercept)"
 NEGLIGIBLE = 1e-9
 
+MODEL_DDL = "slot int, feature_name string, source_column string, category_value string, coefficient double"
+
 
 class Penalty(NamedTuple):
     """MLlib's ``regParam`` and ``elasticNetParam``.
@@ -49,8 +51,9 @@ class LinearModel:
     def is_fitted(self) -> bool:
         return not math.isnan(self.intercept)
 
-    def prediction(self) -> str:
-        return prediction_by([self], "0")
+    def prediction(self) -> Column:
+        """The predicted label of a row that has the slots' source columns."""
+        return _prediction([self], choice="0")
 
     def squared_error(self, rows: Moments) -> float:
         """The sum of squared residuals over any rows, from their moments alone."""
@@ -59,25 +62,27 @@ class LinearModel:
         return float(rows.n_rows * (variance + (weights @ aligned.mean - self.intercept) ** 2))
 
     def rmse(self, rows: Moments) -> float:
+        """NaN without rows."""
         return math.sqrt(self.squared_error(rows) / rows.n_rows) if rows.n_rows else math.nan
 
+    def r2(self, rows: Moments) -> float:
+        """About the rows' own mean; NaN if their label is constant."""
+        variance = rows.covariance(ddof=0)[-1, -1]
+        return 1 - self.rmse(rows) ** 2 / variance if variance else math.nan
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The encoding and the coefficients in one table, the intercept last."""
+        """The encoding and the coefficients in one table, the intercept last. Empty if the model is not fitted."""
         terms = zip((*self.slots, Slot(INTERCEPT)), (*self.coefficients, self.intercept), strict=True)
-        return small_frame(
-            spark,
-            [(position, slot.name, *slot, coefficient) for position, (slot, coefficient) in enumerate(terms)],
-            "slot int, feature_name string, source_column string, category_value string, coefficient double",
-        )
+        records = [(position, slot.name, *slot, coefficient) for position, (slot, coefficient) in enumerate(terms)]
+        return small_frame(spark, records if self.is_fitted else [], MODEL_DDL)
 
     @classmethod
     def from_frame(cls, table: DataFrame) -> LinearModel:
-        *terms, intercept = sorted(table.collect(), key=lambda term: term.slot)
-        return cls(
-            tuple(Slot(term.source_column, term.category_value) for term in terms),
-            np.array([term.coefficient for term in terms]),
-            math.nan if intercept.coefficient is None else intercept.coefficient,
-        )
+        """The inverse of ``to_frame``."""
+        terms = sorted(table.collect(), key=lambda term: term.slot)
+        intercept = terms.pop().coefficient if terms else math.nan
+        slots = tuple(Slot(term.source_column, term.category_value) for term in terms)
+        return cls(slots, np.array([term.coefficient for term in terms]), intercept)
 
 
 def fit_linear(
@@ -107,26 +112,37 @@ def fit_linear(
     return LinearModel(train.slots, coefficients, float(mean[-1] - mean[:-1] @ coefficients))
 
 
-def prediction_by(models: Sequence[LinearModel], choice: str) -> str:
-    """SQL for the prediction of ``models[choice]``, where ``choice`` is an integer expression.
+def mean_model(train: Moments) -> LinearModel:
+    """The baseline that always predicts the mean training label."""
+    return fit_linear(train.on(()))
+
+
+def prediction_by(models: Sequence[LinearModel], model_no: str) -> Column:
+    """Each row's prediction by the model whose position in ``models`` stands in the column ``model_no``."""
+    return _prediction(models, choice=sql.identifier(model_no))
 
-    It has one term per source column, each a look-up in a constant array, however many models and category values
-    there are. No feature vector is built, and the generated code stays small enough for the JIT compiler.
+
+def _prediction(models: Sequence[LinearModel], choice: str) -> Column:
+    """One term per source column, however many models and category values there are.
+
+    No feature vector is built, and the generated code stays small enough for the JIT compiler.
     """
-    known = [dict(zip(model.slots, model.coefficients, strict=True)) for model in models]
+    weights = [dict(zip(model.slots, model.coefficients, strict=True)) for model in models]
     slots = list(dict.fromkeys(slot for model in models for slot in model.slots))
 
-    def table(table_slots: Sequence[Slot | None]) -> str:
-        return array(double(coefficients.get(slot, 0.0)) for coefficients in known for slot in table_slots)
+    def chosen(one_per_model: Iterable[str]) -> str:
+        return f"{sql.array(one_per_model)}[{choice}]"
+
+    def term(name: str) -> str:
+        values = values_of(slots, name)
+        if not values:
+            return f"{chosen(sql.double(known.get(Slot(name), 0.0)) for known in weights)} * {sql.cast(name)}"
+        effects = (sql.array(sql.double(known.get(Slot(name, value), 0.0)) for value in values) for known in weights)
+        by_value = chosen(f"map_from_arrays({sql.array(map(sql.text, values))}, {row})" for row in effects)
+        return f"coalesce(try_element_at({by_value}, {sql.identifier(name)}), 0D)"
 
-    terms = [f"{array(double(model.intercept) for model in models)}[{choice}]"]
-    for column in dict.fromkeys(slot.column for slot in slots):
-        if values := values_of(slots, column):
-            entries = [*(Slot(column, value) for value in values), None]
-            terms.append(f"{table(entries)}[({choice}) * {len(entries)} + {value_index(column, values)}]")
-        else:
-            terms.append(f"{table([Slot(column)])}[{choice}] * {as_double(column)}")
-    return f"({' + '.join(terms)})"
+    intercept = chosen(sql.double(model.intercept) for model in models)
+    return F.expr(" + ".join([intercept, *map(term, dict.fromkeys(slot.column for slot in slots))]))
 
 
 def without_dust(values: np.ndarray | float) -> np.ndarray | float:
@@ -135,14 +151,9 @@ def without_dust(values: np.ndarray | float) -> np.ndarray | float:
 
 
 def coefficient_report(model_table: DataFrame) -> DataFrame:
-    """A model's table for readers: names, coefficients without dust, and any further columns. Empty if unfitted."""
-    further = model_table.columns[model_table.columns.index("coefficient") + 1 :]
-    # The window covers one row per slot.
-    return (
-        model_table.selectExpr("*", "every(coefficient IS NOT NULL) OVER () AS is_fitted")
-        .where("is_fitted")
-        .selectExpr("feature_name", f"IF(abs(coefficient) < {NEGLIGIBLE}, 0D, coefficient) AS coefficient", *further)
-    )
+    """A model's table for readers: names, coefficients without dust, and any columns that were added to it."""
+    cleaned = F.when(F.abs("coefficient") < NEGLIGIBLE, 0.0).otherwise(F.col("coefficient"))
+    return model_table.drop("slot", "source_column", "category_value").withColumn("coefficient", cleaned)
 
 
 def largest_coefficients(spark: SparkSession, model: LinearModel, inputs: FeatureMap, k: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ pass to learn the vocabulary, no row is shuffled, and refitting on another union
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -15,9 +15,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gradecast.functions.sql import array, identifier
+from gradecast.functions.sql import identifier
 from gradecast.operators.encoding import by_frequency
 from gradecast.spec import FeatureSpec, Slot, check_width
 
@@ -76,10 +77,19 @@ class Moments:
 
     def on(self, slots: Sequence[Slot]) -> Moments:
         """The same rows over other slots. An indicator that these rows never met is zero throughout."""
-        if tuple(slots) == self.slots:
-            return self
+        return self if tuple(slots) == self.slots else self._picked(slots, label_position=len(self.slots))
+
+    def without(self, columns: Collection[str]) -> Moments:
+        """The same rows without the slots that come from these columns."""
+        return self.on([slot for slot in self.slots if slot.column not in columns])
+
+    def with_label(self, slot: Slot) -> Moments:
+        """The same rows with one slot as the label, and the other slots as its features."""
+        return self._picked([other for other in self.slots if other != slot], self.slots.index(slot))
+
+    def _picked(self, slots: Sequence[Slot], label_position: int) -> Moments:
         positions = {slot: position for position, slot in enumerate(self.slots)}
-        picks = np.array([*(positions.get(slot, -1) for slot in slots), len(self.slots)])
+        picks = np.array([*(positions.get(slot, -1) for slot in slots), label_position])
         known = picks >= 0
         scatter = self.scatter[np.ix_(picks, picks)] * np.outer(known, known)
         total, low, high = (values[picks] * known for values in (self.total, self.low, self.high))
@@ -115,20 +125,25 @@ def leave_one_out(parts: Sequence[Moments], spec: FeatureSpec) -> list[Moments]:
 
 def summarise(rows: DataFrame, spec: FeatureSpec) -> Moments:
     """The moments of all rows, whose numbers and label must be finite."""
-    return summarise_parts(rows, spec, ["true"])[0]
+    return summarise_parts(rows, spec, [F.lit(True)])[0]
+
+
+def summarise_folds(rows: DataFrame, spec: FeatureSpec, fold: Column, n_folds: int) -> list[Moments]:
+    """The moments of each fold from 0, from one scan."""
+    return summarise_parts(rows, spec, [fold == number for number in range(n_folds)])
 
 
-def summarise_parts(rows: DataFrame, spec: FeatureSpec, parts: Sequence[str], fan_in: int = FAN_IN) -> list[Moments]:
-    """The moments of the rows that meet each SQL condition in ``parts``, from one scan. The parts may overlap."""
+def summarise_parts(rows: DataFrame, spec: FeatureSpec, parts: Sequence[Column], fan_in: int = FAN_IN) -> list[Moments]:
+    """The moments of the rows that meet each condition in ``parts``, from one scan. The parts may overlap."""
     partials = partial_moments(rows, spec, parts, fan_in=fan_in).toArrow()
     sums = add_by_group(from_batches(partials.to_batches()))
     return [sums.get((0, part), Moments.empty(spec)).laid_out(spec) for part in range(len(parts))]
 
 
 def partial_moments(
-    rows: DataFrame, spec: FeatureSpec, parts: Sequence[str], key: str = "0", fan_in: int = FAN_IN
+    rows: DataFrame, spec: FeatureSpec, parts: Sequence[Column], key: Column | int = 0, fan_in: int = FAN_IN
 ) -> DataFrame:
-    """At most ``fan_in`` records of ``MOMENTS_DDL`` per part and value of the SQL ``key``, which has few values.
+    """At most ``fan_in`` records of ``MOMENTS_DDL`` per part and value of ``key``, which has few values.
 
     A small cluster is kept busy by that many tasks. On a larger one the tasks' sums go through a merging stage.
     """
@@ -138,7 +153,7 @@ def partial_moments(
         return tagged.coalesce(fan_in).mapInArrow(summarise_task, MOMENTS_DDL)
     return (
         tagged.mapInArrow(summarise_task, MOMENTS_DDL)
-        .selectExpr("*", f"spark_partition_id() % {fan_in} AS lane")
+        .withColumn("lane", F.spark_partition_id() % fan_in)
         .repartition("key", "part", "lane")
         .mapInArrow(_merge_task, MOMENTS_DDL)
     )
@@ -156,18 +171,18 @@ def _merge_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return to_batches(add_by_group(from_batches(batches)).items())
 
 
-def tag_rows(rows: DataFrame, spec: FeatureSpec, parts: Sequence[str], key: str) -> DataFrame:
-    """The columns of ``spec`` with each row's integer ``_key``, and in ``_parts`` whether it meets each condition."""
-    memberships = array(f"({condition}) IS TRUE" for condition in parts)
-    return rows.selectExpr(f"bigint({key}) AS _key", f"{memberships} AS _parts", *map(identifier, spec.columns))
+def tag_rows(rows: DataFrame, spec: FeatureSpec, parts: Sequence[Column], key: Column | int) -> DataFrame:
+    """Each row's integer ``key``, then by position the columns of ``spec`` and whether it meets each condition."""
+    fields = [*map(identifier, spec.columns), *(condition.eqNullSafe(True) for condition in parts)]
+    return rows.select(F.lit(key).cast("bigint"), *fields).toDF("key", *(f"_{n}" for n in range(len(fields))))
 
 
 def from_tagged_rows(batches: Iterable[pa.RecordBatch], spec: FeatureSpec) -> Iterator[tuple[Group, Moments]]:
-    """The moments of each group within each batch, by rising key."""
+    """The moments of each group within each batch of ``tag_rows``, by rising key."""
     for batch in batches:
-        slots, matrix = _design_matrix(batch, spec)
-        memberships = batch["_parts"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-        keys = batch["_key"].to_numpy()
+        keys, fields = batch["key"].to_numpy(), batch.columns[1:]
+        slots, matrix = _design_matrix(dict(zip(spec.columns, fields, strict=False)), spec)
+        memberships = np.column_stack(fields[len(spec.columns) :])
         order = np.argsort(keys, kind="stable")
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(keys[order])) + 1), len(batch)]):
             key_rows = order[start:end]
@@ -176,7 +191,7 @@ def from_tagged_rows(batches: Iterable[pa.RecordBatch], spec: FeatureSpec) -> It
                     yield (int(keys[key_rows[0]]), part), Moments.of(slots, matrix[key_rows[is_member]])
 
 
-def _design_matrix(batch: pa.RecordBatch, spec: FeatureSpec) -> tuple[tuple[Slot, ...], np.ndarray]:
+def _design_matrix(batch: Mapping[str, pa.Array], spec: FeatureSpec) -> tuple[tuple[Slot, ...], np.ndarray]:
     """Indicators for the category values in this batch, then the numbers, then the label."""
     encoded = {column: pc.dictionary_encode(batch[column]) for column in spec.categories}
     indicators = [Slot(column, value) for column, codes in encoded.items() for value in codes.dictionary.to_pylist()]
@@ -186,9 +201,10 @@ def _design_matrix(batch: pa.RecordBatch, spec: FeatureSpec) -> tuple[tuple[Slot
     measures = np.array([batch[column].to_numpy(zero_copy_only=False) for column in spec.measures], dtype=float)
     finite = np.isfinite(measures).all(axis=1)
     if not finite.all():
-        raise ValueError(f"{spec.measures[finite.argmin()]} has null, NaN or infinite values; set those rows aside first")
+        faulty = spec.measures[finite.argmin()]
+        raise ValueError(f"{faulty} has null, NaN or infinite values; set those rows aside first")
 
-    matrix = np.zeros((len(batch), len(slots) + 1))
+    matrix = np.zeros((measures.shape[1], len(slots) + 1))
     matrix[:, len(indicators) :] = measures.T
     first_slot = 0
     for codes in encoded.values():

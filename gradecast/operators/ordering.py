@@ -17,7 +17,7 @@ def _in_slices(rows: DataFrame, order: Sequence[Column | str], folder: str | Non
 
     The cuts come from a sample, so the result is stored: everything that reads it must see the same ones.
     """
-    sliced = rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _slice")
+    sliced = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
     return write_and_read(sliced, folder) if folder else checkpoint(sliced)
 
 
@@ -30,7 +30,7 @@ def with_row_number(rows: DataFrame, order: Sequence[Column], output: str, withi
     keys = [*within, "_slice"]
     earlier_slices = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sliced.groupBy(*keys).count().select(*keys, F.sum("count").over(earlier_slices).alias("_offset"))
-    number = F.expr("coalesce(_offset, 0)") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    number = F.zeroifnull("_offset") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return sliced.join(offsets, keys).withColumn(output, number).drop("_slice", "_offset")
 
 

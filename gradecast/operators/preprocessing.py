@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradecast.functions.numeric import as_double
-from gradecast.functions.sql import array, double, identifier, text
+from gradecast.functions import sql
 from gradecast.operators.moments import Moments
 from gradecast.spec import Mode, Slot
 
@@ -52,17 +51,17 @@ class FeatureMap:
 
     def column(self) -> Column:
         """The inputs as array<double>. Only a rotation leaves the JVM, as one matrix product per Arrow batch."""
-        vector = F.expr(array(map(self._slot_value, self.slots, self.origin, self.unit)))
+        vector = F.expr(sql.array(map(self._slot_value, self.slots, self.origin, self.unit)))
         return vector if self.rotation is None else _times_matrix(vector, self.rotation)
 
     def _slot_value(self, slot: Slot, origin: float, unit: float) -> str:
         if unit == 0:
-            return double(self.constant_value)
+            return sql.double(self.constant_value)
         if slot.is_indicator:
-            is_set = f"{identifier(slot.column)} = {text(slot.value)}"
-            return f"IF({is_set}, {double((1 - origin) / unit)}, {double((0 - origin) / unit)})"
-        moved = f"({as_double(slot.column)} - {double(origin)})" if origin else as_double(slot.column)
-        return moved if unit == 1 else f"{moved} / {double(unit)}"
+            is_set = f"{sql.identifier(slot.column)} <=> {sql.text(slot.value)}"
+            return f"IF({is_set}, {sql.double((1 - origin) / unit)}, {sql.double((0 - origin) / unit)})"
+        moved = f"({sql.cast(slot.column)} - {sql.double(origin)})" if origin else sql.cast(slot.column)
+        return moved if unit == 1 else f"{moved} / {sql.double(unit)}"
 
 
 def _times_matrix(vector: Column, matrix: np.ndarray) -> Column:
@@ -75,6 +74,7 @@ def _times_matrix(vector: Column, matrix: np.ndarray) -> Column:
 
 
 def unscaled(slots: tuple[Slot, ...]) -> FeatureMap:
+    """Indicators as 0 or 1, and numbers as they are."""
     return FeatureMap(slots, np.zeros(len(slots)), np.ones(len(slots)))
 
 
@@ -111,6 +111,7 @@ class PrincipalComponents:
         return self.variances / self.variances.sum() if self.variances.any() else np.zeros(0)
 
     def fewest_holding(self, share: float = KEPT_VARIANCE) -> int:
+        """How many leading components it takes to reach that share of the variance; 0 if there is no variance."""
         if not 0 < share <= 1:
             raise ValueError(f"a share of the variance lies above 0 and at most at 1, got {share}")
         reached = np.cumsum(self.explained) >= share - _ROUNDING
@@ -124,6 +125,7 @@ class PrincipalComponents:
 
 
 def fit_feature_map(train: Moments, mode: Mode, n_components: int | None = None) -> FeatureMap:
+    """The preprocessing of a mode. ``n_components`` matters only for principal components."""
     if Mode(mode) is Mode.PCA:
         return PrincipalComponents.fit(train).projection(n_components)
     return standard_scaled(train) if mode == Mode.SCALED else unscaled(train.slots)

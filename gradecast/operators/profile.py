@@ -2,35 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gradecast.functions.numeric import finite_or_null
-from gradecast.functions.sql import array, as_columns, double, identifier, struct, text
-from gradecast.operators.reshape import melt, with_blank_row
+from gradecast.functions.columns import column, named, texts
+from gradecast.operators.reshape import at_position, column_name, melt_numbers, with_blank_row
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
-def _one_row_per_column(rows: DataFrame, aggregates: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """Compute all columns' aggregates side by side, then lay them out as rows."""
-    records = array(struct({"column_name": text(column), **fields}) for column, fields in aggregates.items())
-    return rows.selectExpr(f"{records} AS records").selectExpr("inline(records)")
+def _filled_counts(rows: DataFrame, **further: Column) -> DataFrame:
+    """(position, n_filled) for every column, each with the ``further`` aggregates of the whole table."""
+    counts = F.array(*(F.count(column(name)) for name in rows.columns))
+    totals = rows.agg(counts.alias("counts"), *named(further))
+    return totals.select(F.posexplode_outer("counts").alias("position", "n_filled"), *further)
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """Each column's type and number of nulls, with the number of rows."""
-    return _one_row_per_column(
-        rows,
-        {
-            column: {
-                "data_type": text(data_type),
-                "null_count": f"count(*) - count({identifier(column)})",
-                "total_rows": "count(*)",
-            }
-            for column, data_type in rows.dtypes
-        },
+    return _filled_counts(rows, total_rows=F.count("*")).select(
+        column_name(rows.columns),
+        at_position(texts(data_type for _, data_type in rows.dtypes)).alias("data_type"),
+        (F.col("total_rows") - F.col("n_filled")).alias("null_count"),
+        "total_rows",
     )
 
 
@@ -41,43 +37,44 @@ def approximate_cardinality(rows: DataFrame, sketch_bits: int = 14) -> DataFrame
     of 0.8% at the default beyond it, and does not depend on the order or repetition of rows.
     """
 
-    def counts(column: str) -> dict[str, str]:
+    def estimate(value: Column) -> Column:
         # Hashing first admits every type, and empty text, which the sketch would skip.
-        hashed = f"CASE WHEN {column} IS NOT NULL THEN xxhash64({column}) END"
-        estimate = f"theta_sketch_estimate(theta_sketch_agg({hashed}, {sketch_bits}))"
-        return {"n_filled": f"count({column})", "n_distinct": estimate}
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, sketch_bits))
 
-    return _one_row_per_column(rows, {column: counts(identifier(column)) for column in rows.columns})
+    counts = _filled_counts(rows, estimates=F.array(*(estimate(column(name)) for name in rows.columns)))
+    return counts.select(column_name(rows.columns), "n_filled", at_position(F.col("estimates")).alias("n_distinct"))
 
 
-def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return melt(with_blank_row(rows), {column: finite_or_null(column) for column in columns})
+def _per_number_column(rows: DataFrame, names: Sequence[str], **statistics: Column) -> DataFrame:
+    """(column_name, ``statistics``...), which are aggregates of ``value`` over the column's finite values."""
+    values = melt_numbers(with_blank_row(rows), names)
+    return values.groupBy("position").agg(*named(statistics)).select(column_name(names), *statistics)
 
 
-def summary_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def summary_statistics(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Centre, spread and shape of each column's finite values."""
-    statistics = {
-        "n_values": "count(value)",
-        "mean_value": "avg(value)",
-        "std_dev": "stddev_samp(value)",
-        "min_value": "min(value)",
-        "max_value": "max(value)",
-        "skew": "IF(min(value) < max(value), skewness(value), NULL)",
-        "excess_kurtosis": "IF(min(value) < max(value), kurtosis(value), NULL)",
-    }
-    return _finite_values(rows, columns).groupBy("column_name").agg(*as_columns(statistics))
+    varies = F.min("value") < F.max("value")
+    return _per_number_column(
+        rows,
+        names,
+        n_values=F.count("value"),
+        mean_value=F.avg("value"),
+        std_dev=F.stddev_samp("value"),
+        min_value=F.min("value"),
+        max_value=F.max("value"),
+        skew=F.when(varies, F.skewness("value")),
+        excess_kurtosis=F.when(varies, F.kurtosis("value")),
+    )
 
 
 def approximate_quantiles(
-    rows: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS, accuracy: int = 4000
+    rows: DataFrame, names: Sequence[str], percents: Sequence[int] = PERCENTS, accuracy: int = 4000
 ) -> DataFrame:
     """Per column and percent, one of the column's n finite values whose rank is off by at most n / ``accuracy``."""
-    shares = array(double(percent / 100) for percent in percents)
-    sketches = {"n_values": "count(value)", "estimates": f"percentile_approx(value, {shares}, {accuracy})"}
+    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     return (
-        _finite_values(rows, columns)
-        .groupBy("column_name")
-        .agg(*as_columns(sketches))
-        .selectExpr("*", f"posexplode({array(map(str, percents))}) AS (position, pct)")
-        .selectExpr("column_name", "pct", "n_values", "estimates[position] AS estimate")
+        _per_number_column(rows, names, n_values=F.count("value"), estimates=estimates)
+        .select("*", F.posexplode(F.lit(list(percents))).alias("pct_no", "pct"))
+        .select("column_name", "pct", "n_values", F.col("estimates")[F.col("pct_no")].alias("estimate"))
     )

@@ -1,21 +1,39 @@
-"""From one column per measure to one row per measure."""
+"""From one column per measure to one row per measure.
+
+One short expression then serves all columns, where a copy per column would make Spark generate a method too long for
+the JIT compiler. The rows multiply inside the scan's task, so an aggregate on top shuffles only its groups.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gradecast.functions.columns import packed, texts
+from gradecast.functions.numeric import is_finite
+
+
+def melt(rows: DataFrame, names: Iterable[str], data_type: str, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """One row (``keep``..., position, value) per input row and named column; ``position`` counts the names from 0."""
+    return rows.select(*keep, F.posexplode(packed(names, data_type)).alias("position", "value"))
+
 
-from pyspark.sql import DataFrame
+def melt_numbers(rows: DataFrame, names: Iterable[str], keep: Sequence[Column | str] = ()) -> DataFrame:
+    """``melt`` into doubles, with null for every value that is not finite."""
+    value = F.col("value")
+    return melt(rows, names, "double", keep).withColumn("value", F.when(is_finite(value), value))
 
-from gradecast.functions.sql import aliased, identifier
 
+def at_position(constants: Column) -> Column:
+    """For melted rows: their column's element of an array that has one per column."""
+    return constants[F.col("position")]
 
-def melt(rows: DataFrame, values: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row (``keep``..., column_name, value) per input row and named expression.
 
-    Spark expands the rows inside the scan's generated code, so an aggregate on top shuffles only its groups.
-    """
-    ids = list(map(identifier, keep))
-    return rows.selectExpr(*ids, *aliased(values)).unpivot(ids, None, "column_name", "value")
+def column_name(names: Iterable[str]) -> Column:
+    """For melted rows: the ``column_name`` that their position stands for."""
+    return at_position(texts(names)).alias("column_name")
 
 
 def with_blank_row(rows: DataFrame) -> DataFrame:

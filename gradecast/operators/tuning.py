@@ -13,11 +13,11 @@ from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gradecast.functions.draws import N_FOLDS
 from gradecast.operators.linear import LinearModel, Penalty, fit_linear
-from gradecast.operators.moments import Moments, leave_one_out, pool, summarise_parts
+from gradecast.operators.moments import Moments, leave_one_out, pool, summarise_folds
 from gradecast.operators.preprocessing import FeatureMap, fit_feature_map
 from gradecast.sources.frames import small_frame
 from gradecast.spec import FeatureSpec, Mode
@@ -39,6 +39,7 @@ class Setting(NamedTuple):
 
 
 def grid_of(reg_params: Sequence[float], elastic_nets: Sequence[float], max_iters: Sequence[int]) -> list[Setting]:
+    """Every combination, with the first parameter changing slowest."""
     return [Setting(*values) for values in product(reg_params, elastic_nets, max_iters)]
 
 
@@ -79,17 +80,16 @@ class TunedModel:
 def tune_linear(
     train: DataFrame,
     spec: FeatureSpec,
-    fold: str,
+    fold: Column,
     mode: Mode = Mode.SCALED,
     grid: Sequence[Setting] = GRID,
     n_folds: int = N_FOLDS,
 ) -> TunedModel:
-    """Score the grid on the folds given by the SQL expression ``fold``, from 0, and refit the best setting.
+    """Score the grid on the folds that ``fold`` numbers from 0, and refit the best setting.
 
     With principal components, their number is chosen once on all of ``train`` and then used in every fold.
     """
-    numbered = train.selectExpr("*", f"{fold} AS _fold")
-    folds = summarise_parts(numbered, spec, [f"_fold = {number}" for number in range(n_folds)])
+    folds = summarise_folds(train, spec, fold, n_folds)
     whole = pool(folds, spec)
     inputs = fit_feature_map(whole, mode)
     errors = [

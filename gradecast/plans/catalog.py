@@ -29,6 +29,7 @@ REPORTS = {
         profiling.feature_quantiles_approx,
         profiling.column_cardinality_approx,
         profiling.feature_correlations,
+        profiling.feature_collinearity,
         splits.bernoulli_sample,
         splits.train_test_split,
         splits.kfold_assignment,
@@ -64,11 +65,13 @@ REPORTS = {
         comparison.cv_model_comparison,
         tuning.tuned_linear_report,
         tuning.tuned_linear_report_pca,
+        tuning.tuned_linear_predictions,
         tuning.tuned_top_coefficients,
         tuning.cv_grid_scores,
         experiments.split_seed_stability,
         experiments.sample_size_learning_curve,
         experiments.derived_feature_ablation,
+        experiments.input_column_ablation,
         experiments.out_of_fold_predictions,
         diagnostics.regression_metrics,
         diagnostics.residual_histogram,
@@ -81,6 +84,7 @@ REPORTS = {
         schools.school_effect_ridge,
         schools.errors_by_school,
         scoring.batch_score_intake,
+        scoring.intake_prediction_intervals,
         scoring.retrain_on_reported_gpa,
     )
 }

@@ -6,61 +6,70 @@ rows count each time, unless a report says that it counts students or forms.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gradecast.functions.draws import N_FOLDS, TEST, TRAIN, on_side
 from gradecast.functions.numeric import all_finite, mean_to_column_ratio, row_mean
-from gradecast.functions.sql import aliased
 from gradecast.operators.linear import LinearModel, fit_linear
 from gradecast.operators.moments import Moments, summarise, summarise_parts
 from gradecast.sources.tables import FEATURES, read_table
 
-DERIVED_FEATURES = {
-    "stem_ratio": mean_to_column_ratio(["test_score_math", "test_score_science"], "test_score_reading"),
-    "test_score_avg": row_mean(["test_score_math", "test_score_science", "test_score_reading"]),
-}
+STEM_SCORES, READING_SCORE = ("test_score_math", "test_score_science"), "test_score_reading"
 
-# Five folds over all students, of which the first is the test side.
-ID_FOLD = "int(pmod(student_id, 5))"
-SIDE = f"IF({ID_FOLD} = 0, 'test', 'train')"
-IS_TRAIN, IS_TEST = "side = 'train'", "side = 'test'"
 
+def id_fold() -> Column:
+    """Five folds over all students, of which the first is the test side."""
+    return F.pmod("student_id", N_FOLDS).cast("int")
 
-def training_group(n_groups: int) -> str:
-    """SQL that deals the training students evenly into groups: floor(student_id / 5) mod ``n_groups``."""
-    return f"pmod(student_id, {5 * n_groups}) DIV 5"
+
+def standing_side() -> Column:
+    return F.when(id_fold() == 0, TEST).otherwise(TRAIN)
+
+
+def training_group(n_groups: int) -> Column:
+    """Deals the training students evenly into groups: floor(student_id / 5) mod ``n_groups``."""
+    return F.floor(F.pmod("student_id", N_FOLDS * n_groups) / N_FOLDS)
 
 
 def with_derived_features(records: DataFrame) -> DataFrame:
     """Add how far a student leans towards maths and science, and how well they score all round."""
-    return records.selectExpr("*", *aliased(DERIVED_FEATURES))
+    return records.withColumns(
+        {
+            "stem_ratio": mean_to_column_ratio(STEM_SCORES, READING_SCORE),
+            "test_score_avg": row_mean([*STEM_SCORES, READING_SCORE]),
+        }
+    )
 
 
 def usable(records: DataFrame) -> DataFrame:
     """The labelled records that a model can learn from: those whose flags, numerics and gpa are all finite."""
-    return with_derived_features(records).where(all_finite(FEATURES.measures))
+    derived = with_derived_features(records)
+    return derived.where(all_finite(derived, FEATURES.measures))
 
 
 def all_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student record with the derived features, whatever it lacks."""
     return with_derived_features(read_table(spark, data_dir, "students"))
 
 
 def usable_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable students, each with their ``side``."""
-    return usable(read_table(spark, data_dir, "students")).selectExpr("*", f"{SIDE} AS side")
+    return usable(read_table(spark, data_dir, "students")).withColumn("side", standing_side())
 
 
 def train_moments(students: DataFrame) -> Moments:
-    return summarise(students.where(IS_TRAIN), FEATURES)
+    return summarise(students.where(on_side(TRAIN)), FEATURES)
 
 
 def train_and_test_moments(students: DataFrame) -> list[Moments]:
-    return summarise_parts(students, FEATURES, [IS_TRAIN, IS_TEST])
+    return summarise_parts(students, FEATURES, [on_side(TRAIN), on_side(TEST)])
 
 
 def with_residuals(students: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``prediction`` and ``residual``. A model that had nothing to learn from gives no rows."""
-    scored = students.selectExpr("*", f"{model.prediction()} AS prediction")
-    return scored.where(str(model.is_fitted)).selectExpr("*", "gpa - prediction AS residual")
+    scored = students.where(F.lit(model.is_fitted)).withColumn("prediction", model.prediction())
+    return scored.withColumn("residual", F.col("gpa") - F.col("prediction"))
 
 
 def ridge_scored_students(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ import logging
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gradecast.functions.numeric import euclidean_length
 from gradecast.operators.linear import fit_linear, without_dust
 from gradecast.operators.preprocessing import PrincipalComponents
 from gradecast.plans.cohort import train_moments, usable_students
@@ -49,10 +51,8 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable record's coordinates on the components that hold 95% of the variance, and their length."""
     students = usable_students(spark, data_dir)
     inputs = PrincipalComponents.fit(train_moments(students)).projection()
-    squares = [f"pca_features[{position}] * pca_features[{position}]" for position in range(len(inputs.input_names))]
-    return students.select("student_id", "side", inputs.column().alias("pca_features")).selectExpr(
-        "student_id", "side", f"sqrt({' + '.join(squares) or 0}) AS projection_length", "pca_features"
-    )
+    length = euclidean_length(F.col("pca_features")).alias("projection_length")
+    return students.withColumn("pca_features", inputs.column()).select("student_id", "side", length, "pca_features")
 
 
 def pca_coefficients_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:

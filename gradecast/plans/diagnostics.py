@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradecast.functions.sql import aliased, as_columns, identifier
+from gradecast.functions.draws import TEST, on_side
 from gradecast.operators.density import density_curves, density_surface
 from gradecast.operators.histograms import histograms
-from gradecast.operators.linear import fit_linear
-from gradecast.operators.metrics import DECIMALS, METRICS, metrics_by, residual_aggregates
+from gradecast.operators.linear import fit_linear, mean_model
+from gradecast.operators.metrics import DECIMALS, METRICS, mae, metrics_by, rmse
 from gradecast.operators.ordering import top_distinct
-from gradecast.operators.reshape import melt
-from gradecast.plans.cohort import IS_TEST, ridge_scored_students, train_moments, usable_students
+from gradecast.operators.reshape import column_name, melt
+from gradecast.plans.cohort import ridge_scored_students, train_moments, usable_students
 from gradecast.sources.storage import checkpoint
 from gradecast.sources.tables import CATEGORIES
 
@@ -21,14 +21,16 @@ BANDS_PER_GRADE_POINT = 10
 
 def held_out_outcomes(scored: DataFrame) -> DataFrame:
     """The test side's prediction, gpa and residual, stored so that further passes need not score the table again."""
-    return checkpoint(scored.where(IS_TEST).select("prediction", "gpa", "residual"))
+    return checkpoint(scored.where(on_side(TEST)).select("prediction", "gpa", "residual"))
 
 
 def histogram_of_residuals(outcomes: DataFrame) -> DataFrame:
+    """The residuals of any ``held_out_outcomes`` in 30 bins."""
     return histograms(outcomes, ["residual"]).drop("column_name")
 
 
 def density_of_residuals(outcomes: DataFrame) -> DataFrame:
+    """The residuals of any ``held_out_outcomes`` as a smooth curve."""
     return density_curves(outcomes, ["residual"]).drop("column_name")
 
 
@@ -42,9 +44,9 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE and R2 per side, for the ridge model and for always predicting the training mean."""
     students = usable_students(spark, data_dir)
     train = train_moments(students)
-    predictions = {"ridge": fit_linear(train).prediction(), "train_mean": fit_linear(train.on(())).prediction()}
-    metrics = metrics_by(students.selectExpr("side", "gpa", *aliased(predictions)), "gpa", list(predictions), "side")
-    return metrics.selectExpr("model_name", "side", "n_rows", *(f"round({m}, {DECIMALS}) AS {m}" for m in METRICS))
+    predictions = {"ridge": fit_linear(train).prediction(), "train_mean": mean_model(train).prediction()}
+    metrics = metrics_by(students.withColumns(predictions), "gpa", list(predictions), "side")
+    return metrics.withColumns({name: F.round(name, DECIMALS) for name in METRICS})
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,25 +66,26 @@ def actual_vs_predicted_density(spark: SparkSession, data_dir: str) -> DataFrame
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean predicted against mean actual test gpa per tenth of a predicted grade point."""
-    errors = residual_aggregates("residual")
-    statistics = {
-        "n_rows": errors["n_rows"],
-        "mean_prediction": "avg(prediction)",
-        "mean_gpa": "avg(gpa)",
-        "rmse": errors["rmse"],
-    }
-    test = ridge_scored_students(spark, data_dir).where(IS_TEST)
-    return test.groupBy(F.expr(f"floor(prediction * {BANDS_PER_GRADE_POINT}) AS band")).agg(*as_columns(statistics))
+    test = ridge_scored_students(spark, data_dir).where(on_side(TEST))
+    return test.groupBy(F.floor(F.col("prediction") * BANDS_PER_GRADE_POINT).alias("band")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.avg("gpa").alias("mean_gpa"),
+        rmse(F.col("residual")).alias("rmse"),
+    )
 
 
 def errors_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error for every value of every category, null included, to find groups that the model serves badly."""
-    test = ridge_scored_students(spark, data_dir).where(IS_TEST)
-    return (
-        melt(test, {category: identifier(category) for category in CATEGORIES}, keep=["residual"])
-        .groupBy("column_name", F.expr("value AS category_value"))
-        .agg(*as_columns(residual_aggregates("residual")))
+    test = ridge_scored_students(spark, data_dir).where(on_side(TEST))
+    by_value = melt(test, CATEGORIES, "string", keep=["residual"]).groupBy("position", "value")
+    errors = by_value.agg(
+        F.count("*").alias("n_rows"),
+        F.avg("residual").alias("mean_residual"),
+        mae(F.col("residual")).alias("mae"),
+        rmse(F.col("residual")).alias("rmse"),
     )
+    return errors.select(column_name(CATEGORIES), "*").drop("position").withColumnRenamed("value", "category_value")
 
 
 def largest_residuals(spark: SparkSession, data_dir: str, n_students: int = 100) -> DataFrame:

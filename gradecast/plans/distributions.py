@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradecast.functions.draws import TRAIN, on_side
 from gradecast.operators.density import density_curves
 from gradecast.operators.histograms import binned_response, drift, histograms
-from gradecast.plans.cohort import IS_TRAIN, all_students, usable_students, with_derived_features
+from gradecast.plans.cohort import all_students, usable_students, with_derived_features
 from gradecast.sources.tables import ANSWER_COLUMNS, DERIVED_NUMERICS, FEATURES, read_table
 from gradecast.sources.versions import publish
 
 
 def feature_distribution_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the 30-bin histogram of every flag, every numeric and the gpa over the training side."""
-    train = usable_students(spark, data_dir).where(IS_TRAIN)
+    train = usable_students(spark, data_dir).where(on_side(TRAIN))
     return publish(histograms(train, FEATURES.measures).coalesce(1), output_dir, "feature_histograms")
 
 
 def feature_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density of every flag, every numeric and the gpa over the training side, at 200 points each."""
-    return density_curves(usable_students(spark, data_dir).where(IS_TRAIN), FEATURES.measures)
+    return density_curves(usable_students(spark, data_dir).where(on_side(TRAIN)), FEATURES.measures)
 
 
 def gpa_by_derived_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,7 @@ def gpa_by_derived_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intake_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per input, how far the new forms (each counted once) are from the students that models learn from."""
-    forms = read_table(spark, data_dir, "student_intake").selectExpr("submission_id", *ANSWER_COLUMNS).distinct()
-    distances = drift(all_students(spark, data_dir), with_derived_features(forms), FEATURES.categories, FEATURES.numbers)
+    answers = read_table(spark, data_dir, "student_intake").select("submission_id", *ANSWER_COLUMNS)
+    forms = with_derived_features(answers.distinct())
+    distances = drift(all_students(spark, data_dir), forms, FEATURES.categories, FEATURES.numbers)
     return distances.withColumnsRenamed({"n_baseline": "n_students", "n_recent": "n_intake"})

@@ -34,7 +34,9 @@ GPA_BY_DERIVED_FEATURE = f"""
 
 INTAKE_DRIFT = f"""
     WITH records AS (
-        SELECT *, false AS is_form FROM ({ALL_STUDENTS}) UNION ALL BY NAME SELECT *, true AS is_form FROM ({DISTINCT_FORMS})
+        SELECT *, false AS is_form FROM ({ALL_STUDENTS})
+        UNION ALL BY NAME
+        SELECT *, true AS is_form FROM ({DISTINCT_FORMS})
     ),
     numbers AS ({melted("records", FEATURES.numbers)}),
     ranges AS ({bin_ranges("(FROM numbers WHERE NOT is_form)")}),

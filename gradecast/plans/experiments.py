@@ -8,19 +8,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradecast.functions.draws import N_FOLDS, is_md5_test
-from gradecast.functions.sql import array, as_columns
+from gradecast.functions.columns import named
+from gradecast.functions.draws import N_FOLDS, TEST, TRAIN, is_md5_test, on_side
 from gradecast.operators.linear import fit_linear, prediction_by
-from gradecast.operators.metrics import METRICS, error_aggregates
-from gradecast.operators.moments import leave_one_out, pool, summarise_parts
-from gradecast.plans.cohort import (
-    ID_FOLD,
-    IS_TEST,
-    IS_TRAIN,
-    train_and_test_moments,
-    training_group,
-    usable_students,
-)
+from gradecast.operators.metrics import error_metrics
+from gradecast.operators.moments import leave_one_out, pool, summarise_folds, summarise_parts
+from gradecast.plans.cohort import id_fold, train_and_test_moments, training_group, usable_students
 from gradecast.sources.frames import small_frame
 from gradecast.sources.tables import DERIVED_NUMERICS, FEATURES
 
@@ -35,14 +28,14 @@ def split_seed_stability(spark: SparkSession, data_dir: str, seeds: Sequence[int
     """Test metrics under ten different 80/20 splits, which shows how much of a reported figure is chance."""
     students = usable_students(spark, data_dir)
     is_test = [is_md5_test("student_id", seed) for seed in seeds]
-    trains = summarise_parts(students, FEATURES, [f"NOT ({condition})" for condition in is_test])
-    prediction = prediction_by([fit_linear(train) for train in trains], "split")
+    trains = summarise_parts(students, FEATURES, [~condition for condition in is_test])
+    metrics = {f"{name}_test": metric for name, metric in error_metrics(F.col("gpa"), F.col("prediction")).items()}
     errors = (
-        students.selectExpr("*", f"posexplode({array(is_test)}) AS (split, is_test)")
+        students.select("*", F.posexplode(F.array(*is_test)).alias("split", "is_test"))
         .where("is_test")
-        .selectExpr("split", "gpa", f"{prediction} AS prediction")
+        .withColumn("prediction", prediction_by([fit_linear(train) for train in trains], "split"))
         .groupBy("split")
-        .agg(*as_columns(error_aggregates("gpa", "prediction")))
+        .agg(F.count("*").alias("n_test"), *named(metrics))
     )
     splits = small_frame(
         spark,
@@ -50,18 +43,16 @@ def split_seed_stability(spark: SparkSession, data_dir: str, seeds: Sequence[int
         "split int, seed int, n_train bigint",
     )
     # The broadcast side has one row per seed.
-    return splits.join(F.broadcast(errors), "split", "left").selectExpr(
-        "seed", "n_train", "coalesce(n_rows, 0) AS n_test", *(f"{metric} AS {metric}_test" for metric in METRICS)
-    )
+    return splits.join(F.broadcast(errors), "split", "left").fillna({"n_test": 0}).drop("split")
 
 
 def sample_size_learning_curve(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = TRAINING_PERCENTS
 ) -> DataFrame:
     """RMSE when only a share of the training side is used, which shows what sampling the input costs."""
-    percents = sorted(percents)
-    bands = [f"{IS_TRAIN} AND {training_group(100)} BETWEEN {low} AND {high - 1}" for low, high in pairwise([0, *percents])]
-    test, *added = summarise_parts(usable_students(spark, data_dir), FEATURES, [IS_TEST, *bands])
+    percents, percentile = sorted(percents), training_group(100)
+    bands = [on_side(TRAIN) & percentile.between(low, high - 1) for low, high in pairwise([0, *percents])]
+    test, *added = summarise_parts(usable_students(spark, data_dir), FEATURES, [on_side(TEST), *bands])
     records = []
     for n_bands, percent in enumerate(percents, start=1):
         train = pool(added[:n_bands], FEATURES)
@@ -73,21 +64,29 @@ def sample_size_learning_curve(
 def derived_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics with neither, either and both derived features on the same rows, which shows whether they help."""
     train, test = train_and_test_moments(usable_students(spark, data_dir))
-    test_variance = test.covariance(ddof=0)[-1, -1]
     records = []
     for name, kept in FEATURE_SETS.items():
-        slots = [slot for slot in train.slots if slot.column in kept or slot.column not in DERIVED_NUMERICS]
-        model = fit_linear(train.on(slots))
-        r2_test = 1 - model.rmse(test) ** 2 / test_variance if test_variance else None
-        records.append((name, len(slots), model.rmse(train), model.rmse(test), r2_test))
+        model = fit_linear(train.without(set(DERIVED_NUMERICS) - set(kept)))
+        records.append((name, len(model.slots), model.rmse(train), model.rmse(test), model.r2(test)))
     return small_frame(
         spark, records, "feature_set string, n_features int, rmse_train double, rmse_test double, r2_test double"
     )
 
 
+def input_column_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the test RMSE rises when ridge is refitted without each input, which shows what is worth asking."""
+    train, test = train_and_test_moments(usable_students(spark, data_dir))
+    with_all = fit_linear(train).rmse(test)
+    records = []
+    for name in (*FEATURES.categories, *FEATURES.numbers):
+        model = fit_linear(train.without({name}))
+        records.append((name, len(model.slots), model.rmse(test), model.rmse(test) - with_all))
+    return small_frame(spark, records, "column_name string, n_features int, rmse_test double, rmse_rise double")
+
+
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each student, the prediction of a model that was fitted without that student's fold."""
-    students = usable_students(spark, data_dir).selectExpr("*", f"{ID_FOLD} AS fold")
-    folds = summarise_parts(students, FEATURES, [f"fold = {fold}" for fold in range(N_FOLDS)])
+    students = usable_students(spark, data_dir).withColumn("fold", id_fold())
+    folds = summarise_folds(students, FEATURES, F.col("fold"), N_FOLDS)
     prediction = prediction_by([fit_linear(others) for others in leave_one_out(folds, FEATURES)], "fold")
-    return students.selectExpr("student_id", "fold", "gpa", f"{prediction} AS prediction").dropDuplicates(["student_id"])
+    return students.select("student_id", "fold", "gpa", prediction.alias("prediction")).dropDuplicates(["student_id"])

@@ -7,15 +7,16 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradecast.functions.draws import is_sampled
-from gradecast.functions.sql import double
 from gradecast.operators.csv_lines import (
     for_storage,
     infer_types_by_file,
+    inferred_records,
     loaded_rows,
     parse_lines,
     profile_sample,
@@ -28,6 +29,7 @@ from gradecast.sources.csv_files import (
     InputSize,
     measure_exports,
     read_export,
+    read_header,
     read_lines,
     write_export,
 )
@@ -44,7 +46,7 @@ LOADED_EXPORTS = "loaded_exports"
 def budgeted_fraction(size: InputSize, budget_mib: float) -> float:
     """The sample fraction that meets the budget, which is also logged with the size."""
     fraction = size.sample_fraction(budget_mib)
-    logger.info("%s files, %.1f MiB; budget %.1f MiB; sample fraction %.4f", size.n_files, size.mib, budget_mib, fraction)
+    logger.info("input %.1f MiB, budget %.1f MiB, sample fraction %.4f", size.mib, budget_mib, fraction)
     return fraction
 
 
@@ -65,7 +67,7 @@ def profile_exports(
     lines = read_lines(spark, dataset)
     fraction = budgeted_fraction(measure_exports(spark, dataset), budget_mib)
     profile = profile_sample(lines, list(STUDENT_COLUMNS), is_sampled(LINE_POSITION, fraction, seed))
-    return profile.selectExpr("*", f"{double(fraction)} AS sample_fraction")
+    return profile.withColumn("sample_fraction", F.lit(fraction))
 
 
 def load_exports(spark: SparkSession, dataset: str, output_dir: str | None = None) -> DataFrame:
@@ -78,6 +80,17 @@ def load_exports(spark: SparkSession, dataset: str, output_dir: str | None = Non
     return loaded_rows(stored, STUDENT_COLUMNS)
 
 
+def load_undeclared_exports(
+    spark: SparkSession, dataset: str, output_dir: str | None = None, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Load exports of any layout: every well-formed line, with each column under the narrowest type that fits it.
+
+    The columns are named by the header, unless ``names`` are given.
+    """
+    records = inferred_records(read_lines(spark, dataset), names or read_header(spark, dataset))
+    return publish(records, output_dir, "inferred_exports")
+
+
 def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     """The lines that the last ``load_exports`` into this folder set aside, with line numbers and reasons."""
     stored = VersionedTable(spark, output_path(spark, output_dir, LOADED_EXPORTS)).read()
@@ -95,7 +108,7 @@ def columns_from_header(spark: SparkSession, dataset: str) -> Mapping[str, str]:
 
     wanted = {plain(name): name for name in (*ANSWER_COLUMNS, "gpa")}
     columns = {}
-    for position, heading in enumerate(spark.read.csv(dataset, header=True, recursiveFileLookup=True).columns, start=1):
+    for position, heading in enumerate(read_header(spark, dataset), start=1):
         name = wanted.pop(plain(heading), f"column_{position}")
         columns[name] = "string" if STUDENT_COLUMNS.get(name, "string") == "string" else "double"
     if wanted:
@@ -104,7 +117,7 @@ def columns_from_header(spark: SparkSession, dataset: str) -> Mapping[str, str]:
 
 
 def _archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "student_csv_lines").selectExpr("*", "line_no <= 1 AS is_header")
+    return read_table(spark, data_dir, "student_csv_lines").withColumn("is_header", F.col("line_no") <= 1)
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradecast.functions.sql import aliased
-from gradecast.operators.encoding import index_categories, learn_vocabulary, one_hot, value_index, values_of
+from gradecast.functions.draws import TRAIN, on_side
+from gradecast.operators.encoding import index_categories, learn_vocabulary, one_hot, value_index
 from gradecast.operators.preprocessing import min_max_scaled, standard_scaled, unscaled
-from gradecast.plans.cohort import IS_TRAIN, all_students, train_moments, usable_students
+from gradecast.plans.cohort import all_students, train_moments, usable_students
 from gradecast.sources.frames import small_frame
 from gradecast.sources.tables import CATEGORIES, DERIVED_NUMERICS, FEATURES, read_table
 from gradecast.spec import Slot
@@ -26,10 +26,10 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new form's category numbers and indicator vectors, under the numbering learned from the students."""
     slots = learn_vocabulary(read_table(spark, data_dir, "students"), CATEGORIES).slots
-    indices = {f"{category}_index": value_index(category, values_of(slots, category)) for category in CATEGORIES}
-    vectors = {f"{category}_vec": one_hot(category, values_of(slots, category)) for category in CATEGORIES}
+    indices = [value_index(slots, category).alias(f"{category}_index") for category in CATEGORIES]
+    vectors = [one_hot(slots, category).alias(f"{category}_vec") for category in CATEGORIES]
     forms = read_table(spark, data_dir, "student_intake").select("submission_id", *CATEGORIES).distinct()
-    return forms.selectExpr("submission_id", *aliased(indices), *aliased(vectors))
+    return forms.select("submission_id", *indices, *vectors)
 
 
 def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable record's unscaled feature vector, in the layout of the training side."""
     students = usable_students(spark, data_dir)
-    indicators = learn_vocabulary(students.where(IS_TRAIN), CATEGORIES).slots
+    indicators = learn_vocabulary(students.where(on_side(TRAIN)), CATEGORIES).slots
     inputs = unscaled((*indicators, *map(Slot, FEATURES.numbers)))
     return students.select("student_id", "side", "gpa", inputs.column().alias("features"))
 

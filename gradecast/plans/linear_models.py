@@ -5,12 +5,13 @@ from __future__ import annotations
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradecast.functions.sql import aliased, array
-from gradecast.operators.linear import INTERCEPT, Penalty, fit_linear, without_dust
-from gradecast.operators.metrics import SIDE_METRICS, metrics_side_by_side
+from gradecast.operators.linear import INTERCEPT, Penalty, fit_linear, mean_model, prediction_by, without_dust
+from gradecast.operators.metrics import SIDE_METRICS, side_metrics
 from gradecast.operators.preprocessing import fit_feature_map
 from gradecast.operators.regressors import GLM, LINEAR_PENALTIES
+from gradecast.operators.reshape import at_position, with_blank_row
 from gradecast.plans.cohort import ridge_scored_students, train_and_test_moments, train_moments, usable_students
 from gradecast.sources.frames import small_frame
 from gradecast.spec import Mode
@@ -39,7 +40,7 @@ def glm_gaussian_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gaussian generalised linear model's deviance beside that of an intercept alone, and its test RMSE."""
     train, test = train_and_test_moments(usable_students(spark, data_dir))
     model = fit_linear(train, LINEAR_PENALTIES[GLM])
-    deviance, null_deviance = model.squared_error(train), fit_linear(train.on(())).squared_error(train)
+    deviance, null_deviance = model.squared_error(train), mean_model(train).squared_error(train)
     return small_frame(
         spark,
         [(train.n_rows, len(train.slots), model.intercept, deviance, null_deviance, model.rmse(test))],
@@ -65,10 +66,14 @@ def ridge_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge model's metrics on unscaled features (1), scaled features (2) and principal components (3)."""
     students = usable_students(spark, data_dir)
     train = train_moments(students)
-    inputs = {mode: fit_feature_map(train, mode) for mode in Mode}
-    predictions = {str(mode.value): fit_linear(train, inputs=inputs[mode]).prediction() for mode in Mode}
-    metrics = metrics_side_by_side(students.selectExpr("side", "gpa", *aliased(predictions)), "gpa", list(predictions))
-    widths = array(str(len(inputs[mode].input_names)) for mode in Mode)
-    return metrics.selectExpr(
-        "int(model_name) AS prep_mode", f"element_at({widths}, int(model_name)) AS n_inputs", *SIDE_METRICS
+    inputs = [fit_feature_map(train, mode) for mode in Mode]
+    prediction = prediction_by([fit_linear(train, inputs=mode_inputs) for mode_inputs in inputs], "position")
+    n_inputs = at_position(F.lit([len(mode_inputs.input_names) for mode_inputs in inputs]))
+    return (
+        with_blank_row(students)
+        .select("*", F.posexplode(F.lit([mode.value for mode in Mode])).alias("position", "prep_mode"))
+        .withColumn("prediction", prediction)
+        .groupBy("position", "prep_mode")
+        .agg(*side_metrics(F.col("gpa"), F.col("prediction")))
+        .select("prep_mode", n_inputs.alias("n_inputs"), *SIDE_METRICS)
     )

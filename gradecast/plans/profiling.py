@@ -5,15 +5,17 @@ from __future__ import annotations
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradecast.functions.numeric import first_non_finite
+from gradecast.operators.linear import NEGLIGIBLE, Penalty, fit_linear
 from gradecast.operators.moments import summarise
 from gradecast.operators.profile import approximate_cardinality, approximate_quantiles, null_counts, summary_statistics
-from gradecast.plans.cohort import all_students, usable_students
+from gradecast.plans.cohort import all_students, train_moments, usable_students
 from gradecast.sources.frames import small_frame
 from gradecast.sources.tables import FEATURES, read_table
 from gradecast.sources.versions import publish
-from gradecast.spec import FeatureSpec
+from gradecast.spec import FeatureSpec, Slot
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +48,28 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, records, "column_a string, column_b string, n_rows bigint, correlation double")
 
 
+def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each flag and numeric the other features explain, which tells whose coefficients to distrust.
+
+    ``variance_inflation`` is 1 / (1 - r2). It is null for a constant column and for one that the others determine
+    completely, as the three scores determine their mean.
+    """
+    train = train_moments(usable_students(spark, data_dir))
+    records = []
+    for name in FEATURES.numbers:
+        relabelled = train.with_label(Slot(name))
+        r2 = fit_linear(relabelled, Penalty(0.0)).r2(relabelled)
+        records.append((name, r2, 1 / (1 - r2) if 1 - r2 > NEGLIGIBLE else None))
+    return small_frame(spark, records, "column_name string, r2 double, variance_inflation double")
+
+
 def training_readiness_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the rows that are 'ready' and the others by their first unusable column, and quarantine those others."""
-    status = first_non_finite(FEATURES.measures, otherwise="ready")
-    checked = all_students(spark, data_dir).selectExpr("*", f"{status} AS status")
-    publish(checked.where("status != 'ready'"), output_dir, "students_not_ready")
-    # The window covers one row per status.
-    return checked.groupBy("status").count().selectExpr("status", "count AS n_rows", "count / sum(count) OVER () AS share")
+    students = all_students(spark, data_dir)
+    checked = students.withColumn("status", first_non_finite(students, FEATURES.measures))
+    quarantined = publish(checked.where(F.isnotnull("status")), output_dir, "students_not_ready")
+    # There is one count per column at most, and Parquet's footers give the total without a second pass over the values.
+    faults, total = dict(quarantined.groupBy("status").count().collect()), students.count()
+    counts = {"ready": total - sum(faults.values()), **faults}
+    records = [(status, n_rows, n_rows / total) for status, n_rows in counts.items() if n_rows]
+    return small_frame(spark, records, "status string, n_rows bigint, share double")

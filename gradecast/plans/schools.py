@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradecast.functions.sql import as_columns, double
+from gradecast.functions.draws import TEST, TRAIN, on_side
 from gradecast.operators.group_effects import ridge_with_group_effects
 from gradecast.operators.group_models import ridge_per_group
-from gradecast.operators.metrics import residual_aggregates
+from gradecast.operators.metrics import rmse
 from gradecast.operators.ordering import with_row_number
-from gradecast.plans.cohort import IS_TEST, IS_TRAIN, ridge_scored_students, usable_students
+from gradecast.plans.cohort import ridge_scored_students, usable_students
 from gradecast.sources.storage import checkpoint
 from gradecast.sources.tables import FEATURES
 
@@ -22,17 +22,22 @@ def per_school_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def school_effect_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How generously each school grades, from one ridge model that has the school as a further category."""
-    model, effects = ridge_with_group_effects(usable_students(spark, data_dir).where(IS_TRAIN), FEATURES, "school_id")
-    return effects.selectExpr("*", f"{double(model.intercept)} + effect AS school_intercept")
+    train = usable_students(spark, data_dir).where(on_side(TRAIN))
+    model, effects = ridge_with_group_effects(train, FEATURES, "school_id")
+    return effects.withColumn("school_intercept", F.col("effect") + model.intercept)
 
 
 def errors_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared ridge model's test error in each school, ranked by the school's share of all squared error."""
-    errors = residual_aggregates("residual")
-    statistics = {name: errors[name] for name in ("n_rows", "mean_residual", "rmse")}
-    test = ridge_scored_students(spark, data_dir).where(IS_TEST)
+    test, residual = ridge_scored_students(spark, data_dir).where(on_side(TEST)), F.col("residual")
+    errors = test.groupBy("school_id").agg(
+        F.count("*").alias("n_rows"),
+        F.avg(residual).alias("mean_residual"),
+        rmse(residual).alias("rmse"),
+        F.sum(residual * residual).alias("squares"),
+    )
     # Stored before ranking: a sum that was added up again in another order could land in another range.
-    schools = checkpoint(test.groupBy("school_id").agg(*as_columns({**statistics, "squares": "sum(residual * residual)"})))
-    [(total,)] = schools.selectExpr("coalesce(sum(squares), 0)").collect()
-    shares = schools.selectExpr("school_id", *statistics, f"try_divide(squares, {double(total)}) AS error_share")
+    schools = checkpoint(errors)
+    [total] = schools.agg(F.zeroifnull(F.sum("squares"))).first()
+    shares = schools.withColumn("error_share", F.try_divide("squares", F.lit(total))).drop("squares")
     return with_row_number(shares, [F.desc("error_share"), F.asc_nulls_last("school_id")], "place")

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gradecast.functions.draws import TEST, on_side
 from gradecast.functions.numeric import all_finite, is_finite
-from gradecast.functions.sql import aliased
 from gradecast.operators.encoding import count_unseen
 from gradecast.operators.keys import changed_rows, latest_per_key, merge_by_key
 from gradecast.operators.linear import LinearModel, coefficient_report, fit_linear
 from gradecast.operators.moments import pool, summarise, summarise_parts
-from gradecast.plans.cohort import usable, usable_students, with_derived_features
+from gradecast.plans.cohort import train_moments, usable, usable_students, with_derived_features, with_residuals
 from gradecast.sources.tables import FEATURES, STUDENT_COLUMNS, read_table
 from gradecast.sources.versions import VersionedTable, output_path, publish
 
+COVERAGE = 0.9
+
 
 def fit_scoring_model(spark: SparkSession, data_dir: str) -> LinearModel:
     """The ridge model for scoring new forms, which learns from all usable students with none held out."""
@@ -21,20 +24,24 @@ def fit_scoring_model(spark: SparkSession, data_dir: str) -> LinearModel:
 
 
 def save_model(spark: SparkSession, model: LinearModel, path: str) -> None:
+    """Make the model, with its encoding, the current one at ``path``."""
     VersionedTable(spark, path).replace(model.to_frame(spark).coalesce(1))
 
 
 def load_model(spark: SparkSession, path: str) -> LinearModel:
+    """The model that was last saved at ``path``."""
     return LinearModel.from_frame(VersionedTable(spark, path).read())
 
 
 def score_forms(forms: DataFrame, model: LinearModel) -> DataFrame:
     """Per distinct form, the predicted gpa (null if a number is missing) and how many of its categories are new."""
-    scores = {
-        "prediction": f"IF({all_finite(FEATURES.numbers)}, {model.prediction()}, NULL)",
-        "n_unseen": count_unseen(model.slots, FEATURES.categories),
-    }
-    scored = with_derived_features(forms).selectExpr("submission_id", "student_id", *aliased(scores))
+    forms = with_derived_features(forms)
+    scored = forms.select(
+        "submission_id",
+        "student_id",
+        F.when(all_finite(forms, FEATURES.numbers), model.prediction()).alias("prediction"),
+        count_unseen(model.slots, FEATURES.categories).alias("n_unseen"),
+    )
     return scored.dropDuplicates(["submission_id"])
 
 
@@ -49,12 +56,26 @@ def batch_score_intake(
     return publish(predictions, output_dir, "intake_predictions")
 
 
+def intake_prediction_intervals(spark: SparkSession, data_dir: str, coverage: float = COVERAGE) -> DataFrame:
+    """Every form's predicted gpa with a range that holds the real one for nine in ten students like the past ones.
+
+    The margin is the error that this share of the test side stays within (split conformal prediction, Lei et al.
+    2018), so it assumes nothing about how errors are distributed. Without test rows the range is null.
+    """
+    students = usable_students(spark, data_dir)
+    model = fit_linear(train_moments(students))
+    test = with_residuals(students.where(on_side(TEST)), model)
+    margin = F.lit(test.agg(F.percentile_approx(F.abs("residual"), coverage)).first()[0])
+    scored = score_forms(read_table(spark, data_dir, "student_intake"), model).drop("n_unseen")
+    return scored.withColumns({"gpa_low": F.col("prediction") - margin, "gpa_high": F.col("prediction") + margin})
+
+
 def labelled_forms(forms: DataFrame, reports: DataFrame) -> DataFrame:
     """Each student's latest form with their latest reported gpa, as a student record, unless that gpa is withheld."""
     form_order, report_order = ["submitted_at", "submission_id"], ["reported_at", "report_id"]
-    latest_forms = latest_per_key(forms.drop("received_at"), "student_id", form_order)
-    latest_reports = latest_per_key(reports.drop("received_at"), "student_id", report_order)
-    return latest_forms.join(latest_reports.where(is_finite("gpa")), "student_id").selectExpr(*STUDENT_COLUMNS)
+    latest_forms = latest_per_key(forms, "student_id", form_order)
+    labels = latest_per_key(reports, "student_id", report_order).where(is_finite(F.col("gpa")))
+    return latest_forms.join(labels, "student_id").select(*STUDENT_COLUMNS)
 
 
 def upsert_training_table(table: VersionedTable, students: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -62,13 +83,13 @@ def upsert_training_table(table: VersionedTable, students: DataFrame, labelled:
 
     The table starts as one row per student of ``students``. If the forms bring nothing new, nothing is written.
     """
-    updates = labelled.selectExpr("*", "true AS from_form")
+    updates = labelled.withColumn("from_form", F.lit(True))
     if table.exists():
         stored = table.read()
         if changed_rows(stored, updates, "student_id").isEmpty():
             return stored
     else:
-        stored = students.dropDuplicates(["student_id"]).selectExpr("*", "false AS from_form")
+        stored = students.withColumn("from_form", F.lit(False))
     return table.replace(merge_by_key(stored, updates, "student_id"))
 
 
@@ -79,7 +100,7 @@ def retrain_on_reported_gpa(spark: SparkSession, data_dir: str, output_dir: str
         read_table(spark, data_dir, "students"),
         labelled_forms(read_table(spark, data_dir, "student_intake"), read_table(spark, data_dir, "gpa_reports")),
     )
-    old, new = summarise_parts(usable(merged), FEATURES, ["NOT from_form", "from_form"])
+    old, new = summarise_parts(usable(merged), FEATURES, [~F.col("from_form"), F.col("from_form")])
     train = pool([old, new], FEATURES)
-    counts = {"n_train": f"{train.n_rows}L", "n_new": f"{new.n_rows}L"}
-    return coefficient_report(fit_linear(train).to_frame(spark).selectExpr("*", *aliased(counts)))
+    counts = {"n_train": F.lit(train.n_rows).cast("bigint"), "n_new": F.lit(new.n_rows).cast("bigint")}
+    return coefficient_report(fit_linear(train).to_frame(spark)).withColumns(counts)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradecast.functions.draws import is_sampled, random_fold, random_side
-from gradecast.plans.cohort import SIDE
+from gradecast.functions.draws import TRAIN, is_sampled, random_fold, random_side
+from gradecast.plans.cohort import standing_side
 from gradecast.sources.csv_files import ASSUMED_SIZE_MIB, BUDGET_MIB
 from gradecast.sources.tables import read_table
 from gradecast.sources.versions import publish
@@ -23,13 +24,12 @@ def train_test_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Write all records as the partitions side=train (80%) and side=test, and return who went where."""
-    records = read_table(spark, data_dir, "students").selectExpr("*", f"{random_side(['student_id'], seed)} AS side")
+    records = read_table(spark, data_dir, "students").withColumn("side", random_side(["student_id"], seed))
     stored = publish(records, output_dir, "students_by_side", partition_by=("side",))
-    return stored.groupBy("student_id", "side").count().selectExpr("student_id", "count AS n_rows", "side")
+    return stored.groupBy("student_id", "side").agg(F.count("*").alias("n_rows")).select("student_id", "n_rows", "side")
 
 
 def kfold_assignment(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Deal the training students at random into five folds; test students get none."""
-    students = read_table(spark, data_dir, "students").groupBy("student_id").count()
-    fold = f"IF({SIDE} = 'train', {random_fold(['student_id'], seed)}, NULL)"
-    return students.selectExpr("student_id", "count AS n_rows", f"{fold} AS fold")
+    students = read_table(spark, data_dir, "students").groupBy("student_id").agg(F.count("*").alias("n_rows"))
+    return students.withColumn("fold", F.when(standing_side() == TRAIN, random_fold(["student_id"], seed)))

@@ -8,19 +8,19 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradecast.functions.draws import is_sampled, random_fold, random_side
-from gradecast.functions.sql import aliased, double, identifier
-from gradecast.operators.csv_lines import parse_lines
+from gradecast.functions.draws import TRAIN, is_sampled, on_side, random_fold, random_side
+from gradecast.operators.csv_lines import valid_records
 from gradecast.operators.density import density_curves
 from gradecast.operators.histograms import histograms
 from gradecast.operators.linear import largest_coefficients
 from gradecast.operators.metrics import SIDE_METRICS, metrics_side_by_side, with_places
 from gradecast.operators.preprocessing import PrincipalComponents
 from gradecast.operators.profile import null_counts
-from gradecast.operators.regressors import REGRESSORS, fit_regressors, timed
+from gradecast.operators.regressors import REGRESSORS, fit_regressors
 from gradecast.operators.tuning import TunedModel, tune_linear
-from gradecast.plans.cohort import IS_TRAIN, usable, with_residuals
+from gradecast.plans.cohort import usable, with_residuals
 from gradecast.plans.components import variance_curve
 from gradecast.plans.diagnostics import (
     density_of_outcomes,
@@ -30,7 +30,7 @@ from gradecast.plans.diagnostics import (
 )
 from gradecast.plans.exports import budgeted_fraction, size_table
 from gradecast.plans.tuning import top_coefficients_output
-from gradecast.session import run_concurrently
+from gradecast.session import run_concurrently, timed
 from gradecast.sources.csv_files import BUDGET_MIB, LINE_POSITION, measure_exports, read_lines
 from gradecast.sources.frames import small_frame
 from gradecast.sources.storage import new_folder, scratch_folder, write_and_read
@@ -93,23 +93,23 @@ def run_study(
     with scratch_folder(spark, "study-sample") as folder:
         sample = write_and_read(_sample_records(lines, layout.columns, fraction, seed), folder)
         students = usable(sample)
-        tuned, tuning_seconds = timed(partial(tune_linear, students.where(IS_TRAIN), FEATURES, "fold", mode))
+        train = students.where(on_side(TRAIN))
+        tuned, tuning_seconds = timed(tune_linear, train, FEATURES, F.col("fold"), mode)
         steps = {
             "compare": partial(_compare_models, students, tuned, tuning_seconds, mode, seed, deliver),
             "size": partial(deliver, "input_size", size_table(spark, size, budget_mib)),
-            "describe": partial(_describe_sample, sample, students.where(IS_TRAIN), deliver),
+            "describe": partial(_describe_sample, sample, train, deliver),
             "report": partial(_report_tuning, spark, tuned, mode, deliver),
             "diagnose": partial(_diagnose, students, tuned, deliver),
         }
         board = run_concurrently(spark, steps)["compare"]
-    return board.selectExpr("model_name", f"{double(fraction)} AS sample_fraction", "n_train", "n_test", *SIDE_METRICS)
+    return board.select("model_name", F.lit(fraction).alias("sample_fraction"), "n_train", "n_test", *SIDE_METRICS)
 
 
 def _sample_records(lines: DataFrame, columns: Mapping[str, str], fraction: float, seed: int) -> DataFrame:
     """The sampled valid lines, typed, each with a side and a fold. Exports need have no ids, so draws go by line."""
-    parsed = parse_lines(lines.where(is_sampled(LINE_POSITION, fraction, seed)), columns)
-    draws = {"side": random_side(LINE_POSITION, seed), "fold": random_fold(LINE_POSITION, seed)}
-    records = parsed.where("status = 'loaded'").selectExpr(*map(identifier, columns), *aliased(draws))
+    draws = [random_side(LINE_POSITION, seed).alias("side"), random_fold(LINE_POSITION, seed).alias("fold")]
+    records = valid_records(lines.where(is_sampled(LINE_POSITION, fraction, seed)), columns, keep=draws)
     # A thin sample of a large input would otherwise be written as one tiny file per input block.
     return records.hint("rebalance") if fraction < 1 else records
 
@@ -140,8 +140,8 @@ def _diagnose(students: DataFrame, tuned: TunedModel, deliver: Deliver) -> None:
 def _compare_models(
     students: DataFrame, tuned: TunedModel, tuning_seconds: float, mode: Mode, seed: int, deliver: Deliver
 ) -> DataFrame:
-    fitted = fit_regressors(students.where(IS_TRAIN), FEATURES, mode=mode, seed=seed, moments=tuned.train)
-    scored = fitted.score(students).selectExpr("*", f"{tuned.model.prediction()} AS {TUNED}")
+    fitted = fit_regressors(students.where(on_side(TRAIN)), FEATURES, mode=mode, seed=seed, moments=tuned.train)
+    scored = fitted.score(students).withColumn(TUNED, tuned.model.prediction())
     metrics = metrics_side_by_side(scored, FEATURES.label, [*REGRESSORS, TUNED])
     board = deliver("leaderboard", with_places(metrics, {**fitted.fit_seconds, TUNED: tuning_seconds}))
     for entry in board.select("place", "model_name", "rmse_test", "fit_seconds").collect():

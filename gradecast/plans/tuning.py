@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradecast.functions.draws import N_FOLDS
-from gradecast.functions.sql import aliased, double
+from gradecast.functions.draws import N_FOLDS, TRAIN, on_side
 from gradecast.operators.linear import largest_coefficients
 from gradecast.operators.metrics import SIDE_METRICS, metrics_side_by_side
 from gradecast.operators.tuning import TunedModel, tune_linear
-from gradecast.plans.cohort import IS_TRAIN, training_group, usable_students
+from gradecast.plans.cohort import training_group, usable_students, with_residuals
 from gradecast.sources.tables import FEATURES
 from gradecast.sources.versions import publish
 from gradecast.spec import Mode
 
 
 def _tune(students: DataFrame, mode: Mode) -> TunedModel:
-    return tune_linear(students.where(IS_TRAIN), FEATURES, training_group(N_FOLDS), mode)
+    return tune_linear(students.where(on_side(TRAIN)), FEATURES, training_group(N_FOLDS), mode)
 
 
 def top_coefficients_output(mode: Mode) -> str:
+    """Coefficients of different modes are not comparable, so each mode has an output of its own."""
     return f"top_coefficients_{Mode(mode).name.lower()}"
 
 
@@ -32,14 +33,10 @@ def tuned_linear_report(spark: SparkSession, data_dir: str, mode: Mode = Mode.SC
     """The winning setting, and its metrics on both sides after a refit on the whole training side."""
     students = usable_students(spark, data_dir)
     tuned = _tune(students, mode)
-    choices = {
-        **({"n_components": str(len(tuned.inputs.input_names))} if mode == Mode.PCA else {}),
-        "reg_param": double(tuned.setting.reg_param),
-        "elastic_net": double(tuned.setting.elastic_net),
-        "max_iter": str(tuned.setting.max_iter),
-    }
-    scored = students.selectExpr("side", "gpa", f"{tuned.model.prediction()} AS prediction")
-    return metrics_side_by_side(scored, "gpa", ["prediction"]).selectExpr(*aliased(choices), *SIDE_METRICS)
+    components = {"n_components": len(tuned.inputs.input_names)} if mode == Mode.PCA else {}
+    choices = [F.lit(value).alias(name) for name, value in {**components, **tuned.setting._asdict()}.items()]
+    scored = students.withColumn("prediction", tuned.model.prediction())
+    return metrics_side_by_side(scored, "gpa", ["prediction"]).select(*choices, *SIDE_METRICS)
 
 
 def tuned_linear_report_pca(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +44,13 @@ def tuned_linear_report_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuned_linear_report(spark, data_dir, Mode.PCA)
 
 
+def tuned_linear_predictions(spark: SparkSession, data_dir: str, mode: Mode = Mode.SCALED) -> DataFrame:
+    """The tuned model's predicted gpa and residual for every usable record on both sides."""
+    students = usable_students(spark, data_dir)
+    scored = with_residuals(students, _tune(students, mode).model)
+    return scored.select("student_id", "side", "gpa", "prediction", "residual")
+
+
 def tuned_top_coefficients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: Mode = Mode.SCALED
 ) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Spark session set-up for the command line, and concurrent job submission."""
+"""Spark session set-up for the command line, and running jobs side by side or against the clock."""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The records compress so well that even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # The JVM compiles no longer method than this. Past it, as for very wide feature vectors, Spark should split code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -26,8 +29,25 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("gradecast").config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_concurrently(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
-    """Run independent chains of Spark jobs side by side, so that one chain's pauses leave no executor idle."""
-    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+def run_concurrently(
+    spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]], parallelism: int | None = None
+) -> dict[Key, Result]:
+    """Run independent chains of Spark jobs side by side, so that one chain's pauses leave no executor idle.
+
+    At most ``parallelism`` of them run at a time; by default all do.
+    """
+    with ThreadPoolExecutor(parallelism or max(1, len(jobs))) as pool:
         futures = {key: pool.submit(inheritable_thread_target(spark)(job)) for key, job in jobs.items()}
         return {key: future.result() for key, future in futures.items()}
+
+
+class Timed(NamedTuple):
+    result: Any
+    seconds: float
+
+
+def timed(work: Callable[..., Any], *arguments: Any) -> Timed:
+    """The result of a call, with its wall time."""
+    start = time.perf_counter()
+    result = work(*arguments)
+    return Timed(result, time.perf_counter() - start)

@@ -2,6 +2,7 @@
 
 An export is one UTF-8 file, or for a very large one a folder of pieces ``<export>/from_line=<n>/<any file>``, each of
 which continues the text at line n. Only an export's first line is its header, whatever the other lines look like.
+A path that ``write_export`` has written to stands for its current version.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gradecast.functions.csv_fields import DOUBLED_QUOTES
 from gradecast.functions.sql import ddl
 from gradecast.sources.storage import hadoop_path
 from gradecast.sources.versions import VersionedFolder
@@ -41,8 +44,8 @@ LINE_COLUMNS = {"file_name": "string", **dict.fromkeys(LINE_POSITION[1:], "bigin
 
 _PIECE = r"/from_line=([0-9]+)/[^/]+$"
 _LOSSLESS_DIALECT = {
+    **DOUBLED_QUOTES,
     "header": "true",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -53,6 +56,8 @@ _ROWS_PER_FILE = 1_000_000
 
 @dataclass(frozen=True)
 class InputSize:
+    """``n_files`` is None where the size is only assumed."""
+
     n_files: int | None
     total_bytes: int
 
@@ -68,18 +73,27 @@ class InputSize:
 def measure_exports(spark: SparkSession, path: str) -> InputSize:
     """Count the exports and their bytes from the file listing. A path that cannot be listed gets an assumed size."""
     try:
-        files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        files = spark.read.load(_current_files(spark, path), format="binaryFile", recursiveFileLookup=True)
     except AnalysisException as error:
         logger.warning("cannot measure %s, assuming %d MiB: %s", path, ASSUMED_SIZE_MIB, error)
         return InputSize(None, ASSUMED_SIZE_MIB * MIB)
-    [totals] = files.selectExpr(
-        f"count(DISTINCT regexp_replace(path, '{_PIECE}', ''))", "coalesce(sum(length), 0)"
-    ).collect()
-    return InputSize(*totals)
+    export = F.regexp_replace("path", _PIECE, "")
+    return InputSize(*files.agg(F.count_distinct(export), F.zeroifnull(F.sum("length"))).first())
+
+
+def _current_files(spark: SparkSession, path: str) -> str:
+    versions = VersionedFolder(spark, path).current()
+    return versions[-1] if versions else path
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the header that the exports at ``path`` share."""
+    return spark.read.csv(_current_files(spark, path), header=True, recursiveFileLookup=True, **DOUBLED_QUOTES).columns
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """Every line of the exports at ``path``; see ``locate_lines`` for the columns."""
+    path = _current_files(spark, path)
     return locate_lines(spark.read.options(**TEXT_OPTIONS).text(path, lineSep=line_end), path)
 
 
@@ -92,7 +106,8 @@ def locate_lines(text_rows: DataFrame, root: str) -> DataFrame:
     root_path = hadoop_path(text_rows.sparkSession, root)[1].toUri().getPath()
     blocks = text_rows.select("_metadata.file_path", "_metadata.file_block_start", "value")
     located = blocks.mapInArrow(partial(_count_block_rows, root_path), ddl(LINE_COLUMNS))
-    return located.selectExpr("*", "from_line = 1 AND block_start = 0 AND block_row = 0 AS is_header")
+    is_header = (F.col("from_line") == 1) & (F.col("block_start") == 0) & (F.col("block_row") == 0)
+    return located.withColumn("is_header", is_header)
 
 
 def _count_block_rows(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

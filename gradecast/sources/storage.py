@@ -39,15 +39,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         filesystem.delete(path, True)
 
 
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Have Spark's own checkpoints go to the shared root, unless the session already has a folder for them."""
+    root = shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage, keeping their partitions and order."""
-    context = rows.sparkSession.sparkContext
-    root = shared_root(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+    use_shared_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors until the block ends. Their lineage stays, so lost partitions are rebuilt."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def write_and_read(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write the rows as Parquet into a folder that must not exist yet, and return them as stored."""
     rows.write.partitionBy(*partition_by).parquet(folder)

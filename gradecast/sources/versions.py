@@ -7,24 +7,35 @@ earlier output in force, and a mistyped path can never wipe out somebody's data.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradecast.operators.keys import latest_per_key
+from gradecast.sources.frames import small_frame
 from gradecast.sources.storage import hadoop_path, new_folder, write_and_read
 
 _MARKER = "_COMMITTED"
 _FULL, _CHANGES = "full", "changes"
 
+# A table that has grown to this many folders is worth rewriting as one.
+MAX_VERSIONS = 32
+
+# A generation is a full version with its changes. Superseded ones stay for a while, for readers that are under way.
+KEPT_GENERATIONS = 4
+
 
 class VersionedFolder:
-    """A series of versions, each of which either replaces all earlier ones or adds changes to them."""
+    """A series of versions, each of which either replaces all earlier ones or adds changes to them.
+
+    So that a long-running job does not fill the disk, an instance removes the old generations that it wrote itself.
+    It never removes anything else.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._own_generations: list[list[str]] = []
 
     def current(self) -> list[str]:
         """The folders in force, oldest first: the last full version and the changes after it."""
@@ -42,19 +53,35 @@ class VersionedFolder:
         yield folder
         filesystem, marker = hadoop_path(self.spark, f"{folder}/{_MARKER}")
         filesystem.create(marker, False).close()
+        if full or not self._own_generations:
+            self._own_generations.append([])
+        self._own_generations[-1].append(folder)
+        self._retire_own_versions()
+
+    def _retire_own_versions(self) -> None:
+        while len(self._own_generations) > KEPT_GENERATIONS:
+            for folder in self._own_generations.pop(0):
+                filesystem, path = hadoop_path(self.spark, folder)
+                filesystem.delete(path, True)
 
 
 class VersionedTable(VersionedFolder):
-    """A Parquet table in a versioned folder."""
+    """A Parquet table in a versioned folder. With a declared ``schema`` it reads as empty until it is written."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        super().__init__(spark, path)
+        self.schema = schema
 
     def exists(self) -> bool:
         return bool(self.current())
 
     def read(self) -> DataFrame:
-        folders = self.current()
-        if not folders:
+        """The rows in force now; later writes do not show in the returned DataFrame."""
+        if folders := self.current():
+            return self.spark.read.load(folders, format="parquet", schema=self.schema)
+        if self.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self.spark.read.parquet(*folders)
+        return small_frame(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
@@ -67,28 +94,6 @@ class VersionedTable(VersionedFolder):
             return write_and_read(rows, folder)
 
 
-class KeyedTable:
-    """A table with one row per key, in which the row that comes last by ``sequence`` wins.
-
-    An upsert writes only its own rows, and repeating it or applying it out of order changes nothing. Readers pick the
-    winners; once ``max_versions`` folders have piled up, the winners are written out as one.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, sequence: Sequence[str], max_versions: int = 32):
-        self._table = VersionedTable(spark, path)
-        self._key = key
-        self._sequence = sequence
-        self._max_versions = max_versions
-
-    def read(self) -> DataFrame:
-        return latest_per_key(self._table.read(), self._key, self._sequence)
-
-    def upsert(self, rows: DataFrame) -> None:
-        self._table.append(latest_per_key(rows, self._key, self._sequence))
-        if len(self._table.current()) >= self._max_versions:
-            self._table.replace(self.read())
-
-
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where the output ``name`` goes: under ``output_dir``, or without one into a new folder in shared storage."""
     return f"{output_dir.rstrip('/')}/{name}" if output_dir else new_folder(spark, name)

@@ -10,92 +10,110 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradecast.functions.bins import week_start
 from gradecast.functions.numeric import is_finite
-from gradecast.functions.sql import aliased, as_columns
 from gradecast.operators.linear import LinearModel
 from gradecast.operators.ordering import carry_forward
 from gradecast.sources.storage import scratch_folder
-from gradecast.sources.versions import VersionedTable
+from gradecast.sources.versions import MAX_VERSIONS, VersionedTable
 from gradecast.streaming.runtime import StreamJob
 from gradecast.streaming.scoring import scored_forms
 
-_EVENTS, _TOTALS = "events", "weekly_totals"
+_EVENTS_DDL = (
+    "student_id bigint, happened_at timestamp_ntz, is_report boolean, event_id bigint, value double, batch_id bigint"
+)
+_TOTALS_DDL = (
+    "week_start date, n_reports bigint, n_matched bigint, "
+    "residuals double, distances double, squares double, turnover double, batch_id bigint"
+)
 
 # A form's value is its prediction and a report's is its gpa. At equal times, forms come before reports.
 _EVENT_ORDER = ["happened_at", "is_report", "event_id"]
 _EVENT_COLUMNS = ["student_id", *_EVENT_ORDER, "value"]
 
-# What one report adds to its week (sign 1) or takes back from it (sign -1).
-_SHARES = {
-    "n_reports": "bigint(sign)",
-    "n_matched": "IF(residual IS NULL, 0L, sign)",
-    "residuals": "sign * residual",
-    "distances": "sign * abs(residual)",
-    "squares": "sign * residual * residual",
-    "turnover": "residual * residual",
-}
-
-# Taking back a huge error leaves its rounding behind. Totals that have come to that are rebuilt from the log.
-_HAS_LOST_DIGITS = "turnover > 1e6 * squares"
+# Taking back a huge error leaves its rounding behind. Once the squares ever added or taken back outweigh those that
+# remain by this factor, the totals are rebuilt from the log.
+_MAX_TURNOVER = 1e6
 
 
 def start_error_monitor(job: StreamJob, forms: DataFrame, reports: DataFrame, model: LinearModel) -> StreamingQuery:
     """Keep the totals behind ``weekly_errors`` current as either stream advances."""
-    predicted = scored_forms(forms, model).selectExpr("student_id", "submitted_at", "false", "submission_id", "prediction")
-    reported = reports.where(is_finite("gpa")).selectExpr("student_id", "reported_at", "true", "report_id", "gpa")
+    scored, labelled = scored_forms(forms, model), reports.where(is_finite(F.col("gpa")))
+    predicted = scored.select("student_id", "submitted_at", F.lit(False), "submission_id", "prediction")
+    reported = labelled.select("student_id", "reported_at", F.lit(True), "report_id", "gpa")
     events = predicted.union(reported).toDF(*_EVENT_COLUMNS)
-    log, totals = VersionedTable(job.spark, job.path(_EVENTS)), VersionedTable(job.spark, job.path(_TOTALS))
-    return job.start(events.writeStream.foreachBatch(partial(_absorb, log, totals)))
+    log = VersionedTable(job.spark, job.path("events"), _EVENTS_DDL)
+    return job.start(events.writeStream.foreachBatch(partial(_absorb, log, _totals(job))))
+
+
+def _totals(job: StreamJob) -> VersionedTable:
+    return VersionedTable(job.spark, job.path("weekly_totals"), _TOTALS_DDL)
 
 
 def weekly_errors(job: StreamJob) -> DataFrame:
     """Per week of reporting: the number of reports, how many have a prediction, and the error of those."""
-    return VersionedTable(job.spark, job.path(_TOTALS)).read().selectExpr(
+    totals = _totals(job).read()
+    return totals.select(
         "week_start",
         "n_reports",
         "n_matched",
-        "try_divide(residuals, n_matched) AS mean_residual",
-        "try_divide(distances, n_matched) AS mae",
-        "sqrt(try_divide(squares, n_matched)) AS rmse",
+        F.try_divide("residuals", "n_matched").alias("mean_residual"),
+        F.try_divide("distances", "n_matched").alias("mae"),
+        F.sqrt(F.try_divide("squares", "n_matched")).alias("rmse"),
     )
 
 
 def _absorb(log: VersionedTable, totals: VersionedTable, events: DataFrame, batch_id: int) -> None:
     """Log a batch and update the totals, which record the last batch in them. Events logged twice count once."""
-    previous = totals.read() if totals.exists() else None
-    if previous is not None and not previous.where(f"batch_id >= {batch_id}").isEmpty():
+    this_batch = F.lit(batch_id).cast("bigint")
+    previous = _fetched(totals.read())
+    if not previous.where(F.col("batch_id") >= this_batch).isEmpty():
         return
-    arrived = log.append(events.selectExpr("*", f"{batch_id}L AS batch_id"))
-    history, weeks = log.read(), None
-    if previous is not None:
-        touched = history.join(arrived.select("student_id").distinct(), "student_id", "left_semi")
-        weeks = _add_up(touched, f"IF(batch_id < {batch_id}, array(-1, 1), array(1))", previous.drop("batch_id"))
-    if weeks is None or not weeks.where(_HAS_LOST_DIGITS).isEmpty():
-        weeks = _add_up(history, "array(1)")
-    totals.replace(weeks.selectExpr("*", f"{batch_id}L AS batch_id").coalesce(1))
+    arrived = log.append(events.withColumn("batch_id", this_batch))
+    history = log.read()
+    touched = history.join(arrived.select("student_id").distinct(), "student_id", "left_semi")
+    signs = F.when(F.col("batch_id") < this_batch, F.lit([-1, 1])).otherwise(F.lit([1]))
+    weeks = _add_up(touched, signs, previous.drop("batch_id"))
+    if not weeks.where(F.col("turnover") > _MAX_TURNOVER * F.col("squares")).isEmpty():
+        weeks = _add_up(history, F.lit([1]))
+    totals.replace(weeks.withColumn("batch_id", this_batch).coalesce(1))
+    if len(log.current()) >= MAX_VERSIONS:
+        log.replace(_first_logged(history))
+
+
+def _first_logged(events: DataFrame) -> DataFrame:
+    return events.groupBy(*_EVENT_COLUMNS).agg(F.min("batch_id").alias("batch_id"))
 
 
-def _add_up(events: DataFrame, signs: str, start: DataFrame | None = None) -> DataFrame:
+def _add_up(events: DataFrame, signs: Column, start: DataFrame | None = None) -> DataFrame:
     """Match the events separately under each of their ``signs``, and add the reports' shares to ``start`` by week."""
-    spark = events.sparkSession
-    timelines = (
-        events.groupBy(*_EVENT_COLUMNS)
-        .agg(F.expr("min(batch_id) AS batch_id"))
-        .selectExpr(*_EVENT_COLUMNS, "IF(is_report, NULL, value) AS prediction", f"explode({signs}) AS sign")
-    )
-    with scratch_folder(spark, "timelines") as folder:
-        shares = (
-            carry_forward(timelines, ["student_id", "sign"], _EVENT_ORDER, "prediction", folder)
-            .where("is_report")
-            .selectExpr(f"{week_start('happened_at')} AS week_start", "sign", "value - prediction AS residual")
-            .selectExpr("week_start", *aliased(_SHARES))
-        )
+    prediction = F.when(~F.col("is_report"), F.col("value")).alias("prediction")
+    timelines = _first_logged(events).select(*_EVENT_COLUMNS, prediction, F.explode(signs).alias("sign"))
+    with scratch_folder(events.sparkSession, "timelines") as folder:
+        matched = carry_forward(timelines, ["student_id", "sign"], _EVENT_ORDER, "prediction", folder)
+        shares = _shares(matched.where("is_report"))
         weeks = (shares if start is None else shares.unionByName(start)).groupBy("week_start")
-        sums = weeks.agg(*as_columns({name: f"sum({name})" for name in _SHARES}))
-        # One row per calendar week is fetched, so that the result outlives the scratch folder.
-        return spark.createDataFrame(sums.toArrow(), sums.schema)
+        return _fetched(weeks.agg(*(F.sum(name).alias(name) for name in shares.columns if name != "week_start")))
+
+
+def _shares(reports: DataFrame) -> DataFrame:
+    """What each report adds to its week (sign 1) or takes back from it (sign -1)."""
+    sign, residual = F.col("sign").cast("bigint"), F.col("value") - F.col("prediction")
+    return reports.select(
+        week_start(F.col("happened_at")).alias("week_start"),
+        sign.alias("n_reports"),
+        F.when(residual.isNotNull(), sign).otherwise(0).alias("n_matched"),
+        (sign * residual).alias("residuals"),
+        (sign * F.abs(residual)).alias("distances"),
+        (sign * residual * residual).alias("squares"),
+        (residual * residual).alias("turnover"),
+    )
+
+
+def _fetched(weeks: DataFrame) -> DataFrame:
+    """A local copy of a table with one row per calendar week, which outlives the files that it came from."""
+    return weeks.sparkSession.createDataFrame(weeks.toArrow(), weeks.schema)

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gradecast.sources.tables import read_table
-from gradecast.streaming.accuracy import start_error_monitor
-from gradecast.streaming.ingest import start_csv_ingest
-from gradecast.streaming.monitors import start_feature_histograms, start_null_profile, start_unseen_categories
-from gradecast.streaming.refit import start_ridge_refit
+from gradecast.streaming.accuracy import start_error_monitor, weekly_errors
+from gradecast.streaming.ingest import ingest_tally, start_csv_ingest
+from gradecast.streaming.monitors import (
+    daily_nulls,
+    start_feature_histograms,
+    start_null_profile,
+    start_unseen_categories,
+    unseen_values,
+    weekly_histograms,
+)
+from gradecast.streaming.refit import current_coefficients, start_ridge_refit
 from gradecast.streaming.runtime import Landing, StreamJob
-from gradecast.streaming.scoring import pinned_model, start_score_upsert
+from gradecast.streaming.scoring import current_predictions, pinned_model, start_score_upsert
 
 FORMS, REPORTS, STUDENTS = "student_intake", "gpa_reports", "students"
 
@@ -50,7 +61,19 @@ def ridge_refit(job: StreamJob, landing: Landing, _data_dir: str) -> StreamingQu
     return start_ridge_refit(job, landing.rows(STUDENTS))
 
 
+class Stream(NamedTuple):
+    """How to start a job, and how to read what it has worked out so far."""
+
+    start: Callable[[StreamJob, Landing, str], StreamingQuery]
+    result: Callable[[StreamJob], DataFrame]
+
+
 STREAMS = {
-    start.__name__: start
-    for start in (csv_ingest, null_profile, feature_histograms, unseen_categories, score_upsert, error_monitor, ridge_refit)
+    "csv_ingest": Stream(csv_ingest, ingest_tally),
+    "null_profile": Stream(null_profile, daily_nulls),
+    "feature_histograms": Stream(feature_histograms, weekly_histograms),
+    "unseen_categories": Stream(unseen_categories, unseen_values),
+    "score_upsert": Stream(score_upsert, current_predictions),
+    "error_monitor": Stream(error_monitor, weekly_errors),
+    "ridge_refit": Stream(ridge_refit, current_coefficients),
 }

@@ -3,10 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradecast.functions.sql import as_columns, ddl
-from gradecast.operators.csv_lines import for_storage, parse_lines, stored_columns
+from gradecast.functions.sql import ddl
+from gradecast.operators.csv_lines import (
+    LOADED,
+    REJECTED,
+    SKIPPED,
+    for_storage,
+    has_status,
+    parse_lines,
+    stored_columns,
+)
+from gradecast.sources.frames import small_frame
+from gradecast.sources.storage import hadoop_path
 from gradecast.sources.tables import STUDENT_COLUMNS
 from gradecast.streaming.runtime import StreamJob
 
@@ -24,14 +35,18 @@ def start_csv_ingest(job: StreamJob, lines: DataFrame) -> StreamingQuery:
 
 def ingested_lines(job: StreamJob) -> DataFrame:
     """All committed lines; ``operators.csv_lines`` picks the typed rows or the quarantine from them."""
-    return job.spark.read.schema(ddl(stored_columns(STUDENT_COLUMNS))).parquet(job.path(_LINES))
+    schema = ddl(stored_columns(STUDENT_COLUMNS))
+    filesystem, folder = hadoop_path(job.spark, job.path(_LINES))
+    if not filesystem.exists(folder):
+        return small_frame(job.spark, [], schema)
+    return job.spark.read.schema(schema).parquet(job.path(_LINES))
 
 
 def ingest_tally(job: StreamJob) -> DataFrame:
     """Per export with any data line: how many were loaded and rejected so far, and the mean of the loaded gpa."""
-    tallies = {
-        "n_loaded": "count_if(status = 'loaded')",
-        "n_rejected": "count_if(status = 'rejected')",
-        "mean_gpa": "avg(gpa) FILTER (WHERE status = 'loaded')",
-    }
-    return ingested_lines(job).where("status != 'skipped'").groupBy("file_name").agg(*as_columns(tallies))
+    data_lines = ingested_lines(job).where(~has_status(SKIPPED))
+    return data_lines.groupBy("file_name").agg(
+        F.count_if(has_status(LOADED)).alias("n_loaded"),
+        F.count_if(has_status(REJECTED)).alias("n_rejected"),
+        F.avg("gpa").alias("mean_gpa"),
+    )

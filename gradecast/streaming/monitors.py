@@ -5,35 +5,52 @@ That rules out a watermark. The state is one id per form, plus the small tables
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradecast.functions.bins import Bins, week_start
-from gradecast.functions.sql import array, as_columns, identifier, text
+from gradecast.functions.bins import week_start
 from gradecast.operators.encoding import category_counts
-from gradecast.operators.histograms import fit_bins
+from gradecast.operators.histograms import Bins
 from gradecast.operators.keys import first_deliveries
-from gradecast.operators.reshape import melt
+from gradecast.operators.reshape import column_name, melt
 from gradecast.plans.cohort import with_derived_features
-from gradecast.sources.frames import small_frame
 from gradecast.sources.tables import ANSWER_COLUMNS, CATEGORIES, FEATURES
 from gradecast.sources.versions import VersionedTable
 from gradecast.streaming.runtime import StreamJob
 
-_RESULT = "result"
+_SCHEMAS = {
+    "daily_nulls": "submitted_on date, column_name string, null_count bigint, total_rows bigint",
+    "weekly_histograms": "week_start date, column_name string, bin int, n_rows bigint",
+    "unseen_values": (
+        "column_name string, category_value string, n_forms bigint, "
+        "first_submitted_at timestamp_ntz, last_submitted_at timestamp_ntz"
+    ),
+}
+
+
+def daily_nulls(job: StreamJob) -> DataFrame:
+    """What ``start_null_profile`` has counted so far."""
+    return _table(job, "daily_nulls").read()
+
+
+def weekly_histograms(job: StreamJob) -> DataFrame:
+    """What ``start_feature_histograms`` has counted so far."""
+    return _table(job, "weekly_histograms").read()
 
 
-def monitor_result(job: StreamJob) -> DataFrame:
-    """The table of any monitor in this module, as of its last batch."""
-    return VersionedTable(job.spark, job.path(_RESULT)).read()
+def unseen_values(job: StreamJob) -> DataFrame:
+    """What ``start_unseen_categories`` has found so far."""
+    return _table(job, "unseen_values").read()
 
 
-def _keep_current(job: StreamJob, totals: DataFrame) -> StreamingQuery:
+def _table(job: StreamJob, name: str) -> VersionedTable:
+    return VersionedTable(job.spark, job.path(name), _SCHEMAS[name])
+
+
+def _keep_current(job: StreamJob, name: str, totals: DataFrame) -> StreamingQuery:
     """Publish a streaming aggregate whole after every batch. A batch that runs again publishes the same rows."""
-    result = VersionedTable(job.spark, job.path(_RESULT))
+    result = _table(job, name)
 
     def publish_totals(rows: DataFrame, _batch_id: int) -> None:
         result.replace(rows)
@@ -43,44 +60,39 @@ def _keep_current(job: StreamJob, totals: DataFrame) -> StreamingQuery:
 
 def start_null_profile(job: StreamJob, forms: DataFrame) -> StreamingQuery:
     """Keep (submitted_on, column_name, null_count, total_rows), which shows when a column stops being filled."""
-    nulls = array(f"{identifier(column)} IS NULL" for column in ANSWER_COLUMNS)
-    narrow = forms.selectExpr("submission_id", "date(submitted_at) AS submitted_on", f"{nulls} AS nulls")
-    counts = {column: f"count_if(nulls[{position}])" for position, column in enumerate(ANSWER_COLUMNS)}
-    days = first_deliveries(narrow, "submission_id").groupBy("submitted_on")
+    nulls = F.array(*map(F.isnull, ANSWER_COLUMNS)).alias("nulls")
+    narrow = forms.select("submission_id", F.col("submitted_at").cast("date").alias("submitted_on"), nulls)
     profile = (
-        days.agg(*as_columns({"total_rows": "count(*)", **counts}))
-        .unpivot(["submitted_on", "total_rows"], None, "column_name", "null_count")
-        .select("submitted_on", "column_name", "null_count", "total_rows")
+        first_deliveries(narrow, "submission_id")
+        .select("submitted_on", F.posexplode("nulls").alias("position", "is_null"))
+        .groupBy("submitted_on", "position")
+        .agg(F.count_if("is_null").alias("null_count"), F.count("*").alias("total_rows"))
+        .select("submitted_on", column_name(ANSWER_COLUMNS), "null_count", "total_rows")
     )
-    return _keep_current(job, profile)
+    return _keep_current(job, "daily_nulls", profile)
 
 
 def start_feature_histograms(job: StreamJob, forms: DataFrame, students: DataFrame) -> StreamingQuery:
     """Keep (week_start, column_name, bin, n_rows) on the students' 30 bins; -1 and 30 hold values beyond them."""
     bins = _pinned_bins(job, students)
-    numbers = array(fitted.number_of(column, outer_bins=True) for column, fitted in bins.items())
-    narrow = with_derived_features(forms).selectExpr(
-        "submission_id", f"{week_start('submitted_at')} AS week_start", f"CAST({numbers} AS ARRAY<INT>) AS bins"
-    )
-    column_name = f"string({array(map(text, bins))}[position]) AS column_name"
+    week = week_start(F.col("submitted_at")).alias("week_start")
+    numbers = with_derived_features(forms).select("submission_id", week, *FEATURES.numbers)
     counts = (
-        first_deliveries(narrow, "submission_id")
-        .selectExpr("week_start", "posexplode(bins) AS (position, bin)")
-        .where("bin IS NOT NULL")
+        bins.assign(first_deliveries(numbers, "submission_id"), keep=["week_start"], outer_bins=True)
         .groupBy("week_start", "position", "bin")
-        .count()
+        .agg(F.count("*").alias("n_rows"))
+        .select("week_start", column_name(bins.ranges), "bin", "n_rows")
     )
-    return _keep_current(job, counts.selectExpr("week_start", column_name, "bin", "count AS n_rows"))
+    return _keep_current(job, "weekly_histograms", counts)
 
 
-def _pinned_bins(job: StreamJob, students: DataFrame) -> Mapping[str, Bins]:
+def _pinned_bins(job: StreamJob, students: DataFrame) -> Bins:
     """The bins of the job's first start. Counts already made would lose their meaning if the bins moved."""
     table = VersionedTable(job.spark, job.path("bins"))
     if table.exists():
-        return {column: Bins(low, high) for _, column, low, high in sorted(table.read().collect())}
-    bins = fit_bins(with_derived_features(students), FEATURES.numbers)
-    records = [(position, column, fitted.low, fitted.high) for position, (column, fitted) in enumerate(bins.items())]
-    table.replace(small_frame(job.spark, records, "position int, column_name string, low double, high double").coalesce(1))
+        return Bins.from_frame(table.read())
+    bins = Bins.fit(with_derived_features(students), FEATURES.numbers)
+    table.replace(bins.to_frame(job.spark).coalesce(1))
     return bins
 
 
@@ -89,15 +101,15 @@ def start_unseen_categories(job: StreamJob, forms: DataFrame, students: DataFram
     value = ["column_name", "category_value"]
     vocabulary = VersionedTable(job.spark, job.path("known_values"))
     known = vocabulary.read() if vocabulary.exists() else vocabulary.replace(category_counts(students, CATEGORIES))
-    answers = melt(forms, {column: identifier(column) for column in CATEGORIES}, keep=["submission_id", "submitted_at"])
+    form = ["submission_id", "submitted_at"]
+    answers = melt(forms, CATEGORIES, "string", keep=form).where(F.isnotnull("value"))
+    answers = answers.select(*form, column_name(CATEGORIES), F.col("value").alias("category_value"))
     # Known values go before any state is touched. Spark broadcasts them for as long as their stored size allows.
-    unseen = answers.where("value IS NOT NULL").withColumnRenamed("value", "category_value").join(known, value, "left_anti")
-    sightings = first_deliveries(unseen, "submission_id", "column_name").groupBy(*value)
-    return _keep_current(
-        job,
-        sightings.agg(
-            F.count("*").alias("n_forms"),
-            F.min("submitted_at").alias("first_submitted_at"),
-            F.max("submitted_at").alias("last_submitted_at"),
-        ),
+    unseen = answers.join(known, value, "left_anti")
+    sightings = first_deliveries(unseen, "submission_id", "column_name")
+    totals = sightings.groupBy(*value).agg(
+        F.count("*").alias("n_forms"),
+        F.min("submitted_at").alias("first_submitted_at"),
+        F.max("submitted_at").alias("last_submitted_at"),
     )
+    return _keep_current(job, "unseen_values", totals)

@@ -1,7 +1,7 @@
 """Keeping the ridge model current as labelled records arrive.
 
 The state is the moments of all records so far: a few kilobytes, whatever their number. Each batch's moments are added
-to them, new category values included, so no record is read twice and the model equals one fitted on all of them at once.
+to them, new category values included, so no record is read twice and the model equals one fit on them all.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradecast.operators.linear import coefficient_report, fit_linear
-from gradecast.operators.moments import from_batches, pool, summarise, to_batches
+from gradecast.operators.linear import MODEL_DDL, coefficient_report, fit_linear
+from gradecast.operators.moments import MOMENTS_DDL, from_batches, pool, summarise, to_batches
 from gradecast.plans.cohort import usable
 from gradecast.sources.tables import FEATURES
 from gradecast.sources.versions import VersionedTable
@@ -25,23 +26,28 @@ def model_path(job: StreamJob) -> str:
     return job.path("model")
 
 
+def _published(job: StreamJob) -> VersionedTable:
+    return VersionedTable(job.spark, model_path(job), f"{MODEL_DDL}, n_train bigint")
+
+
 def start_ridge_refit(job: StreamJob, students: DataFrame) -> StreamingQuery:
     """Publish the ridge model of all usable records so far after every batch."""
-    state, model = VersionedTable(job.spark, job.path("moments")), VersionedTable(job.spark, model_path(job))
-    return job.start(usable(students).writeStream.foreachBatch(partial(_absorb, state, model)))
+    state = VersionedTable(job.spark, job.path("moments"), MOMENTS_DDL)
+    return job.start(usable(students).writeStream.foreachBatch(partial(_absorb, state, _published(job))))
 
 
 def current_coefficients(job: StreamJob) -> DataFrame:
     """(feature_name, coefficient, n_train) of the published model."""
-    return coefficient_report(VersionedTable(job.spark, model_path(job)).read())
+    return coefficient_report(_published(job).read())
 
 
 def _absorb(state: VersionedTable, model: VersionedTable, records: DataFrame, batch_id: int) -> None:
     """The moments are stored last, under the batch's id, so a batch that runs again is added exactly once."""
-    stored = dict(from_batches(state.read().toArrow().to_batches())) if state.exists() else {}
+    stored = dict(from_batches(state.read().toArrow().to_batches()))
     if any(last_batch >= batch_id for last_batch, _ in stored):
         return
     train = pool([*stored.values(), summarise(records, FEATURES)], FEATURES)
-    model.replace(fit_linear(train).to_frame(model.spark).selectExpr("*", f"{train.n_rows}L AS n_train").coalesce(1))
+    coefficients = fit_linear(train).to_frame(model.spark)
+    model.replace(coefficients.withColumn("n_train", F.lit(train.n_rows).cast("bigint")).coalesce(1))
     moments_table = pa.Table.from_batches(to_batches([((batch_id, 0), train)]))
     state.replace(state.spark.createDataFrame(moments_table).coalesce(1))

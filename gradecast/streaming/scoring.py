@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gradecast.functions.numeric import all_finite
+from gradecast.operators.keys import KeyedTable
 from gradecast.operators.linear import LinearModel
 from gradecast.plans.cohort import with_derived_features
 from gradecast.plans.scoring import fit_scoring_model, load_model, save_model
 from gradecast.sources.tables import FEATURES
-from gradecast.sources.versions import KeyedTable, VersionedTable
+from gradecast.sources.versions import VersionedTable
 from gradecast.streaming.runtime import StreamJob
 
 
@@ -26,12 +27,15 @@ def pinned_model(job: StreamJob, data_dir: str) -> LinearModel:
 
 def scored_forms(forms: DataFrame, model: LinearModel) -> DataFrame:
     """(student_id, submitted_at, submission_id, prediction) of the forms whose flags and numerics are all finite."""
-    complete = with_derived_features(forms).where(all_finite(FEATURES.numbers))
-    return complete.selectExpr("student_id", "submitted_at", "submission_id", f"{model.prediction()} AS prediction")
+    forms = with_derived_features(forms)
+    complete = forms.where(all_finite(forms, FEATURES.numbers))
+    return complete.select("student_id", "submitted_at", "submission_id", model.prediction().alias("prediction"))
 
 
 def _predictions(job: StreamJob) -> KeyedTable:
-    return KeyedTable(job.spark, job.path("predictions"), key="student_id", sequence=["submitted_at", "submission_id"])
+    schema = "student_id bigint, submitted_at timestamp_ntz, submission_id bigint, prediction double"
+    table = VersionedTable(job.spark, job.path("predictions"), schema)
+    return KeyedTable(table, key="student_id", sequence=["submitted_at", "submission_id"])
 
 
 def start_score_upsert(job: StreamJob, forms: DataFrame, model: LinearModel) -> StreamingQuery:

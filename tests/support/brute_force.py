@@ -68,7 +68,8 @@ def linear(train: pd.DataFrame, reg_param: float = 0.1, elastic_net: float = 0.0
     standardised = np.zeros(x.shape[1])
     if np.ptp(y) > 0:
         z, centred = (x - x.mean(axis=0)) * scale / np.sqrt(len(y)), (y - y.mean()) / np.sqrt(len(y))
-        standardised = penalised_least_squares(z, centred, reg_param * elastic_net, reg_param * (1 - elastic_net) / y.std())
+        l1, l2 = reg_param * elastic_net, reg_param * (1 - elastic_net) / y.std()
+        standardised = penalised_least_squares(z, centred, l1, l2)
     coefficients = standardised * scale
     return Linear(inputs, coefficients, y.mean() - x.mean(axis=0) @ coefficients)
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from gradecast.sources.tables import ANSWER_COLUMNS, STUDENT_COLUMNS, TABLE_COLUMNS
+from gradecast.sources.tables import ANSWER_COLUMNS, FLAGS, STUDENT_COLUMNS, TABLE_COLUMNS
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -19,6 +19,7 @@ ARROW_TYPES = {
 }
 AWKWARD_TEXT = ["", " padded ", "N/A", "null", 'say "hi", twice', "it's ${env:HOME} \\", "é", "é", "～", "😀"]
 HEADER = ",".join(STUDENT_COLUMNS)
+SUBJECTS = ("math", "reading", "science")
 TERM_START = datetime(2025, 1, 6)
 
 
@@ -33,12 +34,12 @@ def student(student_id: int, rng: random.Random, **changes) -> dict:
         "parental_education": rng.choice(["Diploma", "Degree", rng.choice(AWKWARD_TEXT)]),
         "school_type": "State",
         "locale": rng.choice(["Town", "City", "Countryside"]),
-        **{flag: rng.randrange(2) for flag in ("internet_access", "extracurricular", "part_time_job", "parent_support")},
+        **{flag: rng.randrange(2) for flag in FLAGS if flag != "romantic"},
         "romantic": 1,
         "age": rng.randrange(14, 19),
         "grade": rng.randrange(9, 13),
         "ses_quartile": rng.randrange(1, 5),
-        **{f"test_score_{subject}": round(65 + 9 * ability + rng.gauss(0, 7), 1) for subject in ("math", "reading", "science")},
+        **{f"test_score_{subject}": round(65 + 9 * ability + rng.gauss(0, 7), 1) for subject in SUBJECTS},
         "attendance_rate": round(rng.uniform(0.6, 1), 3),
         "study_hours": round(rng.expovariate(0.8), 2),
         "free_time": rng.randrange(1, 6),
@@ -55,7 +56,8 @@ def students(count: int, seed: int = 0) -> list[dict]:
 
 def form(submission_id: int, record: dict, submitted_at: datetime, **changes) -> dict:
     answers = {name: value for name, value in record.items() if name != "gpa"}
-    return {"submission_id": submission_id, **answers, "submitted_at": submitted_at, "received_at": submitted_at, **changes}
+    times = {"submitted_at": submitted_at, "received_at": submitted_at}
+    return {"submission_id": submission_id, **answers, **times, **changes}
 
 
 def report(report_id: int, student_id: int, gpa: float | None, reported_at: datetime) -> dict:
@@ -111,9 +113,10 @@ def _odd_forms_and_reports(rng: random.Random) -> tuple[list[dict], list[dict]]:
 
 def _odd_lines(rng: random.Random) -> list[dict]:
     record = student(1, rng)
-    numbers = ["+7", "007", "-0", "16.5", "16.", ".5", "1e2", "1E+400", " 7", "7 ", "NaN", "Infinity", "93%", "1d", "0x1F"]
-    numbers += ["٧", '"7"', '""', "-", ".", "2147483647", "2147483648", "9223372036854775808", "7\r"]
-    texts = ['a"b', '"a"b', '"a', ' "a"', '"a""', '""""', '""', '"a,""b"",c"', "\\", '"' + 'long, ""text"" ' * 3000 + '"']
+    numbers = ["+7", "007", "-0", "16.5", "16.", ".5", "1e2", "1E+400", " 7", "7 ", "NaN", "Infinity", "93%"]
+    numbers += ["1d", "0x1F", "٧", '"7"', '""', "-", ".", "2147483647", "2147483648", "9223372036854775808", "7\r"]
+    texts = ['a"b', '"a"b', '"a', ' "a"', '"a""', '""""', '""', '"a,""b"",c"', "\\"]
+    texts.append('"' + 'long, ""text"" ' * 3000 + '"')
     corrupted = [csv_line(record, **{column: raw}) for column in ("student_id", "age", "gpa") for raw in numbers]
     corrupted += [csv_line(record, race=raw) for raw in texts]
     corrupted += ["", "  ", "," * 22, HEADER, csv_line(record)[:40], csv_line(record) + ",extra", "# end of export"]

@@ -18,12 +18,14 @@ def _scored_forms(tables: Tables) -> pd.DataFrame:
 
 
 def latest_predictions(tables: Tables) -> pd.DataFrame:
-    return _scored_forms(tables).drop_duplicates("student_id", keep="last")[["student_id", "submission_id", "prediction"]]
+    latest = _scored_forms(tables).drop_duplicates("student_id", keep="last")
+    return latest[["student_id", "submission_id", "prediction"]]
 
 
 def weekly_errors(tables: Tables) -> pd.DataFrame:
     reports = finite_only(tables.frame("gpa_reports").drop_duplicates("report_id"), ["gpa"]).sort_values("reported_at")
-    matched = pd.merge_asof(reports, _scored_forms(tables), left_on="reported_at", right_on="submitted_at", by="student_id")
+    forms = _scored_forms(tables)
+    matched = pd.merge_asof(reports, forms, left_on="reported_at", right_on="submitted_at", by="student_id")
     residuals = (matched.gpa - matched.prediction).groupby(week_start(matched.reported_at).rename("week_start"))
     return residuals.agg(
         n_reports="size",

@@ -83,7 +83,8 @@ def _sortable(value):
 
 def _close(found, expected, tolerance: float) -> bool:
     if isinstance(found, list) and isinstance(expected, list):
-        return len(found) == len(expected) and all(_close(*pair, tolerance) for pair in zip(found, expected, strict=True))
+        pairs = zip(found, expected, strict=True)
+        return len(found) == len(expected) and all(_close(*pair, tolerance) for pair in pairs)
     if isinstance(found, float) and expected is not None:
         both_nan = math.isnan(found) and math.isnan(expected)
         return both_nan or math.isclose(found, expected, rel_tol=tolerance, abs_tol=tolerance)

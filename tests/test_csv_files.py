@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -51,12 +52,14 @@ def test_quarantine_has_the_line_numbers_of_split_files(splitting_session, odd_t
         write_file(tmp_path / "in" / name, content)
 
     exports.load_exports(splitting_session, str(tmp_path / "in"), str(tmp_path / "out"))
-    expected = Tables(made_up.write_tables(tmp_path / "archive", student_csv_lines=lines)).query(exports_sql.REJECTED_LINES)
+    archive = Tables(made_up.write_tables(tmp_path / "archive", student_csv_lines=lines))
+    expected = archive.query(exports_sql.REJECTED_LINES)
     assert_rows(exports.quarantined_lines(splitting_session, str(tmp_path / "out")), expected)
 
 
 def test_size_and_budget(spark, tmp_path):
-    n_bytes = sum(write_file(tmp_path / name, ["é" * 500, ""]) for name in ("a.csv", "b/from_line=1/x", "b/from_line=3/x"))
+    names = ["a.csv", "b/from_line=1/x", "b/from_line=3/x"]
+    n_bytes = sum(write_file(tmp_path / name, ["é" * 500, ""]) for name in names)
     assert exports.size_exports(spark, str(tmp_path)).collect() == [(2, n_bytes, n_bytes / MIB, 1.0)]
     assert exports.size_exports(spark, str(tmp_path), budget_mib=n_bytes / MIB / 2).first().sample_fraction == 0.5
     assert exports.size_exports(spark, str(tmp_path / "missing")).collect() == [(None, 160 * MIB, 160.0, 0.25)]
@@ -86,8 +89,9 @@ def test_profile_types_all_lines_but_counts_the_sample(splitting_session, tmp_pa
 
 
 def test_any_value_survives_an_export_and_a_rerun_replaces_it(spark, tmp_path):
-    texts = [*made_up.AWKWARD_TEXT, None, " ", "\t", '"', '""', '"a"', '\\"', "a\\", "\\N", "#", "﻿a", "a\0b", "\0"]
-    texts += ["\n", "\r", "a\r\nb", "a\n\n", '",\n"', " ", "x" * 100_000]
+    texts = [*made_up.AWKWARD_TEXT, None, " ", "\t", '"', '""', '"a"', '\\"', "a\\", "\\N", "#", "\ufeffa"]
+    texts += ["a\0b", "\0", "\n", "\r", "a\r\nb", "a\n\n", '",\n"', "\u2028", "x" * 100_000]
+    texts += map("".join, product('",\0\n a', repeat=3))
     numbers = [math.inf, -math.inf, 5e-324, 1.7976931348623157e308, 0.1 + 0.2, None]
     records = [{"first": text, "number": numbers[n % len(numbers)], "last": text} for n, text in enumerate(texts)]
     rows = spark.createDataFrame(records, "first string, number double, last string")
@@ -95,3 +99,20 @@ def test_any_value_survives_an_export_and_a_rerun_replaces_it(spark, tmp_path):
     folder = write_export(rows.coalesce(2), str(tmp_path))
     assert all(file.read_text().startswith("first,number,last\n") for file in Path(folder).glob("*.csv"))
     assert_rows(read_export(spark, str(tmp_path), rows.schema), records, tolerance=0)
+
+
+def test_the_latest_clean_export_is_the_next_runs_input(spark, tmp_path):
+    records = [{**row, "parental_education": "Degree"} for row in made_up.students(60)]
+    for name, rows in {"earlier": records[:10], "later": records}.items():
+        exports.clean_csv_export(spark, str(made_up.write_tables(tmp_path / name, students=rows)), str(tmp_path))
+    assert_rows(exports.load_exports(spark, f"{tmp_path}/clean_students_csv").drop("file_name"), records)
+
+
+def test_a_file_of_any_layout_loads_under_inferred_types(spark, tmp_path):
+    lines = ["Id,Big.Id,Score,Grade,Unused", '1,7,"2",9,', "+2,3000000000,.5,NA,", "3,cut off", ",,1e2,,"]
+    write_file(tmp_path / "any.csv", lines)
+    loaded = exports.load_undeclared_exports(spark, str(tmp_path / "any.csv"))
+    types = ["int", "bigint", "double", "string", "string"]
+    assert loaded.dtypes == list(zip(lines[0].split(","), types, strict=True))
+    expected = {(1, 7, 2.0, "9", None), (2, 3_000_000_000, 0.5, "NA", None), (None, None, 100.0, None, None)}
+    assert set(loaded.collect()) == expected

@@ -11,6 +11,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import PCA, MinMaxScaler, StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.sql import functions as F
 
 from gradecast.operators.elastic_net import solve
 from gradecast.operators.encoding import learn_vocabulary
@@ -28,7 +29,7 @@ from tests.support.brute_force import Design
 @pytest.mark.parametrize("fan_in", [1024, 2], ids=["collected", "merged_in_tasks"])
 def test_overlapping_parts_get_their_own_layout_and_moments(spark, odd_tables, fan_in):
     rows = usable_students(spark, odd_tables.dir).repartition(5)
-    *found, nobody = summarise_parts(rows, FEATURES, ["student_id < 0", "age > 15", "NULL"], fan_in)
+    *found, nobody = summarise_parts(rows, FEATURES, [F.col("student_id") < 0, F.col("age") > 15, F.lit(None)], fan_in)
     assert nobody.n_rows == 0
     for moments, condition in zip(found, ["student_id < 0", "age > 15"], strict=True):
         part = odd_tables.usable.query(condition)
@@ -47,7 +48,7 @@ def test_any_table_with_awkward_names_and_a_large_offset(spark):
     model = fit_linear(summarise(rows, FeatureSpec(("a.b",), (), ("epoch `s`", "tenth"), "the label")), Penalty(0.0))
     coefficients = {slot.name: value for slot, value in zip(model.slots, model.coefficients, strict=True)}
     assert coefficients == pytest.approx({"a.b_x": 1, "a.b_y": -1, "epoch `s`": 3, "tenth": 0}, abs=1e-5)
-    assert rows.selectExpr(f"max(abs(`the label` - {model.prediction()}))").first()[0] < 1e-4
+    assert rows.agg(F.max(F.abs(F.col("the label") - model.prediction()))).first()[0] < 1e-4
 
 
 def test_missing_numbers_stop_the_fit_with_the_column_named(spark, odd_tables):
@@ -100,7 +101,7 @@ def test_linear_fits_agree_with_mllib(assembled, learner):
     (rows, moments), learner = assembled, learner().setLabelCol("gpa")
     mix = learner.getElasticNetParam() if learner.hasParam("elasticNetParam") else 0.0
     model = fit_linear(moments, Penalty(learner.getRegParam(), mix))
-    scored = learner.fit(rows).transform(rows).selectExpr("prediction", f"{model.prediction()} AS ours")
+    scored = learner.fit(rows).transform(rows).withColumn("ours", model.prediction())
     np.testing.assert_allclose(*both_as_arrays(scored, "ours", "prediction"), atol=1e-5)
 
 
@@ -116,14 +117,15 @@ def test_components_agree_with_mllib(assembled):
     components = PrincipalComponents.fit(moments)
     scaled = rows.drop("features").select("*", feature_vector(components.scaling))
     fitted = PCA(k=5, inputCol="features", outputCol="projected").fit(scaled)
-    ours, theirs = both_as_arrays(fitted.transform(scaled), components.projection(5).column(), vector_to_array("projected"))
+    projected = fitted.transform(scaled)
+    ours, theirs = both_as_arrays(projected, components.projection(5).column(), vector_to_array("projected"))
     np.testing.assert_allclose(components.explained[:5], fitted.explainedVariance.toArray())
     np.testing.assert_allclose(np.abs(ours), np.abs(theirs), atol=1e-7)
 
 
 def test_metrics_agree_with_mllib(assembled):
     rows, moments = assembled
-    scored = rows.where("side = 'test'").selectExpr("side", "gpa", f"{fit_linear(moments).prediction()} AS prediction")
+    scored = rows.where("side = 'test'").withColumn("prediction", fit_linear(moments).prediction())
     [ours] = metrics_by(scored, "gpa", ["prediction"], "side").collect()
     for name in METRICS:
         assert ours[name] == pytest.approx(RegressionEvaluator(labelCol="gpa", metricName=name).evaluate(scored))

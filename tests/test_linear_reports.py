@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 
-from gradecast.plans import components, experiments, linear_models, tuning
+from gradecast.plans import components, experiments, linear_models, profiling, tuning
 from gradecast.sources.tables import FEATURES
 from gradecast.sources.versions import VersionedTable
 from gradecast.spec import Mode
@@ -105,6 +105,14 @@ def test_tuned_report(spark, tables):
     assert_rows(tuning.tuned_linear_report(spark, tables.dir), [best | side_metrics(tables.train, tables.test, model)])
 
 
+def test_tuned_predictions(spark, tables):
+    best = winner(grid_scores(tables))
+    predictions = linear(tables.train, best["reg_param"], best["elastic_net"])(tables.usable)
+    expected = tables.usable[["student_id", "side", "gpa"]].assign(prediction=predictions)
+    expected = expected.assign(residual=expected.gpa - predictions)
+    assert_rows(tuning.tuned_linear_predictions(spark, tables.dir), expected)
+
+
 def test_tuned_report_on_components(spark, tables):
     inputs = Components(tables.train)
     best = winner(grid_scores(tables, inputs.k))
@@ -134,8 +142,8 @@ def test_top_coefficients_of_components_are_not_named_after_features(spark, samp
 def test_variance_curve(spark, tables, tmp_path):
     fitted = Components(tables.train)
     shares = fitted.variances / fitted.variances.sum()
-    expected = pd.DataFrame({"component": range(1, len(shares) + 1), "explained": shares, "cumulative": shares.cumsum()})
-    expected = expected.assign(n_features=len(shares), optimal_k=fitted.k)
+    expected = pd.DataFrame({"component": range(1, len(shares) + 1), "explained": shares})
+    expected = expected.assign(cumulative=shares.cumsum(), n_features=len(shares), optimal_k=fitted.k)
     assert_rows(components.pca_variance_report(spark, tables.dir, str(tmp_path)), expected)
     assert_rows(VersionedTable(spark, f"{tmp_path}/explained_variance").read(), expected)
 
@@ -143,7 +151,8 @@ def test_variance_curve(spark, tables, tmp_path):
 def test_loadings_are_orthonormal_eigenvectors(spark, tables):
     fitted = Components(tables.train)
     found = components.pca_loadings(spark, tables.dir).toPandas()
-    vectors = found.pivot(index="feature_name", columns="component", values="loading").loc[fitted.design.names].to_numpy()
+    loadings = found.pivot(index="feature_name", columns="component", values="loading")
+    vectors = loadings.loc[fitted.design.names].to_numpy()
     eigenvalues = found.groupby("component").eigenvalue.first().to_numpy()
     np.testing.assert_allclose(eigenvalues, fitted.variances[: fitted.k])
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(fitted.k), atol=1e-9)
@@ -193,11 +202,34 @@ def test_ablation(spark, tables):
     for name, kept in {"neither": [], derived[0]: derived[:1], derived[1]: derived[1:], "both": derived}.items():
         model = linear(tables.train, inputs=Design(tables.train, numbers=[*FEATURES.numbers[:-2], *kept]))
         test = brute_force.metrics(tables.test, model(tables.test))
-        errors = {"rmse_train": rmse(tables.train, model(tables.train)), "rmse_test": test["rmse"], "r2_test": test["r2"]}
+        rmse_train = rmse(tables.train, model(tables.train))
+        errors = {"rmse_train": rmse_train, "rmse_test": test["rmse"], "r2_test": test["r2"]}
         expected.append({"feature_set": name, "n_features": len(model.coefficients), **errors})
     assert_rows(experiments.derived_feature_ablation(spark, tables.dir), expected)
 
 
+def test_refits_without_each_input(spark, tables):
+    with_all, expected = rmse(tables.test, linear(tables.train)(tables.test)), []
+    for name in (*FEATURES.categories, *FEATURES.numbers):
+        others = ([other for other in role if other != name] for role in (FEATURES.categories, FEATURES.numbers))
+        model = linear(tables.train, inputs=Design(tables.train, *others))
+        error = rmse(tables.test, model(tables.test))
+        errors = {"rmse_test": error, "rmse_rise": error - with_all}
+        expected.append({"column_name": name, "n_features": len(model.coefficients), **errors})
+    assert_rows(experiments.input_column_ablation(spark, tables.dir), expected)
+
+
+def test_collinearity(spark, tables):
+    expected = []
+    for name in FEATURES.numbers:
+        rows = tables.train.assign(gpa=tables.train[name])
+        model = linear(rows, 0.0, inputs=Design(rows, numbers=[other for other in FEATURES.numbers if other != name]))
+        r2 = brute_force.metrics(rows, model(rows))["r2"] if rows.gpa.nunique() > 1 else None
+        inflation = None if r2 is None or name.startswith("test_score") else 1 / (1 - r2)
+        expected.append({"column_name": name, "r2": r2, "variance_inflation": inflation})
+    assert_rows(profiling.feature_collinearity(spark, tables.dir), expected)
+
+
 def test_out_of_fold_predictions(spark, tables):
     rows = tables.usable.assign(fold=tables.usable.student_id % 5)
     expected = pd.concat(

@@ -23,7 +23,8 @@ def events() -> pd.DataFrame:
     rng = np.random.default_rng(0)
     keys = np.where(rng.random(2000) < 0.5, 20, rng.integers(40, size=2000))
     has_value = rng.random(2000) < np.where(keys == 20, 0.002, 0.3)
-    return pd.DataFrame({"key": keys, "time": rng.permutation(2000), "value": np.where(has_value, rng.random(2000), np.nan)})
+    times, values = rng.permutation(2000), np.where(has_value, rng.random(2000), np.nan)
+    return pd.DataFrame({"key": keys, "time": times, "value": values})
 
 
 def test_row_numbers(sliced_session, events):
@@ -38,7 +39,8 @@ def test_values_are_carried_across_slices_but_not_across_keys(sliced_session, ev
     rows = sliced_session.createDataFrame(events).replace(float("nan"), None)
     expected = events.assign(value=events.sort_values("time").groupby("key").value.ffill())
     assert_rows(carry_forward(rows, ["key"], ["time"], "value", str(tmp_path / "sorted")), expected)
-    assert sliced_session.read.parquet(str(tmp_path / "sorted")).where("key = 20").select("_slice").distinct().count() > 3
+    stored = sliced_session.read.parquet(str(tmp_path / "sorted"))
+    assert stored.where("key = 20").select("_slice").distinct().count() > 3
 
 
 @pytest.mark.parametrize("copies", [1, 3, 500])

@@ -6,8 +6,9 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from gradecast.operators.keys import KeyedTable
 from gradecast.sources.storage import scratch_folder, shared_root
-from gradecast.sources.versions import KeyedTable, VersionedTable
+from gradecast.sources.versions import KEPT_GENERATIONS, VersionedTable
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
@@ -40,6 +41,14 @@ def test_replacing_spares_readers_and_foreign_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_writer_retires_only_the_old_versions_that_it_wrote_itself(spark, tmp_path):
+    earlier_run = VersionedTable(spark, str(tmp_path)).replace(spark.range(3))
+    table = VersionedTable(spark, str(tmp_path))
+    written = [table.replace(spark.range(size, numPartitions=1)) for size in range(KEPT_GENERATIONS + 2)]
+    assert len(list(tmp_path.iterdir())) == KEPT_GENERATIONS + 1
+    assert (earlier_run.count(), written[2].count(), table.read().count()) == (3, 2, KEPT_GENERATIONS + 1)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(spark.range(3))
@@ -49,7 +58,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_upserts_in_any_order_and_across_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), key="key", sequence=["time"], max_versions=3)
+    table = KeyedTable(VersionedTable(spark, str(tmp_path)), key="key", sequence=["time"], max_versions=3)
     for batch in ([("new", 1, 5), ("other", 2, 1)], [("late", 1, 3)], [("late", 1, 3)], [("newer", 2, 2)]):
         table.upsert(spark.createDataFrame(batch, "value string, key int, time int"))
     assert sorted(table.read().collect()) == [("new", 1, 5), ("newer", 2, 2)]

@@ -10,14 +10,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from gradecast.cli import main
 from gradecast.operators.csv_lines import loaded_rows, rejected_lines, with_line_numbers
 from gradecast.plans.scoring import load_model
 from gradecast.sources.tables import ANSWER_COLUMNS, FEATURES, STUDENT_COLUMNS
-from gradecast.streaming import catalog
+from gradecast.sources.versions import VersionedTable
+from gradecast.streaming import accuracy, catalog
 from gradecast.streaming.accuracy import weekly_errors
 from gradecast.streaming.catalog import FORMS, REPORTS, STUDENTS
 from gradecast.streaming.ingest import ingest_tally, ingested_lines
-from gradecast.streaming.monitors import monitor_result
+from gradecast.streaming.monitors import daily_nulls, unseen_values, weekly_histograms
 from gradecast.streaming.refit import current_coefficients, model_path
 from gradecast.streaming.runtime import EXPORTS, Landing, StreamJob
 from gradecast.streaming.scoring import current_predictions
@@ -73,9 +75,10 @@ def forms(odd_tables) -> pd.DataFrame:
 def test_null_profile(troubled_run, odd_tables):
     forms = {row["submission_id"]: row for row in odd_tables.rows(FORMS)}.values()
     cells = [(form["submitted_at"].date(), name, form[name] is None) for form in forms for name in ANSWER_COLUMNS]
-    days = pd.DataFrame(cells, columns=["submitted_on", "column_name", "is_null"]).groupby(["submitted_on", "column_name"])
-    expected = days.is_null.agg(null_count="sum", total_rows="size").reset_index()
-    assert_rows(monitor_result(troubled_run(catalog.null_profile, FORMS)), expected)
+    days = pd.DataFrame(cells, columns=["submitted_on", "column_name", "is_null"])
+    by_day = days.groupby(["submitted_on", "column_name"]).is_null
+    expected = by_day.agg(null_count="sum", total_rows="size").reset_index()
+    assert_rows(daily_nulls(troubled_run(catalog.null_profile, FORMS)), expected)
 
 
 def test_feature_histograms(troubled_run, odd_tables, forms):
@@ -88,9 +91,10 @@ def test_feature_histograms(troubled_run, odd_tables, forms):
             if math.isfinite(value):
                 inner = min(29, math.floor((value - low) / (high - low) * 30))
                 cells.append((week, name, -1 if value < low else 30 if value > high else inner))
-    expected = pd.DataFrame(cells, columns=["week_start", "column_name", "bin"]).value_counts().reset_index(name="n_rows")
+    binned = pd.DataFrame(cells, columns=["week_start", "column_name", "bin"])
+    expected = binned.value_counts().reset_index(name="n_rows")
     assert {-1, 30} <= set(expected.bin)
-    assert_rows(monitor_result(troubled_run(catalog.feature_histograms, FORMS)), expected)
+    assert_rows(weekly_histograms(troubled_run(catalog.feature_histograms, FORMS)), expected)
 
 
 def test_unseen_categories(troubled_run, odd_tables, forms):
@@ -100,7 +104,7 @@ def test_unseen_categories(troubled_run, odd_tables, forms):
     sightings = answers[is_new].groupby(["column_name", "category_value"], as_index=False).submitted_at
     expected = sightings.agg(n_forms="size", first_submitted_at="min", last_submitted_at="max")
     assert len(expected) == 3
-    assert_rows(monitor_result(troubled_run(catalog.unseen_categories, FORMS)), expected)
+    assert_rows(unseen_values(troubled_run(catalog.unseen_categories, FORMS)), expected)
 
 
 def test_score_upsert(troubled_run, odd_tables):
@@ -113,6 +117,13 @@ def test_error_monitor(troubled_run, odd_tables):
     assert_rows(weekly_errors(job), stream_answers.weekly_errors(odd_tables))
 
 
+def test_error_monitor_across_compactions_of_its_log(spark, troubled_run, odd_tables, monkeypatch):
+    monkeypatch.setattr(accuracy, "MAX_VERSIONS", 2)
+    job = troubled_run(catalog.error_monitor, FORMS, REPORTS)
+    assert_rows(weekly_errors(job), stream_answers.weekly_errors(odd_tables))
+    assert len(VersionedTable(spark, job.path("events")).current()) == 1
+
+
 def test_late_forms_revise_a_reports_error_even_after_an_absurd_one(spark, tmp_path):
     records, day = made_up.students(200), timedelta(days=1)
     report = made_up.report(1, student_id=1, gpa=3.0, reported_at=made_up.TERM_START + 2 * day)
@@ -140,7 +151,8 @@ def test_csv_ingest(spark, tmp_path):
     deployment = Deployment(spark, tmp_path, catalog.csv_ingest, "")
     folder = Path(deployment.landing.folder(EXPORTS))
     folder.mkdir(parents=True)
-    first, second = (made_up.student(n, random.Random(n), gpa=gpa, parental_education="Degree") for n, gpa in [(1, 3.5), (2, None)])
+    first = made_up.student(1, random.Random(1), gpa=3.5, parental_education="Degree")
+    second = made_up.student(2, random.Random(2), gpa=None, parental_education="Degree")
     # The cut-off line is made up for the test.
     files = {"a.csv": [first, first, second], "b.csv": [second, "17,cut off", ""], "c.csv": []}
     for name, content in files.items():
@@ -152,12 +164,23 @@ def test_csv_ingest(spark, tmp_path):
 
     stored = ingested_lines(deployment.job)
     assert sorted(ingest_tally(deployment.job).collect()) == [("a.csv", 3, 0, 3.5), ("b.csv", 1, 1, None)]
-    expected = [{"file_name": name, **item} for name, content in files.items() for item in content if isinstance(item, dict)]
+    expected = [{"file_name": name, **item} for name in files for item in files[name] if isinstance(item, dict)]
     assert_rows(loaded_rows(stored, STUDENT_COLUMNS), expected)
     assert rejected_lines(with_line_numbers(stored)).collect() == [("b.csv", 3, "malformed", None, "17,cut off")]
 
 
+@pytest.mark.parametrize("name", catalog.STREAMS)
+def test_a_result_is_empty_until_something_arrives(spark, tmp_path, name):
+    assert catalog.STREAMS[name].result(StreamJob(spark, str(tmp_path))).isEmpty()
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
     Deployment(spark, tmp_path, catalog.ridge_refit, "").deliver(students=[])
     assert spark.conf.getAll == before
+
+
+def test_the_command_line_shows_a_jobs_result_once_it_has_caught_up(spark, tmp_path, capsys):
+    made_up.write_rows(tmp_path / "landing" / STUDENTS / "1.parquet", STUDENTS, made_up.students(50))
+    main(["stream", "ridge_refit", f"--data={tmp_path}", f"--landing={tmp_path}/landing", f"--state={tmp_path}/state"])
+    assert "gender_Female" in capsys.readouterr().out

@@ -10,20 +10,26 @@ from gradecast.cli import main
 from gradecast.operators.regressors import GLM, LINEAR, REGRESSORS
 from gradecast.plans.study import TUNED, run_study, settle_arguments
 from gradecast.sources.csv_files import MIB
-from gradecast.sources.tables import ANSWER_COLUMNS
+from gradecast.sources.tables import ANSWER_COLUMNS, FEATURES
 from gradecast.sources.versions import VersionedTable
 from tests.support import made_up
 
+RECORDS = made_up.students(3000)
+
+# In a CSV file empty text is null, and so gets no indicator.
+INDICATORS = {(name, record[name]) for record in RECORDS for name in FEATURES.categories if record[name]}
+N_FEATURES = len(INDICATORS) + len(FEATURES.numbers)
+
 FINDINGS = {
     "input_size": 1,
     "sample_profile": 23,
     "feature_histograms": 18 * 30,
     "feature_densities": 17 * 200,
-    "explained_variance": 38,
+    "explained_variance": N_FEATURES,
     "leaderboard": 6,
     "grid_scores": 18,
     "tuned_setting": 1,
-    "tuned_model": 39,
+    "tuned_model": N_FEATURES + 1,
     "top_coefficients_scaled": 10,
     "actual_vs_predicted": 200 * 200,
     "residual_histogram": 30,
@@ -34,7 +40,7 @@ FINDINGS = {
 @pytest.fixture(scope="module")
 def export(tmp_path_factory) -> Path:
     path = tmp_path_factory.mktemp("exports") / "students.csv"
-    path.write_text("\n".join([made_up.HEADER, *map(made_up.csv_line, made_up.students(3000)), "end of export"]))
+    path.write_text("\n".join([made_up.HEADER, *map(made_up.csv_line, RECORDS), "end of export"]))
     return path
 
 
@@ -76,7 +82,13 @@ def test_a_study_of_a_file_with_its_own_header(spark, tmp_path, capsys, few_boos
 
 @pytest.mark.parametrize(
     ("given", "settled"),
-    [((None, None), (7, 2)), ((-1, 0), (7, 2)), ((2**32, 4), (7, 2)), ((0, 1), (0, 1)), ((2**32 - 1, 3), (2**32 - 1, 3))],
+    [
+        ((None, None), (7, 2)),
+        ((-1, 0), (7, 2)),
+        ((2**32, 4), (7, 2)),
+        ((0, 1), (0, 1)),
+        ((2**32 - 1, 3), (2**32 - 1, 3)),
+    ],
 )
 def test_seed_and_mode_fall_back_to_their_defaults(given, settled):
     assert settle_arguments(*given) == settled
