@@ -31,7 +31,7 @@ MOMENTS_DDL = (
 )
 _ARRAYS = ("total", "scatter", "low", "high")
 
-# A model's key, such as a school, and one of the subsets of that key's rows.
+# A key, such as a school or a fold, and one of the subsets of that key's rows.
 Group = tuple[int, int]
 
 
@@ -129,15 +129,20 @@ def summarise(rows: DataFrame, spec: FeatureSpec) -> Moments:
 
 
 def summarise_folds(rows: DataFrame, spec: FeatureSpec, fold: Column, n_folds: int) -> list[Moments]:
-    """The moments of each fold from 0, from one scan."""
-    return summarise_parts(rows, spec, [fold == number for number in range(n_folds)])
+    """The moments of each fold, from one scan. ``fold`` numbers them from 0 and is never null."""
+    partials = partial_moments(rows, spec, [F.lit(True)], key=fold)
+    return _added_up(partials, spec, [(number, 0) for number in range(n_folds)])
 
 
 def summarise_parts(rows: DataFrame, spec: FeatureSpec, parts: Sequence[Column], fan_in: int = FAN_IN) -> list[Moments]:
     """The moments of the rows that meet each condition in ``parts``, from one scan. The parts may overlap."""
-    partials = partial_moments(rows, spec, parts, fan_in=fan_in).toArrow()
-    sums = add_by_group(from_batches(partials.to_batches()))
-    return [sums.get((0, part), Moments.empty(spec)).laid_out(spec) for part in range(len(parts))]
+    partials = partial_moments(rows, spec, parts, fan_in=fan_in)
+    return _added_up(partials, spec, [(0, part) for part in range(len(parts))])
+
+
+def _added_up(partials: DataFrame, spec: FeatureSpec, groups: Sequence[Group]) -> list[Moments]:
+    sums = add_by_group(from_batches(partials.toArrow().to_batches()))
+    return [sums.get(group, Moments.empty(spec)).laid_out(spec) for group in groups]
 
 
 def partial_moments(
