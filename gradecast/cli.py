@@ -18,7 +18,6 @@ from gradecast.sources.versions import publish
 from gradecast.streaming.catalog import STREAMS
 from gradecast.streaming.runtime import Landing, StreamJob
 
-DEFAULT_DATASET = "input/student.csv"
 SHOWN_ROWS = 40
 
 
@@ -42,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
         if choices:
             added.add_argument("name", choices=choices, metavar="name", help="one of those listed below")
         else:
-            added.add_argument("--dataset", default=DEFAULT_DATASET, help="a headed CSV file or a folder of them")
+            added.add_argument("--dataset", required=True, help="a headed CSV file or a folder of them")
         return added
 
     study = command("study", _study)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gradecast.functions.sql import identifier
 from gradecast.operators.encoding import by_frequency
+from gradecast.sources.storage import is_single_machine
 from gradecast.spec import FeatureSpec, Slot, check_width
 
 # The largest number of partial sums per part that is left for whoever adds them up last.
@@ -150,22 +151,18 @@ def partial_moments(
 ) -> DataFrame:
     """At most ``fan_in`` records of ``MOMENTS_DDL`` per part and value of ``key``, which has few values.
 
-    A small cluster is kept busy by that many tasks. On a larger one the tasks' sums go through a merging stage.
+    A single machine is kept busy by that many tasks. On a cluster the tasks' sums are merged in a tree, first into
+    ``fan_in`` records and then into one.
     """
-    tagged = tag_rows(rows, spec, parts, key)
+    spark, tagged = rows.sparkSession, tag_rows(rows, spec, parts, key)
     summarise_task = partial(_summarise_task, spec)
-    if 2 * rows.sparkSession.sparkContext.defaultParallelism <= fan_in and not _may_grow(rows):
+    if is_single_machine(spark) and spark.sparkContext.defaultParallelism <= fan_in:
         return tagged.coalesce(fan_in).mapInArrow(summarise_task, MOMENTS_DDL)
-    return (
-        tagged.mapInArrow(summarise_task, MOMENTS_DDL)
-        .withColumn("lane", F.spark_partition_id() % fan_in)
-        .repartition("key", "part", "lane")
-        .mapInArrow(_merge_task, MOMENTS_DDL)
-    )
-
-
-def _may_grow(rows: DataFrame) -> bool:
-    return rows.sparkSession.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    partials = tagged.mapInArrow(summarise_task, MOMENTS_DDL)
+    for n_lanes in (fan_in, 1):
+        in_lanes = partials.withColumn("lane", F.spark_partition_id() % n_lanes).repartition("key", "part", "lane")
+        partials = in_lanes.mapInArrow(_merge_task, MOMENTS_DDL)
+    return partials
 
 
 def _summarise_task(spec: FeatureSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
