@@ -84,6 +84,7 @@ REPORTS = {
         schools.school_effect_ridge,
         schools.errors_by_school,
         scoring.batch_score_intake,
+        scoring.portable_model_scores,
         scoring.intake_prediction_intervals,
         scoring.retrain_on_reported_gpa,
     )

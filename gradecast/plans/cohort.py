@@ -48,6 +48,12 @@ def usable(records: DataFrame) -> DataFrame:
     return derived.where(all_finite(derived, FEATURES.measures))
 
 
+def scorable(forms: DataFrame) -> DataFrame:
+    """The forms that a model can score: those whose flags and numerics are all finite."""
+    derived = with_derived_features(forms)
+    return derived.where(all_finite(derived, FEATURES.numbers))
+
+
 def all_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student record with the derived features, whatever it lacks."""
     return with_derived_features(read_table(spark, data_dir, "students"))

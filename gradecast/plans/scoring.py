@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,21 @@ from gradecast.functions.draws import TEST, on_side
 from gradecast.functions.numeric import all_finite, is_finite
 from gradecast.operators.encoding import count_unseen
 from gradecast.operators.keys import changed_rows, latest_per_key, merge_by_key
-from gradecast.operators.linear import LinearModel, coefficient_report, fit_linear
+from gradecast.operators.linear import RIDGE, LinearModel, coefficient_report, fit_linear
 from gradecast.operators.moments import pool, summarise, summarise_parts
-from gradecast.plans.cohort import train_moments, usable, usable_students, with_derived_features, with_residuals
+from gradecast.operators.portable import portable_estimator
+from gradecast.plans.cohort import (
+    scorable,
+    train_moments,
+    usable,
+    usable_students,
+    with_derived_features,
+    with_residuals,
+)
+from gradecast.sources.frames import small_frame
 from gradecast.sources.tables import FEATURES, STUDENT_COLUMNS, read_table
-from gradecast.sources.versions import VersionedTable, output_path, publish
+from gradecast.sources.versions import VersionedFolder, VersionedTable, output_path, publish
+from gradecast.spec import Mode
 
 COVERAGE = 0.9
 
@@ -56,6 +68,21 @@ def batch_score_intake(
     return publish(predictions, output_dir, "intake_predictions")
 
 
+def portable_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the scoring model in MLlib's own format, for other teams' Spark jobs, and score the forms with it.
+
+    Forms that lack a number are left out, and without students to learn from there is neither a model nor a row.
+    """
+    students = usable_students(spark, data_dir)
+    if students.isEmpty():
+        return small_frame(spark, [], "submission_id bigint, student_id bigint, prediction double")
+    estimator = portable_estimator(FEATURES, LinearRegression(regParam=RIDGE.reg_param), Mode.UNSCALED)
+    with VersionedFolder(spark, output_path(spark, output_dir, "portable_model")).new_version() as folder:
+        estimator.fit(students).save(folder)
+    scored = PipelineModel.load(folder).transform(scorable(read_table(spark, data_dir, "student_intake")))
+    return scored.select("submission_id", "student_id", "prediction").dropDuplicates(["submission_id"])
+
+
 def intake_prediction_intervals(spark: SparkSession, data_dir: str, coverage: float = COVERAGE) -> DataFrame:
     """Every form's predicted gpa with a range that holds the real one for nine in ten students like the past ones.
 

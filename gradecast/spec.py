@@ -69,5 +69,5 @@ def check_width(n_slots: int) -> None:
     if n_slots > MAX_SLOTS:
         raise ValueError(
             f"the categories expand to more than {MAX_SLOTS} features; "
-            "model a column with that many values with operators.group_effects instead"
+            "model a column with that many values with operators.group_effects or operators.portable instead"
         )

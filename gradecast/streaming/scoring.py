@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gradecast.functions.numeric import all_finite
 from gradecast.operators.keys import KeyedTable
 from gradecast.operators.linear import LinearModel
-from gradecast.plans.cohort import with_derived_features
+from gradecast.plans.cohort import scorable
 from gradecast.plans.scoring import fit_scoring_model, load_model, save_model
-from gradecast.sources.tables import FEATURES
 from gradecast.sources.versions import VersionedTable
 from gradecast.streaming.runtime import StreamJob
 
@@ -27,9 +25,7 @@ def pinned_model(job: StreamJob, data_dir: str) -> LinearModel:
 
 def scored_forms(forms: DataFrame, model: LinearModel) -> DataFrame:
     """(student_id, submitted_at, submission_id, prediction) of the forms whose flags and numerics are all finite."""
-    forms = with_derived_features(forms)
-    complete = forms.where(all_finite(forms, FEATURES.numbers))
-    return complete.select("student_id", "submitted_at", "submission_id", model.prediction().alias("prediction"))
+    return scorable(forms).select("student_id", "submitted_at", "submission_id", model.prediction().alias("prediction"))
 
 
 def _predictions(job: StreamJob) -> KeyedTable:
