@@ -24,7 +24,8 @@ NO_FAULT, MALFORMED = 0, -1
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # The quantifiers are possessive, so that a field of any length is matched without backtracking.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# Spark's parser would silently end a line at the non-character U+FFFF, so that has to stand in quotes.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\uFFFF]*+)'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 

@@ -7,7 +7,7 @@ pass to learn the vocabulary, no row is shuffled, and refitting on another union
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.functions.sql import identifier
+from gradecast.functions.columns import packed
 from gradecast.operators.encoding import by_frequency
 from gradecast.sources.storage import is_single_machine
 from gradecast.spec import FeatureSpec, Slot, check_width
@@ -174,17 +174,23 @@ def _merge_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def tag_rows(rows: DataFrame, spec: FeatureSpec, parts: Sequence[Column], key: Column | int) -> DataFrame:
-    """Each row's integer ``key``, then by position the columns of ``spec`` and whether it meets each condition."""
-    fields = [*map(identifier, spec.columns), *(condition.eqNullSafe(True) for condition in parts)]
-    return rows.select(F.lit(key).cast("bigint"), *fields).toDF("key", *(f"_{n}" for n in range(len(fields))))
+    """Each row's integer ``key``, its ``categories`` and ``measures``, and whether it is in each of the ``parts``.
+
+    Handing rows to Arrow costs far more per column than per array element, so the values travel as arrays.
+    """
+    return rows.select(
+        F.lit(key).cast("bigint").alias("key"),
+        packed(spec.categories, "string").alias("categories"),
+        packed(spec.measures, "double").alias("measures"),
+        F.array(*(condition.eqNullSafe(True) for condition in parts)).alias("parts"),
+    )
 
 
 def from_tagged_rows(batches: Iterable[pa.RecordBatch], spec: FeatureSpec) -> Iterator[tuple[Group, Moments]]:
     """The moments of each group within each batch of ``tag_rows``, by rising key."""
     for batch in batches:
-        keys, fields = batch["key"].to_numpy(), batch.columns[1:]
-        slots, matrix = _design_matrix(dict(zip(spec.columns, fields, strict=False)), spec)
-        memberships = np.column_stack(fields[len(spec.columns) :])
+        slots, matrix = _design_matrix(batch, spec)
+        keys, memberships = batch["key"].to_numpy(), _as_matrix(batch["parts"])
         order = np.argsort(keys, kind="stable")
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(keys[order])) + 1), len(batch)]):
             key_rows = order[start:end]
@@ -193,21 +199,28 @@ def from_tagged_rows(batches: Iterable[pa.RecordBatch], spec: FeatureSpec) -> It
                     yield (int(keys[key_rows[0]]), part), Moments.of(slots, matrix[key_rows[is_member]])
 
 
-def _design_matrix(batch: Mapping[str, pa.Array], spec: FeatureSpec) -> tuple[tuple[Slot, ...], np.ndarray]:
+def _as_matrix(arrays: pa.ListArray) -> np.ndarray:
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
+
+
+def _design_matrix(batch: pa.RecordBatch, spec: FeatureSpec) -> tuple[tuple[Slot, ...], np.ndarray]:
     """Indicators for the category values in this batch, then the numbers, then the label."""
-    encoded = {column: pc.dictionary_encode(batch[column]) for column in spec.categories}
+    encoded = {
+        column: pc.list_element(batch["categories"], position).dictionary_encode()
+        for position, column in enumerate(spec.categories)
+    }
     indicators = [Slot(column, value) for column, codes in encoded.items() for value in codes.dictionary.to_pylist()]
     slots = (*indicators, *map(Slot, spec.numbers))
     check_width(len(slots))
 
-    measures = np.array([batch[column].to_numpy(zero_copy_only=False) for column in spec.measures], dtype=float)
-    finite = np.isfinite(measures).all(axis=1)
+    measures = _as_matrix(batch["measures"])
+    finite = np.isfinite(measures).all(axis=0)
     if not finite.all():
         faulty = spec.measures[finite.argmin()]
         raise ValueError(f"{faulty} has null, NaN or infinite values; set those rows aside first")
 
-    matrix = np.zeros((measures.shape[1], len(slots) + 1))
-    matrix[:, len(indicators) :] = measures.T
+    matrix = np.zeros((len(batch), len(slots) + 1))
+    matrix[:, len(indicators) :] = measures
     first_slot = 0
     for codes in encoded.values():
         filled = np.flatnonzero(codes.is_valid().to_numpy(zero_copy_only=False))

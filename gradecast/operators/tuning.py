@@ -25,6 +25,8 @@ from gradecast.spec import FeatureSpec, Mode
 # Mean errors this close count as equal, and the setting that comes first in the grid wins.
 TIE = 1e-7
 
+_SETTING_DDL = "reg_param double, elastic_net double, max_iter int"
+
 
 class Setting(NamedTuple):
     """A point of the grid. Fits are solved exactly, so ``max_iter`` is carried along but never cuts one short."""
@@ -68,12 +70,15 @@ class TunedModel:
     train: Moments
     scores: list[Score]
 
+    def setting_table(self, spark: SparkSession) -> DataFrame:
+        return small_frame(spark, [self.setting], _SETTING_DDL)
+
     def score_table(self, spark: SparkSession) -> DataFrame:
+        """One row per setting, numbered from 1 in grid order."""
         return small_frame(
             spark,
             [(no, *score.setting, score.fold_rmse, score.mean_rmse) for no, score in enumerate(self.scores, start=1)],
-            "grid_no int, reg_param double, elastic_net double, max_iter int, "
-            "fold_rmse array<double>, mean_rmse double",
+            f"grid_no int, {_SETTING_DDL}, fold_rmse array<double>, mean_rmse double",
         )
 
 
@@ -85,11 +90,17 @@ def tune_linear(
     grid: Sequence[Setting] = GRID,
     n_folds: int = N_FOLDS,
 ) -> TunedModel:
-    """Score the grid on the folds that ``fold`` numbers from 0, and refit the best setting.
+    """Score the grid on the folds that ``fold`` numbers from 0, and refit the best setting on all of ``train``."""
+    return tune_on_folds(summarise_folds(train, spec, fold, n_folds), spec, mode, grid)
+
+
+def tune_on_folds(
+    folds: Sequence[Moments], spec: FeatureSpec, mode: Mode = Mode.SCALED, grid: Sequence[Setting] = GRID
+) -> TunedModel:
+    """``tune_linear`` for folds whose moments are at hand.
 
-    With principal components, their number is chosen once on all of ``train`` and then used in every fold.
+    With principal components, their number is chosen once on all folds together and then used in every fold.
     """
-    folds = summarise_folds(train, spec, fold, n_folds)
     whole = pool(folds, spec)
     inputs = fit_feature_map(whole, mode)
     errors = [

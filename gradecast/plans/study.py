@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradecast.functions.draws import TRAIN, is_sampled, on_side, random_fold, random_side
+from gradecast.functions.draws import N_FOLDS, TRAIN, is_sampled, on_side, random_fold, random_side
 from gradecast.operators.csv_lines import valid_records
 from gradecast.operators.density import density_curves
 from gradecast.operators.histograms import histograms
 from gradecast.operators.linear import largest_coefficients
 from gradecast.operators.metrics import SIDE_METRICS, metrics_side_by_side, with_places
+from gradecast.operators.moments import summarise_folds
 from gradecast.operators.preprocessing import PrincipalComponents
 from gradecast.operators.profile import null_counts
 from gradecast.operators.regressors import REGRESSORS, fit_regressors
-from gradecast.operators.tuning import TunedModel, tune_linear
+from gradecast.operators.tuning import TunedModel, tune_on_folds
 from gradecast.plans.cohort import usable, with_residuals
 from gradecast.plans.components import variance_curve
 from gradecast.plans.diagnostics import (
@@ -32,7 +33,6 @@ from gradecast.plans.exports import budgeted_fraction, size_table
 from gradecast.plans.tuning import top_coefficients_output
 from gradecast.session import run_concurrently, timed
 from gradecast.sources.csv_files import BUDGET_MIB, LINE_POSITION, measure_exports, read_lines
-from gradecast.sources.frames import small_frame
 from gradecast.sources.storage import new_folder, scratch_folder, write_and_read
 from gradecast.sources.tables import FEATURES, STUDENT_COLUMNS
 from gradecast.sources.versions import publish
@@ -43,8 +43,6 @@ logger = logging.getLogger(__name__)
 TUNED = "TunedLinear"
 MAX_SEED = 2**32 - 1
 
-Deliver = Callable[[str, DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class ExportLayout:
@@ -82,27 +80,14 @@ def run_study(
     seed, mode = settle_arguments(seed, mode)
     layout = layout or ExportLayout()
     lines = read_lines(spark, dataset, layout.line_end)
-    output_dir = output_dir or new_folder(spark, "study")
-    logger.info("studying %s with seed %d in mode %d; writing to %s", dataset, seed, mode, output_dir)
-
-    def deliver(name: str, small_table: DataFrame) -> DataFrame:
-        return publish(small_table.coalesce(1), output_dir, name)
+    study = _Study(spark, seed, mode, output_dir or new_folder(spark, "study"))
+    logger.info("studying %s with seed %d in mode %d; writing to %s", dataset, seed, mode, study.output_dir)
 
     size = measure_exports(spark, dataset)
     fraction = budgeted_fraction(size, budget_mib)
+    study.deliver("input_size", size_table(spark, size, budget_mib))
     with scratch_folder(spark, "study-sample") as folder:
-        sample = write_and_read(_sample_records(lines, layout.columns, fraction, seed), folder)
-        students = usable(sample)
-        train = students.where(on_side(TRAIN))
-        tuned, tuning_seconds = timed(tune_linear, train, FEATURES, F.col("fold"), mode)
-        steps = {
-            "compare": partial(_compare_models, students, tuned, tuning_seconds, mode, seed, deliver),
-            "size": partial(deliver, "input_size", size_table(spark, size, budget_mib)),
-            "describe": partial(_describe_sample, sample, train, deliver),
-            "report": partial(_report_tuning, spark, tuned, mode, deliver),
-            "diagnose": partial(_diagnose, students, tuned, deliver),
-        }
-        board = run_concurrently(spark, steps)["compare"]
+        board = study.examine(write_and_read(_sample_records(lines, layout.columns, fraction, seed), folder))
     return board.select("model_name", F.lit(fraction).alias("sample_fraction"), "n_train", "n_test", *SIDE_METRICS)
 
 
@@ -114,36 +99,64 @@ def _sample_records(lines: DataFrame, columns: Mapping[str, str], fraction: floa
     return records.hint("rebalance") if fraction < 1 else records
 
 
-def _describe_sample(sample: DataFrame, train: DataFrame, deliver: Deliver) -> None:
-    for column in deliver("sample_profile", null_counts(sample.drop("side", "fold"))).collect():
-        logger.info("%s (%s): %d nulls in %d rows", *column)
-    deliver("feature_histograms", histograms(train, FEATURES.measures))
-    deliver("feature_densities", density_curves(train, FEATURES.measures))
-
-
-def _report_tuning(spark: SparkSession, tuned: TunedModel, mode: Mode, deliver: Deliver) -> None:
-    logger.info("cross-validation chose %s", tuned.setting)
-    deliver("explained_variance", variance_curve(spark, PrincipalComponents.fit(tuned.train)))
-    deliver("grid_scores", tuned.score_table(spark))
-    deliver("tuned_setting", small_frame(spark, [tuned.setting], "reg_param double, elastic_net double, max_iter int"))
-    deliver("tuned_model", tuned.model.to_frame(spark))
-    deliver(top_coefficients_output(mode), largest_coefficients(spark, tuned.model, tuned.inputs))
-
+@dataclass(frozen=True)
+class _Study:
+    """The steps that follow the sampling. Each delivers its findings to ``output_dir``."""
 
-def _diagnose(students: DataFrame, tuned: TunedModel, deliver: Deliver) -> None:
-    outcomes = held_out_outcomes(with_residuals(students, tuned.model))
-    deliver("actual_vs_predicted", density_of_outcomes(outcomes))
-    deliver("residual_histogram", histogram_of_residuals(outcomes))
-    deliver("residual_density", density_of_residuals(outcomes))
+    spark: SparkSession
+    seed: int
+    mode: Mode
+    output_dir: str
 
+    def deliver(self, name: str, small_table: DataFrame) -> DataFrame:
+        return publish(small_table.coalesce(1), self.output_dir, name)
 
-def _compare_models(
-    students: DataFrame, tuned: TunedModel, tuning_seconds: float, mode: Mode, seed: int, deliver: Deliver
-) -> DataFrame:
-    fitted = fit_regressors(students.where(on_side(TRAIN)), FEATURES, mode=mode, seed=seed, moments=tuned.train)
-    scored = fitted.score(students).withColumn(TUNED, tuned.model.prediction())
-    metrics = metrics_side_by_side(scored, FEATURES.label, [*REGRESSORS, TUNED])
-    board = deliver("leaderboard", with_places(metrics, {**fitted.fit_seconds, TUNED: tuning_seconds}))
-    for entry in board.select("place", "model_name", "rmse_test", "fit_seconds").collect():
-        logger.info("%d. %s: test RMSE %s, fitted in %.2f s", *entry)
-    return board
+    def examine(self, sample: DataFrame) -> DataFrame:
+        """Tune the linear model, then take all other steps side by side, and return the leaderboard."""
+        students = usable(sample)
+        train = students.where(on_side(TRAIN))
+        folds, scan_seconds = timed(summarise_folds, train, FEATURES, F.col("fold"), N_FOLDS)
+        tuned, tuning_seconds = timed(tune_on_folds, folds, FEATURES, self.mode)
+        if not tuned.train.n_rows:
+            logger.warning("no line is fit for training; check the order of the columns and the line ends")
+        steps = {
+            "compare": partial(self._compare_models, students, tuned, scan_seconds, tuning_seconds),
+            "describe": partial(self._describe_sample, sample, train),
+            "report": partial(self._report_tuning, tuned),
+            "diagnose": partial(self._diagnose, students, tuned),
+        }
+        return run_concurrently(self.spark, steps)["compare"]
+
+    def _describe_sample(self, sample: DataFrame, train: DataFrame) -> None:
+        for column in self.deliver("sample_profile", null_counts(sample.drop("side", "fold"))).collect():
+            logger.info("%s (%s): %d nulls in %d rows", *column)
+        self.deliver("feature_histograms", histograms(train, FEATURES.measures))
+        self.deliver("feature_densities", density_curves(train, FEATURES.measures))
+
+    def _report_tuning(self, tuned: TunedModel) -> None:
+        logger.info("cross-validation chose %s", tuned.setting)
+        self.deliver("explained_variance", variance_curve(self.spark, PrincipalComponents.fit(tuned.train)))
+        self.deliver("grid_scores", tuned.score_table(self.spark))
+        self.deliver("tuned_setting", tuned.setting_table(self.spark))
+        self.deliver("tuned_model", tuned.model.to_frame(self.spark))
+        self.deliver(top_coefficients_output(self.mode), largest_coefficients(self.spark, tuned.model, tuned.inputs))
+
+    def _diagnose(self, students: DataFrame, tuned: TunedModel) -> None:
+        outcomes = held_out_outcomes(with_residuals(students, tuned.model))
+        self.deliver("actual_vs_predicted", density_of_outcomes(outcomes))
+        self.deliver("residual_histogram", histogram_of_residuals(outcomes))
+        self.deliver("residual_density", density_of_residuals(outcomes))
+
+    def _compare_models(
+        self, students: DataFrame, tuned: TunedModel, scan_seconds: float, tuning_seconds: float
+    ) -> DataFrame:
+        """All models build on the scan that was made for the tuning, so it counts towards every fit time."""
+        train = students.where(on_side(TRAIN))
+        fitted = fit_regressors(train, FEATURES, mode=self.mode, seed=self.seed, moments=tuned.train)
+        scored = fitted.score(students).withColumn(TUNED, tuned.model.prediction())
+        metrics = metrics_side_by_side(scored, FEATURES.label, [*REGRESSORS, TUNED])
+        seconds = {name: scan_seconds + own for name, own in {**fitted.fit_seconds, TUNED: tuning_seconds}.items()}
+        board = self.deliver("leaderboard", with_places(metrics, seconds))
+        for entry in board.select("place", "model_name", "rmse_test", "fit_seconds").collect():
+            logger.info("%d. %s: test RMSE %s, fitted in %.2f s", *entry)
+        return board

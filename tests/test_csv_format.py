@@ -8,6 +8,7 @@ import pytest
 from gradecast.operators.csv_lines import infer_types_by_file, parse_lines, valid_records
 from tests.support.tables import assert_rows
 
+LINE_DDL = "raw_line string, is_header boolean"
 COLUMNS = {"first": "string", "small": "int", "large": "bigint", "real": "double", "last": "string"}
 CHARACTERS = ['"', '"', ",", " ", "\t", "\r", "\\", "#", "'", "\0", "\ufeff", "\u2028", "a", "é", "😀", "7"]
 NUMBER_PARTS = ["+", "-", ".", "e", "E+", "0", "12", "400", "2147483647", "2147483648", "9223372036854775808", "d", " "]
@@ -70,7 +71,7 @@ def texts() -> list[str]:
 
 @pytest.fixture(scope="module")
 def lines(spark, texts):
-    return spark.createDataFrame([(text, False) for text in texts], "raw_line string, is_header boolean")
+    return spark.createDataFrame([(text, False) for text in texts], LINE_DDL)
 
 
 def test_every_line_gets_the_same_verdict_and_values(lines, texts):
@@ -89,3 +90,9 @@ def test_lines_with_misfits_are_those_rejected_for_a_number(lines, texts):
     by_line = infer_types_by_file(lines.selectExpr("*", "raw_line AS file_name"), COLUMNS)
     found = {row.file_name for row in by_line.where("n_misfits > 0").collect()}
     assert found == {text for text in texts if verdict(text)["reason"] == "bad_number"}
+
+
+def test_the_parsers_own_line_end_never_cuts_a_record_short(spark):
+    lines = spark.createDataFrame([("a\uffffb,1,2,3,z", False), ('"a\uffffb",1,2,3,z', False)], LINE_DDL)
+    found = parse_lines(lines, COLUMNS).select("status", "first", "last").collect()
+    assert found == [("rejected", None, None), ("loaded", "a\uffffb", "z")]
