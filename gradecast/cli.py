@@ -29,6 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Each command's help, and each listed job's, is the first line of its function's docstring."""
     parser = argparse.ArgumentParser("gradecast", description="Predict grade point averages from school records.")
     commands = parser.add_subparsers(required=True, metavar="command")
 

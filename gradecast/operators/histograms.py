@@ -55,6 +55,7 @@ class Bins:
         return small_frame(spark, records, "position int, bin int, bin_low double, bin_high double")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The bins as a table to store, which ``from_frame`` reads back."""
         records = [(position, name, *ends, self.count) for position, (name, ends) in enumerate(self.ranges.items())]
         return small_frame(spark, records, "position int, column_name string, low double, high double, n_bins int")
 

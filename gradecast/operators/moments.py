@@ -49,6 +49,7 @@ class Moments:
 
     @classmethod
     def of(cls, slots: tuple[Slot, ...], matrix: np.ndarray) -> Moments:
+        """From one or more rows with a column per slot and a last one for the label."""
         total = matrix.sum(axis=0)
         centred = matrix - total / len(matrix)
         return cls(slots, len(matrix), total, centred.T @ centred, matrix.min(axis=0), matrix.max(axis=0))
@@ -68,6 +69,7 @@ class Moments:
         return self.scatter * np.outer(varies, varies) / max(self.n_rows - ddof, 1)
 
     def deviation(self, ddof: int) -> np.ndarray:
+        """Standard deviations: of the population for a ``ddof`` of 0, of a sample for 1."""
         return np.sqrt(np.diag(self.covariance(ddof)))
 
     def correlation(self) -> np.ndarray:

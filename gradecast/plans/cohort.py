@@ -24,6 +24,7 @@ def id_fold() -> Column:
 
 
 def standing_side() -> Column:
+    """Test for the students whose id is divisible by 5, otherwise train."""
     return F.when(id_fold() == 0, TEST).otherwise(TRAIN)
 
 

@@ -39,6 +39,9 @@ _EVENT_COLUMNS = ["student_id", *_EVENT_ORDER, "value"]
 # remain by this factor, the totals are rebuilt from the log.
 _MAX_TURNOVER = 1e6
 
+# A batch of up to this many events sends its student ids to the log's tasks, which spares the log a shuffle.
+_MAX_BROADCAST_EVENTS = 5_000_000
+
 
 def start_error_monitor(job: StreamJob, forms: DataFrame, reports: DataFrame, model: LinearModel) -> StreamingQuery:
     """Keep the totals behind ``weekly_errors`` current as either stream advances."""
@@ -75,9 +78,8 @@ def _absorb(log: VersionedTable, totals: VersionedTable, events: DataFrame, batc
         return
     arrived = log.append(events.withColumn("batch_id", this_batch))
     history = log.read()
-    touched = history.join(arrived.select("student_id").distinct(), "student_id", "left_semi")
     signs = F.when(F.col("batch_id") < this_batch, F.lit([-1, 1])).otherwise(F.lit([1]))
-    weeks = _add_up(touched, signs, previous.drop("batch_id"))
+    weeks = _add_up(_of_same_students(history, arrived), signs, previous.drop("batch_id"))
     if not weeks.where(F.col("turnover") > _MAX_TURNOVER * F.col("squares")).isEmpty():
         weeks = _add_up(history, F.lit([1]))
     totals.replace(weeks.withColumn("batch_id", this_batch).coalesce(1))
@@ -85,6 +87,12 @@ def _absorb(log: VersionedTable, totals: VersionedTable, events: DataFrame, batc
         log.replace(_first_logged(history))
 
 
+def _of_same_students(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    students = arrived.select("student_id").distinct()
+    is_small = arrived.count() <= _MAX_BROADCAST_EVENTS
+    return history.join(F.broadcast(students) if is_small else students, "student_id", "left_semi")
+
+
 def _first_logged(events: DataFrame) -> DataFrame:
     return events.groupBy(*_EVENT_COLUMNS).agg(F.min("batch_id").alias("batch_id"))
 

@@ -41,6 +41,7 @@ class StreamJob:
         return f"{self.state_dir.rstrip('/')}/{name}"
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the query from this job's checkpoint, leaving the session's settings as they were."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
         if self.state_partitions:
@@ -77,9 +78,11 @@ class Landing:
         return f"{self.root.rstrip('/')}/{source}"
 
     def rows(self, table: str) -> DataFrame:
+        """The stream of a table's arriving rows."""
         return self._reader().schema(ddl(TABLE_COLUMNS[table])).parquet(self.folder(table))
 
     def lines(self) -> DataFrame:
+        """The stream of the arriving exports' lines, as ``csv_files.read_lines`` gives them."""
         folder = self.folder(EXPORTS)
         return locate_lines(self._reader().options(**TEXT_OPTIONS).text(folder), folder)
 
