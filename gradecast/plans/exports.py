@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.functions.draws import is_sampled
+from gradecast.functions.sql import ddl
 from gradecast.operators.csv_lines import (
     for_storage,
     infer_types_by_file,
@@ -21,6 +22,7 @@ from gradecast.operators.csv_lines import (
     parse_lines,
     profile_sample,
     rejected_lines,
+    stored_columns,
     with_line_numbers,
 )
 from gradecast.sources.csv_files import (
@@ -93,7 +95,8 @@ def load_undeclared_exports(
 
 def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     """The lines that the last ``load_exports`` into this folder set aside, with line numbers and reasons."""
-    stored = VersionedTable(spark, output_path(spark, output_dir, LOADED_EXPORTS)).read()
+    schema = ddl(stored_columns(STUDENT_COLUMNS))
+    stored = VersionedTable(spark, output_path(spark, output_dir, LOADED_EXPORTS), schema).read()
     return rejected_lines(with_line_numbers(stored))
 
 

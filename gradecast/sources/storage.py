@@ -56,15 +56,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors until the block ends. Their lineage stays, so lost partitions are rebuilt."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def write_and_read(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write the rows as Parquet into a folder that must not exist yet, and return them as stored."""
     rows.write.partitionBy(*partition_by).parquet(folder)

@@ -57,3 +57,8 @@ def test_one_training_student_predicts_their_own_gpa(spark, one_student_per_side
             assert row["prediction"] == 3.0
         if "r2_test" in row:
             assert row["r2_test"] is None
+
+
+def test_folds_that_cannot_be_scored_are_null(spark, one_student_per_side):
+    scores = REPORTS["cv_grid_scores"](spark, one_student_per_side).first()
+    assert (scores.fold_rmse, scores.mean_rmse) == ([None] * 5, None)
