@@ -99,6 +99,10 @@ def test_grid_scores(spark, tables):
     assert_rows(tuning.cv_grid_scores(spark, tables.dir), grid_scores(tables))
 
 
+def test_grid_scores_from_moments_merged_in_tasks(spark, odd_tables, merging_as_on_a_cluster):
+    assert_rows(tuning.cv_grid_scores(spark, odd_tables.dir), grid_scores(odd_tables))
+
+
 def test_tuned_report(spark, tables):
     best = winner(grid_scores(tables))
     model = linear(tables.train, best["reg_param"], best["elastic_net"])
