@@ -146,4 +146,4 @@ def profile_sample(lines: DataFrame, names: Sequence[str], in_sample: Column) ->
     }
     drawn = with_blank_row(lines.withColumn("in_sample", in_sample))
     fields = _one_row_per_field(drawn, len(names), keep=["in_sample"])
-    return fields.groupBy("position").agg(*named(totals)).select(column_name(names), *totals)
+    return fields.groupBy("position").agg(*named(totals)).orderBy("position").select(column_name(names), *totals)

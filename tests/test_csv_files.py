@@ -77,6 +77,7 @@ def test_profile_types_all_lines_but_counts_the_sample(splitting_session, tmp_pa
 
     columns = profile()
     assert columns == profile()
+    assert list(columns) == list(STUDENT_COLUMNS)
     assert {name: row.data_type for name, row in columns.items()} == {
         **STUDENT_COLUMNS,
         "student_id": "int",
