@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict, deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ _UNSUPPORTED = re.compile(r"[?*+^$]|\\[bBAZz1-9]|\{\d.*")
 
 
 class Automaton(NamedTuple):
-    """``transitions[state, byte]`` is the next state, from state 0; ``accepts[state]`` has a bit per matched pattern."""
+    """``transitions[state, byte]`` is the next state, from state 0; ``accepts[state]`` has one bit per pattern."""
 
     transitions: np.ndarray
     accepts: np.ndarray
@@ -53,52 +53,80 @@ class Automaton(NamedTuple):
 
 
 class Scanner:
-    """Finds the matches of all patterns with one pass of the combined automaton, which marks where matches end.
+    """Finds the matches of all patterns with one pass of the combined automaton over every byte.
 
-    Only from those ends does a pattern's reversed automaton walk back to the starts.
+    That automaton signals as soon as a pattern is sure to match. If it also followed each pattern's open-ended tail,
+    its size would double with every pattern. Only at a signal do the pattern's own two small automata walk back to
+    the start of the match and on to its end.
     """
 
     def __init__(self, patterns: Sequence[str]) -> None:
-        if len(patterns) > MAX_PATTERNS:
-            raise ValueError(f"one automaton takes at most {MAX_PATTERNS} patterns")
+        if not 0 < len(patterns) <= MAX_PATTERNS:
+            raise ValueError(f"one automaton takes from 1 to {MAX_PATTERNS} patterns")
         trees = [_parse(pattern) for pattern in patterns]
-        self.combined = _compile(trees, anywhere=True)
+        self.combined = _compile([_without_tail(tree) for tree in trees], anywhere=True)
         if self.combined.accepts[0]:
             raise ValueError("a pattern matches the empty text")
-        self._reversed = [_compile([tree], backwards=True) for tree in trees]
+        self._delimiters = [(_compile([_without_tail(tree)], backwards=True), _compile([tree])) for tree in trees]
 
     def matches(self, data: np.ndarray) -> list[tuple[int, int, int]]:
         """(start, end, pattern number) in bytes; the matches of one pattern do not overlap."""
         states = self.combined.run(data)
-        last_bytes = np.flatnonzero((self.combined.accepts != 0)[states])
-        accepted = self.combined.accepts[states[last_bytes]]
+        signals = np.flatnonzero((self.combined.accepts != 0)[states])
+        accepted = self.combined.accepts[states[signals]]
         found = []
-        for number, backwards in enumerate(self._reversed):
-            ends = last_bytes[accepted >> number & 1 == 1] + 1
-            free_from = 0
-            for start, end in sorted(_longest_by_start(backwards, memoryview(data), ends).items()):
-                if start >= free_from:
-                    found.append((start, end, number))
-                    free_from = end
+        for number, (backwards, forwards) in enumerate(self._delimiters):
+            starts = _starts(backwards, memoryview(data), signals[accepted >> number & 1 == 1].tolist())
+            found += [(start, end, number) for start, end in _longest_matches(forwards, memoryview(data), starts)]
         return found
 
 
-def _longest_by_start(backwards: Automaton, data: memoryview, ends: np.ndarray) -> dict[int, int]:
-    """The furthest end of a match from each start. A walk stops on joining one from a later end, so all are linear."""
+def _starts(backwards: Automaton, data: memoryview, signals: list[int]) -> list[int]:
+    """Where matches begin, in order. A walk stops on joining the one before it, whose findings it would repeat."""
     transitions, accepts = backwards.transitions.tolist(), backwards.accepts.tolist()
     dead = transitions[0][SEPARATOR]
-    longest: dict[int, int] = {}
-    walked: set[tuple[int, int]] = set()
-    for end in ends[::-1].tolist():
+    last_state_at: dict[int, int] = {}
+    starts = set()
+    for signal in signals:
         state = 0
-        for place in range(end - 1, -1, -1):
+        for place in range(signal, -1, -1):
             state = transitions[state][data[place]]
-            if state == dead or (place, state) in walked:
+            if state in (dead, last_state_at.get(place)):
                 break
-            walked.add((place, state))
+            last_state_at[place] = state
             if accepts[state]:
-                longest.setdefault(place, end)
-    return longest
+                starts.add(place)
+    return sorted(starts)
+
+
+def _longest_matches(forwards: Automaton, data: memoryview, starts: list[int]) -> Iterator[tuple[int, int]]:
+    transitions, accepts = forwards.transitions.tolist(), forwards.accepts.tolist()
+    dead = transitions[0][SEPARATOR]
+    end = 0
+    for start in starts:
+        if start < end:
+            continue
+        state = 0
+        for place in range(start, len(data)):
+            if (state := transitions[state][data[place]]) == dead:
+                break
+            if accepts[state]:
+                end = place + 1
+        yield start, end
+
+
+def _without_tail(tree: tuple) -> tuple:
+    """The pattern with its final repeats cut to their least. It matches at the same starts."""
+    match tree:
+        case "either", options:
+            return "either", [_without_tail(option) for option in options]
+        case "chain", [*parts, ("repeat", _, 0, _)]:
+            return _without_tail(("chain", parts))
+        case "chain", [*parts, last]:
+            return "chain", [*parts, _without_tail(last)]
+        case "repeat", part, least, _:
+            return "repeat", part, least, least
+    return tree
 
 
 def _parse(pattern: str) -> tuple:

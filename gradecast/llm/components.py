@@ -29,8 +29,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         steps.append(moves)
         for end in ("a", "b"):
             links = links.join(moves, F.col(end) == F.col("node")).withColumn(end, F.col("root")).select("a", "b")
-        remaining = links.where(F.col("a") != F.col("b"))
-        links = stored(remaining.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+        ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        links = stored(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
     roots = stored(links.coalesce(1).mapInArrow(_finish, "node bigint, root bigint"), "roots")
     for moves in reversed(steps):
         onward = moves.join(roots.toDF("root", "final"), "root", "left")

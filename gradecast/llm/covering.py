@@ -45,7 +45,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         .drop("home")
     )
     residents = placed.select(F.col("home").alias("anchor"), value.alias("a"))
-    met = visits.join(residents.hint("shuffle_hash"), "anchor").withColumn("b", F.col("anchor").bitwiseXOR(F.col("flip")))
+    visitor = F.col("anchor").bitwiseXOR(F.col("flip"))
+    met = visits.join(residents.hint("shuffle_hash"), "anchor").withColumn("b", visitor)
     is_close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
     is_first_meeting = (F.col("a") < F.col("b")) | (home_anchor(F.col("b")) != F.col("anchor"))
     return met.where(is_close & is_first_meeting).select("a", "b")

@@ -41,7 +41,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8
     keyed_items = items.select("item_id", _words().alias("words")).withColumn("item", F.xxhash64("words"))
     item_shingles = stored(_shingled(keyed_items, ["item"], width).distinct(), "item-shingles")
     keyed_docs = docs.select(*document_key(), "text")
-    candidates = stored(_candidates(keyed_docs, stored(_sketches(item_shingles, share), "sketches"), width), "candidates")
+    sketches = stored(_sketches(item_shingles, share), "sketches")
+    candidates = stored(_candidates(keyed_docs, sketches, width), "candidates")
 
     suspects = keyed_docs.join(candidates, "text_hash", "left_semi").select(*DOCUMENT_KEY, _words().alias("words"))
     suspects = stored(suspects, "suspects")

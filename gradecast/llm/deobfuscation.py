@@ -56,7 +56,7 @@ _BEAM = 15.0
 # every character of the corpus can be counted.
 _BREAK, _N_SYMBOLS, _ORDER = 0, 28, 4
 _N_CONTEXTS = _N_SYMBOLS ** (_ORDER - 1)
-_SYMBOL_OF_BYTE = np.array([byte & 31 if bytes([byte]).isalpha() else 27 * (byte > 127) for byte in range(256)], np.uint8)
+_SYMBOL_OF_BYTE = np.array([byte & 31 if chr(byte).isalpha() else _BREAK for byte in range(128)] + [27] * 128, np.uint8)
 _DOUBLED = re.compile(r"(.)\1")
 
 Arc = tuple[str, int | None, float]

@@ -66,7 +66,8 @@ def merkle_levels(ranges: DataFrame, folders: Sequence[str], fan_out: int = FAN_
     def hash_records(rows: Iterator[dict]) -> Iterator[tuple]:
         for row, member in read_ranges(rows):
             digest = b"" if member is None else hashlib.sha256(b"\x00" + member).digest()
-            yield row["replica"], row["file_name"], row["position"], row["offset"], row["offset"] + row["length"], digest
+            end = row["offset"] + row["length"]
+            yield row["replica"], row["file_name"], row["position"], row["offset"], end, digest
 
     schema = "replica int, file_name string, position bigint, offset bigint, end bigint, digest binary"
     leaves = map_rows(_reads(ranges.select(*_NODE, "offset", "length"), folders), hash_records, schema)
@@ -98,7 +99,7 @@ def _parent(fan_out: int) -> Column:
 
 def _parents(nodes: DataFrame, fan_out: int) -> DataFrame:
     children = F.sort_array(F.collect_list(F.struct("position", "offset", "end", "digest")))
-    listing = F.transform(children, lambda child: F.concat_ws(":", child["offset"], child["end"], F.hex(child["digest"])))
+    listing = F.transform(children, lambda node: F.concat_ws(":", node["offset"], node["end"], F.hex(node["digest"])))
     digest = F.unhex(F.sha2(F.concat(F.lit("\x01"), F.array_join(listing, ",")), 256))
     return (
         nodes.groupBy("replica", "file_name", _parent(fan_out).alias("parent"))
@@ -115,8 +116,8 @@ def _with_tails(catalogue: DataFrame, folders: Sequence[str]) -> DataFrame:
         (F.max("position") + 1).alias("position"), F.max(F.col("offset") + F.col("length")).alias("offset")
     )
     files = listed.groupBy("file_name").agg(F.max("size").alias("size")).join(ends, "file_name", "left").fillna(0)
-    tails = files.select(*_NODE, "offset", (F.col("size") - F.col("offset")).alias("length"), F.lit(True).alias("is_tail"))
-    return catalogue.unionByName(tails.where(F.col("length") > 0), allowMissingColumns=True)
+    tails = files.select(*_NODE, "offset", (F.col("size") - F.col("offset")).alias("length")).where("length > 0")
+    return catalogue.unionByName(tails.withColumn("is_tail", F.lit(True)), allowMissingColumns=True)
 
 
 def _reads(ranges: DataFrame, folders: Sequence[str]) -> DataFrame:

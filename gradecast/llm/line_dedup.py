@@ -21,8 +21,10 @@ from gradecast.llm.patience import patience_matches
 _PADDING = " \t\r"
 
 
-def remove_common_blocks(docs: DataFrame, min_block_chars: int = 20, max_rare_count: int = 50) -> DataFrame:
-    """The documents with the common blocks cut from ``text``, and ``n_lines_removed``.
+def remove_common_blocks(
+    docs: DataFrame, min_block_chars: int = 20, max_rare_count: int = 50, output: str = "n_lines_removed"
+) -> DataFrame:
+    """The documents with the common blocks cut from ``text``, and in ``output`` the number of lines that went.
 
     Lines are compared without the blanks around them. A line is rare if the corpus holds it at most
     ``max_rare_count`` times. A block of fewer than ``min_block_chars`` characters is taken for chance and stays, and
@@ -60,7 +62,7 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 20, max_rare_co
 
         return {
             "text": F.when(finding.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining)),
-            "n_lines_removed": F.zeroifnull(F.array_size(finding["places"])).cast("bigint"),
+            output: F.zeroifnull(F.array_size(finding["places"])).cast("bigint"),
         }
 
     return with_findings(docs, stored(removals.select("document.*", "places"), "line-removals"), results)

@@ -94,7 +94,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     suspects = docs.where(may_hold_any)
     actions = stored(_actions(docs.select(text.alias("text")), suspects.select("text"), policy), "term-actions")
     name = unused_name(docs, "_actions")
-    joined = suspects.join(actions.select(F.struct("*").alias(name)), F.xxhash64(text) == F.col(name)["text_hash"], "left")
+    is_own = F.xxhash64(text) == F.col(name)["text_hash"]
+    joined = suspects.join(actions.select(F.struct("*").alias(name)), is_own, "left")
 
     def replacement(span: Column) -> Column:
         term = F.lower(text.substr(span["start"] + 1, span["end"] - span["start"]))
@@ -137,7 +138,8 @@ def _actions(texts: DataFrame, suspects: DataFrame, policy: DisclosurePolicy) ->
     terms = F.filter("risky", lambda term: term.rlike(f"^{_TERM}$"))
 
     def action(term: Column) -> Column:
-        return F.struct(term, F.when(F.array_contains("risky", policy.generalise(term)), REMOVED).otherwise(GENERALISED))
+        stays_risky = F.array_contains("risky", policy.generalise(term))
+        return F.struct(term, F.when(stays_risky, REMOVED).otherwise(GENERALISED))
 
     return revealing.agg(F.collect_set("term").alias("risky")).select(
         "text_hash", F.map_from_entries(F.transform(terms, action)).alias("actions")
@@ -152,7 +154,8 @@ def _meetings(suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         .dropDuplicates(["text_hash"])
         .join(holders, "text_hash", "left_semi")
     )
-    return held_texts.select("text_hash", F.explode(_terms(F.col("text"), policy)).alias("term")).join(holders, "text_hash")
+    terms = held_texts.select("text_hash", F.explode(_terms(F.col("text"), policy)).alias("term"))
+    return terms.join(holders, "text_hash")
 
 
 def _holders(suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -192,4 +195,5 @@ def _risky_pairs(texts: DataFrame, meetings: DataFrame, policy: DisclosurePolicy
     information = F.log(F.lit(texts.count()) / F.col("n_entity"))
     disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
     is_risky = (information > 0) & (disclosed >= policy.max_disclosure * information)
-    return stored(together, "co-occurrences").join(stored(frequencies, "term-counts"), "term").where(is_risky).select("entity", "term")
+    counted = stored(together, "co-occurrences").join(stored(frequencies, "term-counts"), "term")
+    return counted.where(is_risky).select("entity", "term")

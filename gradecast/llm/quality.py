@@ -86,7 +86,7 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
 
 
 def cleaned_lines(text: Column, rules: QualityRules = QualityRules()) -> Column:
-    """A struct: the ``text`` without its failing lines, their number by rule, and their ``lost_share`` of its length."""
+    """A struct: the ``text`` without its failing lines, their number by rule, and the ``lost_share`` of it."""
     judged = F.transform(
         F.split(text, "\n"), lambda line: F.struct(line.alias("line"), failed_rule(line, rules).alias("rule"))
     )

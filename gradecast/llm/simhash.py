@@ -62,10 +62,8 @@ def _row_hash() -> Column:
 
 def _members_and_leaders(docs: DataFrame, width: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """(doc_id, row_hash, fingerprint) of each row, and (fingerprint, leader) with the first row of its group."""
-    hashed = docs.select(
-        F.col("doc_id").cast("bigint"), _row_hash().alias("row_hash"), fingerprint(whole_text(), width).alias("fingerprint")
-    )
-    members = stored(hashed, "fingerprints")
+    hashed = docs.select(F.col("doc_id").cast("bigint"), _row_hash(), fingerprint(whole_text(), width))
+    members = stored(hashed.toDF("doc_id", "row_hash", "fingerprint"), "fingerprints")
     rank = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "row_hash")
     firsts = stored(members.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct-fingerprints")
     roots = connected_components(close_pairs(firsts, max_distance)).toDF("fingerprint", "root").hint("shuffle_hash")

@@ -122,7 +122,8 @@ def _leaning_cues(examples: DataFrame, max_cues: int) -> pa.Array:
             sign = np.where(batch["toxic"].to_numpy(zero_copy_only=False), 1, -1)
             yield pa.record_batch({"cue": cues, "margin": np.bincount(numbers, sign[rows], len(cues)).astype(np.int64)})
 
-    margins = examples.mapInArrow(count, "cue string, margin bigint").groupBy("cue").agg(F.sum("margin").alias("margin"))
+    partial_margins = examples.mapInArrow(count, "cue string, margin bigint")
+    margins = partial_margins.groupBy("cue").agg(F.sum("margin").alias("margin"))
     leaning = margins.where(F.col("margin") >= _MIN_MARGIN).orderBy(F.desc("margin"), "cue").limit(max_cues)
     return leaning.toArrow()["cue"].combine_chunks().cast(pa.string())
 

@@ -65,7 +65,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime | None = Non
 
 
 def index_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalogue of the ``*.warc.gz`` files in a folder. Bytes that are no sound record make a range without an id."""
+    """The catalogue of the ``*.warc.gz`` files in a folder. Damaged bytes make a range without a record id."""
     folder = qualified(spark, folder)
 
     def scan(files: Iterator[dict]) -> Iterator[tuple]:
