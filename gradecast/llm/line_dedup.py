@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gradecast.llm.corpus import document_key, stored, whole_text, with_findings
 from gradecast.llm.expressions import let, places
-from gradecast.llm.patience import patience_matches
+from gradecast.llm.patience import matches_with_moves
 
 _PADDING = " \t\r"
 
@@ -27,8 +27,7 @@ def remove_common_blocks(
     """The documents with the common blocks cut from ``text``, and in ``output`` the number of lines that went.
 
     Lines are compared without the blanks around them. A line is rare if the corpus holds it at most
-    ``max_rare_count`` times. A block of fewer than ``min_block_chars`` characters is taken for chance and stays, and
-    so does one that was moved across the alignment.
+    ``max_rare_count`` times. A block of fewer than ``min_block_chars`` characters is taken for chance and stays.
 
     Earlier means a smaller doc_id, and all decisions are made on the texts as they came in. Rows of one id are never
     compared with each other, so repeated rows get the same result. Rows without an id take no part. Every row is
@@ -41,7 +40,8 @@ def remove_common_blocks(
         found = (_aligned_places(a.as_py(), b.as_py(), min_block_chars) for a, b in zip(later, earlier, strict=True))
         return pa.array(found, pa.list_(pa.int32()))
 
-    columns = F.struct(*(F.col("lines")[field].alias(field) for field in ("place", "line", "n_chars")))
+    fields = ("place", "line", "n_chars", "is_frequent_repeat")
+    columns = F.struct(*(F.col("lines")[field].alias(field) for field in fields))
     pairs = skeletons.select("document", columns.alias("later"), F.explode("partners").alias("partner")).join(
         skeletons.select(F.col("document").alias("partner"), columns.alias("earlier")), "partner"
     )
@@ -100,7 +100,9 @@ def _skeletons(docs: DataFrame, max_rare_count: int) -> DataFrame:
 def _aligned_places(later: dict[str, list], earlier: dict[str, list], min_block_chars: int) -> list[int]:
     """The places in the later document of the aligned blocks: lines that follow one another in both documents."""
     keys = (list(zip(side["line"], side["n_chars"], strict=True)) for side in (later, earlier))
-    matches = [(later["place"][i], earlier["place"][j], later["n_chars"][i]) for i, j in patience_matches(*keys)]
+    rare = (i for i, is_frequent in enumerate(later["is_frequent_repeat"]) if not is_frequent)
+    aligned = matches_with_moves(*keys, movable=rare)
+    matches = [(later["place"][i], earlier["place"][j], later["n_chars"][i]) for i, j in aligned]
     found = []
     for _, numbered in groupby(enumerate(matches), lambda one: (one[1][0] - one[0], one[1][1] - one[0])):
         block = [match for _, match in numbered]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 
 Match = tuple[int, int]
 
@@ -31,6 +31,21 @@ def patience_matches(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match
     return sorted(matches)
 
 
+def matches_with_moves(a: Sequence[Hashable], b: Sequence[Hashable], movable: Iterable[int]) -> list[Match]:
+    """``patience_matches``, repeated on the ``movable`` places of ``a`` that are left, so that moved blocks align too.
+
+    Every other pass reads ``b`` backwards. A list in reverse order would otherwise take one pass per line.
+    """
+    matched = dict(patience_matches(a, b))
+    in_b = set(b)
+    left, right = [i for i in movable if a[i] in in_b], range(len(b) - 1, -1, -1)
+    while left := [i for i in left if i not in matched]:
+        wanted = {a[i] for i in left}
+        right = [j for j in reversed(right) if b[j] in wanted]
+        matched |= {left[i]: right[j] for i, j in patience_matches([a[i] for i in left], [b[j] for j in right])}
+    return sorted(matched.items())
+
+
 def _paired(a: Sequence[Hashable], left: range, b: Sequence[Hashable], right: range) -> list[Match]:
     """The lines unique on both sides; if there are none, each line's occurrences paired off in order."""
     in_a, in_b = _places(a, left), _places(b, right)

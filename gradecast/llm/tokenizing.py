@@ -21,7 +21,7 @@ ID_TYPE = np.dtype("<u4")
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _ENDS_WIDE_SPACE = np.isin(np.arange(1 << 16), [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES])
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_PROBE = "It's  of the 12.5%,\n\n  isn't it?\nSo  they say:\tNew York, été. "
+_PROBE = "It's  of the 12.5%,\n\n  isn't it?\nSo\u00a0 they say:\tNew York, été. "
 _WORDS_PER_CALL = 4096
 
 
