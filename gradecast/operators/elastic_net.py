@@ -7,6 +7,8 @@ an iterative solver would stop wherever its tolerance and starting point led it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 _RANK_TOLERANCE = 1e-11
@@ -27,6 +29,19 @@ def solve(correlation: np.ndarray, target: np.ndarray, l1: float, l2: float) ->
     return solution
 
 
+def solve_ridge(correlate: Callable[[np.ndarray], np.ndarray], target: np.ndarray, l2: float) -> np.ndarray:
+    """``solve`` without an L1 penalty, by conjugate gradients. ``correlate`` multiplies a vector by the matrix."""
+    solution, residual, direction = np.zeros(len(target)), target, target
+    for _ in range(100 * (len(target) + 1)):
+        if (size := residual @ residual) <= _OPTIMALITY_TOLERANCE**2 * (target @ target):
+            return solution
+        change = correlate(direction) + l2 * direction
+        step = size / (direction @ change)
+        solution, residual = solution + step * direction, residual - step * change
+        direction = residual + (residual @ residual) / size * direction
+    raise ArithmeticError("the ridge fit did not converge")
+
+
 def _shortest_solution(system: np.ndarray, target: np.ndarray, l2: float) -> np.ndarray:
     if l2 > _TIE_BREAKING_L2:
         return np.linalg.solve(system, target)

@@ -8,10 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradecast.functions import sql
 from gradecast.functions.columns import column, texts
 from gradecast.operators.ordering import with_row_number
 from gradecast.operators.reshape import column_name, melt, with_blank_row
-from gradecast.spec import MAX_SLOTS, Slot, check_width
+from gradecast.spec import Slot
 
 
 class Vocabulary(NamedTuple):
@@ -53,12 +54,8 @@ def learn_vocabulary(rows: DataFrame, categories: Sequence[str]) -> Vocabulary:
     """The indicators of the values in ``rows``, for jobs that need no other statistic of them."""
     if not categories:
         return Vocabulary((), rows.count())
-    # One value more than a vector may hold is enough to tell that there are too many.
-    found = category_counts(rows, categories).limit(MAX_SLOTS + len(categories) + 1).collect()
-    counts = {Slot(name, value): n_rows for name, value, n_rows in found}
-    slots = by_frequency(counts, categories)
-    check_width(len(slots))
-    return Vocabulary(slots, sum(counts.values()) // len(categories))
+    counts = {Slot(name, value): n_rows for name, value, n_rows in category_counts(rows, categories).collect()}
+    return Vocabulary(by_frequency(counts, categories), sum(counts.values()) // len(categories))
 
 
 def values_of(slots: Sequence[Slot], category: str) -> list[str]:
@@ -73,6 +70,16 @@ def value_index(slots: Sequence[Slot], category: str) -> Column:
     return F.when(place > 0, place - 1).otherwise(len(values)).cast("int")
 
 
+def slot_positions(slots: Sequence[Slot], categories: Sequence[str]) -> Column:
+    """Per category, the position in ``slots`` of the indicator that a row sets; null for null and unknown values."""
+
+    def position(category: str) -> Column:
+        own = (str(number) for number, slot in enumerate(slots) if slot.column == category and slot.is_indicator)
+        return F.get(F.expr(sql.array(own)).cast("array<int>"), value_index(slots, category))
+
+    return F.array(*map(position, categories)).cast("array<int>")
+
+
 def one_hot(slots: Sequence[Slot], category: str) -> Column:
     """An array with 1.0 at the row's ``value_index``; all zeros for null and unknown values."""
     known = texts(values_of(slots, category))

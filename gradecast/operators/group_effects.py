@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.functions import sql
 from gradecast.functions.columns import column, doubles
 from gradecast.functions.numeric import dot
+from gradecast.operators.encoding import slot_positions
 from gradecast.operators.linear import RIDGE, LinearModel, fit_linear
 from gradecast.operators.moments import Moments, summarise
 from gradecast.sources.storage import checkpoint
-from gradecast.spec import FeatureSpec, Slot
+from gradecast.spec import FeatureSpec
 
 
 class GroupEffects(NamedTuple):
@@ -34,7 +34,7 @@ class GroupEffects(NamedTuple):
 def ridge_with_group_effects(
     train: DataFrame, spec: FeatureSpec, group: str, reg_param: float = RIDGE.reg_param
 ) -> GroupEffects:
-    """Fit all coefficients together in two scans. Rows with a null ``group`` train too, with no indicator set."""
+    """Fit all coefficients together in three scans. Rows with a null ``group`` train too, with no indicator set."""
     if reg_param <= 0:
         raise ValueError("group effects are only determined under a positive penalty")
     moments = summarise(train, spec)
@@ -58,15 +58,27 @@ def ridge_with_group_effects(
 
 def _centred_sums(train: DataFrame, spec: FeatureSpec, group: str, moments: Moments) -> DataFrame:
     """Per group, ``sums`` of a column of ones, of every slot and of the label, the latter two less their means."""
-
-    def centred_sum(slot: Slot, mean: float) -> str:
-        if slot.is_indicator:
-            return f"count_if({sql.identifier(slot.column)} = {sql.text(slot.value)}) - count(*) * {sql.double(mean)}"
-        return f"sum({sql.cast(slot.column)} - {sql.double(mean)})"
-
-    sums = F.expr(sql.array(["double(count(*))", *map(centred_sum, (*moments.slots, Slot(spec.label)), moments.mean)]))
-    grouped = train.where(column(group).isNotNull()).groupBy(column(group))
-    return grouped.agg(F.count("*").alias("n_train"), sums.alias("sums"))
+    names = [*spec.numbers, spec.label]
+    n_indicators = len(moments.slots) - len(spec.numbers)
+    indicator_means, number_means = np.split(moments.mean, [n_indicators])
+    members = train.where(column(group).isNotNull())
+    centred = (F.sum(column(name) - mean) for name, mean in zip(names, number_means.tolist(), strict=True))
+    totals = members.groupBy(column(group).alias("group")).agg(
+        F.count("*").alias("n_train"), F.array(*centred).alias("number_sums")
+    )
+    set_slots = F.explode(F.array_compact(slot_positions(moments.slots, spec.categories)))
+    counts = (
+        members.select(column(group).alias("group"), set_slots.alias("slot"))
+        .groupBy("group", "slot")
+        .count()
+        .groupBy("group")
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("counts"))
+    )
+    indicator_sums = F.transform(
+        doubles(indicator_means), lambda mean, slot: F.zeroifnull(F.col("counts")[slot]) - F.col("n_train") * mean
+    )
+    sums = F.concat(F.array(F.col("n_train").cast("double")), indicator_sums, "number_sums")
+    return totals.join(counts, "group", "left").select(F.col("group").alias(group), "n_train", sums.alias("sums"))
 
 
 def _weighted_products(sums: DataFrame, weight: Column, width: int) -> np.ndarray:
@@ -77,13 +89,16 @@ def _weighted_products(sums: DataFrame, weight: Column, width: int) -> np.ndarra
         for batch in batches:
             vectors = batch["sums"].flatten().to_numpy().reshape(-1, width)
             total += (vectors.T * batch["weight"].to_numpy()) @ vectors
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+        yield pa.record_batch({"row": np.arange(width), "values": list(total)})
+
+    def add_rows(parts: pa.Table) -> pa.Table:
+        values = parts["values"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        return pa.table({"row": parts["row"][:1], "values": [values.sum(axis=0)]})
 
-    partials = sums.select("sums", weight.alias("weight")).mapInArrow(add_products, "cell bigint, value double")
-    cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    products = np.zeros((width, width))
-    products.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return products
+    ddl = "row bigint, values array<double>"
+    partials = sums.select("sums", weight.alias("weight")).mapInArrow(add_products, ddl)
+    rows = partials.groupBy("row").applyInArrow(add_rows, ddl).toArrow().sort_by("row")
+    return rows["values"].combine_chunks().flatten().to_numpy().reshape(-1, width, width).sum(axis=0)
 
 
 def _solve_reduced(moments: Moments, absorbed: np.ndarray, l2: float) -> tuple[float, np.ndarray]:

@@ -1,7 +1,7 @@
 """A separate ridge model for each of very many groups of very uneven size.
 
-Rows of ordinary groups are shuffled to their group, being smaller than its moments would be. The largest groups are
-summarised where their rows lie, and only those sums travel. Either way a task streams through its groups one after
+Rows of ordinary groups are shuffled to their group, being smaller than its moments would be. Every large group is
+summarised in shares by many tasks, and only those sums meet. Either way a task streams through its groups one after
 the other and never holds a group's rows.
 """
 
@@ -12,7 +12,7 @@ from functools import partial
 from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,20 +20,22 @@ from gradecast.functions.columns import column
 from gradecast.functions.draws import TEST, TRAIN, on_side
 from gradecast.operators.linear import NEGLIGIBLE, RIDGE, Penalty, fit_linear, without_dust
 from gradecast.operators.moments import (
+    MOMENTS_DDL,
     Group,
     Moments,
     add_by_group,
     from_batches,
     from_tagged_rows,
-    partial_moments,
     tag_rows,
+    to_batches,
 )
+from gradecast.sources.storage import checkpoint
 from gradecast.spec import FeatureSpec
 
 LARGE_GROUP_ROWS = 50_000
 
-# Any group beyond the largest thousand holds at most a thousandth of the rows, and takes the ordinary way.
-_MAX_LARGE_GROUPS = 1000
+_MAX_SHARES = 4096
+_MAX_BROADCAST_GROUPS = 1_000_000
 _RESULTS_PER_BATCH = 1000
 _RESULT = pa.schema(
     {
@@ -62,25 +64,32 @@ def ridge_per_group(
     Returns (``group``, n_train, n_test, n_features, intercept, rmse_train, rmse_test) for each group that has a
     training row. Rows without a group are left out.
     """
-    key, sides = column(group), [on_side(TRAIN), on_side(TEST)]
-    rows = rows.where(key.isNotNull())
-    large = _largest_groups(rows, key, large_group_rows)
-    is_large = key.isin(large)
+    tagged = tag_rows(rows.where(column(group).isNotNull()), spec, [on_side(TRAIN), on_side(TEST)], column(group))
+    n_shares = F.least(F.ceil(F.count("*") / large_group_rows), F.lit(_MAX_SHARES))
+    large = checkpoint(tagged.groupBy("key").agg(n_shares.alias("n_shares")).where(F.col("n_shares") > 1))
 
     def fitted(records: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], _Pieces]) -> DataFrame:
         in_order = records.repartition("key").sortWithinPartitions("key")
-        return in_order.mapInArrow(partial(_fit_groups, read, spec, penalty), from_arrow_schema(_RESULT))
+        results = in_order.mapInArrow(partial(_fit_groups, read, spec, penalty), from_arrow_schema(_RESULT))
+        return results.withColumnRenamed("key", group)
 
-    ordinary = tag_rows(rows.where(~is_large), spec, sides, key)
-    results = fitted(ordinary, partial(from_tagged_rows, spec=spec))
-    if large:
-        results = results.union(fitted(partial_moments(rows.where(is_large), spec, sides, key), from_batches))
-    return results.withColumnRenamed("key", group)
+    from_rows = partial(from_tagged_rows, spec=spec)
+    if not (n_large := large.count()):
+        return fitted(tagged, from_rows)
+    large = F.broadcast(large) if n_large <= _MAX_BROADCAST_GROUPS else large
+    in_shares = tagged.join(large, "key").withColumn("share", F.spark_partition_id() % F.col("n_shares"))
+    dealt = in_shares.repartition("key", "share").sortWithinPartitions("key")
+    sums = dealt.mapInArrow(partial(_summarise_shares, spec), MOMENTS_DDL)
+    return fitted(tagged.join(large, "key", "left_anti"), from_rows).union(fitted(sums, from_batches))
 
 
-def _largest_groups(rows: DataFrame, key: Column, min_rows: int) -> list[int]:
-    sizes = rows.groupBy(key.alias("key")).count().where(F.col("count") >= min_rows)
-    return [size.key for size in sizes.orderBy(F.desc("count")).limit(_MAX_LARGE_GROUPS).collect()]
+def _summarise_shares(spec: FeatureSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, sides in _by_key(from_tagged_rows(batches, spec)):
+        yield from to_batches(sides.items())
+
+
+def _by_key(pieces: _Pieces) -> Iterator[tuple[int, dict[Group, Moments]]]:
+    return ((key, add_by_group(of_key)) for key, of_key in groupby(pieces, key=lambda piece: piece[0][0]))
 
 
 def _fit_groups(
@@ -96,8 +105,7 @@ def _fit_groups(
 
 def _evaluations(pieces: _Pieces, spec: FeatureSpec, penalty: Penalty) -> Iterator[tuple]:
     no_rows = Moments.empty(spec)
-    for key, of_key in groupby(pieces, key=lambda piece: piece[0][0]):
-        sides = add_by_group(of_key)
+    for key, sides in _by_key(pieces):
         if (key, 0) in sides:
             train, test = sides[key, 0].laid_out(spec), sides.get((key, 1), no_rows)
             model = fit_linear(train, penalty, min_deviation=NEGLIGIBLE)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.functions import sql
-from gradecast.operators.elastic_net import solve
+from gradecast.operators.elastic_net import solve, solve_ridge
 from gradecast.operators.encoding import values_of
 from gradecast.operators.moments import Moments
 from gradecast.operators.preprocessing import FeatureMap
@@ -22,6 +22,9 @@ from gradecast.spec import Slot
 INTERCEPT = "(intercept)"
 NEGLIGIBLE = 1e-9
 
+# A wider ridge model reaches the same optimum by iteration, which needs no feature-by-feature matrix.
+_MAX_FACTORED_SLOTS = 256
+
 MODEL_DDL = "slot int, feature_name string, source_column string, category_value string, coefficient double"
 
 
@@ -55,10 +58,22 @@ class LinearModel:
         """The predicted label of a row that has the slots' source columns."""
         return _prediction([self], choice="0")
 
+    def contributions(self, names: Sequence[str], train: Moments) -> Column:
+        """Per named source column, how far a row's value moves its prediction from that of the mean training row."""
+        effects_at_mean = self.coefficients * train.on(self.slots).mean[:-1]
+
+        def contribution(name: str) -> Column:
+            own = [position for position, slot in enumerate(self.slots) if slot.column == name]
+            slots = tuple(self.slots[position] for position in own)
+            return LinearModel(slots, self.coefficients[own], -effects_at_mean[own].sum()).prediction()
+
+        moves = F.array(*map(contribution, names))
+        return F.transform(moves, lambda move: F.when(F.abs(move) < NEGLIGIBLE, 0.0).otherwise(move))
+
     def squared_error(self, rows: Moments) -> float:
         """The sum of squared residuals over any rows, from their moments alone."""
         aligned, weights = rows.on(self.slots), np.append(-self.coefficients, 1.0)
-        variance = max(weights @ aligned.covariance(ddof=0) @ weights, 0.0)
+        variance = max(weights @ aligned.covariance_times(weights), 0.0)
         return float(rows.n_rows * (variance + (weights @ aligned.mean - self.intercept) ** 2))
 
     def rmse(self, rows: Moments) -> float:
@@ -67,7 +82,7 @@ class LinearModel:
 
     def r2(self, rows: Moments) -> float:
         """About the rows' own mean; NaN if their label is constant."""
-        variance = rows.covariance(ddof=0)[-1, -1]
+        variance = rows.deviation(ddof=0)[-1] ** 2
         return 1 - self.rmse(rows) ** 2 / variance if variance else math.nan
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -94,22 +109,40 @@ def fit_linear(
     """
     if penalty.reg_param < 0 or not 0 <= penalty.elastic_net <= 1:
         raise ValueError(f"reg_param is at least 0 and elastic_net between 0 and 1, got {penalty}")
-    basis = np.eye(len(train.slots)) if inputs is None else inputs.matrix
+    label_deviation = train.deviation(ddof=0)[-1]
+    coefficients = np.zeros(len(train.slots))
+    if label_deviation > min_deviation:
+        l1 = penalty.reg_param * penalty.elastic_net
+        l2 = penalty.reg_param * (1 - penalty.elastic_net) / label_deviation
+        is_plain_ridge = l2 > 0 == l1 and (inputs is None or inputs.rotation is None)
+        if is_plain_ridge and len(train.slots) > _MAX_FACTORED_SLOTS:
+            coefficients = _by_products(train, l2, min_deviation)
+        else:
+            basis = np.eye(len(train.slots)) if inputs is None else inputs.matrix
+            coefficients = _by_factoring(train, basis, l1, l2, min_deviation)
+    return LinearModel(train.slots, coefficients, float(train.mean[-1] - train.mean[:-1] @ coefficients))
+
+
+def _by_factoring(train: Moments, basis: np.ndarray, l1: float, l2: float, min_deviation: float) -> np.ndarray:
     covariance = train.covariance(ddof=0)
     among_inputs, with_label = basis.T @ covariance[:-1, :-1] @ basis, basis.T @ covariance[:-1, -1]
-    deviation, label_deviation = np.sqrt(np.maximum(np.diag(among_inputs), 0.0)), math.sqrt(covariance[-1, -1])
-
+    deviation = np.sqrt(np.maximum(np.diag(among_inputs), 0.0))
     weights = np.zeros(len(deviation))
-    live = deviation > min_deviation
-    if label_deviation > min_deviation and live.any():
+    if (live := deviation > min_deviation).any():
         scale = deviation[live]
-        l1 = penalty.reg_param * penalty.elastic_net
-        l2 = penalty.reg_param * (1 - penalty.elastic_net) / label_deviation
         correlation = among_inputs[np.ix_(live, live)] / np.outer(scale, scale)
         weights[live] = solve(correlation, with_label[live] / scale, l1, l2) / scale
+    return basis @ weights
+
+
+def _by_products(train: Moments, l2: float, min_deviation: float) -> np.ndarray:
+    deviation = train.deviation(ddof=0)[:-1]
+    inverse = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > min_deviation)
+
+    def correlate(weights: np.ndarray, label_weight: float = 0.0) -> np.ndarray:
+        return inverse * train.covariance_times(np.append(inverse * weights, label_weight))[:-1]
 
-    coefficients, mean = basis @ weights, train.mean
-    return LinearModel(train.slots, coefficients, float(mean[-1] - mean[:-1] @ coefficients))
+    return inverse * solve_ridge(correlate, correlate(np.zeros(len(inverse)), label_weight=1.0), l2)
 
 
 def mean_model(train: Moments) -> LinearModel:

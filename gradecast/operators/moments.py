@@ -1,15 +1,18 @@
 """One pass over a table that yields all that scaling, PCA and every linear fit need from it.
 
-Each task turns its Arrow batches into indicator and number columns and sums their products. The sums of different
-tasks, folds or micro-batches add up exactly, even if they met different category values, so there is no separate
-pass to learn the vocabulary, no row is shuffled, and refitting on another union of parts costs no further scan.
+Each task sums the products of its rows' indicators and numbers. The sums of different tasks, folds or micro-batches
+add up exactly, even if they met different category values, so there is no separate pass to learn the vocabulary, no
+row is shuffled, and refitting on another union of parts costs no further scan.
+
+Indicators are never spelt out as columns. Their products are counts of the pairs of values that occur together, so
+the moments grow with the number of category values and not with its square.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,17 +23,19 @@ from pyspark.sql import functions as F
 
 from gradecast.functions.columns import packed
 from gradecast.operators.encoding import by_frequency
-from gradecast.sources.storage import is_single_machine
-from gradecast.spec import FeatureSpec, Slot, check_width
+from gradecast.spec import FeatureSpec, Slot
 
 # The largest number of partial sums per part that is left for whoever adds them up last.
 FAN_IN = 64
 
 MOMENTS_DDL = (
-    "key bigint, part int, n_rows bigint, columns array<string>, values array<string>, "
-    "total array<double>, scatter array<double>, low array<double>, high array<double>"
+    "key bigint, part int, n_rows bigint, columns array<string>, values array<string>, total array<double>, "
+    "low array<double>, high array<double>, products array<double>, pairs array<bigint>, pair_counts array<double>"
 )
-_ARRAYS = ("total", "scatter", "low", "high")
+_ARRAYS = ("total", "low", "high", "products", "pairs", "pair_counts")
+
+# Two positions are packed into one integer by this factor.
+_PAIR_BASE = 1 << 32
 
 # A key, such as a school or a fold, and one of the subsets of that key's rows.
 Group = tuple[int, int]
@@ -38,39 +43,93 @@ Group = tuple[int, int]
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """Count, sums, extremes and centred cross-products of some rows, over feature ``slots`` and then the label."""
+    """Count, sums, extremes and cross-products of some rows, over feature ``slots`` and then the label.
+
+    ``products`` holds the centred cross-products of every column with each number column. ``pairs`` lists, once each,
+    the positions of two indicators that are set together, and ``pair_counts`` in how many rows.
+    """
 
     slots: tuple[Slot, ...]
     n_rows: int
     total: np.ndarray
-    scatter: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    products: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
 
     @classmethod
-    def of(cls, slots: tuple[Slot, ...], matrix: np.ndarray) -> Moments:
-        """From one or more rows with a column per slot and a last one for the label."""
-        total = matrix.sum(axis=0)
-        centred = matrix - total / len(matrix)
-        return cls(slots, len(matrix), total, centred.T @ centred, matrix.min(axis=0), matrix.max(axis=0))
+    def of(cls, spec: FeatureSpec, indicators: Sequence[Slot], codes: np.ndarray, measures: np.ndarray) -> Moments:
+        """From one or more rows. ``codes`` has a column per category with a place in ``indicators``, or -1 for null.
+
+        Only the indicators that these rows set get a slot.
+        """
+        is_set = codes >= 0
+        counts = np.bincount(codes[is_set], minlength=len(indicators))
+        met = np.flatnonzero(counts)
+        counts, codes = counts[met], np.searchsorted(met, codes)
+        total = measures.sum(axis=0)
+        centred = measures - total / len(measures)
+        rows, positions = np.nonzero(is_set)[0], codes[is_set]
+        by_indicator = np.column_stack([np.bincount(positions, column[rows], len(met)) for column in centred.T])
+        first, second = np.triu_indices(codes.shape[1], 1)
+        together = (codes[:, first] * _PAIR_BASE + codes[:, second])[is_set[:, first] & is_set[:, second]]
+        pairs, pair_counts = np.unique_counts(together)
+        return cls(
+            (*(indicators[place] for place in met), *map(Slot, spec.numbers)),
+            len(measures),
+            np.append(counts, total),
+            np.append(counts == len(measures), measures.min(axis=0)),
+            np.append(counts > 0, measures.max(axis=0)),
+            np.vstack([by_indicator, centred.T @ centred]),
+            pairs,
+            pair_counts.astype(float),
+        )
 
     @classmethod
     def empty(cls, spec: FeatureSpec) -> Moments:
         zeros = np.zeros(len(spec.measures))
-        return cls(tuple(map(Slot, spec.numbers)), 0, zeros, np.outer(zeros, zeros), zeros, zeros)
+        slots = tuple(map(Slot, spec.numbers))
+        return cls(slots, 0, zeros, zeros, zeros, np.outer(zeros, zeros), np.zeros(0, np.int64), np.zeros(0))
 
     @property
     def mean(self) -> np.ndarray:
         return self.total / (self.n_rows or np.nan)
 
-    def covariance(self, ddof: int) -> np.ndarray:
-        """Exactly zero for constant columns: their extremes tell, where sums would leave rounding dust."""
-        varies = self.low < self.high
-        return self.scatter * np.outer(varies, varies) / max(self.n_rows - ddof, 1)
+    @cached_property
+    def _is_number(self) -> np.ndarray:
+        return _are_numbers(self.slots)
+
+    @property
+    def _varies(self) -> np.ndarray:
+        """The extremes tell which columns are constant, where sums would leave rounding dust."""
+        return self.low < self.high
 
     def deviation(self, ddof: int) -> np.ndarray:
         """Standard deviations: of the population for a ``ddof`` of 0, of a sample for 1."""
-        return np.sqrt(np.diag(self.covariance(ddof)))
+        scatter = self.total * (self.n_rows - self.total) / max(self.n_rows, 1)
+        scatter[self._is_number] = np.diag(self.products[self._is_number])
+        return np.sqrt(scatter * self._varies / max(self.n_rows - ddof, 1))
+
+    def covariance(self, ddof: int) -> np.ndarray:
+        """The whole matrix, with exact zeros for constant columns. See ``covariance_times`` for very many slots."""
+        scatter = np.diag(self.total)
+        first, second = np.divmod(self.pairs, _PAIR_BASE)
+        scatter[first, second] = scatter[second, first] = self.pair_counts
+        scatter -= np.outer(self.total, self.total) / max(self.n_rows, 1)
+        scatter[:, self._is_number], scatter[self._is_number] = self.products, self.products.T
+        return scatter * np.outer(self._varies, self._varies) / max(self.n_rows - ddof, 1)
+
+    def covariance_times(self, vector: np.ndarray) -> np.ndarray:
+        """The population covariance matrix times a vector, without forming the matrix."""
+        vector, is_number, n_rows = vector * self._varies, self._is_number, max(self.n_rows, 1)
+        of_indicators = vector * ~is_number
+        result = self.total * (of_indicators - self.total @ of_indicators / n_rows) + self.products @ vector[is_number]
+        first, second = np.divmod(self.pairs, _PAIR_BASE)
+        for one, other in ((first, second), (second, first)):
+            result += np.bincount(one, self.pair_counts * vector[other], len(vector))
+        result[is_number] = vector @ self.products
+        return result * self._varies / n_rows
 
     def correlation(self) -> np.ndarray:
         """Pearson's coefficients; NaN for a constant column."""
@@ -87,16 +146,21 @@ class Moments:
         return self.on([slot for slot in self.slots if slot.column not in columns])
 
     def with_label(self, slot: Slot) -> Moments:
-        """The same rows with one slot as the label, and the other slots as its features."""
+        """The same rows with one number slot as the label, and the other slots as its features."""
         return self._picked([other for other in self.slots if other != slot], self.slots.index(slot))
 
     def _picked(self, slots: Sequence[Slot], label_position: int) -> Moments:
         positions = {slot: position for position, slot in enumerate(self.slots)}
         picks = np.array([*(positions.get(slot, -1) for slot in slots), label_position])
-        known = picks >= 0
-        scatter = self.scatter[np.ix_(picks, picks)] * np.outer(known, known)
+        known, is_number = picks >= 0, _are_numbers(slots)
         total, low, high = (values[picks] * known for values in (self.total, self.low, self.high))
-        return Moments(tuple(slots), self.n_rows, total, scatter, low, high)
+        number_picks = (np.cumsum(self._is_number) - 1)[picks[is_number]]
+        products = self.products[np.ix_(picks, number_picks)] * np.outer(known, known[is_number])
+        moved_to = np.full(len(self.total), -1)
+        moved_to[picks[known]] = np.flatnonzero(known)
+        first, second = np.sort(moved_to[np.stack(np.divmod(self.pairs, _PAIR_BASE))], axis=0)
+        pairs, pair_counts = (values[first >= 0] for values in (first * _PAIR_BASE + second, self.pair_counts))
+        return Moments(tuple(slots), self.n_rows, total, low, high, products, pairs, pair_counts)
 
     def laid_out(self, spec: FeatureSpec) -> Moments:
         """Over the feature layout that these rows define: their indicators by frequency, then flags and numerics."""
@@ -108,12 +172,25 @@ class Moments:
         if not self.n_rows or not other.n_rows:
             return self if self.n_rows else other
         slots = tuple(dict.fromkeys(self.slots + other.slots))
-        check_width(len(slots))
         left, right = self.on(slots), other.on(slots)
         n_rows, gap = left.n_rows + right.n_rows, left.mean - right.mean
-        scatter = left.scatter + right.scatter + np.outer(gap, gap) * (left.n_rows * right.n_rows / n_rows)
-        low, high = np.minimum(left.low, right.low), np.maximum(left.high, right.high)
-        return Moments(slots, n_rows, left.total + right.total, scatter, low, high)
+        between = np.outer(gap, gap[left._is_number]) * (left.n_rows * right.n_rows / n_rows)
+        pairs, places = np.unique_inverse(np.append(left.pairs, right.pairs))
+        return Moments(
+            slots,
+            n_rows,
+            left.total + right.total,
+            np.minimum(left.low, right.low),
+            np.maximum(left.high, right.high),
+            left.products + right.products + between,
+            pairs,
+            np.bincount(places, np.append(left.pair_counts, right.pair_counts)).astype(float),
+        )
+
+
+def _are_numbers(slots: Sequence[Slot]) -> np.ndarray:
+    """Which of the slots, and then the label, are no indicators."""
+    return np.array([*(not slot.is_indicator for slot in slots), True])
 
 
 def pool(parts: Iterable[Moments], spec: FeatureSpec) -> Moments:
@@ -153,18 +230,12 @@ def partial_moments(
 ) -> DataFrame:
     """At most ``fan_in`` records of ``MOMENTS_DDL`` per part and value of ``key``, which has few values.
 
-    A single machine is kept busy by that many tasks. On a cluster the tasks' sums are merged in a tree, first into
-    ``fan_in`` records and then into one.
+    The tasks' sums are merged in lanes of neighbouring tasks, and in their order, so that rounding repeats too.
     """
-    spark, tagged = rows.sparkSession, tag_rows(rows, spec, parts, key)
-    summarise_task = partial(_summarise_task, spec)
-    if is_single_machine(spark) and spark.sparkContext.defaultParallelism <= fan_in:
-        return tagged.coalesce(fan_in).mapInArrow(summarise_task, MOMENTS_DDL)
-    partials = tagged.mapInArrow(summarise_task, MOMENTS_DDL)
-    for n_lanes in (fan_in, 1):
-        in_lanes = partials.withColumn("lane", F.spark_partition_id() % n_lanes).repartition("key", "part", "lane")
-        partials = in_lanes.mapInArrow(_merge_task, MOMENTS_DDL)
-    return partials
+    sums = tag_rows(rows, spec, parts, key).mapInArrow(partial(_summarise_task, spec), MOMENTS_DDL)
+    lane = F.floor(F.col("task") / fan_in) % fan_in
+    in_lanes = sums.withColumn("task", F.spark_partition_id()).repartition("key", "part", lane)
+    return in_lanes.sortWithinPartitions("task").mapInArrow(_merge_task, MOMENTS_DDL)
 
 
 def _summarise_task(spec: FeatureSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,44 +262,38 @@ def tag_rows(rows: DataFrame, spec: FeatureSpec, parts: Sequence[Column], key: C
 def from_tagged_rows(batches: Iterable[pa.RecordBatch], spec: FeatureSpec) -> Iterator[tuple[Group, Moments]]:
     """The moments of each group within each batch of ``tag_rows``, by rising key."""
     for batch in batches:
-        slots, matrix = _design_matrix(batch, spec)
+        (indicators, codes), measures = _category_codes(batch, spec), _finite_measures(batch, spec)
         keys, memberships = batch["key"].to_numpy(), _as_matrix(batch["parts"])
         order = np.argsort(keys, kind="stable")
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(keys[order])) + 1), len(batch)]):
             key_rows = order[start:end]
             for part, is_member in enumerate(memberships[key_rows].T):
-                if is_member.any():
-                    yield (int(keys[key_rows[0]]), part), Moments.of(slots, matrix[key_rows[is_member]])
+                if len(members := key_rows[is_member]):
+                    yield (int(keys[members[0]]), part), Moments.of(spec, indicators, codes[members], measures[members])
 
 
 def _as_matrix(arrays: pa.ListArray) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
-def _design_matrix(batch: pa.RecordBatch, spec: FeatureSpec) -> tuple[tuple[Slot, ...], np.ndarray]:
-    """Indicators for the category values in this batch, then the numbers, then the label."""
-    encoded = {
-        column: pc.list_element(batch["categories"], position).dictionary_encode()
-        for position, column in enumerate(spec.categories)
-    }
-    indicators = [Slot(column, value) for column, codes in encoded.items() for value in codes.dictionary.to_pylist()]
-    slots = (*indicators, *map(Slot, spec.numbers))
-    check_width(len(slots))
+def _category_codes(batch: pa.RecordBatch, spec: FeatureSpec) -> tuple[list[Slot], np.ndarray]:
+    """Indicators for the category values in this batch, and each row's places among them; -1 for null."""
+    indicators: list[Slot] = []
+    codes = np.empty((len(batch), len(spec.categories)), np.int64)
+    for position, column in enumerate(spec.categories):
+        encoded = pc.list_element(batch["categories"], position).dictionary_encode()
+        codes[:, position] = pc.add(encoded.indices, len(indicators)).fill_null(-1).to_numpy()
+        indicators += [Slot(column, value) for value in encoded.dictionary.to_pylist()]
+    return indicators, codes
+
 
+def _finite_measures(batch: pa.RecordBatch, spec: FeatureSpec) -> np.ndarray:
     measures = _as_matrix(batch["measures"])
     finite = np.isfinite(measures).all(axis=0)
     if not finite.all():
         faulty = spec.measures[finite.argmin()]
         raise ValueError(f"{faulty} has null, NaN or infinite values; set those rows aside first")
-
-    matrix = np.zeros((len(batch), len(slots) + 1))
-    matrix[:, len(indicators) :] = measures
-    first_slot = 0
-    for codes in encoded.values():
-        filled = np.flatnonzero(codes.is_valid().to_numpy(zero_copy_only=False))
-        matrix[filled, first_slot + codes.indices.drop_null().to_numpy()] = 1.0
-        first_slot += len(codes.dictionary)
-    return slots, matrix
+    return measures
 
 
 def add_by_group(pieces: Iterable[tuple[Group, Moments]]) -> dict[Group, Moments]:
@@ -257,7 +322,7 @@ def from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Group, Mom
     """The inverse of ``to_batches``."""
     for batch in batches:
         for position, record in enumerate(batch.drop_columns(list(_ARRAYS)).to_pylist()):
-            total, scatter, low, high = (batch[name][position].values.to_numpy() for name in _ARRAYS)
+            arrays = {name: batch[name][position].values.to_numpy() for name in _ARRAYS}
+            arrays["products"] = arrays["products"].reshape(len(arrays["total"]), -1)
             slots = tuple(map(Slot, record["columns"], record["values"]))
-            moments = Moments(slots, record["n_rows"], total, scatter.reshape(len(total), -1), low, high)
-            yield (record["key"], record["part"]), moments
+            yield (record["key"], record["part"]), Moments(slots, record["n_rows"], **arrays)

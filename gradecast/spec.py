@@ -8,9 +8,6 @@ from typing import NamedTuple
 
 DEFAULT_SEED = 7
 
-# Feature vectors and their covariance matrices are dense, so their width has a checked limit.
-MAX_SLOTS = 2048
-
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -62,12 +59,3 @@ class Mode(IntEnum):
     UNSCALED = 1
     SCALED = 2
     PCA = 3
-
-
-def check_width(n_slots: int) -> None:
-    """Stop before an id-like column is expanded into dense vectors."""
-    if n_slots > MAX_SLOTS:
-        raise ValueError(
-            f"the categories expand to more than {MAX_SLOTS} features; "
-            "model a column with that many values with operators.group_effects or operators.portable instead"
-        )

@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from gradecast.operators import moments
 from gradecast.operators.trees import BOOSTED, TREE_LEARNERS
 from gradecast.session import get_session
 from tests.support import made_up
@@ -49,9 +48,3 @@ def few_boosted_trees(monkeypatch) -> int:
     """For tests of the jobs around the boosted model. The model itself is tested at its full size."""
     monkeypatch.setitem(TREE_LEARNERS[BOOSTED][1], "maxIter", 4)
     return 4
-
-
-@pytest.fixture
-def merging_as_on_a_cluster(monkeypatch) -> None:
-    """Has the tasks' moments go through the merging stages that a single machine does without."""
-    monkeypatch.setattr(moments, "is_single_machine", lambda _spark: False)

@@ -14,7 +14,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import functions as F
 
 from gradecast.operators.elastic_net import solve
-from gradecast.operators.encoding import learn_vocabulary
 from gradecast.operators.linear import Penalty, fit_linear
 from gradecast.operators.metrics import METRICS, metrics_by
 from gradecast.operators.moments import summarise, summarise_parts
@@ -22,11 +21,11 @@ from gradecast.operators.preprocessing import PrincipalComponents, min_max_scale
 from gradecast.operators.trees import feature_vector
 from gradecast.plans.cohort import all_students, usable_students
 from gradecast.sources.tables import FEATURES
-from gradecast.spec import MAX_SLOTS, FeatureSpec
+from gradecast.spec import FeatureSpec
 from tests.support.brute_force import Design
 
 
-@pytest.mark.parametrize("fan_in", [1024, 2], ids=["collected", "merged_in_tasks"])
+@pytest.mark.parametrize("fan_in", [1024, 2], ids=["one_lane", "several_lanes"])
 def test_overlapping_parts_get_their_own_layout_and_moments(spark, odd_tables, fan_in):
     rows = usable_students(spark, odd_tables.dir).repartition(5)
     *found, nobody = summarise_parts(rows, FEATURES, [F.col("student_id") < 0, F.col("age") > 15, F.lit(None)], fan_in)
@@ -37,6 +36,7 @@ def test_overlapping_parts_get_their_own_layout_and_moments(spark, odd_tables, f
         matrix = np.column_stack([design(part), part.gpa])
         assert [slot.name for slot in moments.slots] == design.names
         np.testing.assert_allclose(moments.covariance(ddof=1), np.cov(matrix.T), atol=1e-9)
+        np.testing.assert_allclose(moments.covariance_times(matrix[0]), np.cov(matrix.T, ddof=0) @ matrix[0], atol=1e-9)
         np.testing.assert_array_equal([moments.low, moments.high], [matrix.min(axis=0), matrix.max(axis=0)])
 
 
@@ -56,9 +56,13 @@ def test_missing_numbers_stop_the_fit_with_the_column_named(spark, odd_tables):
         summarise(all_students(spark, odd_tables.dir), FeatureSpec((), (), (), "gpa"))
 
 
-def test_an_id_is_refused_as_a_category(spark):
-    with pytest.raises(ValueError, match="group_effects"):
-        learn_vocabulary(spark.range(MAX_SLOTS + 1).selectExpr("string(id) AS name"), ["name"])
+def test_ridge_needs_no_square_matrix_for_a_category_of_very_many_values(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50000")
+    rows = session.range(200_000, numPartitions=2).selectExpr("string(id % 100000) AS name", "double(id % 8) AS y")
+    model = fit_linear(summarise(rows, FeatureSpec(("name",), (), (), "y")))
+    shrinkage = 1 + 0.1 / np.arange(8).std() * (1 - 1e-5)
+    np.testing.assert_allclose(model.coefficients, [(int(slot.value) % 8 - 3.5) / shrinkage for slot in model.slots])
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)

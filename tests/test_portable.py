@@ -15,7 +15,7 @@ from gradecast.plans.cohort import training_group, usable_students
 from gradecast.plans.scoring import portable_model_scores
 from gradecast.sources.tables import FEATURES
 from gradecast.sources.versions import VersionedFolder
-from gradecast.spec import MAX_SLOTS, FeatureSpec, Mode
+from gradecast.spec import FeatureSpec, Mode
 from tests.support.brute_force import linear
 from tests.support.tables import assert_rows, finite_only, with_derived
 
@@ -48,8 +48,8 @@ def test_a_trees_depth_is_tuned(spark):
     assert search.model.transform(rows).where(F.col(TREE) != F.col("y")).isEmpty()
 
 
-def test_more_category_values_than_a_dense_vector_holds(spark):
-    codes = np.arange(9 * MAX_SLOTS) % (3 * MAX_SLOTS)
+def test_thousands_of_category_values(spark):
+    codes = np.arange(18_000) % 6_000
     rows = spark.createDataFrame(pd.DataFrame({"place": codes.astype(str), "y": codes % 7.0})).coalesce(2)
     estimator = portable_estimator(FeatureSpec(("place",), (), (), "y"), LinearRegression(regParam=1e-6), Mode.UNSCALED)
     scored = estimator.fit(rows).transform(rows)
