@@ -55,10 +55,11 @@ class _Axis(NamedTuple):
 def _cell_width_and_reach(step: float) -> tuple[float, float]:
     """How finely to pool and how far to spread.
 
-    Where outliers stretch the grid until its points are more than a kernel apart, the points may see nothing but
-    the kernels' tails, and those need narrower cells and a longer reach.
+    A row can lie half a step from the nearest grid point. The further out on its kernel's tail that is, the narrower
+    the cells and the longer the reach that it takes. Both change smoothly with the step, up to where the tail is nil.
     """
-    return (1 / 8, 5.0) if step <= 1 else (1 / 64, 9.0)
+    tail = min(step / 2, 8.0)
+    return 1 / (8 * max(tail, 1.0)), math.hypot(5.0, tail)
 
 
 def _extent(name: str) -> Column:
@@ -159,16 +160,16 @@ def _surface_weights(points: DataFrame, x_axis: _Axis, y_axis: _Axis, correlatio
     """
     thickness = math.sqrt(1 - correlation**2)
     u_step, v_step, tilt = x_axis.step, y_axis.step / thickness, correlation / thickness
-    width, reach = _cell_width_and_reach(max(u_step, v_step))
+    (u_width, u_reach), (v_width, v_reach) = map(_cell_width_and_reach, (u_step, v_step))
     u = x_axis.offset(F.col("x"))
     v = y_axis.offset(F.col("y")) / thickness - u * tilt
-    cells = points.groupBy(F.floor(u / width), F.floor(v / width).alias("v_cell")).agg(
+    cells = points.groupBy(F.floor(u / u_width), F.floor(v / v_width).alias("v_cell")).agg(
         F.count("*").alias("weight"), F.avg(u).alias("centre"), F.avg(v).alias("v")
     )
     mean_v = F.sum(F.col("weight") * F.col("v")) / F.sum("weight")
     strips = (
-        _spread(cells, u_step, reach, n_points, "ix")
+        _spread(cells, u_step, u_reach, n_points, "ix")
         .groupBy("ix", "v_cell")
         .agg((mean_v + F.col("ix") * (tilt * u_step)).alias("centre"), F.sum("weight").alias("weight"))
     )
-    return _spread(strips, v_step, reach, n_points, "iy").groupBy("ix", "iy").agg(F.sum("weight").alias("weight"))
+    return _spread(strips, v_step, v_reach, n_points, "iy").groupBy("ix", "iy").agg(F.sum("weight").alias("weight"))
