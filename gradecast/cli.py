@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradecast.plans import exports
 from gradecast.plans.catalog import REPORTS
-from gradecast.plans.study import ExportLayout, run_study
+from gradecast.plans.study import STUDY_LAYOUT, run_study
 from gradecast.session import get_session
 from gradecast.sources.csv_files import BUDGET_MIB
 from gradecast.sources.versions import publish
@@ -50,8 +50,6 @@ def build_parser() -> argparse.ArgumentParser:
     study.add_argument("--mode", type=int, help="1 unscaled, 2 scaled, 3 principal components; otherwise 2")
     study.add_argument("--output", help="folder for all findings; by default a new one in shared storage")
     study.add_argument("--budget-mib", type=float, default=BUDGET_MIB, help="sample size; 'inf' keeps every line")
-    study.add_argument("--match-header", action="store_true", help="find columns by their names, not by position")
-    study.add_argument("--crlf", action="store_true", help="lines end with carriage return and line feed")
 
     profile = command("profile", _profile)
     profile.add_argument("--budget-mib", type=float, default=BUDGET_MIB, help="sample size; 'inf' keeps every line")
@@ -59,6 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
     load = command("load", _load)
     load.add_argument("--output", required=True, help="folder for the typed table and the quarantine")
     load.add_argument("--infer-types", action="store_true", help="take names from the header and types from the data")
+    for reader in (study, load):
+        reader.add_argument("--by-position", action="store_true", help="expect the columns of students, ids included")
 
     report = command("report", _report, REPORTS)
     report.add_argument("--data", required=True, help="the folder that holds the tables")
@@ -81,10 +81,8 @@ def _summary(job: Callable) -> str:
 
 def _study(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the whole study on CSV exports."""
-    layout = {"line_end": "\r\n"} if arguments.crlf else {}
-    if arguments.match_header:
-        layout["columns"] = exports.columns_from_header(spark, arguments.dataset)
-    settings = (arguments.seed, arguments.mode, arguments.output, arguments.budget_mib, ExportLayout(**layout))
+    layout = exports.BY_POSITION if arguments.by_position else STUDY_LAYOUT
+    settings = (arguments.seed, arguments.mode, arguments.output, arguments.budget_mib, layout)
     return run_study(spark, arguments.dataset, *settings)
 
 
@@ -97,8 +95,12 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Load CSV exports into a typed table and show the lines that were set aside."""
     if arguments.infer_types:
         return exports.load_undeclared_exports(spark, arguments.dataset, arguments.output)
-    exports.load_exports(spark, arguments.dataset, arguments.output)
-    return exports.quarantined_lines(spark, arguments.output)
+    layout = exports.BY_POSITION if arguments.by_position else exports.BY_HEADER
+    loaded = exports.load_exports(spark, arguments.dataset, arguments.output, layout)
+    quarantine = exports.quarantined_lines(spark, arguments.output)
+    if loaded.isEmpty() and (first := quarantine.first()):
+        raise SystemExit(f"every data line was refused, such as {first}")
+    return quarantine
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

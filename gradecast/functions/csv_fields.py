@@ -24,10 +24,11 @@ NO_FAULT, MALFORMED = 0, -1
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # The quantifiers are possessive, so that a field of any length is matched without backtracking.
-# Spark's parser would silently end a line at the non-character U+FFFF, so that has to stand in quotes.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\uFFFF]*+)'
+_QUOTED_TEXT, _PLAIN_TEXT = r'[^"]*+(?:""[^"]*+)*+', r'[^",]*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\z"
 
 # Everyday numbers, which are too short to leave their type's range.
 _PLAIN_NUMBERS = {"int": r"-?[0-9]{1,9}+", "bigint": r"-?[0-9]{1,18}+", "double": r"-?[0-9]{1,18}+(?:\.[0-9]++)?+"}
@@ -51,8 +52,30 @@ def line_fault(line: Column, types: Sequence[str]) -> Column:
 
 
 def typed_record(line: Column, columns: Mapping[str, str]) -> Column:
-    """A faultless line as a struct of the ``columns`` (name to type). Empty fields are null."""
-    return F.from_csv(line, ddl(columns), DOUBLED_QUOTES)
+    """A faultless line as a struct of the ``columns`` (name to type). Empty fields are null.
+
+    Outside quotes, Spark's parser takes the non-character U+FFFF for the end of the line. So a line with one has all
+    its fields quoted first.
+    """
+    quoted = F.regexp_replace(F.concat(F.lit(","), line), rf'\G,(?:"({_QUOTED_TEXT})"|({_PLAIN_TEXT}))', ',"$1$2"')
+    safe_line = F.when(line.contains("\uffff"), F.substr(quoted, F.lit(2))).otherwise(line)
+    return F.from_csv(safe_line, ddl(columns), DOUBLED_QUOTES)
+
+
+def raw_fields(line: Column) -> Column:
+    """A line's fields as they are written, quotes included; null if a quote is out of place."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"\G,({_FIELD})"), 1)
+    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
+
+
+def headings(header: Column) -> Column:
+    """The column names in a header line; null if a quote is out of place."""
+    return F.transform(raw_fields(header), lambda field: F.regexp_replace(field, r'\A"|"\z|(")"', "$1"))
+
+
+def is_timestamp(field: Column) -> Column:
+    """Whether a text field is a moment that is written like 2024-01-31 23:59:59.000000."""
+    return field.rlike(_TIMESTAMP) & field.try_cast("timestamp_ntz").isNotNull()
 
 
 def text_record(line: Column, n_fields: int) -> Column:

@@ -1,7 +1,8 @@
 """Typing and profiling the lines of headed CSV exports.
 
 The input is any DataFrame with ``raw_line`` and ``is_header``. A data line is neither a header nor empty; it is
-well-formed if it has one properly quoted field per column. Fields belong to columns by position.
+well-formed if it has one properly quoted field per column. Fields belong to columns by position, in
+``ordered_line`` if there is such a column (see ``csv_headers``), and otherwise in the raw line.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from gradecast.functions import csv_fields
 from gradecast.functions.columns import column, named, texts
 from gradecast.functions.csv_fields import MALFORMED, NO_FAULT
 from gradecast.operators.reshape import at_position, column_name, with_blank_row
-from gradecast.sources.csv_files import LINE_COLUMNS
 
 LOADED, REJECTED, SKIPPED = "loaded", "rejected", "skipped"
 
@@ -28,11 +28,8 @@ def _is_data() -> Column:
     return ~F.col("is_header") & (F.col("raw_line") != "")
 
 
-def valid_records(lines: DataFrame, columns: Mapping[str, str], keep: Sequence[Column | str] = ()) -> DataFrame:
-    """(``keep``..., ``columns``...) of the data lines that fit the declared ``columns`` (name to type)."""
-    line = F.col("raw_line")
-    valid = lines.where(_is_data() & (csv_fields.line_fault(line, list(columns.values())) == NO_FAULT))
-    return _unpacked(valid.select(*keep, csv_fields.typed_record(line, columns).alias("_record")))
+def _line(lines: DataFrame) -> Column:
+    return F.col("ordered_line" if "ordered_line" in lines.columns else "raw_line")
 
 
 def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -41,7 +38,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     ``status`` is 'loaded', 'rejected', or 'skipped' for headers and empty lines. A rejected line has the ``reason``
     'malformed' or 'bad_number', and for the latter names its first faulty column in ``bad_column``.
     """
-    line, fault = F.col("raw_line"), F.col("_fault")
+    line, fault = _line(lines), F.col("_fault")
     verdict = {
         "bad_column": F.get(texts(columns), fault - 1),
         "reason": F.when(fault == MALFORMED, "malformed").when(fault != NO_FAULT, "bad_number"),
@@ -49,7 +46,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     }
     judged = lines.withColumn("_fault", F.when(_is_data(), csv_fields.line_fault(line, list(columns.values()))))
     typed = judged.withColumn("_record", F.when(fault == NO_FAULT, csv_fields.typed_record(line, columns)))
-    return _unpacked(typed).withColumns(verdict).drop("_fault", "is_header")
+    return _unpacked(typed).withColumns(verdict).drop("_fault", "is_header", "ordered_line")
 
 
 def _unpacked(rows: DataFrame) -> DataFrame:
@@ -65,8 +62,8 @@ def for_storage(parsed: DataFrame) -> DataFrame:
 
 
 def stored_columns(columns: Mapping[str, str]) -> dict[str, str]:
-    """The columns and types of lines that were read from files and went through ``for_storage``."""
-    return {**LINE_COLUMNS, **columns, "bad_column": "string", "reason": "string", "status": "string"}
+    """The columns and types of what ``for_storage`` gives, from those of the lines and their values."""
+    return {**columns, "bad_column": "string", "reason": "string", "status": "string"}
 
 
 def loaded_rows(stored: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -80,7 +77,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def with_line_numbers(stored: DataFrame) -> DataFrame:
-    """Add ``line_no`` to stored lines that were read from files, from the number of lines in each earlier block."""
+    """Add ``line_no`` to stored lines that came from a stream, from the number of lines in each earlier block."""
     piece = ["file_name", "from_line"]
     block = [*piece, "block_start"]
     earlier = Window.partitionBy(*piece).orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,7 +88,7 @@ def with_line_numbers(stored: DataFrame) -> DataFrame:
 
 def _one_row_per_field(lines: DataFrame, n_columns: int, keep: Sequence[str] = ()) -> DataFrame:
     """(``keep``..., is_well_formed, position, field, width). Other lines give null fields, so their groups show."""
-    line = F.col("raw_line")
+    line = _line(lines)
     record = F.when(_is_data() & csv_fields.is_well_formed(line, n_columns), csv_fields.text_record(line, n_columns))
     return (
         lines.select(*keep, record.alias("record"))
@@ -115,7 +112,7 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> dict[str, str]:
 
 def inferred_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """All well-formed data lines as a table of the named columns, under the types that ``infer_types`` finds."""
-    line = F.col("raw_line")
+    line = _line(lines)
     well_formed = lines.where(_is_data() & csv_fields.is_well_formed(line, len(names)))
     return _unpacked(well_formed.select(csv_fields.typed_record(line, infer_types(lines, names)).alias("_record")))
 
@@ -133,17 +130,20 @@ def infer_types_by_file(lines: DataFrame, columns: Mapping[str, str]) -> DataFra
     return by_file.select("file_name", column_name(columns), *totals)
 
 
-def profile_sample(lines: DataFrame, names: Sequence[str], in_sample: Column) -> DataFrame:
-    """Per column: the type inferred from all well-formed lines, and null and row counts of those ``in_sample``.
+def profile_sample(lines: DataFrame, names: Sequence[str], in_sample: Column, timestamps: bool = False) -> DataFrame:
+    """Per column: its position from 1, its inferred type, and null and row counts of the lines ``in_sample``.
 
-    Inference and profile share one pass.
+    The type fits all well-formed lines, sampled or not. Inference and profile share one pass.
     """
-    is_counted = F.col("is_well_formed") & F.col("in_sample")
+    is_counted, data_type = F.col("is_well_formed") & F.col("in_sample"), _inferred_type()
+    if timestamps:
+        fits = F.when(F.isnotnull("field"), csv_fields.is_timestamp(F.col("field")))
+        data_type = F.when(F.bool_and(fits), "timestamp").otherwise(data_type)
     totals = {
-        "data_type": _inferred_type(),
+        "data_type": data_type,
         "null_count": F.count_if(is_counted & F.isnull("field")),
         "total_rows": F.count_if(is_counted),
     }
     drawn = with_blank_row(lines.withColumn("in_sample", in_sample))
-    fields = _one_row_per_field(drawn, len(names), keep=["in_sample"])
-    return fields.groupBy("position").agg(*named(totals)).orderBy("position").select(column_name(names), *totals)
+    by_column = _one_row_per_field(drawn, len(names), keep=["in_sample"]).groupBy("position").agg(*named(totals))
+    return by_column.orderBy("position").select(column_name(names), (F.col("position") + 1).alias("position"), *totals)

@@ -40,6 +40,14 @@ def density_of_outcomes(outcomes: DataFrame) -> DataFrame:
     return density_surface(outcomes, "prediction", "gpa").withColumnsRenamed(names)
 
 
+# What is written about any model's ``held_out_outcomes``, by the name of the output.
+OUTCOME_REPORTS = {
+    "actual_vs_predicted": density_of_outcomes,
+    "residual_histogram": histogram_of_residuals,
+    "residual_density": density_of_residuals,
+}
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE and R2 per side, for the ridge model and for always predicting the training mean."""
     students = usable_students(spark, data_dir)

@@ -6,16 +6,20 @@ The jobs that take a ``dataset`` read files. The two audits read ``student_csv_l
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.functions.draws import is_sampled
 from gradecast.functions.sql import ddl
+from gradecast.operators.csv_headers import first_headings, lines_by_header
 from gradecast.operators.csv_lines import (
+    LOADED,
+    REJECTED,
     for_storage,
+    has_status,
     infer_types_by_file,
     inferred_records,
     loaded_rows,
@@ -23,16 +27,15 @@ from gradecast.operators.csv_lines import (
     profile_sample,
     rejected_lines,
     stored_columns,
-    with_line_numbers,
 )
 from gradecast.sources.csv_files import (
     BUDGET_MIB,
+    LINE_COLUMNS,
     LINE_POSITION,
+    ExportScan,
     InputSize,
     measure_exports,
     read_export,
-    read_header,
-    read_lines,
     write_export,
 )
 from gradecast.sources.frames import small_frame
@@ -45,6 +48,32 @@ logger = logging.getLogger(__name__)
 LOADED_EXPORTS = "loaded_exports"
 
 
+class ExportLayout(NamedTuple):
+    """The columns to load, with their types, and how they are found.
+
+    By header, exports may have any order, further columns and either line end. By position they have exactly these
+    columns and line feeds, whatever their first line says.
+    """
+
+    columns: Mapping[str, str]
+    by_header: bool
+
+    def read_lines(self, spark: SparkSession, dataset: str) -> DataFrame:
+        scan = ExportScan(spark, dataset, any_line_end=self.by_header)
+        return lines_by_header(scan, list(self.columns)) if self.by_header else scan.lines()
+
+
+BY_HEADER = ExportLayout({**ANSWER_COLUMNS, "gpa": "double"}, by_header=True)
+BY_POSITION = ExportLayout(STUDENT_COLUMNS, by_header=False)
+
+
+def count_verdicts(parsed: DataFrame) -> tuple[int, int]:
+    """How many data lines were loaded and how many refused, which is also logged."""
+    n_loaded, n_refused = parsed.agg(F.count_if(has_status(LOADED)), F.count_if(has_status(REJECTED))).first()
+    logger.info("%d lines loaded, %d refused", n_loaded, n_refused)
+    return n_loaded, n_refused
+
+
 def budgeted_fraction(size: InputSize, budget_mib: float) -> float:
     """The sample fraction that meets the budget, which is also logged with the size."""
     fraction = size.sample_fraction(budget_mib)
@@ -63,23 +92,33 @@ def size_exports(spark: SparkSession, dataset: str, budget_mib: float = BUDGET_M
 
 
 def profile_exports(
-    spark: SparkSession, dataset: str, budget_mib: float = BUDGET_MIB, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    dataset: str,
+    budget_mib: float = BUDGET_MIB,
+    seed: int = DEFAULT_SEED,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """A first look at exports with no types declared: each column's inferred type, and its nulls in a sample."""
-    lines = read_lines(spark, dataset)
+    """A first look at any headed CSV files: each column's position and inferred type, and its nulls in a sample.
+
+    The columns are those of the header. Given ``names``, they are taken by position, and are numbers or text.
+    """
+    lines, found_names = _undeclared_lines(spark, dataset, names)
     fraction = budgeted_fraction(measure_exports(spark, dataset), budget_mib)
-    profile = profile_sample(lines, list(STUDENT_COLUMNS), is_sampled(LINE_POSITION, fraction, seed))
+    profile = profile_sample(lines, found_names, is_sampled(LINE_POSITION, fraction, seed), timestamps=not names)
     return profile.withColumn("sample_fraction", F.lit(fraction))
 
 
-def load_exports(spark: SparkSession, dataset: str, output_dir: str | None = None) -> DataFrame:
-    """Load the exports under the declared schema, and return the typed rows as stored.
+def load_exports(
+    spark: SparkSession, dataset: str, output_dir: str | None = None, layout: ExportLayout = BY_HEADER
+) -> DataFrame:
+    """Load the exports under the layout's types, and return the typed rows as stored.
 
     The output's partition status=loaded is the typed table, and status=rejected is the quarantine with the raw text.
     """
-    parsed = parse_lines(read_lines(spark, dataset), STUDENT_COLUMNS)
+    parsed = parse_lines(layout.read_lines(spark, dataset), layout.columns)
     stored = publish(for_storage(parsed), output_dir, LOADED_EXPORTS, partition_by=("status",))
-    return loaded_rows(stored, STUDENT_COLUMNS)
+    count_verdicts(stored)
+    return loaded_rows(stored, layout.columns)
 
 
 def load_undeclared_exports(
@@ -87,36 +126,23 @@ def load_undeclared_exports(
 ) -> DataFrame:
     """Load exports of any layout: every well-formed line, with each column under the narrowest type that fits it.
 
-    The columns are named by the header, unless ``names`` are given.
+    The columns are those of the header. Given ``names``, they are taken by position.
     """
-    records = inferred_records(read_lines(spark, dataset), names or read_header(spark, dataset))
-    return publish(records, output_dir, "inferred_exports")
-
-
-def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The lines that the last ``load_exports`` into this folder set aside, with line numbers and reasons."""
-    schema = ddl(stored_columns(STUDENT_COLUMNS))
-    stored = VersionedTable(spark, output_path(spark, output_dir, LOADED_EXPORTS), schema).read()
-    return rejected_lines(with_line_numbers(stored))
+    return publish(inferred_records(*_undeclared_lines(spark, dataset, names)), output_dir, "inferred_exports")
 
 
-def columns_from_header(spark: SparkSession, dataset: str) -> Mapping[str, str]:
-    """The columns of exports that have an order and spelling of their own, such as TestScore_Math.
+def _undeclared_lines(spark: SparkSession, dataset: str, names: Sequence[str] | None) -> tuple[DataFrame, list[str]]:
+    scan = ExportScan(spark, dataset, any_line_end=not names)
+    if names:
+        return scan.lines(), list(names)
+    names = first_headings(scan)
+    return lines_by_header(scan, names), [name or f"_c{position}" for position, name in enumerate(names)]
 
-    Names are matched ignoring case and punctuation. Numbers may be decimal, and further columns are read as text.
-    """
 
-    def plain(name: str) -> str:
-        return re.sub(r"[\W_]", "", name).lower()
-
-    wanted = {plain(name): name for name in (*ANSWER_COLUMNS, "gpa")}
-    columns = {}
-    for position, heading in enumerate(read_header(spark, dataset), start=1):
-        name = wanted.pop(plain(heading), f"column_{position}")
-        columns[name] = "string" if STUDENT_COLUMNS.get(name, "string") == "string" else "double"
-    if wanted:
-        raise ValueError(f"the header of {dataset} lacks {', '.join(wanted.values())}")
-    return columns
+def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines that the last ``load_exports`` into this folder set aside, with line numbers and reasons."""
+    schema = ddl(stored_columns(LINE_COLUMNS))
+    return rejected_lines(VersionedTable(spark, output_path(spark, output_dir, LOADED_EXPORTS), schema).read())
 
 
 def _archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.functions.draws import N_FOLDS, TRAIN, is_sampled, on_side, random_fold, random_side
-from gradecast.operators.csv_lines import valid_records
+from gradecast.operators.csv_lines import LOADED, has_status, parse_lines
 from gradecast.operators.density import density_curves
 from gradecast.operators.histograms import histograms
 from gradecast.operators.linear import largest_coefficients
@@ -23,18 +22,13 @@ from gradecast.operators.regressors import REGRESSORS, fit_regressors
 from gradecast.operators.tuning import TunedModel, tune_on_folds
 from gradecast.plans.cohort import usable, with_residuals
 from gradecast.plans.components import variance_curve
-from gradecast.plans.diagnostics import (
-    density_of_outcomes,
-    density_of_residuals,
-    held_out_outcomes,
-    histogram_of_residuals,
-)
-from gradecast.plans.exports import budgeted_fraction, size_table
+from gradecast.plans.diagnostics import OUTCOME_REPORTS, held_out_outcomes
+from gradecast.plans.exports import BY_HEADER, ExportLayout, budgeted_fraction, count_verdicts, size_table
 from gradecast.plans.tuning import top_coefficients_output
 from gradecast.session import run_concurrently, timed
-from gradecast.sources.csv_files import BUDGET_MIB, LINE_POSITION, measure_exports, read_lines
+from gradecast.sources.csv_files import BUDGET_MIB, LINE_POSITION, measure_exports
 from gradecast.sources.storage import new_folder, scratch_folder, write_and_read
-from gradecast.sources.tables import FEATURES, STUDENT_COLUMNS
+from gradecast.sources.tables import FEATURES
 from gradecast.sources.versions import publish
 from gradecast.spec import DEFAULT_SEED, Mode
 
@@ -43,13 +37,10 @@ logger = logging.getLogger(__name__)
 TUNED = "TunedLinear"
 MAX_SEED = 2**32 - 1
 
-
-@dataclass(frozen=True)
-class ExportLayout:
-    """The columns of the exports, by position, and what ends their lines."""
-
-    columns: Mapping[str, str] = field(default_factory=STUDENT_COLUMNS.copy)
-    line_end: str = "\n"
+# Models take any number, so an age written as 16.0 need not cost the study a line.
+STUDY_LAYOUT = ExportLayout(
+    {name: "string" if name in FEATURES.categories else "double" for name in BY_HEADER.columns}, by_header=True
+)
 
 
 def settle_arguments(seed: int | None, mode: int | None) -> tuple[int, Mode]:
@@ -70,16 +61,15 @@ def run_study(
     mode: int | None = None,
     output_dir: str | None = None,
     budget_mib: float = BUDGET_MIB,
-    layout: ExportLayout | None = None,
+    layout: ExportLayout = STUDY_LAYOUT,
 ) -> DataFrame:
     """Sample, profile, split, compare five regressors and tune a linear model; return the six models' metrics.
 
-    Every finding is written as a table under ``output_dir``. The exports are read once, and only the sampled lines
-    are parsed. An infinite ``budget_mib`` keeps them all.
+    Every finding is written as a table under ``output_dir``. Only the sampled lines are parsed, and an infinite
+    ``budget_mib`` keeps them all. It is an error if there are sampled lines and every one of them is refused.
     """
     seed, mode = settle_arguments(seed, mode)
-    layout = layout or ExportLayout()
-    lines = read_lines(spark, dataset, layout.line_end)
+    lines = layout.read_lines(spark, dataset)
     study = _Study(spark, seed, mode, output_dir or new_folder(spark, "study"))
     logger.info("studying %s with seed %d in mode %d; writing to %s", dataset, seed, mode, study.output_dir)
 
@@ -87,14 +77,19 @@ def run_study(
     fraction = budgeted_fraction(size, budget_mib)
     study.deliver("input_size", size_table(spark, size, budget_mib))
     with scratch_folder(spark, "study-sample") as folder:
-        board = study.examine(write_and_read(_sample_records(lines, layout.columns, fraction, seed), folder))
+        sample = write_and_read(draw_sample(lines, layout, fraction, seed), folder)
+        n_loaded, n_refused = count_verdicts(sample)
+        if n_refused and not n_loaded:
+            raise ValueError(f"all {n_refused} sampled lines of {dataset} were refused; loading it lists the reasons")
+        board = study.examine(sample.where(has_status(LOADED)).drop("status"))
     return board.select("model_name", F.lit(fraction).alias("sample_fraction"), "n_train", "n_test", *SIDE_METRICS)
 
 
-def _sample_records(lines: DataFrame, columns: Mapping[str, str], fraction: float, seed: int) -> DataFrame:
-    """The sampled valid lines, typed, each with a side and a fold. Exports need have no ids, so draws go by line."""
+def draw_sample(lines: DataFrame, layout: ExportLayout, fraction: float, seed: int) -> DataFrame:
+    """The sampled lines' status, side, fold and values. Exports need have no ids, so draws go by file and line."""
     draws = [random_side(LINE_POSITION, seed).alias("side"), random_fold(LINE_POSITION, seed).alias("fold")]
-    records = valid_records(lines.where(is_sampled(LINE_POSITION, fraction, seed)), columns, keep=draws)
+    parsed = parse_lines(lines.where(is_sampled(LINE_POSITION, fraction, seed)), layout.columns)
+    records = parsed.select("status", *draws, *layout.columns)
     # A thin sample of a large input would otherwise be written as one tiny file per input block.
     return records.hint("rebalance") if fraction < 1 else records
 
@@ -118,7 +113,7 @@ class _Study:
         folds, scan_seconds = timed(summarise_folds, train, FEATURES, F.col("fold"), N_FOLDS)
         tuned, tuning_seconds = timed(tune_on_folds, folds, FEATURES, self.mode)
         if not tuned.train.n_rows:
-            logger.warning("no line is fit for training; check the order of the columns and the line ends")
+            logger.warning("no line on the training side has all of its numbers")
         steps = {
             "compare": partial(self._compare_models, students, tuned, scan_seconds, tuning_seconds),
             "describe": partial(self._describe_sample, sample, train),
@@ -143,9 +138,8 @@ class _Study:
 
     def _diagnose(self, students: DataFrame, tuned: TunedModel) -> None:
         outcomes = held_out_outcomes(with_residuals(students, tuned.model))
-        self.deliver("actual_vs_predicted", density_of_outcomes(outcomes))
-        self.deliver("residual_histogram", histogram_of_residuals(outcomes))
-        self.deliver("residual_density", density_of_residuals(outcomes))
+        for name, report in OUTCOME_REPORTS.items():
+            self.deliver(name, report(outcomes))
 
     def _compare_models(
         self, students: DataFrame, tuned: TunedModel, scan_seconds: float, tuning_seconds: float

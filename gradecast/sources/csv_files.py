@@ -8,26 +8,19 @@ A path that ``write_export`` has written to stands for its current version.
 from __future__ import annotations
 
 import logging
-import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
-from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradecast.functions.csv_fields import DOUBLED_QUOTES
-from gradecast.functions.sql import ddl
-from gradecast.sources.storage import hadoop_path
+from gradecast.sources.storage import checkpoint, hadoop_path
 from gradecast.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -38,10 +31,18 @@ ASSUMED_SIZE_MIB = 160
 
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
-# Where a line lies: its export, the piece, the block of bytes that one task reads, and the row within that block.
-LINE_POSITION = ("file_name", "from_line", "block_start", "block_row")
-LINE_COLUMNS = {"file_name": "string", **dict.fromkeys(LINE_POSITION[1:], "bigint"), "raw_line": "string"}
+# Where a line lies: its export, and its number there from 1.
+LINE_POSITION = ("file_name", "line_no")
+LINE_COLUMNS = {"file_name": "string", "line_no": "bigint", "raw_line": "string"}
+# A stream cannot count ahead, so it notes the piece, the block of bytes that one task reads, and the row in that block.
+ARRIVING_LINE_COLUMNS = {
+    "file_name": "string",
+    **dict.fromkeys(("from_line", "block_start", "block_row"), "bigint"),
+    "raw_line": "string",
+}
 
+_MAX_BROADCAST_BLOCKS = 1_000_000
+_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 _PIECE = r"/from_line=([0-9]+)/[^/]+$"
 _LOSSLESS_DIALECT = {
     **DOUBLED_QUOTES,
@@ -86,53 +87,98 @@ def _current_files(spark: SparkSession, path: str) -> str:
     return versions[-1] if versions else path
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the header that the exports at ``path`` share."""
-    return spark.read.csv(_current_files(spark, path), header=True, recursiveFileLookup=True, **DOUBLED_QUOTES).columns
-
-
-def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """Every line of the exports at ``path``; see ``locate_lines`` for the columns."""
-    path = _current_files(spark, path)
-    return locate_lines(spark.read.options(**TEXT_OPTIONS).text(path, lineSep=line_end), path)
-
+class ExportScan:
+    """The lines of the exports at a path under their true numbers, however the files are split between tasks.
 
-def locate_lines(text_rows: DataFrame, root: str) -> DataFrame:
-    """Turn a batch or streaming text scan of ``root`` into ``LINE_POSITION``, raw_line and is_header.
+    A text scan has no row number. So a first scan counts the lines of each block of bytes and notes the headers, and
+    ``lines`` adds a task's running count to its block's offset. Neither leaves the JVM, and no line is shuffled. With
+    ``any_line_end``, a carriage return before the line feed belongs to the line end; otherwise it is text.
+    """
 
-    Text scans have no row number. Counting rows as they pass through each task supplies one without a second scan or
-    a shuffle, and a large file is still read by many tasks.
+    def __init__(self, spark: SparkSession, path: str, any_line_end: bool = False):
+        path = _current_files(spark, path)
+        line = F.col("value")
+        if any_line_end:
+            line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        self._rows = (
+            _with_steady_splits(spark)
+            .read.options(**TEXT_OPTIONS)
+            .text(path)
+            .select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), line)
+            .toDF("file_path", "block_start", "row", "raw_line")
+        )
+        first_line = F.min_by(F.when(F.col("block_start") == 0, F.col("raw_line")), "row")
+        counted = self._rows.groupBy("file_path", "block_start").agg(
+            F.count("*").alias("n_lines"), F.min("row").alias("first_row"), first_line.alias("first_line")
+        )
+        earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+        offset = F.col("from_line") + F.zeroifnull(F.sum("n_lines").over(earlier)) - F.col("first_row")
+        header = F.max(F.when(F.col("from_line") == 1, F.col("first_line"))).over(Window.partitionBy("file_name"))
+        placed = counted.withColumns(_place_of_file(spark, F.col("file_path"), path))
+        blocks = placed.select("file_path", "block_start", "file_name", offset.alias("offset"), header.alias("header"))
+        self._blocks = checkpoint(blocks)
+
+    def headers(self) -> DataFrame:
+        """(file_name, header) of every export that has any line."""
+        return self._blocks.select("file_name", "header").distinct()
+
+    def lines(self, **of_header: Column) -> DataFrame:
+        """``LINE_COLUMNS`` and is_header, and the given expressions over ``header``, which are computed per block."""
+        blocks = self._blocks.withColumns(of_header).drop("header")
+        blocks = F.broadcast(blocks) if self._blocks.count() <= _MAX_BROADCAST_BLOCKS else blocks
+        offset = F.coalesce("offset", F.raise_error("the exports changed while they were being read").cast("bigint"))
+        numbered = self._rows.join(blocks, ["file_path", "block_start"], "left")
+        numbered = numbered.withColumn("line_no", F.col("row") + offset)
+        return numbered.select(*LINE_COLUMNS, (F.col("line_no") == 1).alias("is_header"), *of_header)
+
+
+def _with_steady_splits(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, in which files are split alike even if executors come and go meanwhile."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    n_splits = spark.conf.get(_SPLIT_COUNT_SETTING, None) or spark.sparkContext.defaultParallelism
+    session.conf.set(_SPLIT_COUNT_SETTING, n_splits)
+    return session
+
+
+def _place_of_file(spark: SparkSession, uri: Column, root: str) -> dict[str, Column]:
+    """The ``file_name`` of the export, below ``root``, that a file belongs to, and the ``from_line`` it starts at."""
+    prefix = hadoop_path(spark, root)[1].toUri().getPath().rstrip("/") + "/"
+    path = F.url_decode(F.replace(F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    export = F.regexp_replace(path, _PIECE, "")
+    below_root = F.when(export.startswith(prefix), F.substr(export, F.lit(len(prefix) + 1)))
+    return {
+        "file_name": below_root.otherwise(F.substring_index(export, "/", -1)),
+        "from_line": F.coalesce(F.regexp_extract(path, _PIECE, 1).try_cast("bigint"), F.lit(1)),
+    }
+
+
+def locate_arriving_lines(text_rows: DataFrame, root: str) -> DataFrame:
+    """Turn a streaming text scan of ``root`` into ``ARRIVING_LINE_COLUMNS`` and is_header.
+
+    Streams have no row counter in the JVM. The one here sees a number per line, and never its text.
     """
-    root_path = hadoop_path(text_rows.sparkSession, root)[1].toUri().getPath()
-    blocks = text_rows.select("_metadata.file_path", "_metadata.file_block_start", "value")
-    located = blocks.mapInArrow(partial(_count_block_rows, root_path), ddl(LINE_COLUMNS))
+
+    @F.arrow_udf("bigint")
+    def row_in_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_block, n_before = None, 0
+        for batch in batches:
+            blocks = batch.to_numpy()
+            sizes = np.diff([0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1), len(blocks)])
+            rows = np.concatenate([np.arange(size) for size in sizes])
+            rows[: sizes[0]] += n_before if blocks[0] == last_block else 0
+            last_block, n_before = blocks[-1], rows[-1] + 1
+            yield pa.array(rows)
+
+    uri, block_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    block_row = row_in_block.asNondeterministic()(F.xxhash64(uri, block_start))
+    place = {**_place_of_file(text_rows.sparkSession, uri, root), "block_start": block_start, "block_row": block_row}
+    located = text_rows.withColumns({**place, "raw_line": F.col("value")}).select(*ARRIVING_LINE_COLUMNS)
     is_header = (F.col("from_line") == 1) & (F.col("block_start") == 0) & (F.col("block_row") == 0)
     return located.withColumn("is_header", is_header)
 
 
-def _count_block_rows(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block, rows_before = None, 0
-    for batch in batches:
-        uris, starts, lines = batch.columns
-        changed = pc.or_(pc.not_equal(uris[1:], uris[:-1]), pc.not_equal(starts[1:], starts[:-1]))
-        breaks = [position + 1 for position in pc.indices_nonzero(changed).to_pylist()]
-        for first, end in pairwise([0, *breaks, len(batch)]):
-            uri, start, size = uris[first].as_py(), starts[first].as_py(), end - first
-            if (uri, start) != block:
-                block, rows_before = (uri, start), 0
-            constants = [pa.repeat(value, size) for value in (*_export_and_first_line(uri, root), start)]
-            block_rows = pa.array(np.arange(rows_before, rows_before + size))
-            yield pa.record_batch([*constants, block_rows, lines[first:end]], names=list(LINE_COLUMNS))
-            rows_before += size
-
-
-def _export_and_first_line(uri: str, root: str) -> tuple[str, int]:
-    path, first_line = unquote(urlsplit(uri).path), 1
-    if piece := re.search(_PIECE, path):
-        path, first_line = path[: piece.start()], int(piece[1])
-    return posixpath.basename(path) if path == root else path.removeprefix(f"{root}/"), first_line
-
-
 def write_export(rows: DataFrame, path: str) -> str:
     """Write the rows as the current version of a CSV export, and return the folder of its files."""
     with VersionedFolder(rows.sparkSession, path).new_version() as folder:

@@ -16,6 +16,7 @@ from gradecast.operators.csv_lines import (
     parse_lines,
     stored_columns,
 )
+from gradecast.sources.csv_files import ARRIVING_LINE_COLUMNS
 from gradecast.sources.frames import small_frame
 from gradecast.sources.storage import hadoop_path
 from gradecast.sources.tables import STUDENT_COLUMNS
@@ -35,7 +36,7 @@ def start_csv_ingest(job: StreamJob, lines: DataFrame) -> StreamingQuery:
 
 def ingested_lines(job: StreamJob) -> DataFrame:
     """All committed lines; ``operators.csv_lines`` picks the typed rows or the quarantine from them."""
-    schema = ddl(stored_columns(STUDENT_COLUMNS))
+    schema = ddl(stored_columns(ARRIVING_LINE_COLUMNS | STUDENT_COLUMNS))
     filesystem, folder = hadoop_path(job.spark, job.path(_LINES))
     if not filesystem.exists(folder):
         return small_frame(job.spark, [], schema)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from gradecast.functions.sql import ddl
-from gradecast.sources.csv_files import TEXT_OPTIONS, locate_lines
+from gradecast.sources.csv_files import TEXT_OPTIONS, locate_arriving_lines
 from gradecast.sources.tables import TABLE_COLUMNS
 
 EXPORTS = "exports"
@@ -82,9 +82,9 @@ class Landing:
         return self._reader().schema(ddl(TABLE_COLUMNS[table])).parquet(self.folder(table))
 
     def lines(self) -> DataFrame:
-        """The stream of the arriving exports' lines, as ``csv_files.read_lines`` gives them."""
+        """The stream of the arriving exports' lines, each with its place."""
         folder = self.folder(EXPORTS)
-        return locate_lines(self._reader().options(**TEXT_OPTIONS).text(folder), folder)
+        return locate_arriving_lines(self._reader().options(**TEXT_OPTIONS).text(folder), folder)
 
     def _reader(self) -> DataStreamReader:
         reader = self.spark.readStream.option("recursiveFileLookup", "true")

@@ -103,6 +103,22 @@ def side_metrics(train: pd.DataFrame, test: pd.DataFrame, model) -> dict:
     return {f"{name}_{side}": round(sides[side][name], 4) for name in ("rmse", "mae", "r2") for side in sides}
 
 
+def top_ten(train: pd.DataFrame, model: Linear, mode: int) -> pd.DataFrame:
+    """The largest coefficients on the inputs of a mode; those of components, whose signs are open, as sizes."""
+    if mode == 3:
+        terms = {f"PC{number}": abs(value) for number, value in enumerate(model.coefficients, start=1)}
+    else:
+        unit = deviation(model.inputs(train), ddof=1) if mode == 2 else 1
+        terms = dict(zip(model.inputs.names, model.coefficients * unit, strict=True))
+    names = sorted(terms, key=lambda name: (-round(abs(terms[name]), 9), name))[:10]
+    return pd.DataFrame({"place": range(1, 11), "feature_name": names, "coefficient": map(terms.get, names)})
+
+
+def residual_bins(rows: pd.DataFrame, model: Linear) -> pd.DataFrame:
+    counts, edges = np.histogram(rows.gpa - model(rows), bins=30)
+    return pd.DataFrame({"bin": range(30), "bin_low": edges[:-1], "bin_high": edges[1:], "n_rows": counts})
+
+
 def density(values: np.ndarray, points: np.ndarray) -> tuple[float, np.ndarray]:
     bandwidth = values.std(ddof=1) * len(values) ** -0.2
     sums = np.array([np.exp(-0.5 * ((point - values) / bandwidth) ** 2).sum() for point in points])
@@ -145,8 +161,13 @@ def tree_model_predictions(name: str, x: np.ndarray, y: np.ndarray, targets: np.
         rng = np.random.default_rng(0)
         draws = [rng.integers(len(y), size=int(0.8 * len(y))) for _ in range(20)]
         return np.mean([tree(x[draw], y[draw], targets, depth=5, rng=rng) for draw in draws], axis=0)
+    return boosting_stages(x, y, targets, n_boosted)[-1]
+
+
+def boosting_stages(x: np.ndarray, y: np.ndarray, targets: np.ndarray, n_trees: int = 50) -> list[np.ndarray]:
+    """The predictions for ``targets`` after each tree."""
     everything = np.vstack([x, targets])
-    predictions = tree(x, y, everything, depth=5)
-    for _ in range(n_boosted - 1):
-        predictions += 0.1 * tree(x, 2 * (y - predictions[: len(y)]), everything, depth=5)
-    return predictions[len(y) :]
+    stages = [tree(x, y, everything, depth=5)]
+    for _ in range(n_trees - 1):
+        stages.append(stages[-1] + 0.1 * tree(x, 2 * (y - stages[-1][: len(y)]), everything, depth=5))
+    return [predictions[len(y) :] for predictions in stages]

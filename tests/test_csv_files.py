@@ -1,6 +1,7 @@
 """Jobs on real CSV files. The corrupted lines in them are made up for the tests."""
 
 import math
+import re
 from collections import defaultdict
 from itertools import product
 from pathlib import Path
@@ -8,6 +9,8 @@ from pathlib import Path
 import pytest
 
 from gradecast.plans import exports, exports_sql
+from gradecast.plans.exports import BY_HEADER, BY_POSITION
+from gradecast.plans.study import draw_sample
 from gradecast.sources.csv_files import MIB, read_export, write_export
 from gradecast.sources.tables import STUDENT_COLUMNS
 from tests.support import made_up
@@ -15,9 +18,9 @@ from tests.support.made_up import HEADER, csv_line
 from tests.support.tables import Tables, assert_rows
 
 
-def write_file(path: Path, lines: list[str]) -> int:
+def write_file(path: Path, lines: list[str], line_end: str = "\n") -> int:
     path.parent.mkdir(parents=True, exist_ok=True)
-    return path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return path.write_bytes("".join(line + line_end for line in lines).encode())
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +39,7 @@ def test_loading_keeps_values_and_drops_only_the_first_line(splitting_session, t
     write_file(tmp_path / "in" / "big" / "from_line=1" / "a", [lines[0], *lines[300:350]])
     write_file(tmp_path / "in" / "big" / "from_line=52" / "b", [*lines[350:], "", HEADER])
 
-    loaded = exports.load_exports(splitting_session, str(tmp_path / "in"), str(tmp_path / "out"))
+    loaded = exports.load_exports(splitting_session, str(tmp_path / "in"), str(tmp_path / "out"), BY_POSITION)
     names = ["term 1/100%+.csv"] * 300 + ["big"] * 100
     assert_rows(loaded, [{"file_name": name, **row} for name, row in zip(names, records, strict=True)])
     quarantine = exports.quarantined_lines(splitting_session, str(tmp_path / "out"))
@@ -51,7 +54,7 @@ def test_quarantine_has_the_line_numbers_of_split_files(splitting_session, odd_t
     for name, content in files.items():
         write_file(tmp_path / "in" / name, content)
 
-    exports.load_exports(splitting_session, str(tmp_path / "in"), str(tmp_path / "out"))
+    exports.load_exports(splitting_session, str(tmp_path / "in"), str(tmp_path / "out"), BY_POSITION)
     archive = Tables(made_up.write_tables(tmp_path / "archive", student_csv_lines=lines))
     expected = archive.query(exports_sql.REJECTED_LINES)
     assert_rows(exports.quarantined_lines(splitting_session, str(tmp_path / "out")), expected)
@@ -106,7 +109,8 @@ def test_the_latest_clean_export_is_the_next_runs_input(spark, tmp_path):
     records = [{**row, "parental_education": "Degree"} for row in made_up.students(60)]
     for name, rows in {"earlier": records[:10], "later": records}.items():
         exports.clean_csv_export(spark, str(made_up.write_tables(tmp_path / name, students=rows)), str(tmp_path))
-    assert_rows(exports.load_exports(spark, f"{tmp_path}/clean_students_csv").drop("file_name"), records)
+    loaded = exports.load_exports(spark, f"{tmp_path}/clean_students_csv", layout=BY_POSITION)
+    assert_rows(loaded.drop("file_name"), records)
 
 
 def test_a_file_of_any_layout_loads_under_inferred_types(spark, tmp_path):
@@ -117,3 +121,53 @@ def test_a_file_of_any_layout_loads_under_inferred_types(spark, tmp_path):
     assert loaded.dtypes == list(zip(lines[0].split(","), types, strict=True))
     expected = {(1, 7, 2.0, "9", None), (2, 3_000_000_000, 0.5, "NA", None), (None, None, 100.0, None, None)}
     assert set(loaded.collect()) == expected
+
+
+def test_sample_sides_and_folds_are_the_same_however_a_file_is_split(spark, tmp_path, capsys):
+    write_file(tmp_path / "all.csv", [HEADER, *map(csv_line, made_up.students(1500))])
+    samples, n_blocks = [], set()
+    for split_bytes in (7_001, 40_000, 10**9):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        lines = BY_POSITION.read_lines(session, str(tmp_path))
+        assert lines.where("line_no > 1 AND NOT startswith(raw_line, concat(line_no - 1, ','))").isEmpty()
+        n_blocks.add(lines.rdd.getNumPartitions())
+        samples.append(set(draw_sample(lines, BY_POSITION, 0.5, seed=7).collect()))
+    assert len(n_blocks) == 3 and samples[0] == samples[1] == samples[2]
+
+    draw_sample(BY_HEADER.read_lines(spark, str(tmp_path)), BY_HEADER, 1.0, seed=7).explain()
+    assert not re.search("Python|Arrow|Exchange hash", capsys.readouterr().out)
+
+
+def test_columns_are_found_by_each_files_own_header(splitting_session, tmp_path, caplog):
+    records = [{**row, "race": "A", "parental_education": "B"} for row in made_up.students(300)]
+    study_columns = list(BY_HEADER.columns)
+    layouts = {"a": (study_columns, "\r\n"), "b": ([*reversed(STUDENT_COLUMNS)], "\n")}
+    layouts["c"] = (["note", *sorted(study_columns)], "\r\n")
+    for name, (columns, line_end) in layouts.items():
+        fields = [{**row, "note": '"x, y"', "school_id": "none"} for row in (*records, records[0] | {"age": 16.5})]
+        lines = [",".join(str(row[column]) for column in columns) for row in fields]
+        write_file(tmp_path / "in" / name, [",".join(columns).replace("gpa", '"GPA"'), *lines, "", "cut,off"], line_end)
+
+    with caplog.at_level("INFO", "gradecast"):
+        loaded = exports.load_exports(splitting_session, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_rows(loaded.drop("file_name"), [{column: row[column] for column in study_columns} for row in records] * 3)
+    assert "900 lines loaded, 6 refused" in caplog.text
+    quarantine = exports.quarantined_lines(splitting_session, f"{tmp_path}/out").collect()
+    assert {row[1:4] for row in quarantine} == {(302, "bad_number", "age"), (304, "malformed", None)}
+
+    write_file(tmp_path / "in" / "d", [HEADER.replace("race,", "")])
+    with pytest.raises(ValueError, match="the header of d lacks race"):
+        exports.load_exports(splitting_session, f"{tmp_path}/in")
+
+
+def test_any_dataset_is_profiled_by_its_header(spark, tmp_path):
+    moment = "2024-01-31 23:59:59.000000"
+    write_file(tmp_path / "a", ['at,"a,b",n,odd', f"{moment},1.5,,{moment}", ",2,7,2024-02-31 00:00:00.000000"], "\r\n")
+    write_file(tmp_path / "b", ['n,odd,"a,b",at', f"3000000000,,,{moment}"])
+    assert exports.profile_exports(spark, str(tmp_path)).drop("sample_fraction").collect() == [
+        ("at", 1, "timestamp", 1, 3),
+        ("a,b", 2, "double", 1, 3),
+        ("n", 3, "bigint", 1, 3),
+        ("odd", 4, "string", 1, 3),
+    ]

@@ -5,12 +5,13 @@ import random
 
 import pytest
 
-from gradecast.operators.csv_lines import infer_types_by_file, parse_lines, valid_records
+from gradecast.functions.csv_fields import headings
+from gradecast.operators.csv_lines import infer_types_by_file, parse_lines
 from tests.support.tables import assert_rows
 
 LINE_DDL = "raw_line string, is_header boolean"
 COLUMNS = {"first": "string", "small": "int", "large": "bigint", "real": "double", "last": "string"}
-CHARACTERS = ['"', '"', ",", " ", "\t", "\r", "\\", "#", "'", "\0", "\ufeff", "\u2028", "a", "é", "😀", "7"]
+CHARACTERS = ['"', '"', ",", " ", "\t", "\r", "\\", "#", "'", "\0", "\ufeff", "\u2028", "\uffff", "a", "é", "😀", "7"]
 NUMBER_PARTS = ["+", "-", ".", "e", "E+", "0", "12", "400", "2147483647", "2147483648", "9223372036854775808", "d", " "]
 
 
@@ -80,10 +81,8 @@ def test_every_line_gets_the_same_verdict_and_values(lines, texts):
     assert_rows(parse_lines(lines, COLUMNS), expected, tolerance=0)
 
 
-def test_valid_records_are_the_loaded_lines(lines, texts):
-    judged = ({"raw_line": text, **verdict(text)} for text in texts)
-    expected = [{name: row[name] for name in ("raw_line", *COLUMNS)} for row in judged if row["status"] == "loaded"]
-    assert_rows(valid_records(lines, COLUMNS, keep=["raw_line"]), expected, tolerance=0)
+def test_headers_are_split_like_any_other_line(lines, texts):
+    assert dict(lines.select("raw_line", headings(lines.raw_line)).collect()) == {text: split(text) for text in texts}
 
 
 def test_lines_with_misfits_are_those_rejected_for_a_number(lines, texts):
@@ -95,4 +94,4 @@ def test_lines_with_misfits_are_those_rejected_for_a_number(lines, texts):
 def test_the_parsers_own_line_end_never_cuts_a_record_short(spark):
     lines = spark.createDataFrame([("a\uffffb,1,2,3,z", False), ('"a\uffffb",1,2,3,z', False)], LINE_DDL)
     found = parse_lines(lines, COLUMNS).select("status", "first", "last").collect()
-    assert found == [("rejected", None, None), ("loaded", "a\uffffb", "z")]
+    assert found == [("loaded", "a\uffffb", "z")] * 2

@@ -3,16 +3,19 @@
 import math
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
 from gradecast.cli import main
 from gradecast.operators.regressors import GLM, LINEAR, REGRESSORS
-from gradecast.plans.study import TUNED, run_study, settle_arguments
+from gradecast.plans.study import STUDY_LAYOUT, TUNED, draw_sample, run_study, settle_arguments
 from gradecast.sources.csv_files import MIB
 from gradecast.sources.tables import ANSWER_COLUMNS, FEATURES
 from gradecast.sources.versions import VersionedTable
-from tests.support import made_up
+from gradecast.spec import Mode
+from tests.support import brute_force, made_up
+from tests.support.tables import assert_rows, with_derived
 
 RECORDS = made_up.students(3000)
 
@@ -22,7 +25,7 @@ N_FEATURES = len(INDICATORS) + len(FEATURES.numbers)
 
 FINDINGS = {
     "input_size": 1,
-    "sample_profile": 23,
+    "sample_profile": 21,
     "feature_histograms": 18 * 30,
     "feature_densities": 17 * 200,
     "explained_variance": N_FEATURES,
@@ -72,7 +75,7 @@ def test_a_study_of_a_file_with_its_own_header(spark, tmp_path, capsys, few_boos
     lines = [header, *(",".join([*(str(row[column]) for column in columns), "none"]) for row in records)]
     (tmp_path / "in.csv").write_bytes("\r\n".join(lines).encode())
 
-    main(["study", f"--dataset={tmp_path}/in.csv", f"--output={tmp_path}/out", "--mode=3", "--match-header", "--crlf"])
+    main(["study", f"--dataset={tmp_path}/in.csv", f"--output={tmp_path}/out", "--mode=3"])
     assert TUNED in capsys.readouterr().out
     best = VersionedTable(spark, f"{tmp_path}/out/leaderboard").read().where("place = 1").first()
     assert best.n_train + best.n_test == 400
@@ -80,6 +83,37 @@ def test_a_study_of_a_file_with_its_own_header(spark, tmp_path, capsys, few_boos
     assert VersionedTable(spark, f"{tmp_path}/out/top_coefficients_pca").exists()
 
 
+@pytest.mark.parametrize("mode", Mode)
+def test_the_tuned_models_diagnostics_equal_those_of_a_fit_in_memory(spark, export, tmp_path, few_boosted_trees, mode):
+    def finding(name: str):
+        return VersionedTable(spark, f"{tmp_path}/{name}").read()
+
+    run_study(spark, str(export), mode=mode.value, output_dir=str(tmp_path))
+    drawn = draw_sample(STUDY_LAYOUT.read_lines(spark, str(export)), STUDY_LAYOUT, 1.0, seed=7)
+    rows = with_derived(drawn.where("status = 'loaded'").toPandas())
+    train, test = rows[rows.side == "train"], rows[rows.side == "test"]
+    inputs = brute_force.Components(train) if mode is Mode.PCA else None
+    model = brute_force.linear(train, *finding("tuned_setting").first()[:2], inputs)
+
+    top = finding(f"top_coefficients_{mode.name.lower()}")
+    top = top.selectExpr("place", "feature_name", "abs(coefficient) AS coefficient") if inputs else top
+    assert_rows(top, brute_force.top_ten(train, model, mode))
+    assert_rows(finding("residual_histogram"), brute_force.residual_bins(test, model))
+    curve, surface = finding("residual_density").toPandas(), finding("actual_vs_predicted").toPandas()
+    _, exact = brute_force.density((test.gpa - model(test)).to_numpy(), curve.x)
+    np.testing.assert_allclose(curve.density, exact, atol=0.003 * exact.max())
+    exact = brute_force.joint_density(np.column_stack([model(test), test.gpa]), surface[["prediction", "gpa"]].values)
+    np.testing.assert_allclose(surface.density, exact, atol=0.005 * exact.max())
+
+
+def test_commands_fail_on_a_file_without_a_valid_line(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(f"{made_up.HEADER}\ncut,off\n")
+    with pytest.raises(ValueError, match="all 1 sampled lines"):
+        main(["study", f"--dataset={tmp_path}/in.csv"])
+    with pytest.raises(SystemExit, match="every data line was refused"):
+        main(["load", f"--dataset={tmp_path}/in.csv", f"--output={tmp_path}/out"])
+
+
 @pytest.mark.parametrize(
     ("given", "settled"),
     [
