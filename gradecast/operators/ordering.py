@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradecast.operators.reshape import melt
 from gradecast.sources.storage import checkpoint, write_and_read
 
 _CANDIDATES_PER_PLACE = 10
@@ -34,6 +35,23 @@ def with_row_number(rows: DataFrame, order: Sequence[Column], output: str, withi
     return sliced.join(offsets, keys).withColumn(output, number).drop("_slice", "_offset")
 
 
+def exact_deciles(rows: DataFrame, names: Sequence[str]) -> list[tuple[int, float]]:
+    """The distinct (position of the name, decile) of finite columns: the ceil(n k / 10)-th smallest, k from 1 to 9.
+
+    Equal values are counted first. Each slice of their order then sums its own counts, on top of the earlier slices'.
+    """
+    counts = melt(rows, names, "double").groupBy("position", "value").count()
+    sliced, keys = _in_slices(counts, ["position", "value"]), ["position", "_slice"]
+    of_column = Window.partitionBy("position")
+    before_slice = F.sum("count").over(of_column.orderBy("_slice")) - F.col("count")
+    sizes = sliced.groupBy(*keys).agg(F.sum("count").alias("count"))
+    offsets = sizes.select(*keys, before_slice.alias("offset"), F.sum("count").over(of_column).alias("n"))
+    last_rank = F.col("offset") + F.sum("count").over(Window.partitionBy(*keys).orderBy("value"))
+    holds_decile = "exists(sequence(1, 9), k -> 10 * (last_rank - count) < n * k AND n * k <= 10 * last_rank)"
+    deciles = sliced.join(offsets, keys).withColumn("last_rank", last_rank).where(holds_decile)
+    return sorted(map(tuple, deciles.select("position", "value").collect()))
+
+
 def carry_forward(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, folder: str | None = None
 ) -> DataFrame:
