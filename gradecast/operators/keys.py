@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradecast.functions.columns import column
+from gradecast.sources.storage import checkpoint
 from gradecast.sources.versions import MAX_VERSIONS, VersionedTable
 
 
@@ -22,13 +23,6 @@ def latest_per_key(rows: DataFrame, key: str, sequence: Sequence[str]) -> DataFr
     return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
 
 
-def changed_rows(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """The updates whose key is new or whose stored row differs."""
-    whole_row = F.struct(*map(column, updates.columns))
-    known = stored.select(column(key), whole_row.alias("_row"))
-    return updates.withColumn("_row", whole_row).join(known, [key, "_row"], "left_anti").drop("_row")
-
-
 def merge_by_key(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """One row per key: its update if it has one, otherwise its stored row. Either side may hold copies of a row."""
     both = stored.withColumn("_is_update", F.lit(False)).unionByName(updates.withColumn("_is_update", F.lit(True)))
@@ -57,6 +51,33 @@ class KeyedTable:
             self._table.replace(self.read())
 
 
+class MirroredTable:
+    """A stored copy of a table with one row per key, which is kept equal to it by writing only what has changed."""
+
+    def __init__(self, table: VersionedTable, key: str):
+        self._table = table
+        self._key = key
+        self._revisions = KeyedTable(table, key, ["_revision"])
+
+    def read(self) -> DataFrame:
+        return self._revisions.read().where(~F.col("_is_gone")).drop("_revision", "_is_gone")
+
+    def mirror(self, rows: DataFrame) -> DataFrame:
+        """Upsert the new and changed rows, mark the keys that are gone, and return the copy."""
+        if not self._table.exists():
+            first = self._table.replace(rows.withColumns({"_revision": F.lit(0), "_is_gone": F.lit(False)}))
+            return first.drop("_revision", "_is_gone")
+        values = F.struct(*(column(name) for name in rows.columns if name != self._key))
+        old, new = self.read().select(column(self._key), values.alias("_old")), rows.withColumn("_new", values)
+        differing = new.join(old, self._key, "full").where(~F.col("_new").eqNullSafe(F.col("_old")))
+        revision = self._table.read().agg(F.zeroifnull(F.max("_revision")) + 1).first()[0]
+        marks = {"_revision": F.lit(revision), "_is_gone": F.isnull("_new")}
+        changes = checkpoint(differing.withColumns(marks).drop("_new", "_old"))
+        if not changes.isEmpty():
+            self._revisions.upsert(changes)
+        return self.read()
+
+
 def first_deliveries(stream: DataFrame, *keys: str) -> DataFrame:
     """Let each value of the keys through once, however late it comes again.
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradecast.functions.columns import texts
 from gradecast.functions.draws import TEST, on_side
 from gradecast.functions.numeric import all_finite, is_finite
 from gradecast.operators.encoding import count_unseen
-from gradecast.operators.keys import changed_rows, latest_per_key, merge_by_key
-from gradecast.operators.linear import RIDGE, LinearModel, coefficient_report, fit_linear
+from gradecast.operators.keys import MirroredTable, latest_per_key, merge_by_key
+from gradecast.operators.linear import NEGLIGIBLE, RIDGE, LinearModel, coefficient_report, fit_linear
 from gradecast.operators.moments import pool, summarise, summarise_parts
 from gradecast.operators.portable import portable_estimator
 from gradecast.plans.cohort import (
@@ -97,6 +98,32 @@ def intake_prediction_intervals(spark: SparkSession, data_dir: str, coverage: fl
     return scored.withColumns({"gpa_low": F.col("prediction") - margin, "gpa_high": F.col("prediction") + margin})
 
 
+def intake_prediction_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each complete form gets its prediction: how far each input moves it from the average student's gpa.
+
+    ``contributions`` follows the order of the categories, flags and numerics. The input that raises the prediction most
+    is named, and the one that lowers it most; of two that are as good as equal, the earlier.
+    """
+    train = summarise(usable_students(spark, data_dir), FEATURES)
+    model, names = fit_linear(train), [*FEATURES.categories, *FEATURES.numbers]
+    forms = scorable(read_table(spark, data_dir, "student_intake")).where(F.lit(model.is_fitted))
+    explained = forms.select("submission_id", "student_id", *names).distinct().select(
+        "submission_id",
+        "student_id",
+        F.lit(train.mean[-1]).alias("baseline"),
+        model.prediction().alias("prediction"),
+        model.contributions(names, train).alias("contributions"),
+    )
+
+    def leader(size: Column, sign: int) -> Column:
+        ties = F.transform("contributions", lambda one: (sign * one > 0) & (sign * (size - one) <= NEGLIGIBLE))
+        return F.get(texts(names), F.array_position(ties, True) - 1)
+
+    return explained.withColumns(
+        {"raised_by": leader(F.array_max("contributions"), 1), "lowered_by": leader(F.array_min("contributions"), -1)}
+    )
+
+
 def labelled_forms(forms: DataFrame, reports: DataFrame) -> DataFrame:
     """Each student's latest form with their latest reported gpa, as a student record, unless that gpa is withheld."""
     form_order, report_order = ["submitted_at", "submission_id"], ["reported_at", "report_id"]
@@ -105,28 +132,21 @@ def labelled_forms(forms: DataFrame, reports: DataFrame) -> DataFrame:
     return latest_forms.join(labels, "student_id").select(*STUDENT_COLUMNS)
 
 
-def upsert_training_table(table: VersionedTable, students: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Merge labelled forms into the stored training table by student, and return it; ``from_form`` marks them.
-
-    The table starts as one row per student of ``students``. If the forms bring nothing new, nothing is written.
-    """
-    updates = labelled.withColumn("from_form", F.lit(True))
-    if table.exists():
-        stored = table.read()
-        if changed_rows(stored, updates, "student_id").isEmpty():
-            return stored
-    else:
-        stored = students.withColumn("from_form", F.lit(False))
-    return table.replace(merge_by_key(stored, updates, "student_id"))
+def training_table(spark: SparkSession, output_dir: str | None) -> MirroredTable:
+    """The students that the last retraining into this folder learned from; ``from_form`` marks the newly labelled."""
+    return MirroredTable(VersionedTable(spark, output_path(spark, output_dir, "training_table")), "student_id")
 
 
 def retrain_on_reported_gpa(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge newly labelled forms into a stored copy of the students, refit ridge on it, and list its coefficients."""
-    merged = upsert_training_table(
-        VersionedTable(spark, output_path(spark, output_dir, "training_table")),
-        read_table(spark, data_dir, "students"),
-        labelled_forms(read_table(spark, data_dir, "student_intake"), read_table(spark, data_dir, "gpa_reports")),
-    )
+    """Merge newly labelled forms into a stored copy of the students, refit ridge on it, and list its coefficients.
+
+    A rerun into the same folder writes only the rows that differ, and ends where a fresh run would: new students come
+    in, and a form whose gpa has since been withheld gives way to the student's earlier record.
+    """
+    students = read_table(spark, data_dir, "students").withColumn("from_form", F.lit(False))
+    forms, reports = (read_table(spark, data_dir, table) for table in ("student_intake", "gpa_reports"))
+    labelled = labelled_forms(forms, reports).withColumn("from_form", F.lit(True))
+    merged = training_table(spark, output_dir).mirror(merge_by_key(students, labelled, "student_id"))
     old, new = summarise_parts(usable(merged), FEATURES, [~F.col("from_form"), F.col("from_form")])
     train = pool([old, new], FEATURES)
     counts = {"n_train": F.lit(train.n_rows).cast("bigint"), "n_new": F.lit(new.n_rows).cast("bigint")}
