@@ -2,8 +2,8 @@
 
 A report is judged by the student's latest form submitted up to the report, and either may arrive long after the other.
 A stream-stream join would have to pair each of a student's reports with each of their forms. Instead both go to a
-narrow log of events. A batch matches again only the students whom it touches, once without and once with its own
-events, and moves the weekly totals by the difference.
+narrow log of events, sorted by student. A batch reads and matches again only the students whom it touches, once
+without and once with its own events, and moves the weekly totals by the difference.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from gradecast.functions.bins import week_start
 from gradecast.functions.numeric import is_finite
 from gradecast.operators.linear import LinearModel
 from gradecast.operators.ordering import carry_forward
+from gradecast.sources.keyed_log import KeyedLog
 from gradecast.sources.storage import scratch_folder
-from gradecast.sources.versions import MAX_VERSIONS, VersionedTable
+from gradecast.sources.versions import VersionedTable
 from gradecast.streaming.runtime import StreamJob
 from gradecast.streaming.scoring import scored_forms
 
@@ -39,9 +40,6 @@ _EVENT_COLUMNS = ["student_id", *_EVENT_ORDER, "value"]
 # remain by this factor, the totals are rebuilt from the log.
 _MAX_TURNOVER = 1e6
 
-# A batch of up to this many events sends its student ids to the log's tasks, which spares the log a shuffle.
-_MAX_BROADCAST_EVENTS = 5_000_000
-
 
 def start_error_monitor(job: StreamJob, forms: DataFrame, reports: DataFrame, model: LinearModel) -> StreamingQuery:
     """Keep the totals behind ``weekly_errors`` current as either stream advances."""
@@ -49,7 +47,7 @@ def start_error_monitor(job: StreamJob, forms: DataFrame, reports: DataFrame, mo
     predicted = scored.select("student_id", "submitted_at", F.lit(False), "submission_id", "prediction")
     reported = labelled.select("student_id", "reported_at", F.lit(True), "report_id", "gpa")
     events = predicted.union(reported).toDF(*_EVENT_COLUMNS)
-    log = VersionedTable(job.spark, job.path("events"), _EVENTS_DDL)
+    log = KeyedLog(job.spark, job.path("events"), _EVENTS_DDL, "student_id")
     return job.start(events.writeStream.foreachBatch(partial(_absorb, log, _totals(job))))
 
 
@@ -70,27 +68,18 @@ def weekly_errors(job: StreamJob) -> DataFrame:
     )
 
 
-def _absorb(log: VersionedTable, totals: VersionedTable, events: DataFrame, batch_id: int) -> None:
+def _absorb(log: KeyedLog, totals: VersionedTable, events: DataFrame, batch_id: int) -> None:
     """Log a batch and update the totals, which record the last batch in them. Events logged twice count once."""
     this_batch = F.lit(batch_id).cast("bigint")
     previous = _fetched(totals.read())
     if not previous.where(F.col("batch_id") >= this_batch).isEmpty():
         return
     arrived = log.append(events.withColumn("batch_id", this_batch))
-    history = log.read()
     signs = F.when(F.col("batch_id") < this_batch, F.lit([-1, 1])).otherwise(F.lit([1]))
-    weeks = _add_up(_of_same_students(history, arrived), signs, previous.drop("batch_id"))
+    weeks = _add_up(log.with_keys_of(arrived), signs, previous.drop("batch_id"))
     if not weeks.where(F.col("turnover") > _MAX_TURNOVER * F.col("squares")).isEmpty():
-        weeks = _add_up(history, F.lit([1]))
+        weeks = _add_up(log.read(), F.lit([1]))
     totals.replace(weeks.withColumn("batch_id", this_batch).coalesce(1))
-    if len(log.current()) >= MAX_VERSIONS:
-        log.replace(_first_logged(history))
-
-
-def _of_same_students(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    students = arrived.select("student_id").distinct()
-    is_small = arrived.count() <= _MAX_BROADCAST_EVENTS
-    return history.join(F.broadcast(students) if is_small else students, "student_id", "left_semi")
 
 
 def _first_logged(events: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ import pytest
 from gradecast.cli import main
 from gradecast.operators.csv_lines import loaded_rows, rejected_lines, with_line_numbers
 from gradecast.plans.scoring import load_model
+from gradecast.sources import keyed_log
 from gradecast.sources.tables import ANSWER_COLUMNS, FEATURES, STUDENT_COLUMNS
 from gradecast.sources.versions import VersionedTable
-from gradecast.streaming import accuracy, catalog
+from gradecast.streaming import catalog
 from gradecast.streaming.accuracy import weekly_errors
 from gradecast.streaming.catalog import FORMS, REPORTS, STUDENTS
 from gradecast.streaming.ingest import ingest_tally, ingested_lines
@@ -118,10 +119,10 @@ def test_error_monitor(troubled_run, odd_tables):
 
 
 def test_error_monitor_across_compactions_of_its_log(spark, troubled_run, odd_tables, monkeypatch):
-    monkeypatch.setattr(accuracy, "MAX_VERSIONS", 2)
+    monkeypatch.setattr(keyed_log, "VERSIONS_PER_TIER", 2)
     job = troubled_run(catalog.error_monitor, FORMS, REPORTS)
     assert_rows(weekly_errors(job), stream_answers.weekly_errors(odd_tables))
-    assert len(VersionedTable(spark, job.path("events")).current()) == 1
+    assert VersionedTable(spark, job.path("events/tier-1")).exists()
 
 
 def test_late_forms_revise_a_reports_error_even_after_an_absurd_one(spark, tmp_path):
