@@ -59,6 +59,7 @@ REPORTS = {
         tree_models.boosted_trees_predictions,
         tree_models.boosting_round_curve,
         tree_models.tree_feature_importances,
+        tree_models.boosted_response_curves,
         comparison.model_leaderboard,
         comparison.model_leaderboard_pca,
         comparison.model_fit_timing,
@@ -67,6 +68,7 @@ REPORTS = {
         tuning.tuned_linear_report_pca,
         tuning.tuned_linear_predictions,
         tuning.tuned_top_coefficients,
+        tuning.tuned_model_diagnostics,
         tuning.cv_grid_scores,
         experiments.split_seed_stability,
         experiments.sample_size_learning_curve,
@@ -86,6 +88,7 @@ REPORTS = {
         scoring.batch_score_intake,
         scoring.portable_model_scores,
         scoring.intake_prediction_intervals,
+        scoring.intake_prediction_drivers,
         scoring.retrain_on_reported_gpa,
     )
 }

@@ -13,9 +13,16 @@ from gradecast.functions.draws import N_FOLDS, TEST, TRAIN, is_md5_test, on_side
 from gradecast.operators.linear import fit_linear, prediction_by
 from gradecast.operators.metrics import error_metrics
 from gradecast.operators.moments import leave_one_out, pool, summarise_folds, summarise_parts
-from gradecast.plans.cohort import id_fold, train_and_test_moments, training_group, usable_students
+from gradecast.plans.cohort import (
+    READING_SCORE,
+    STEM_SCORES,
+    id_fold,
+    train_and_test_moments,
+    training_group,
+    usable_students,
+)
 from gradecast.sources.frames import small_frame
-from gradecast.sources.tables import DERIVED_NUMERICS, FEATURES
+from gradecast.sources.tables import ANSWER_COLUMNS, DERIVED_NUMERICS, FEATURES
 
 SPLIT_SEEDS = tuple(range(1, 11))
 TRAINING_PERCENTS = (5, 10, 25, 50, 100)
@@ -74,12 +81,16 @@ def derived_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_column_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the test RMSE rises when ridge is refitted without each input, which shows what is worth asking."""
+    """How much the test RMSE rises when ridge is refitted without each answer, which shows what is worth asking.
+
+    A test score takes the features that are derived from it along, since they could not be computed without it.
+    """
     train, test = train_and_test_moments(usable_students(spark, data_dir))
     with_all = fit_linear(train).rmse(test)
     records = []
-    for name in (*FEATURES.categories, *FEATURES.numbers):
-        model = fit_linear(train.without({name}))
+    for name in ANSWER_COLUMNS:
+        derived = DERIVED_NUMERICS if name in (*STEM_SCORES, READING_SCORE) else ()
+        model = fit_linear(train.without({name, *derived}))
         records.append((name, len(model.slots), model.rmse(test), model.rmse(test) - with_all))
     return small_frame(spark, records, "column_name string, n_features int, rmse_test double, rmse_rise double")
 

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.functions.draws import N_FOLDS, TRAIN, on_side
 from gradecast.operators.linear import largest_coefficients
 from gradecast.operators.metrics import SIDE_METRICS, metrics_side_by_side
-from gradecast.operators.tuning import TunedModel, tune_linear
+from gradecast.operators.moments import summarise_folds
+from gradecast.operators.tuning import TunedModel, tune_linear, tune_on_folds
 from gradecast.plans.cohort import training_group, usable_students, with_residuals
+from gradecast.plans.diagnostics import OUTCOME_REPORTS, held_out_outcomes
+from gradecast.session import run_concurrently
+from gradecast.sources.storage import new_folder
 from gradecast.sources.tables import FEATURES
 from gradecast.sources.versions import publish
 from gradecast.spec import Mode
 
+logger = logging.getLogger(__name__)
+
 
 def _tune(students: DataFrame, mode: Mode) -> TunedModel:
     return tune_linear(students.where(on_side(TRAIN)), FEATURES, training_group(N_FOLDS), mode)
@@ -32,7 +41,10 @@ def cv_grid_scores(spark: SparkSession, data_dir: str, mode: Mode = Mode.SCALED)
 def tuned_linear_report(spark: SparkSession, data_dir: str, mode: Mode = Mode.SCALED) -> DataFrame:
     """The winning setting, and its metrics on both sides after a refit on the whole training side."""
     students = usable_students(spark, data_dir)
-    tuned = _tune(students, mode)
+    return _winner_with_metrics(students, _tune(students, mode), mode)
+
+
+def _winner_with_metrics(students: DataFrame, tuned: TunedModel, mode: Mode) -> DataFrame:
     components = {"n_components": len(tuned.inputs.input_names)} if mode == Mode.PCA else {}
     choices = [F.lit(value).alias(name) for name, value in {**components, **tuned.setting._asdict()}.items()]
     scored = students.withColumn("prediction", tuned.model.prediction())
@@ -60,3 +72,37 @@ def tuned_top_coefficients(
     if mode != Mode.UNSCALED:
         top = top.withColumnRenamed("coefficient", "scaled_coefficient")
     return publish(top.coalesce(1), output_dir, top_coefficients_output(mode))
+
+
+def tuned_model_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tune the linear model in all three modes; list each winner's ten largest coefficients and its binned residuals.
+
+    One scan serves the three searches. Per mode, the winner with its metrics, its signed coefficients, the density of
+    predicted against actual gpa, and the residuals' histogram and density are also written as tables. A component's
+    sign is arbitrary, so the listed coefficients of mode 3 are sizes.
+    """
+    students = usable_students(spark, data_dir)
+    folds = summarise_folds(students.where(on_side(TRAIN)), FEATURES, training_group(N_FOLDS), N_FOLDS)
+    output_dir = output_dir or new_folder(spark, "tuned-diagnostics")
+    jobs = {mode: partial(_diagnose, students, tune_on_folds(folds, FEATURES, mode), mode, output_dir) for mode in Mode}
+    return reduce(DataFrame.union, run_concurrently(spark, jobs).values())
+
+
+def _diagnose(students: DataFrame, tuned: TunedModel, mode: Mode, output_dir: str) -> DataFrame:
+    def deliver(name: str, small_table: DataFrame) -> DataFrame:
+        return publish(small_table.coalesce(1), output_dir, f"{name}_{mode.name.lower()}")
+
+    logger.info("mode %d: %s", mode, deliver("winner", _winner_with_metrics(students, tuned, mode)).first())
+    outcomes = held_out_outcomes(with_residuals(students, tuned.model))
+    written = {name: deliver(name, report(outcomes)) for name, report in OUTCOME_REPORTS.items()}
+    coefficients = deliver("top_coefficients", largest_coefficients(students.sparkSession, tuned.model, tuned.inputs))
+    listed = coefficients.select(
+        F.lit("coefficient").alias("report"),
+        F.col("place").alias("position"),
+        F.col("feature_name").alias("input_name"),
+        (F.abs("coefficient") if mode is Mode.PCA else F.col("coefficient")).alias("coefficient"),
+    )
+    bins = written["residual_histogram"].select(
+        F.lit("residual").alias("report"), (F.col("bin") + 1).alias("position"), "bin_low", "n_rows"
+    )
+    return listed.unionByName(bins, allowMissingColumns=True).select(F.lit(int(mode)).alias("prep_mode"), "*")

@@ -28,7 +28,7 @@ ROWS_WITHOUT_INPUT = {
     "split_seed_stability": 10,
     "sample_size_learning_curve": 5,
     "derived_feature_ablation": 4,
-    "input_column_ablation": 22,
+    "input_column_ablation": 20,
     "feature_collinearity": 17,
 }
 

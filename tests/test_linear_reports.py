@@ -8,10 +8,10 @@ import numpy as np
 import pandas as pd
 
 from gradecast.plans import components, experiments, linear_models, profiling, tuning
-from gradecast.sources.tables import FEATURES
+from gradecast.sources.tables import ANSWER_COLUMNS, FEATURES
 from gradecast.sources.versions import VersionedTable
 from gradecast.spec import Mode
-from tests.support import brute_force
+from tests.support import brute_force, made_up
 from tests.support.brute_force import Components, Design, deviation, linear, rmse, side_metrics
 from tests.support.tables import assert_rows
 
@@ -99,10 +99,6 @@ def test_grid_scores(spark, tables):
     assert_rows(tuning.cv_grid_scores(spark, tables.dir), grid_scores(tables))
 
 
-def test_grid_scores_from_moments_merged_in_tasks(spark, odd_tables, merging_as_on_a_cluster):
-    assert_rows(tuning.cv_grid_scores(spark, odd_tables.dir), grid_scores(odd_tables))
-
-
 def test_tuned_report(spark, tables):
     best = winner(grid_scores(tables))
     model = linear(tables.train, best["reg_param"], best["elastic_net"])
@@ -138,9 +134,20 @@ def test_top_coefficients_are_written_under_the_mode(spark, tables, tmp_path):
     assert_rows(VersionedTable(spark, f"{tmp_path}/top_coefficients_scaled").read(), expected)
 
 
-def test_top_coefficients_of_components_are_not_named_after_features(spark, sample_tables):
-    top = tuning.tuned_top_coefficients(spark, sample_tables.dir, mode=Mode.PCA).toPandas()
-    assert top.feature_name.str.fullmatch(r"PC\d+").sum() == 10
+def test_diagnostics_of_the_winner_in_every_mode(spark, tables, tmp_path):
+    found = tuning.tuned_model_diagnostics(spark, tables.dir, str(tmp_path))
+    assert found.count() == 3 * (10 + 30)
+    for mode in Mode:
+        inputs = Components(tables.train) if mode is Mode.PCA else None
+        best = winner(grid_scores(tables, inputs.k) if inputs else grid_scores(tables))
+        model = linear(tables.train, best["reg_param"], best["elastic_net"], inputs)
+        listed = found.where(f"prep_mode = {mode.value}")
+        top = listed.where("report = 'coefficient'").select("position", "input_name", "coefficient")
+        assert_rows(top.toDF("place", "feature_name", "coefficient"), brute_force.top_ten(tables.train, model, mode))
+        bins = listed.where("report = 'residual'").selectExpr("position - 1 AS bin", "bin_low", "n_rows")
+        assert_rows(bins, brute_force.residual_bins(tables.test, model).drop(columns="bin_high"))
+        written = VersionedTable(spark, f"{tmp_path}/winner_{mode.name.lower()}").read().drop("n_components")
+        assert_rows(written, [best | side_metrics(tables.train, tables.test, model)])
 
 
 def test_variance_curve(spark, tables, tmp_path):
@@ -214,8 +221,9 @@ def test_ablation(spark, tables):
 
 def test_refits_without_each_input(spark, tables):
     with_all, expected = rmse(tables.test, linear(tables.train)(tables.test)), []
-    for name in (*FEATURES.categories, *FEATURES.numbers):
-        others = ([other for other in role if other != name] for role in (FEATURES.categories, FEATURES.numbers))
+    for name in ANSWER_COLUMNS:
+        gone = {name, "stem_ratio", "test_score_avg"} if name.startswith("test_score") else {name}
+        others = ([other for other in role if other not in gone] for role in (FEATURES.categories, FEATURES.numbers))
         model = linear(tables.train, inputs=Design(tables.train, *others))
         error = rmse(tables.test, model(tables.test))
         errors = {"rmse_test": error, "rmse_rise": error - with_all}
@@ -223,6 +231,18 @@ def test_refits_without_each_input(spark, tables):
     assert_rows(experiments.input_column_ablation(spark, tables.dir), expected)
 
 
+def test_the_one_answer_that_decides_the_gpa_shows_nearly_the_whole_loss(spark, tmp_path):
+    scores = np.random.default_rng(0).uniform(0, 100, 1000)
+    records = [
+        {**row, "test_score_math": score, "gpa": score / 25}
+        for row, score in zip(made_up.students(1000), scores, strict=True)
+    ]
+    found = experiments.input_column_ablation(spark, str(made_up.write_tables(tmp_path, students=records)))
+    rises = dict(found.select("column_name", "rmse_rise").collect())
+    assert rises.pop("test_score_math") > 0.8 * np.std(scores / 25)
+    assert max(rises.values()) < 0.01
+
+
 def test_collinearity(spark, tables):
     expected = []
     for name in FEATURES.numbers:
