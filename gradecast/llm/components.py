@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.llm.corpus import stored
+from gradecast.llm.corpus import Store
 
 # Contraction goes on until at most this many links are left; a single task finishes those.
 LINKS_PER_TASK = 500_000
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, store: Store, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """(node, root) for each node of the never-null bigint links (a, b); nodes share a root if they are connected.
 
     In each step every node moves to the first of its neighbours, or itself, in a fresh random order. That keeps
@@ -23,18 +23,18 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     joins, so the neighbours of a hub are never gathered.
     """
     steps: list[DataFrame] = []
-    links = stored(links.select("a", "b"), "links")
+    links = store(links.select("a", "b"))
     while links.count() > links_per_task:
-        moves = stored(_moves(links, seed=len(steps)), "moves")
+        moves = store(_moves(links, seed=len(steps)))
         steps.append(moves)
         for end in ("a", "b"):
             links = links.join(moves, F.col(end) == F.col("node")).withColumn(end, F.col("root")).select("a", "b")
         ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = stored(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
-    roots = stored(links.coalesce(1).mapInArrow(_finish, "node bigint, root bigint"), "roots")
+        links = store(ordered.where(F.col("a") != F.col("b")).distinct())
+    roots = store(links.coalesce(1).mapInArrow(_finish, "node bigint, root bigint"))
     for moves in reversed(steps):
         onward = moves.join(roots.toDF("root", "final"), "root", "left")
-        roots = stored(onward.select("node", F.coalesce("final", "root").alias("root")), "roots")
+        roots = store(onward.select("node", F.coalesce("final", "root").alias("root")))
     return roots
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradecast.sources.storage import new_folder, write_and_read
+from gradecast.sources.storage import new_folder, scratch_folder, write_and_read
 
 TABLE_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -19,6 +21,8 @@ TABLE_SCHEMAS = {
 # Ids may be null or come twice, so a document is told apart by its id together with its text.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``<data_dir>/<table>.parquet``, which may be one file or a folder of them."""
@@ -47,7 +51,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Narrow working rows, computed once into a table in the shared folder.
+    """Narrow rows that a result is read from, computed once into a table in the shared folder.
 
     The table outlives any executor. It also makes a plain side of a join: Spark knows its size, and is free to split
     the partition of a hot key, which it does not do while the side is still the output of an aggregate.
@@ -55,6 +59,14 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return write_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like ``stored`` for the steps in between, whose tables are removed on leaving the block."""
+    numbers = count()
+    with scratch_folder(spark, purpose) as folder:
+        yield lambda rows: write_and_read(rows, f"{folder}/step-{next(numbers)}")
+
+
 def with_findings(
     docs: DataFrame, findings: DataFrame, results: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:

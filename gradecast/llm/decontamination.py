@@ -18,7 +18,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradecast.llm.corpus import DOCUMENT_KEY, document_key, stored, whole_text, without_documents
+from gradecast.llm.corpus import (
+    DOCUMENT_KEY,
+    Store,
+    document_key,
+    stored,
+    whole_text,
+    without_documents,
+    working_tables,
+)
 
 # Sketch values beyond those that a match may lack; a candidate has to hit all of this margin.
 SKETCH_MARGIN = 3
@@ -39,25 +47,18 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8
         raise ValueError("the threshold must be above 0 and at most 1")
     share = F.lit(Decimal(str(threshold)))
     keyed_items = items.select("item_id", _words().alias("words")).withColumn("item", F.xxhash64("words"))
-    item_shingles = stored(_shingled(keyed_items, ["item"], width).distinct(), "item-shingles")
     keyed_docs = docs.select(*document_key(), "text")
-    sketches = stored(_sketches(item_shingles, share), "sketches")
-    candidates = stored(_candidates(keyed_docs, sketches, width), "candidates")
-
-    suspects = keyed_docs.join(candidates, "text_hash", "left_semi").select(*DOCUMENT_KEY, _words().alias("words"))
-    suspects = stored(suspects, "suspects")
-    held = _shingled(suspects.dropDuplicates(["text_hash"]), ["text_hash"], width)
-    matches = (
-        candidates.join(item_shingles, "item")
-        .join(held, ["text_hash", "shingle"], "left_semi")
-        .groupBy("text_hash", "item", "n_shingles")
-        .agg(F.count("*").alias("n_shared"))
-        .where(F.col("n_shared") >= share * F.col("n_shingles"))
-    )
-    named = stored(matches, "matches").join(stored(keyed_items.select("item", "item_id").distinct(), "items"), "item")
-    holders = stored(suspects.select(*DOCUMENT_KEY).distinct(), "holders")
-    containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
-    return holders.join(named, "text_hash").select(*DOCUMENT_KEY, "item_id", "n_shared", "n_shingles", containment)
+    with working_tables(docs.sparkSession, "containment-search") as store:
+        item_shingles = store(_shingled(keyed_items, ["item"], width).distinct())
+        candidates = store(_candidates(keyed_docs, store(_sketches(item_shingles, share, store)), width))
+        suspects = keyed_docs.join(candidates, "text_hash", "left_semi").select(*DOCUMENT_KEY, _words().alias("words"))
+        suspects = store(suspects)
+        held = _shingled(suspects.dropDuplicates(["text_hash"]), ["text_hash"], width)
+        verified = store(_verified(candidates.join(item_shingles, "item"), held, share))
+        named = store(verified.join(store(keyed_items.select("item", "item_id").distinct()), "item"))
+        matches = store(suspects.select(*DOCUMENT_KEY).distinct()).join(named, "text_hash")
+        containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
+        return stored(matches.select(*DOCUMENT_KEY, "item_id", "n_shared", "n_shingles", containment), "contamination")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -77,13 +78,13 @@ def _shingled(rows: DataFrame, keep: list[str], width: int) -> DataFrame:
     return rows.select(*keep, "words", F.explode(starts).alias("place")).select(*keep, shingle.alias("shingle"))
 
 
-def _sketches(item_shingles: DataFrame, share: Column) -> DataFrame:
+def _sketches(item_shingles: DataFrame, share: Column, store: Store) -> DataFrame:
     """(value, item, n_shingles, hits_needed, least_size): one row per value of each item's sketch.
 
     Shingles that many items have in common, such as a question's stock opening, rank behind all rarer ones. They
     would tie every document that holds them to all of those items.
     """
-    popularity = stored(item_shingles.groupBy("shingle").agg(F.count("*").alias("n_items")), "shingle-counts")
+    popularity = store(item_shingles.groupBy("shingle").agg(F.count("*").alias("n_items")))
     of_item = Window.partitionBy("item")
     ranked = item_shingles.join(popularity, "shingle").select(
         "item",
@@ -120,3 +121,13 @@ def _candidates(keyed_docs: DataFrame, sketches: DataFrame, width: int) -> DataF
         .where(F.col("hits") >= F.col("hits_needed"))
         .select("text_hash", "item", "n_shingles")
     )
+
+
+def _verified(sought: DataFrame, held: DataFrame, share: Column) -> DataFrame:
+    """(text_hash, item, n_shingles, n_shared) of the candidates whose text holds enough of the shingles sought."""
+    return (
+        sought.join(held, ["text_hash", "shingle"], "left_semi")
+        .groupBy("text_hash", "item", "n_shingles")
+        .agg(F.count("*").alias("n_shared"))
+        .where(F.col("n_shared") >= share * F.col("n_shingles"))
+    )

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.llm.corpus import document_key, stored, whole_text, with_findings
+from gradecast.llm.corpus import Store, document_key, stored, whole_text, with_findings, working_tables
 from gradecast.llm.expressions import let, places
 from gradecast.llm.patience import matches_with_moves
 
@@ -33,27 +33,9 @@ def remove_common_blocks(
     compared with each other, so repeated rows get the same result. Rows without an id take no part. Every row is
     returned: a full copy with an empty text, and a null text as null.
     """
-    skeletons = stored(_skeletons(docs, max_rare_count), "line-skeletons")
-
-    @F.arrow_udf("array<int>")
-    def aligned(later: pa.Array, earlier: pa.Array) -> pa.Array:
-        found = (_aligned_places(a.as_py(), b.as_py(), min_block_chars) for a, b in zip(later, earlier, strict=True))
-        return pa.array(found, pa.list_(pa.int32()))
-
-    fields = ("place", "line", "n_chars", "is_frequent_repeat")
-    columns = F.struct(*(F.col("lines")[field].alias(field) for field in fields))
-    pairs = skeletons.select("document", columns.alias("later"), F.explode("partners").alias("partner")).join(
-        skeletons.select(F.col("document").alias("partner"), columns.alias("earlier")), "partner"
-    )
-    frequent = F.filter("lines", lambda line: line["is_frequent_repeat"])
-    removals = (
-        pairs.select("document", aligned("later", "earlier").alias("places"))
-        .union(skeletons.select("document", let(frequent, lambda lines: _long_runs(lines, min_block_chars))))
-        .select("document", F.explode_outer("places").alias("place"))
-        .groupBy("document")
-        .agg(F.collect_set("place").alias("places"))
-        .where(F.size("places") > 0)
-    )
+    with working_tables(docs.sparkSession, "line-alignment") as store:
+        skeletons = store(_skeletons(docs, max_rare_count, store))
+        removals = stored(_removals(skeletons, min_block_chars), "line-removals")
 
     def results(finding: Column) -> dict[str, Column]:
         def remaining(lines: Column) -> Column:
@@ -65,10 +47,10 @@ def remove_common_blocks(
             output: F.zeroifnull(F.array_size(finding["places"])).cast("bigint"),
         }
 
-    return with_findings(docs, stored(removals.select("document.*", "places"), "line-removals"), results)
+    return with_findings(docs, removals, results)
 
 
-def _skeletons(docs: DataFrame, max_rare_count: int) -> DataFrame:
+def _skeletons(docs: DataFrame, max_rare_count: int, store: Store) -> DataFrame:
     """(document, lines, partners): the lines that a document shares with others, and the earlier ones to align with.
 
     A line that no other document holds can never be aligned, so only its place is kept, as a gap in the numbering.
@@ -80,7 +62,7 @@ def _skeletons(docs: DataFrame, max_rare_count: int) -> DataFrame:
         .select("document", F.posexplode(F.split(whole_text(), "\n")).alias("place", "raw_line"))
         .select("document", "place", F.xxhash64(content).alias("line"), F.length(content).alias("n_chars"))
     )
-    lines = stored(lines, "line-hashes")
+    lines = store(lines)
     shared = (
         lines.groupBy("line", "n_chars")
         .agg(F.min("document").alias("first"), F.max("document.doc_id").alias("last_id"), F.count("*").alias("count"))
@@ -91,12 +73,37 @@ def _skeletons(docs: DataFrame, max_rare_count: int) -> DataFrame:
     line = F.struct("place", "line", "n_chars", (is_repeat & ~F.col("is_rare")).alias("is_frequent_repeat"))
     partner = F.when(is_repeat & F.col("is_rare") & (F.col("n_chars") > 0), F.col("first"))
     return (
-        lines.join(stored(shared, "shared-lines"), ["line", "n_chars"])
+        lines.join(store(shared), ["line", "n_chars"])
         .groupBy("document")
         .agg(F.sort_array(F.collect_set(line)).alias("lines"), F.collect_set(partner).alias("partners"))
     )
 
 
+def _removals(skeletons: DataFrame, min_block_chars: int) -> DataFrame:
+    """(doc_id, text_hash, places) of the lines to delete, for each document that has any."""
+
+    @F.arrow_udf("array<int>")
+    def aligned(later: pa.Array, earlier: pa.Array) -> pa.Array:
+        found = (_aligned_places(a.as_py(), b.as_py(), min_block_chars) for a, b in zip(later, earlier, strict=True))
+        return pa.array(found, pa.list_(pa.int32()))
+
+    fields = ("place", "line", "n_chars", "is_frequent_repeat")
+    columns = F.struct(*(F.col("lines")[field].alias(field) for field in fields))
+    pairs = skeletons.select("document", columns.alias("later"), F.explode("partners").alias("partner")).join(
+        skeletons.select(F.col("document").alias("partner"), columns.alias("earlier")), "partner"
+    )
+    frequent = F.filter("lines", lambda line: line["is_frequent_repeat"])
+    return (
+        pairs.select("document", aligned("later", "earlier").alias("places"))
+        .union(skeletons.select("document", let(frequent, lambda lines: _long_runs(lines, min_block_chars))))
+        .select("document", F.explode_outer("places").alias("place"))
+        .groupBy("document")
+        .agg(F.collect_set("place").alias("places"))
+        .where(F.size("places") > 0)
+        .select("document.*", "places")
+    )
+
+
 def _aligned_places(later: dict[str, list], earlier: dict[str, list], min_block_chars: int) -> list[int]:
     """The places in the later document of the aligned blocks: lines that follow one another in both documents."""
     keys = (list(zip(side["line"], side["n_chars"], strict=True)) for side in (later, earlier))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradecast.llm.corpus import stored, unused_name, whole_text
+from gradecast.llm.corpus import Store, stored, unused_name, whole_text, working_tables
 from gradecast.llm.expressions import let, located_matches, no_spans, replace_spans, tag
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -92,7 +92,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     text = whole_text()
     may_hold_any = text.rlike("[0-9@]")
     suspects = docs.where(may_hold_any)
-    actions = stored(_actions(docs.select(text.alias("text")), suspects.select("text"), policy), "term-actions")
+    with working_tables(docs.sparkSession, "disclosure") as store:
+        actions = stored(_actions(docs.select(text.alias("text")), suspects.select("text"), policy, store), "actions")
     name = unused_name(docs, "_actions")
     is_own = F.xxhash64(text) == F.col(name)["text_hash"]
     joined = suspects.join(actions.select(F.struct("*").alias(name)), is_own, "left")
@@ -130,10 +131,10 @@ def _terms(text: Column, policy: DisclosurePolicy) -> Column:
     )
 
 
-def _actions(texts: DataFrame, suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _actions(texts: DataFrame, suspects: DataFrame, policy: DisclosurePolicy, store: Store) -> DataFrame:
     """(text_hash, actions): for each text with revealing terms, a map from those terms to what is done with them."""
-    meetings = stored(_meetings(suspects, policy), "entity-terms")
-    risky = stored(_risky_pairs(texts, meetings, policy), "risky-terms")
+    meetings = store(_meetings(suspects, policy, store))
+    risky = store(_risky_pairs(texts, meetings, policy, store))
     revealing = meetings.join(risky, ["entity", "term"], "left_semi").groupBy("text_hash")
     terms = F.filter("risky", lambda term: term.rlike(f"^{_TERM}$"))
 
@@ -146,9 +147,9 @@ def _actions(texts: DataFrame, suspects: DataFrame, policy: DisclosurePolicy) ->
     )
 
 
-def _meetings(suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _meetings(suspects: DataFrame, policy: DisclosurePolicy, store: Store) -> DataFrame:
     """(text_hash, copies, entity, n_entity, term): the terms that stand in one text with a recurring entity."""
-    holders = stored(_holders(suspects, policy), "entity-holders")
+    holders = store(_holders(suspects, policy, store))
     held_texts = (
         suspects.withColumn("text_hash", F.xxhash64("text"))
         .dropDuplicates(["text_hash"])
@@ -158,7 +159,7 @@ def _meetings(suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return terms.join(holders, "text_hash")
 
 
-def _holders(suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _holders(suspects: DataFrame, policy: DisclosurePolicy, store: Store) -> DataFrame:
     """(entity, text_hash, copies, n_entity): the texts of each entity that enough different texts hold.
 
     Entities held by the very same texts have the same counts with every term, so one of them stands for all. That
@@ -172,7 +173,7 @@ def _holders(suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
     entities = F.explode(F.array_distinct(F.transform(identifier_spans(text), entity)))
     found = suspects.select(F.xxhash64(text).alias("text_hash"), "text").select("text_hash", entities.alias("entity"))
-    mentions = stored(found.groupBy("entity", "text_hash").agg(F.count("*").alias("copies")), "entity-mentions")
+    mentions = store(found.groupBy("entity", "text_hash").agg(F.count("*").alias("copies")))
     recurring = (
         mentions.groupBy("entity")
         .agg(F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts"), F.bit_xor("text_hash").alias("texts"))
@@ -180,10 +181,10 @@ def _holders(suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         .groupBy("texts", "n_entity")
         .agg(F.min("entity").alias("entity"))
     )
-    return mentions.join(stored(recurring.drop("texts"), "entities"), "entity")
+    return mentions.join(store(recurring.drop("texts")), "entity")
 
 
-def _risky_pairs(texts: DataFrame, meetings: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _risky_pairs(texts: DataFrame, meetings: DataFrame, policy: DisclosurePolicy, store: Store) -> DataFrame:
     """(entity, term) where the term's PMI with the entity reaches the policy's share of the entity's information."""
     together = (
         meetings.groupBy("entity", "n_entity", "term")
@@ -195,5 +196,5 @@ def _risky_pairs(texts: DataFrame, meetings: DataFrame, policy: DisclosurePolicy
     information = F.log(F.lit(texts.count()) / F.col("n_entity"))
     disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
     is_risky = (information > 0) & (disclosed >= policy.max_disclosure * information)
-    counted = stored(together, "co-occurrences").join(stored(frequencies, "term-counts"), "term")
+    counted = store(together).join(store(frequencies), "term")
     return counted.where(is_risky).select("entity", "term")

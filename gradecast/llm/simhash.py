@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from gradecast.llm.components import connected_components
-from gradecast.llm.corpus import stored, unused_name, whole_text
+from gradecast.llm.corpus import stored, unused_name, whole_text, working_tables
 from gradecast.llm.covering import BITS, close_pairs
 
 HASH_SEED = 42
@@ -40,7 +40,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, max_distance: int = 2
     words all share one group. Copies are folded into one fingerprint before the search.
     """
     members, leaders = _members_and_leaders(docs, width, max_distance)
-    return members.join(leaders.hint("shuffle_hash"), "fingerprint").select(
+    return members.join(_shuffled(leaders), "fingerprint").select(
         "doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
     )
 
@@ -53,7 +53,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, max_distance: int = 2)
     kept = leaders.select(F.zeroifnull("leader.doc_id"), "leader.row_hash").toDF(*keys)
     # Repeated rows are thinned out before the shuffle, whose partitions the join then uses as they are.
     distinct_rows = keyed.dropDuplicates(keys)
-    return distinct_rows.join(kept.hint("shuffle_hash"), keys, "left_semi").drop(*keys)
+    return distinct_rows.join(_shuffled(kept), keys, "left_semi").drop(*keys)
 
 
 def _row_hash() -> Column:
@@ -65,11 +65,18 @@ def _members_and_leaders(docs: DataFrame, width: int, max_distance: int) -> tupl
     hashed = docs.select(F.col("doc_id").cast("bigint"), _row_hash(), fingerprint(whole_text(), width))
     members = stored(hashed.toDF("doc_id", "row_hash", "fingerprint"), "fingerprints")
     rank = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "row_hash")
-    firsts = stored(members.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct-fingerprints")
-    roots = connected_components(close_pairs(firsts, max_distance)).toDF("fingerprint", "root").hint("shuffle_hash")
-    by_root = stored(firsts.join(roots, "fingerprint").groupBy("root").agg(F.min("first").alias("leader")), "leaders")
-    leaders = firsts.join(roots.join(by_root, "root"), "fingerprint", "left")
-    return members, stored(leaders.select("fingerprint", F.coalesce("leader", "first").alias("leader")), "groups")
+    with working_tables(docs.sparkSession, "anchor-search") as store:
+        firsts = store(members.groupBy("fingerprint").agg(F.min(rank).alias("first")))
+        roots = connected_components(close_pairs(firsts, max_distance), store).toDF("fingerprint", "root")
+        linked = firsts.join(_shuffled(roots), "fingerprint")
+        by_root = store(linked.groupBy("root").agg(F.min("first").alias("leader")))
+        leaders = firsts.join(_shuffled(roots.join(_shuffled(by_root), "root")), "fingerprint", "left")
+        return members, stored(leaders.select("fingerprint", F.coalesce("leader", "first").alias("leader")), "groups")
+
+
+def _shuffled(unique_rows: DataFrame) -> DataFrame:
+    """Marks the side of a join that has one row per key. It grows with the corpus, and is never to be broadcast."""
+    return unique_rows.hint("shuffle_hash")
 
 
 def _fingerprint(text: bytes, width: int) -> int:
