@@ -1,8 +1,9 @@
 """Score documents for toxicity after undoing the spellings that are meant to slip past a filter.
 
-The classifier reads the restored text (see ``deobfuscation``). Its cues are words and word stems, and it learns which
-of them are toxic from labels. A cue can only raise a score, so no amount of harmless text hides an insult, and the
-lasso penalty keeps the many words that merely stood next to one from adding up in a long clean document.
+The classifier reads the restored text (see ``deobfuscation``). Its cues are the words and word stems that a text
+holds, and those that it keeps repeating; it learns from labels which of them are toxic. A cue can only raise a score,
+so harmless text never outweighs an insult, and the lasso penalty keeps the many words that merely stood next to one
+from adding up in a long clean document.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from gradecast.sources.storage import scratch_folder, write_and_read
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 THRESHOLD = 0.5
 
+# A stem counts as repeated if it comes at least twice, and at least once in this many words.
+_WORDS_PER_REPEAT = 300
 _MIN_MARGIN = 2
 _LASSO, _RIDGE = 0.3, 0.02
 _MAX_SWEEPS, _NEW_CUES_PER_SWEEP, _TOLERANCE = 200, 20, 1e-3
@@ -93,24 +96,42 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _cue_hits(texts: pa.Array, known: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """(rows, cue numbers, cues): each cue of each text once, in row order; only the ``known`` ones if they are given.
 
-    A whole word's cue ends in a blank, which tells it from a stem.
+    A whole word is a stem that ends in a blank. The cue for a repeated stem is the stem followed by a tab.
     """
     split = pc.ascii_split_whitespace(texts)
+    rows, numbers, counts, stems = _stem_counts(split, None if known is None else pc.utf8_rtrim(known, "\t").unique())
+    is_repeated = (counts > 1) & (counts * _WORDS_PER_REPEAT >= split.value_lengths().to_numpy()[rows])
+    rows, numbers = np.append(rows, rows[is_repeated]), np.append(numbers, numbers[is_repeated] + len(stems))
+    cues = pa.concat_arrays([stems, pc.binary_join_element_wise(stems, "", "\t")])
+    if known is not None:
+        cues, numbers = known, _places(cues, known)[numbers]
+    rows, numbers, _ = _tally(rows[numbers >= 0], numbers[numbers >= 0])
+    return rows, numbers, cues
+
+
+def _stem_counts(split: pa.ListArray, wanted: pa.Array | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """(rows, stem numbers, counts, stems) for lists of words. Each different word is cut into its stems only once."""
     words = split.flatten().dictionary_encode()
     whole = pc.binary_join_element_wise(words.dictionary.cast(pa.string()), "", " ")
     spelt = pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS)])
-    cues = spelt.filter(pc.not_equal(spelt, " ")).unique() if known is None else known
-    cues_of_word = pc.index_in(spelt, value_set=cues).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
+    stems = spelt.unique() if wanted is None else wanted
+    stems_of_word = _places(spelt, stems).reshape(1 + len(STEM_LENGTHS), -1)
+    has_stem = (stems_of_word >= 0) & (pc.utf8_length(whole).to_numpy() > np.array([1, *STEM_LENGTHS])[:, None])
     word = words.indices.to_numpy()
-    telling = (cues_of_word >= 0).any(axis=0)[word]
-    row, word = _distinct_pairs(pc.list_parent_indices(split).to_numpy()[telling], word[telling])
-    stem, hit = np.nonzero(cues_of_word[:, word] >= 0)
-    return *_distinct_pairs(row[hit], cues_of_word[stem, word[hit]]), cues
+    telling = has_stem.any(axis=0)[word]
+    row, word = pc.list_parent_indices(split).to_numpy()[telling], word[telling]
+    length, hit = np.nonzero(has_stem[:, word])
+    return *_tally(row[hit], stems_of_word[length, word[hit]]), stems
 
 
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    packed = np.sort(first.astype(np.int64) << 32 | second)
-    return np.divmod(packed[np.diff(packed, prepend=-1) != 0], 1 << 32)
+def _places(values: pa.Array, among: pa.Array) -> np.ndarray:
+    return pc.index_in(values, value_set=among).fill_null(-1).to_numpy()
+
+
+def _tally(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs in order, and how often each occurs."""
+    packed, counts = np.unique(first.astype(np.int64) << 32 | second, return_counts=True)
+    return *np.divmod(packed, 1 << 32), counts
 
 
 def _leaning_cues(examples: DataFrame, max_cues: int) -> pa.Array:

@@ -88,7 +88,7 @@ def test_held_out_accuracy_on_the_generated_corpus_owes_nothing_to_held_out_labe
     labels = tables.frame("labels").merge(scores)
     held_out = labels[labels.held_out]
     n_caught = (held_out.toxic & held_out.predicted).sum()
-    assert n_caught >= 0.8 * held_out.toxic.sum() and n_caught >= 0.9 * held_out.predicted.sum()
+    assert n_caught >= 0.9 * held_out.toxic.sum() and n_caught >= 0.9 * held_out.predicted.sum()
 
     (tmp_path / "documents.parquet").symlink_to(f"{tables.dir}/documents.parquet")
     flipped = labels.assign(toxic=(labels.toxic ^ labels.held_out).astype("int32"))
