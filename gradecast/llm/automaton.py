@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -225,13 +226,18 @@ def _compile(trees: Sequence[tuple], anywhere: bool = False, backwards: bool = F
     byte_sets = {members for moves in machine.moves for members, _ in moves}
     membership = np.array([[byte in members for members in byte_sets] for byte in range(256)])
     _, samples, byte_class = np.unique(membership, axis=0, return_index=True, return_inverse=True)
+    classes_of = {members: np.flatnonzero(np.isin(samples, list(members))).tolist() for members in byte_sets}
+    closure = cache(machine.closure)
 
-    subsets = [machine.closure([0])]
+    subsets = [closure((0,))]
     numbers = {subsets[0]: 0}
     rows = []
     for subset in subsets:
-        moves = [move for state in subset for move in machine.moves[state]]
-        targets = [machine.closure(to for members, to in moves if byte in members) for byte in samples.tolist()]
+        reached: list[list[int]] = [[] for _ in samples]
+        for members, target in (move for state in sorted(subset) for move in machine.moves[state]):
+            for number in classes_of[members]:
+                reached[number].append(target)
+        targets = [closure(tuple(states)) for states in reached]
         for target in targets:
             if target not in numbers:
                 numbers[target] = len(subsets)
