@@ -7,17 +7,20 @@ empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.llm.corpus import read_corpus_table, unused_name
 from gradecast.llm.decontamination import drop_contaminated
 from gradecast.llm.line_dedup import remove_common_blocks
-from gradecast.llm.packing import cut_pieces, pack_pieces
+from gradecast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from gradecast.llm.reports import END_ID, PACKING_TOKENIZER, SEQUENCE_LENGTH, training_labels, with_checksum
 from gradecast.llm.simhash import drop_near_duplicates
 from gradecast.llm.tokenizing import tokenizer_file
 from gradecast.llm.toxicity import drop_toxic, fit_toxicity
+from gradecast.session import get_session
 from gradecast.sources.storage import new_folder, write_and_read
 
 
@@ -68,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_and_read(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the training sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(get_session(), arguments.corpus)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
