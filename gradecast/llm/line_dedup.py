@@ -20,6 +20,10 @@ from gradecast.llm.patience import matches_with_moves
 
 _PADDING = " \t\r"
 
+# Documents are aligned section by section, or an anthology would travel whole to each of its sources. A section sees a
+# margin of its neighbours' lines, so that a block is not cut short at the seam.
+_SECTION_LINES, _MARGIN_LINES = 128, 24
+
 
 def remove_common_blocks(
     docs: DataFrame, min_block_chars: int = 20, max_rare_count: int = 50, output: str = "n_lines_removed"
@@ -51,7 +55,7 @@ def remove_common_blocks(
 
 
 def _skeletons(docs: DataFrame, max_rare_count: int, store: Store) -> DataFrame:
-    """(document, lines, partners): the lines that a document shares with others, and the earlier ones to align with.
+    """(document, section, lines, partners): the lines shared with other documents, and the sections to align with.
 
     A line that no other document holds can never be aligned, so only its place is kept, as a gap in the numbering.
     """
@@ -63,22 +67,33 @@ def _skeletons(docs: DataFrame, max_rare_count: int, store: Store) -> DataFrame:
         .select("document", "place", F.xxhash64(content).alias("line"), F.length(content).alias("n_chars"))
     )
     lines = store(lines)
+    own_section = _section(F.col("place"))
+    located = F.struct("document", own_section.alias("section"))
     shared = (
         lines.groupBy("line", "n_chars")
-        .agg(F.min("document").alias("first"), F.max("document.doc_id").alias("last_id"), F.count("*").alias("count"))
-        .where(F.col("last_id") > F.col("first.doc_id"))
+        .agg(F.min(located).alias("first"), F.max("document.doc_id").alias("last_id"), F.count("*").alias("count"))
+        .where(F.col("last_id") > F.col("first.document.doc_id"))
         .select("line", "n_chars", "first", (F.col("count") <= max_rare_count).alias("is_rare"))
     )
-    is_repeat = F.col("first.doc_id") < F.col("document.doc_id")
+    is_repeat = F.col("first.document.doc_id") < F.col("document.doc_id")
     line = F.struct("place", "line", "n_chars", (is_repeat & ~F.col("is_rare")).alias("is_frequent_repeat"))
-    partner = F.when(is_repeat & F.col("is_rare") & (F.col("n_chars") > 0), F.col("first"))
+    names_partner = is_repeat & F.col("is_rare") & (F.col("n_chars") > 0) & (F.col("section") == own_section)
+    seen_by = F.sequence(*(_section(F.col("place") + step) for step in (-_MARGIN_LINES, _MARGIN_LINES)))
     return (
         lines.join(store(shared), ["line", "n_chars"])
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_set(line)).alias("lines"), F.collect_set(partner).alias("partners"))
+        .withColumn("section", F.explode(seen_by))
+        .groupBy("document", "section")
+        .agg(
+            F.sort_array(F.collect_set(line)).alias("lines"),
+            F.collect_set(F.when(names_partner, F.col("first"))).alias("partners"),
+        )
     )
 
 
+def _section(place: Column) -> Column:
+    return F.floor(F.greatest(place, F.lit(0)) / _SECTION_LINES)
+
+
 def _removals(skeletons: DataFrame, min_block_chars: int) -> DataFrame:
     """(doc_id, text_hash, places) of the lines to delete, for each document that has any."""
 
@@ -90,7 +105,7 @@ def _removals(skeletons: DataFrame, min_block_chars: int) -> DataFrame:
     fields = ("place", "line", "n_chars", "is_frequent_repeat")
     columns = F.struct(*(F.col("lines")[field].alias(field) for field in fields))
     pairs = skeletons.select("document", columns.alias("later"), F.explode("partners").alias("partner")).join(
-        skeletons.select(F.col("document").alias("partner"), columns.alias("earlier")), "partner"
+        skeletons.select(F.struct("document", "section").alias("partner"), columns.alias("earlier")), "partner"
     )
     frequent = F.filter("lines", lambda line: line["is_frequent_repeat"])
     return (

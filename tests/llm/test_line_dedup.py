@@ -67,6 +67,14 @@ def test_frequent_lines_and_large_groups_of_copies_need_no_rare_line(spark):
     assert found == [pages[0], *(page[3:6] for page in pages[1:]), [B, "Ok", C], *[[""]] * 9]
 
 
+def test_long_documents_align_across_sections_and_with_very_many_partners(spark):
+    short_lines = [str(number) for number in range(1000)]
+    quotes = [[prose(8, seed)] for seed in range(2000)]
+    anthology = [line for [line] in quotes]
+    found = deduplicated(spark, short_lines, ["own", *short_lines[70:]], *quotes[:1000], anthology, *quotes[1000:])
+    assert found == [short_lines, ["own"], *quotes[:1000], anthology[1000:], *[[""]] * 1000]
+
+
 def test_only_repeats_are_removed_and_all_long_ones(spark, rows):
     found = remove_common_blocks(frame(spark, rows).selectExpr("*", "text AS original")).collect()
     assert Counter((row.doc_id, row.original) for row in found) == Counter(rows)
