@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,9 @@ _WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x20
 _ENDS_WIDE_SPACE = np.isin(np.arange(1 << 16), [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES])
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _PROBE = "It's  of the 12.5%,\n\n  isn't it?\nSo\u00a0 they say:\tNew York, été. "
-_WORDS_PER_CALL = 4096
+# How byte-level and SentencePiece vocabularies spell the blank before a word.
+_BLANK_MARKS = ("Ġ", "▁")
+_WORDS_PER_CALL = 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,14 +45,21 @@ class DocumentEncoder:
     """
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._word_ids = WordCache(self._encode_each, pa.binary())
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(end_id, *vocabulary.values())
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        self._opens_word, self._closes_word = np.zeros((2, self.largest_id + 1), bool)
+        self._opens_word[[number for token, number in vocabulary.items() if token.startswith(_BLANK_MARKS)]] = True
+        self._closes_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self._word_ids = WordCache(self._encode_words, pa.binary())
         probe = pa.array([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
         self._splits_at_words = np.array_equal(self._by_words(probe)[0], self._whole(probe)[0])
-        self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of never-null texts end to end, and the n + 1 offsets of the texts in them."""
@@ -70,6 +79,20 @@ class DocumentEncoder:
         ids, word_offsets = flat_bytes(self._word_ids(cut_bytes(data, cuts, pa.string())))
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Plain words are encoded as running text, at half the cost, and parted where the vocabulary marks words."""
+        ids_of: dict[str, bytes] = {}
+        for some in batched((word for word in words if word[0] == " " and word[1:].isalpha()), _WORDS_PER_CALL):
+            [data] = self._encode_each(["".join(some)])
+            ids = np.frombuffer(data, ID_TYPE)
+            cuts = np.flatnonzero(np.append(self._opens_word[ids], True) | np.append(True, self._closes_word[ids]))
+            if len(cuts) == len(some) + 1:
+                parts = (data[start:end] for start, end in pairwise((cuts * ID_TYPE.itemsize).tolist()))
+                ids_of.update(zip(some, parts, strict=True))
+        others = [word for word in words if word not in ids_of]
+        ids_of.update(zip(others, self._encode_each(others), strict=True))
+        return [ids_of[word] for word in words]
+
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         return [
             array("I", encoding.ids).tobytes()
