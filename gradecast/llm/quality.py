@@ -5,7 +5,11 @@ Everything is an expression over a single row, so the job is one scan without a
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +21,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)]?(?:\s|\z)|[。！？]"""
 _MARK_RUN = r"[!?#*$%&~^=]{2,}"
-_MENU_SEPARATOR = r"[|›•·]| [>»] "
+_MENU_SEPARATORS = ("|", "›", "•", "·", " > ", " » ")
 
 # Wording of legal footers, consent banners and page furniture.
 BOILERPLATE_PHRASES = (
@@ -72,8 +76,9 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     A line breaks the punctuation rule if no sentence ends in it, or if it is strewn with runs of marks.
     """
     n_words = F.regexp_count(line, F.lit(_WORD))
-    n_separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
-    is_menu = line.rlike(_MENU_SEPARATOR) & (n_separators * (rules.max_words_per_menu_entry + 1) >= n_words)
+    n_separators = F.regexp_count(line, F.lit("|".join(map(re.escape, _MENU_SEPARATORS))))
+    has_separator = reduce(or_, map(line.contains, _MENU_SEPARATORS))
+    is_menu = has_separator & (n_separators * (rules.max_words_per_menu_entry + 1) >= n_words)
     phrases = F.lit(list(rules.boilerplate_phrases)).cast("array<string>")
     has_phrase = let(F.lower(line), lambda lowered: F.exists(phrases, lambda phrase: lowered.contains(phrase)))
     n_mark_runs = F.regexp_count(line, F.lit(_MARK_RUN))
@@ -127,17 +132,28 @@ def text_signals(text: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, which keeps a long text from costing its length squared."""
-    windows = F.transform(
-        places(F.size(words) - 2),
-        lambda i: F.struct(F.concat_ws(" ", words[i], words[i + 1], words[i + 2]).alias("words"), i.alias("place")),
-    )
+    """Sorting the windows puts equal ones side by side, which keeps a long text from costing its length squared.
+
+    A quick sort of integers, each half hash and half place, clears most windows. The rest are compared as text.
+    """
+
+    def window(place: Column) -> list[Column]:
+        return [words[place], words[place + 1], words[place + 2]]
+
+    hashed = F.transform(places(F.size(words) - 2), lambda i: F.shiftleft(F.xxhash64(*window(i)), 32).bitwiseOR(i))
+    suspects = _twins(hashed, lambda one: F.shiftright(one, 32), lambda one: one.bitwiseAND(2**31 - 1).cast("int"))
+    spelt = F.transform(suspects, lambda i: F.struct(F.concat_ws(" ", *window(i)).alias("words"), i.alias("place")))
+    starts = _twins(spelt, lambda one: one["words"], lambda one: one["place"])
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(i, i + 1, i + 2)))))
+
+
+def _twins(items: Column, key: Callable[[Column], Column], place: Callable[[Column], Column]) -> Column:
+    """The places of the items that share their key with another. The items must sort by their key."""
 
-    def covered(ordered: Column) -> Column:
-        twins = F.filter(places(F.size(ordered) - 1), lambda i: ordered[i]["words"] == ordered[i + 1]["words"])
-        starts = F.array_union(
-            F.transform(twins, lambda i: ordered[i]["place"]), F.transform(twins, lambda i: ordered[i + 1]["place"])
+    def of_sorted(ordered: Column) -> Column:
+        firsts = F.filter(places(F.size(ordered) - 1), lambda i: key(ordered[i]) == key(ordered[i + 1]))
+        return F.array_union(
+            F.transform(firsts, lambda i: place(ordered[i])), F.transform(firsts, lambda i: place(ordered[i + 1]))
         )
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(i, i + 1, i + 2)))))
 
-    return let(F.sort_array(windows), covered)
+    return let(F.sort_array(items), of_sorted)
