@@ -14,10 +14,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays are several times the size of their text, so a batch is worked off in slices of about this size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 CACHED_WORDS = 1_500_000
 
 
+def limit_batch_size(spark: SparkSession) -> None:
+    """Have the session hand tasks no more than 8 MB of rows at a time, unless it has a limit of its own.
+
+    Spark's default suits short rows. With whole documents, the buffers for its batches take several hundred megabytes
+    outside an executor's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "8m")
+
+
 class PerWorker:
     """An object that each Python worker builds once from broadcast arguments and keeps from task to task."""
 
@@ -80,8 +91,8 @@ def bounded_slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[sli
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(offsets) - 1]))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return bounded_slices(flat_bytes(texts)[1])
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    return bounded_slices(flat_bytes(texts)[1], size)
 
 
 def by_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
@@ -89,9 +100,9 @@ def by_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.A
     return pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
 
 
-def sliced_batches(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches of a task, cut into bounded slices by the size of a text column."""
-    return (batch[part] for batch in batches for part in text_slices(batch[text]))
+def sliced_batches(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches of a task, cut into bounded slices by the size of their ``text``."""
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], size))
 
 
 def map_rows(

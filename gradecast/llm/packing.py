@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gradecast.llm.batches import cut_bytes, sliced_batches
 from gradecast.llm.corpus import whole_text
 from gradecast.llm.packing_plan import Pattern, plan_patterns
-from gradecast.llm.tokenizing import ID_TYPE, shared_encoder
+from gradecast.llm.tokenizing import ENCODING_BYTES, ID_TYPE, shared_encoder
 from gradecast.sources.frames import small_frame
 from gradecast.sources.storage import checkpoint
 
@@ -31,7 +31,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced_batches(batches):
+        for batch in sliced_batches(batches, ENCODING_BYTES):
             ids, offsets = encoder.get().encode(batch["text"])
             sizes = np.diff(offsets)
             n_pieces = -(-sizes // capacity)

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradecast.llm.batches import limit_batch_size
 from gradecast.llm.corpus import read_corpus_table
 from gradecast.llm.decontamination import find_contamination
 from gradecast.llm.expressions import count_of_kind, span_list
@@ -82,6 +83,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that has seen no label of the held-out fifth."""
+    limit_batch_size(spark)
     docs = read_corpus_table(spark, data_dir, "documents")
     scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
     predicted = (F.col("score") >= THRESHOLD).cast("int")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from gradecast.llm.batches import bounded_slices, cut_bytes, sliced_batches
 from gradecast.llm.corpus import shuffle_partitions, whole_text
 from gradecast.llm.task_files import claim_folder, open_for_ranges, published, qualified, read_integers
-from gradecast.llm.tokenizing import ID_TYPE, DocumentEncoder, shared_encoder
+from gradecast.llm.tokenizing import ENCODING_BYTES, ID_TYPE, DocumentEncoder, shared_encoder
 
 OFFSET_TYPE = np.dtype("<u8")
 DOC_ID_TYPE = np.dtype("<i8")
@@ -45,7 +45,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     encoder = shared_encoder(spark, tokenizer_path, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = sliced_batches(batches)
+        slices = sliced_batches(batches, ENCODING_BYTES)
         if (first := next(slices, None)) is not None:
             shard = f"shard-{TaskContext.get().partitionId():08d}"
             yield pa.RecordBatch.from_pylist([_write_shard(chain([first], slices), folder, shard, encoder.get())])

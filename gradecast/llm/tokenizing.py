@@ -16,6 +16,8 @@ from gradecast.llm.batches import PerWorker, WordCache, cut_bytes, flat_bytes
 
 # Ids travel through Spark as binary columns of this type.
 ID_TYPE = np.dtype("<u4")
+# Every call of the encoder goes through its whole cache of words, so it is best given this much text at a time.
+ENCODING_BYTES = 4 << 20
 
 # The white space characters beyond ASCII.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)

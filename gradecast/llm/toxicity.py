@@ -141,7 +141,8 @@ def _leaning_cues(examples: DataFrame, max_cues: int) -> pa.Array:
         for batch in sliced_batches(batches):
             rows, numbers, cues = _cue_hits(batch["text"])
             sign = np.where(batch["toxic"].to_numpy(zero_copy_only=False), 1, -1)
-            yield pa.record_batch({"cue": cues, "margin": np.bincount(numbers, sign[rows], len(cues)).astype(np.int64)})
+            margin = np.bincount(numbers, sign[rows], len(cues)).astype(np.int64)
+            yield pa.record_batch({"cue": cues, "margin": margin}).filter(margin != 0)
 
     partial_margins = examples.mapInArrow(count, "cue string, margin bigint")
     margins = partial_margins.groupBy("cue").agg(F.sum("margin").alias("margin"))
