@@ -1,8 +1,13 @@
-"""Column expressions over texts, arrays of words and spans."""
+"""Column expressions over texts, arrays of words and spans.
+
+A text may hold a span every few characters. So nothing here appends to an array, searches a list or walks the text once
+per span: each of those would cost the square of the text's length.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +15,9 @@ from pyspark.sql import functions as F
 # Places count code points from 0, and the end is exclusive.
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
+_POWERS_OF_TWO = [1 << power for power in range(30, -1, -1)]
+_UTF32_ORDER_MARK = b"\x00\x00\xfe\xff"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark would compute it anew at every use inside a lambda."""
@@ -21,6 +29,34 @@ def places(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
+    """The running sums of an array of non-negative integers, or with ``greatest`` its running maxima."""
+
+    def widen(totals: Column, stride: Column) -> Column:
+        return F.transform(totals, lambda total, i: combine(total, F.zeroifnull(F.get(totals, i - stride))))
+
+    return let(values, lambda bound: F.aggregate(_strides(bound), bound, widen))
+
+
+def count_below(ordered: Column, key: Column) -> Column:
+    """How many items of an ascending array are less than the key, by binary search. Both are read at every step."""
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(ordered, count + stride - 1) < key, count + stride).otherwise(count)
+
+    return F.aggregate(_strides(ordered), F.lit(0), advance)
+
+
+def sorted_contains(ordered: Column, value: Column) -> Column:
+    return let(value, lambda key: F.get(ordered, count_below(ordered, key)).eqNullSafe(key))
+
+
+def _strides(items: Column) -> Column:
+    """The powers of two up to an array's size, largest first."""
+    n_digits = F.length(F.bin(F.size(items)))
+    return F.slice(F.lit(_POWERS_OF_TWO), -n_digits, n_digits)
+
+
 def no_spans() -> Column:
     return F.array().cast(SPANS_TYPE)
 
@@ -28,26 +64,30 @@ def no_spans() -> Column:
 def located_matches(text: Column, pattern: str, kind: Callable[[Column], Column]) -> Column:
     """Spans of the leftmost non-overlapping matches of a pattern. ``kind`` names a match, or drops it with null.
 
-    A match starts after all earlier matches and the gaps around them, so one walk over both finds every place.
+    A match ends after all matches so far and the gaps before them, so running sums of their lengths find every place.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
-    steps = F.zip_with(
-        F.split(text, pattern),
-        matches,
-        lambda gap, match: F.struct(
-            F.length(gap).alias("gap"),
-            F.zeroifnull(F.length(match)).alias("length"),
-            F.when(match.isNotNull(), kind(match)).alias("kind"),
-        ),
-    )
-
-    def advance(walk: Column, step: Column) -> Column:
-        start = walk["place"] + step["gap"]
-        span = F.struct(step["kind"].alias("kind"), start.alias("start"), (start + step["length"]).alias("end"))
-        spans = F.when(step["kind"].isNull(), walk["spans"]).otherwise(F.concat(walk["spans"], F.array(span)))
-        return F.struct(span["end"].alias("place"), spans.alias("spans"))
-
-    return F.aggregate(steps, F.struct(F.lit(0).alias("place"), no_spans().alias("spans")), advance)["spans"]
+
+    def spans(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
+        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
+        return F.when(F.size(matches) > 0, F.zip_with(matches, ends, span)).otherwise(no_spans())
+
+    def span(match: Column, end: Column) -> Column:
+        return F.struct(kind(match).alias("kind"), (end - F.length(match)).alias("start"), end.alias("end"))
+
+    return F.filter(let(F.regexp_extract_all(text, F.lit(pattern), 0), spans), lambda one: one["kind"].isNotNull())
+
+
+def spans_outside(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others."""
+
+    def outside(layout: Column) -> Column:
+        def is_clear(span: Column) -> Column:
+            return _reach_before(layout, count_below(layout["starts"], span["end"])) <= span["start"]
+
+        return F.filter(spans, is_clear)
+
+    return let(_layout(others), outside)
 
 
 def count_of_kind(spans: Column, kind: str) -> Column:
@@ -64,20 +104,46 @@ def tag(span: Column) -> Column:
     return F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
 
 
-def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column] = tag) -> Column:
-    """The text with each span replaced. Spans that overlap go together, under the replacement of the first."""
-    in_order = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], -s["end"], s.alias("span"))))["span"]
+def replace_spans(
+    text: Column, spans: Column, replacement: Callable[[Column, Column], Column] = lambda span, _: tag(span)
+) -> Column:
+    """The text with ``replacement(span, its text)`` for each span. Spans that overlap go together, under the first's."""
+
+    def rewritten(wide: Column, layout: Column) -> Column:
+        def part(span: Column, i: Column) -> Column:
+            place, start = _reach_before(layout, i), span["start"]
+            replaced = replacement(span, _between(wide, start, span["end"]))
+            return F.when(start >= place, F.concat_ws("", _between(wide, place, start), replaced))
+
+        rest = _between(wide, _reach_before(layout, F.size(layout["spans"])), F.length(text))
+        return F.concat(F.array_join(F.transform(layout["spans"], part), ""), rest)
+
+    def result(layout: Column) -> Column:
+        changed = let(F.encode(text, "UTF-32"), lambda wide: rewritten(wide, layout))
+        return F.when(F.size(layout["spans"]) > 0, changed).otherwise(text)
+
+    return let(_layout(spans), result)
 
-    def advance(walk: Column, span: Column) -> Column:
-        before = text.substr(walk["place"] + 1, span["start"] - walk["place"])
-        parts = F.when(span["start"] >= walk["place"], F.concat(walk["parts"], F.array(before, replacement(span))))
-        return F.struct(
-            F.greatest(walk["place"], span["end"]).alias("place"), parts.otherwise(walk["parts"]).alias("parts")
-        )
 
-    return F.aggregate(
-        in_order,
-        F.struct(F.lit(0).alias("place"), F.array().cast("array<string>").alias("parts")),
-        advance,
-        lambda walk: F.concat(F.array_join(walk["parts"], ""), F.substr(text, walk["place"] + 1)),
-    )
+def _layout(spans: Column) -> Column:
+    """A struct: the ``spans`` by start and longest first, their ``starts``, and the furthest end up to each."""
+
+    def layout(ordered: Column) -> Column:
+        reaches = running(ordered["end"], F.greatest)
+        return F.struct(ordered.alias("spans"), ordered["start"].alias("starts"), reaches.alias("reaches"))
+
+    keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
+    return let(F.sort_array(keyed)["span"], layout)
+
+
+def _reach_before(layout: Column, count: Column) -> Column:
+    """Where the text that the first ``count`` spans cover ends."""
+    return F.zeroifnull(F.get(layout["reaches"], count - 1))
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    """A stretch of a UTF-32 text, which unlike UTF-8 is found without reading what comes before it.
+
+    The decoder drops one leading order mark, so it is given one, lest it take the text's own.
+    """
+    return F.decode(F.concat(F.lit(_UTF32_ORDER_MARK), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")

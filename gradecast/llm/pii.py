@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.llm.corpus import Store, stored, unused_name, whole_text, working_tables
-from gradecast.llm.expressions import let, located_matches, no_spans, replace_spans, tag
+from gradecast.llm.expressions import let, located_matches, no_spans, replace_spans, sorted_contains, spans_outside, tag
 
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -93,18 +93,17 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     may_hold_any = text.rlike("[0-9@]")
     suspects = docs.where(may_hold_any)
     with working_tables(docs.sparkSession, "disclosure") as store:
-        actions = stored(_actions(docs.select(text.alias("text")), suspects.select("text"), policy, store), "actions")
-    name = unused_name(docs, "_actions")
+        risky = stored(_risky_terms(docs.select(text.alias("text")), suspects.select("text"), policy, store), "terms")
+    name = unused_name(docs, "_risky")
     is_own = F.xxhash64(text) == F.col(name)["text_hash"]
-    joined = suspects.join(actions.select(F.struct("*").alias(name)), is_own, "left")
+    joined = suspects.join(risky.select(F.struct("*").alias(name)), is_own, "left")
 
-    def replacement(span: Column) -> Column:
-        term = F.lower(text.substr(span["start"] + 1, span["end"] - span["start"]))
-        return F.when(span["kind"] == GENERALISED, policy.generalise(term)).otherwise(tag(span))
+    def replacement(span: Column, term: Column) -> Column:
+        return F.when(span["kind"] == GENERALISED, policy.generalise(F.lower(term))).otherwise(tag(span))
 
     sanitised = (
         joined.withColumn("identifiers", identifier_spans(text))
-        .withColumn("revealing_terms", _term_spans(text, F.col(name)["actions"], F.col("identifiers")))
+        .withColumn("revealing_terms", _term_spans(text, F.col(name)["terms"], F.col("identifiers"), policy))
         .withColumn("sanitised_text", replace_spans(text, F.concat("identifiers", "revealing_terms"), replacement))
     )
     untouched = docs.where(~may_hold_any).withColumns(
@@ -113,13 +112,27 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     return sanitised.drop(name).union(untouched)
 
 
-def _term_spans(text: Column, actions: Column, identifiers: Column) -> Column:
-    """Spans of the terms that have an action and lie outside the identifiers, by kind and then by place."""
-    spans = located_matches(text, _TERM, lambda term: F.try_element_at(actions, F.lower(term)))
-    outside = F.filter(
-        spans, lambda a: ~F.exists(identifiers, lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"]))
-    )
-    return F.when(actions.isNotNull(), F.sort_array(outside)).otherwise(no_spans())
+def _term_spans(text: Column, risky: Column, identifiers: Column, policy: DisclosurePolicy) -> Column:
+    """Spans of the ``risky`` terms that lie outside the identifiers, by kind and then by place."""
+
+    def action(term: Column) -> Column:
+        stays_risky = sorted_contains(risky, policy.generalise(term))
+        return F.when(sorted_contains(risky, term), F.when(stays_risky, REMOVED).otherwise(GENERALISED))
+
+    spans = located_matches(text, _TERM, lambda spelling: action(F.lower(spelling)))
+    return F.when(risky.isNotNull(), F.sort_array(spans_outside(spans, identifiers))).otherwise(no_spans())
+
+
+def _entities(text: Column) -> Column:
+    """A hash for each different identifier in a text, whatever its case or the way its digits are grouped."""
+
+    def of_kind(kind: str, sign: str, pattern: str, is_valid: Callable[[Column], Column]) -> Column:
+        plain = _digits if kind in ("card", "phone") else F.lower
+        found = F.filter(F.regexp_extract_all(text, F.lit(pattern), 0), is_valid)
+        hashes = F.transform(found, lambda match: F.xxhash64(F.lit(kind), plain(match)))
+        return F.when(text.rlike(sign), hashes).otherwise(F.array())
+
+    return F.array_distinct(F.concat(*(of_kind(kind, *rule) for kind, rule in IDENTIFIERS.items())))
 
 
 def _terms(text: Column, policy: DisclosurePolicy) -> Column:
@@ -131,20 +144,12 @@ def _terms(text: Column, policy: DisclosurePolicy) -> Column:
     )
 
 
-def _actions(texts: DataFrame, suspects: DataFrame, policy: DisclosurePolicy, store: Store) -> DataFrame:
-    """(text_hash, actions): for each text with revealing terms, a map from those terms to what is done with them."""
+def _risky_terms(texts: DataFrame, suspects: DataFrame, policy: DisclosurePolicy, store: Store) -> DataFrame:
+    """(text_hash, terms): in order, the terms and generalisations that give away one of a text's entities."""
     meetings = store(_meetings(suspects, policy, store))
     risky = store(_risky_pairs(texts, meetings, policy, store))
-    revealing = meetings.join(risky, ["entity", "term"], "left_semi").groupBy("text_hash")
-    terms = F.filter("risky", lambda term: term.rlike(f"^{_TERM}$"))
-
-    def action(term: Column) -> Column:
-        stays_risky = F.array_contains("risky", policy.generalise(term))
-        return F.struct(term, F.when(stays_risky, REMOVED).otherwise(GENERALISED))
-
-    return revealing.agg(F.collect_set("term").alias("risky")).select(
-        "text_hash", F.map_from_entries(F.transform(terms, action)).alias("actions")
-    )
+    revealing = meetings.join(risky, ["entity", "term"], "left_semi")
+    return revealing.groupBy("text_hash").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def _meetings(suspects: DataFrame, policy: DisclosurePolicy, store: Store) -> DataFrame:
@@ -165,14 +170,8 @@ def _holders(suspects: DataFrame, policy: DisclosurePolicy, store: Store) -> Dat
     Entities held by the very same texts have the same counts with every term, so one of them stands for all. That
     keeps a reprinted directory from pairing each of its entries with each of its words.
     """
-    text = F.col("text")
-
-    def entity(span: Column) -> Column:
-        value = F.lower(text.substr(span["start"] + 1, span["end"] - span["start"]))
-        return F.xxhash64(span["kind"], F.when(span["kind"].isin("card", "phone"), _digits(value)).otherwise(value))
-
-    entities = F.explode(F.array_distinct(F.transform(identifier_spans(text), entity)))
-    found = suspects.select(F.xxhash64(text).alias("text_hash"), "text").select("text_hash", entities.alias("entity"))
+    entity = F.explode(_entities(F.col("text"))).alias("entity")
+    found = suspects.withColumn("text_hash", F.xxhash64("text")).select("text_hash", entity)
     mentions = store(found.groupBy("entity", "text_hash").agg(F.count("*").alias("copies")))
     recurring = (
         mentions.groupBy("entity")

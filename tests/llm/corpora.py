@@ -10,7 +10,7 @@ from gradecast.sources.frames import small_frame
 SYLLABLES = ["ka", "lo", "mi", "ne", "su", "ra", "ve", "do", "pu", "gé", "fa", "bi"]
 
 # Names that operators use for their working columns.
-CLASHING_NAMES = ["text_hash", "_finding", "_key", "_actions", "_row_id", "_row_hash", "_score", "words", "a.b"]
+CLASHING_NAMES = ["text_hash", "_finding", "_key", "_risky", "_row_id", "_row_hash", "_score", "words", "a.b"]
 
 
 def words(count: int, seed: int) -> list[str]:

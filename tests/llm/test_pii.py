@@ -99,3 +99,11 @@ def test_a_name_goes_with_its_address_and_long_runs_do_no_harm(spark, odd_rows,
     assert found[500].startswith("<REMOVED> ka* <REMOVED> 0 <REMOVED>: <EMAIL>\n")
     assert (found[510], found[520]) == ("Quentin is at <IP>", "Kalowska has no address.")
     assert [found[600 + n] for n in range(5)] == [*LONG_RUNS[:3], "<EMAIL>", LONG_RUNS[4]]
+
+
+def test_a_reprinted_directory_is_sanitised_entry_by_entry(spark):
+    n_entries = 30_000
+    directory = "".join(f"Zé{n} u{n}@example.org\n" for n in range(n_entries))
+    docs = [(n, directory + "." * n) for n in range(3)] + [(3, "Zéro")]
+    found = dict(sanitise(frame(spark, docs)).select("doc_id", "sanitised_text").collect())
+    assert found == {n: "zé* <EMAIL>\n" * n_entries + "." * n for n in range(3)} | {3: "Zéro"}
