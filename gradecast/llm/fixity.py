@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.llm.batches import map_rows
-from gradecast.llm.corpus import shuffle_partitions, stored
+from gradecast.llm.corpus import Store, shuffle_partitions, stored, working_tables
 from gradecast.llm.task_files import qualified
-from gradecast.llm.warc import decode, list_warc_files, read_ranges
+from gradecast.llm.warc import decode, identity, list_warc_files, read_ranges
 
 FAN_OUT = 16
 
@@ -29,21 +29,23 @@ _STRETCH_BYTES = 1 << 20
 def audit_replicas(catalogue: DataFrame, replicas: Sequence[str], fan_out: int = FAN_OUT) -> DataFrame:
     """The catalogue's columns, ``replica`` and ``condition``: each replica's state of every range where they differ.
 
-    ``replica`` is a place in the list of folders. The condition is 'sound' (a well-formed record, to repair the others
-    from), 'corrupt', 'truncated' or 'missing'. Bytes behind a file's last record, and files that the catalogue lacks,
-    are one range without a record id, which is 'surplus' where it exists. Equal replicas, and empty ones, give no rows.
+    ``replica`` is a place in the list of folders. The condition is 'sound' (the catalogued record, true to its digest,
+    to repair the others from), 'foreign' (an intact record, but another one), 'corrupt', 'truncated' or 'missing'.
+    Bytes behind a file's last record, and files that the catalogue lacks, are one range without a record id, which is
+    'surplus' where it exists. Equal replicas, and empty ones, give no rows.
     """
     if len(replicas) < 2 or fan_out < 2:
         raise ValueError("an audit needs two replicas or more, and a fan-out of two or more")
     folders = [qualified(catalogue.sparkSession, folder) for folder in replicas]
-    ranges = stored(_with_tails(catalogue, folders), "warc-ranges")
-    differing = mismatching_leaves(merkle_levels(ranges, folders, fan_out), fan_out)
+    with working_tables(catalogue.sparkSession, "merkle-trees") as store:
+        ranges = store(_with_tails(catalogue, folders))
+        differing = mismatching_leaves(merkle_levels(ranges, folders, store, fan_out), fan_out)
+        suspects = stored(ranges.join(differing, _NODE, "left_semi"), "warc-suspects")
 
     def diagnose(rows: Iterator[dict]) -> Iterator[tuple]:
         for row, member in read_ranges(rows):
             yield row["file_name"], row["position"], row["replica"], _condition(row, member)
 
-    suspects = stored(ranges.join(differing, _NODE, "left_semi"), "warc-suspects")
     schema = "file_name string, position bigint, replica int, condition string"
     return suspects.join(map_rows(_reads(suspects, folders), diagnose, schema), _NODE).drop("is_tail")
 
@@ -60,7 +62,7 @@ def record_verdicts(catalogue: DataFrame, findings: DataFrame) -> DataFrame:
     return verdicts.withColumn("agree", F.col("faults").isNull()).fillna({"faults": ""})
 
 
-def merkle_levels(ranges: DataFrame, folders: Sequence[str], fan_out: int = FAN_OUT) -> list[DataFrame]:
+def merkle_levels(ranges: DataFrame, folders: Sequence[str], store: Store, fan_out: int = FAN_OUT) -> list[DataFrame]:
     """From the leaves up to the files' roots, the nodes (replica, file_name, position, offset, end, digest)."""
 
     def hash_records(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -71,10 +73,10 @@ def merkle_levels(ranges: DataFrame, folders: Sequence[str], fan_out: int = FAN_
 
     schema = "replica int, file_name string, position bigint, offset bigint, end bigint, digest binary"
     leaves = map_rows(_reads(ranges.select(*_NODE, "offset", "length"), folders), hash_records, schema)
-    levels = [stored(leaves, "merkle-leaves")]
+    levels = [store(leaves)]
     last_position = ranges.agg(F.zeroifnull(F.max("position"))).first()[0]
     while last_position:
-        levels.append(stored(_parents(levels[-1], fan_out), "merkle-nodes"))
+        levels.append(store(_parents(levels[-1], fan_out)))
         last_position //= fan_out
     return levels
 
@@ -135,4 +137,6 @@ def _condition(row: dict, member: bytes | None) -> str:
         return "missing"
     if len(member) < row["length"]:
         return "truncated"
-    return "sound" if decode(member) else "corrupt"
+    if (record := decode(member)) is None:
+        return "corrupt"
+    return "sound" if identity(record.headers) == (row["record_id"], row["url"]) else "foreign"

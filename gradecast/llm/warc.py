@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 import zlib
+from base64 import b32encode
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
@@ -28,6 +29,7 @@ CATALOGUE_SCHEMA = "file_name string, position bigint, offset bigint, length big
 _GZIP = zlib.MAX_WBITS | 16
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _READ_BYTES = 1 << 14
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 
 
@@ -38,6 +40,11 @@ class Record(NamedTuple):
     block: bytes
 
 
+def identity(headers: dict[str, str]) -> tuple[str | None, str | None]:
+    """The (record_id, url) under which a catalogue lists a record."""
+    return headers.get("warc-record-id"), headers.get("warc-target-uri")
+
+
 def write_warc(pages: DataFrame, folder: str, captured_at: datetime | None = None) -> DataFrame:
     """Write (url, html) as resource records into a new ``folder``, one file per partition, and return the catalogue.
 
@@ -72,7 +79,7 @@ def index_warc(spark: SparkSession, folder: str) -> DataFrame:
         for name in (row["file_name"] for row in files):
             with open_for_ranges(f"{folder}/{name}") as file:
                 for position, (offset, end, headers) in enumerate(_ranges(file)):
-                    yield name, position, offset, end - offset, *map(headers.get, ("warc-record-id", "warc-target-uri"))
+                    yield name, position, offset, end - offset, *identity(headers)
 
     return map_rows(list_warc_files(spark, folder), scan, CATALOGUE_SCHEMA)
 
@@ -108,7 +115,7 @@ def read_ranges(rows: Iterator[dict]) -> Iterator[tuple[dict, bytes | None]]:
 
 
 def decode(member: bytes) -> Record | None:
-    """The record in exactly one gzip member, or None if its checksum, framing or declared length is wrong."""
+    """The record in exactly one gzip member, or None if its checksum, framing, length or block digest is wrong."""
     inflater = zlib.decompressobj(_GZIP)
     try:
         content = inflater.decompress(member)
@@ -121,8 +128,18 @@ def _parse(content: bytes) -> Record | None:
     head, _, rest = content.partition(b"\r\n\r\n")
     version, *lines = head.decode(errors="replace").split("\r\n")
     headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    is_framed = rest.endswith(b"\r\n\r\n") and headers.get("content-length") == str(len(rest) - 4)
-    return Record(headers, rest[:-4]) if version.startswith("WARC/") and is_framed else None
+    record = Record(headers, rest[:-4])
+    is_framed = rest.endswith(b"\r\n\r\n") and headers.get("content-length") == str(len(record.block))
+    return record if version.startswith("WARC/") and is_framed and not _belies_digest(record) else None
+
+
+def _belies_digest(record: Record) -> bool:
+    """Whether the record declares a digest of a known kind that is not its block's, in hex or in base 32."""
+    algorithm, _, declared = record.headers.get("warc-block-digest", "").lower().partition(":")
+    if algorithm not in _DIGEST_ALGORITHMS:
+        return False
+    digest = hashlib.new(algorithm, record.block).digest()
+    return declared.rstrip("=") not in (digest.hex(), b32encode(digest).decode().lower().rstrip("="))
 
 
 def _encode(record_id: str, date: str, url: str | None, block: bytes) -> bytes:

@@ -1,12 +1,15 @@
 """WARC files and the audit of their replicas. The pages, and the damage done to them, are made up for the tests."""
 
 import gzip
+import hashlib
 import shutil
+from base64 import b32encode
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from gradecast.llm.corpus import stored
 from gradecast.llm.fixity import audit_replicas, merkle_levels, mismatching_leaves, record_verdicts
 from gradecast.llm.warc import index_warc, read_warc, write_warc
 from gradecast.sources.frames import small_frame
@@ -84,6 +87,24 @@ def test_every_kind_of_damage_is_located(catalogue, files, original, tmp_path):
     assert len(verdicts) == len(PAGES) + 2
 
 
+def uncompressed_member(number: int, block: bytes, digest: str) -> bytes:
+    head = f"WARC/1.0\r\nWARC-Record-ID: <{number}>\r\nWARC-Block-Digest: {digest}\r\nContent-Length: {len(block)}"
+    return gzip.compress(b"\r\n\r\n".join([head.encode(), block, b""]), compresslevel=0, mtime=0)
+
+
+def test_a_rewritten_or_exchanged_record_is_not_offered_for_repairs(spark, tmp_path):
+    sha1 = hashlib.sha1(b"pay 10")
+    digests = [f"sha1:{b32encode(sha1.digest()).decode()}", f"SHA1:{sha1.hexdigest()}", "unheard-of:1"]
+    members = [uncompressed_member(n, b"pay 10", digests[n % 3]) for n in range(5)]
+    forged = [uncompressed_member(0, b"pay 99", digests[0]), members[4], *members[2:]]
+    for name, content in (("true", members), ("forged", forged)):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "crawl.warc.gz").write_bytes(b"".join(content))
+    catalogue = index_warc(spark, f"{tmp_path}/true")
+    verdicts = record_verdicts(catalogue, audit_replicas(catalogue, [f"{tmp_path}/forged", f"{tmp_path}/true"]))
+    assert [row.faults for row in verdicts.orderBy("position").collect()] == ["0:corrupt", "0:foreign", "", "", ""]
+
+
 def test_equal_and_empty_replicas_give_no_findings(spark, catalogue, original, mirror, tmp_path):
     assert audit_replicas(catalogue, [str(original), str(mirror)]).isEmpty()
     nothing = write_warc(small_frame(spark, [], "url string, html string"), f"{tmp_path}/empty")
@@ -92,7 +113,7 @@ def test_equal_and_empty_replicas_give_no_findings(spark, catalogue, original, m
 
 def test_damage_changes_one_node_per_level_and_the_descent_starts_at_the_roots(catalogue, files, original, mirror):
     flip_a_bit(mirror, files[1][21], 30)
-    levels = merkle_levels(catalogue, [str(original), str(mirror)], fan_out=4)
+    levels = merkle_levels(catalogue, [str(original), str(mirror)], lambda rows: stored(rows, "nodes"), fan_out=4)
     assert [level.drop("replica").distinct().count() - level.count() // 2 for level in levels] == [1, 1, 1, 1]
     assert mismatching_leaves(levels, fan_out=4).collect() == [files[1][21][:2]]
     assert mismatching_leaves([*levels[:-1], levels[-1].where("replica = 0")], fan_out=4).isEmpty()
