@@ -1,4 +1,4 @@
-"""Find the documents that contain a benchmark's test items, however short the item and however long the document.
+"""Find the documents that contain a benchmark's test items, even a single sentence inside a book.
 
 Jaccard similarity says nothing about a short text inside a long one, so the search is by containment: the share of an
 item's word shingles that a document holds. An item is sketched by its smallest shingle hashes (a bottom-k MinHash),
@@ -40,8 +40,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8
     """(doc_id, text_hash, item_id, n_shared, n_shingles, containment) for each item that a document contains.
 
     ``items`` has an item_id and a text. Words are lower-cased runs of letters and digits, and a shingle is ``width``
-    of them; a shorter text has its whole sequence as its one shingle. Texts without words match nothing. Null ids are
-    reported as they are, and repeated rows on either side are reported once.
+    of them. A shorter text has its whole sequence as its one shingle, so an item such as 'Yes' condemns only documents
+    that say nothing else. Texts without words match nothing. Null ids are reported as they are, and repeated rows on
+    either side are reported once.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

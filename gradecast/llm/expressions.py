@@ -107,7 +107,7 @@ def tag(span: Column) -> Column:
 def replace_spans(
     text: Column, spans: Column, replacement: Callable[[Column, Column], Column] = lambda span, _: tag(span)
 ) -> Column:
-    """The text with ``replacement(span, its text)`` for each span. Spans that overlap go together, under the first's."""
+    """The text with ``replacement(span, its text)`` for each span. Overlapping spans go together, as the first."""
 
     def rewritten(wide: Column, layout: Column) -> Column:
         def part(span: Column, i: Column) -> Column:
