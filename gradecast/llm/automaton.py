@@ -7,6 +7,7 @@ There are no anchors, look-arounds or back-references. A match is the leftmost a
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
@@ -34,7 +35,8 @@ class Automaton(NamedTuple):
         """The state after each byte.
 
         The bytes are cut into lanes that advance side by side, each from state 0. Where a lane should have started in
-        another state, it is corrected until it falls in with what it had, which as a rule takes a byte or two.
+        another state, it is corrected until it falls in with what it had, which as a rule takes a byte or two. The
+        few corrections that outlast a lane are finished one by one.
         """
         table = self.transitions.ravel()
         padded = np.append(data, np.full(-len(data) % _LANE_BYTES, SEPARATOR, np.uint8))
@@ -45,69 +47,55 @@ class Automaton(NamedTuple):
             by_step[step] = current = table.take(current.astype(np.intp) << 8 | column)
         states = by_step.T.ravel()
         doubtful = np.arange(_LANE_BYTES, len(padded), _LANE_BYTES)
-        while len(doubtful):
+        for _ in range(_LANE_BYTES):
             right = self.transitions[states[doubtful - 1], padded[doubtful]]
             wrong = doubtful[right != states[doubtful]]
             states[doubtful] = right
             doubtful = wrong[wrong + 1 < len(padded)] + 1
+        moves, known, read = memoryview(table), memoryview(states), memoryview(padded)
+        for place in doubtful.tolist():
+            while place < len(read) and (state := moves[known[place - 1] << 8 | read[place]]) != known[place]:
+                known[place] = state
+                place += 1
         return states[: len(data)]
 
 
 class Scanner:
     """Finds the matches of all patterns with one pass of the combined automaton over every byte.
 
-    That automaton signals as soon as a pattern is sure to match. If it also followed each pattern's open-ended tail,
-    its size would double with every pattern. Only at a signal do the pattern's own two small automata walk back to
-    the start of the match and on to its end.
+    That automaton reads from the end to the beginning, so it signals exactly where a match starts. It leaves out each
+    pattern's open-ended tail, which has no bearing on that. Only from a signal does the pattern's own small automaton
+    walk on to the end of the match.
     """
 
     def __init__(self, patterns: Sequence[str]) -> None:
         if not 0 < len(patterns) <= MAX_PATTERNS:
             raise ValueError(f"one automaton takes from 1 to {MAX_PATTERNS} patterns")
         trees = [_parse(pattern) for pattern in patterns]
-        self.combined = _compile([_without_tail(tree) for tree in trees], anywhere=True)
+        self.combined = _compile([_without_tail(tree) for tree in trees], anywhere=True, backwards=True)
         if self.combined.accepts[0]:
             raise ValueError("a pattern matches the empty text")
-        self._delimiters = [(_compile([_without_tail(tree)], backwards=True), _compile([tree])) for tree in trees]
+        self._delimiters = [_compile([tree]) for tree in trees]
 
     def matches(self, data: np.ndarray) -> list[tuple[int, int, int]]:
         """(start, end, pattern number) in bytes; the matches of one pattern do not overlap."""
-        states = self.combined.run(data)
+        states = self.combined.run(data[::-1])[::-1]
         signals = np.flatnonzero((self.combined.accepts != 0)[states])
         accepted = self.combined.accepts[states[signals]]
         found = []
-        for number, (backwards, forwards) in enumerate(self._delimiters):
-            starts = _starts(backwards, memoryview(data), signals[accepted >> number & 1 == 1].tolist())
-            found += [(start, end, number) for start, end in _longest_matches(forwards, memoryview(data), starts)]
+        for number, delimiter in enumerate(self._delimiters):
+            starts = memoryview(signals[accepted >> number & 1 == 1])
+            found += [(start, end, number) for start, end in _longest_matches(delimiter, memoryview(data), starts)]
         return found
 
 
-def _starts(backwards: Automaton, data: memoryview, signals: list[int]) -> list[int]:
-    """Where matches begin, in order. A walk stops on joining the one before it, whose findings it would repeat."""
-    transitions, accepts = backwards.transitions.tolist(), backwards.accepts.tolist()
-    dead = transitions[0][SEPARATOR]
-    last_state_at: dict[int, int] = {}
-    starts = set()
-    for signal in signals:
-        state = 0
-        for place in range(signal, -1, -1):
-            state = transitions[state][data[place]]
-            if state in (dead, last_state_at.get(place)):
-                break
-            last_state_at[place] = state
-            if accepts[state]:
-                starts.add(place)
-    return sorted(starts)
-
-
-def _longest_matches(forwards: Automaton, data: memoryview, starts: list[int]) -> Iterator[tuple[int, int]]:
-    transitions, accepts = forwards.transitions.tolist(), forwards.accepts.tolist()
+def _longest_matches(delimiter: Automaton, data: memoryview, starts: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """The longest match from the first of the ascending starts, then from the first one behind it, and so on."""
+    transitions, accepts = delimiter.transitions.tolist(), delimiter.accepts.tolist()
     dead = transitions[0][SEPARATOR]
     end = 0
-    for start in starts:
-        if start < end:
-            continue
-        state = 0
+    while (following := bisect_left(starts, end)) < len(starts):
+        start, state = starts[following], 0
         for place in range(start, len(data)):
             if (state := transitions[state][data[place]]) == dead:
                 break
