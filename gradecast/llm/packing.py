@@ -20,6 +20,8 @@ from gradecast.sources.storage import checkpoint
 # Pieces are numbered in about this many stripes at most, however their lengths are distributed.
 _STRIPES = 1 << 16
 _LEAST_STRIPE_ROWS = 64
+# Chance never fills a stripe to this many times its intended size; only repeated or null ids do.
+_CROWDING = 4
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
@@ -109,20 +111,28 @@ def _seats(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """(piece, length, rank): each row as a struct, numbered from 0 within its length.
+    """(piece, length, rank): each row as a struct, numbered from 0 within its length."""
+    dealt, group = _dealt(pieces, histogram), ["length", "stripe", "share"]
+    earlier = Window.partitionBy("length").orderBy("stripe", "share").rowsBetween(Window.unboundedPreceding, -1)
+    bases = dealt.groupBy(*group).count().select(*group, F.zeroifnull(F.sum("count").over(earlier)).alias("base"))
+    within = Window.partitionBy(*group).orderBy("piece.doc_id", "piece.piece")
+    numbered = dealt.withColumn("number", F.row_number().over(within)).join(F.broadcast(bases), group)
+    return numbered.select("piece", "length", (F.col("base") + F.col("number") - 1).alias("rank"))
+
 
-    A length is dealt over stripes in proportion to its count, so that the full pieces do not meet in one task.
+def _dealt(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """(piece, length, stripe, share): groups that are small enough to be numbered by one task each.
+
+    A length is dealt over stripes in proportion to its count, so that the full pieces do not meet in one task. A stripe
+    that one id crowds is cut into shares by the partitions that its rows come from.
     """
     stripe_rows = max(_LEAST_STRIPE_ROWS, math.ceil(sum(histogram.values()) / _STRIPES))
     widths = [(length, math.ceil(count / stripe_rows)) for length, count in histogram.items()]
     striped = (
-        pieces.select(F.struct("*").alias("piece"), "length")
+        pieces.select(F.struct("*").alias("piece"), "length", F.spark_partition_id().alias("origin"))
         .join(F.broadcast(small_frame(pieces.sparkSession, widths, "length bigint, n_stripes bigint")), "length")
-        .select("piece", "length", F.pmod(F.xxhash64("piece.doc_id", "piece.piece"), "n_stripes").alias("stripe"))
+        .withColumn("stripe", F.pmod(F.xxhash64("piece.doc_id", "piece.piece"), "n_stripes"))
     )
-    earlier = Window.partitionBy("length").orderBy("stripe").rowsBetween(Window.unboundedPreceding, -1)
-    counts = striped.groupBy("length", "stripe").count()
-    bases = counts.select("length", "stripe", F.zeroifnull(F.sum("count").over(earlier)).alias("base"))
-    within = Window.partitionBy("length", "stripe").orderBy("piece.doc_id", "piece.piece")
-    numbered = striped.withColumn("number", F.row_number().over(within)).join(F.broadcast(bases), ["length", "stripe"])
-    return numbered.select("piece", "length", (F.col("base") + F.col("number") - 1).alias("rank"))
+    n_shares = F.ceil(F.count("*") / (_CROWDING * stripe_rows)).alias("n_shares")
+    sized = striped.join(F.broadcast(striped.groupBy("length", "stripe").agg(n_shares)), ["length", "stripe"])
+    return sized.select("piece", "length", "stripe", (F.col("origin") % F.col("n_shares")).alias("share"))

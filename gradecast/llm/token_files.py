@@ -50,8 +50,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             shard = f"shard-{TaskContext.get().partitionId():08d}"
             yield pa.RecordBatch.from_pylist([_write_shard(chain([first], slices), folder, shard, encoder.get())])
 
-    order = [F.col("doc_id"), F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    # Repeats of one row may stand in any order, so the partition they come from can part them into several shards.
+    order = [F.col("doc_id"), F.xxhash64("text"), F.col("origin")]
+    origin = F.spark_partition_id().alias("origin")
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), origin)
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _SHARD_SCHEMA)
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards.withColumn("base", F.zeroifnull(F.sum("n_tokens").over(earlier))).write.parquet(f"{folder}/manifest")

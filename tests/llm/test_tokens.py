@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from gradecast.llm.batches import WordCache
-from gradecast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from gradecast.llm.packing import _dealt, assemble_sequences, cut_pieces, pack_pieces
 from gradecast.llm.packing_plan import plan_patterns
 from gradecast.llm.reports import END_ID, PACKING_TOKENIZER, TOKEN_FILE_TOKENIZER
 from gradecast.llm.token_files import read_token_files, write_token_files
@@ -81,6 +81,16 @@ def test_token_files_hold_all_documents_in_id_order(spark, rows, tmp_path):
         write_token_files(docs, str(folder), tokenizer_file(TOKEN_FILE_TOKENIZER), END_ID)
 
 
+def test_a_flood_of_one_row_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = session.range(0, 2400, 1, 12).selectExpr("if(id % 2 = 0, 1000, id) AS doc_id", "'Same again' AS text")
+    manifest = write_token_files(docs, f"{tmp_path}/out", tokenizer_file(TOKEN_FILE_TOKENIZER), END_ID)
+    assert max(shard.n_documents for shard in manifest.collect()) < 600
+    found = read_token_files(spark, f"{tmp_path}/out").orderBy("start").collect()
+    assert [row.doc_id for row in found] == sorted(row.doc_id for row in docs.collect())
+
+
 def test_large_ids_are_stored_in_32_bits(spark, tmp_path):
     wide = Tokenizer(models.WordLevel({"far": 70_000, "?": 0}, unk_token="?"))
     wide.pre_tokenizer = pre_tokenizers.Whitespace()
@@ -114,6 +124,15 @@ def test_packing_seats_every_token_once_and_wastes_little(spark, rows, capacity)
     assert {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()} == sequences
 
 
+@pytest.mark.parametrize("hot_id", ["7", "NULL"])
+def test_a_flood_of_one_id_is_numbered_in_small_groups(spark, hot_id):
+    pieces = spark.range(0, 6000, 1, 12).selectExpr(f"if(id % 2 = 0, {hot_id}, id) doc_id", "0 piece", "3L length")
+    groups = _dealt(pieces, {3: 6000}).groupBy("stripe", "share").count()
+    assert max(group["count"] for group in groups.collect()) < 300
+    seats = pack_pieces(pieces, 9).select("sequence_id", "offset").collect()
+    assert sorted(seats) == [(sequence, offset) for sequence in range(2000) for offset in (0, 3, 6)]
+
+
 def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
     rooms = []
     for length in sorted(lengths, reverse=True):
