@@ -3,6 +3,7 @@
 Operators take a DataFrame of documents with a ``doc_id`` (bigint) and a ``text``. Unless one says otherwise:
 
 - a null text counts as an empty one, and a text of any length is processed whole;
+- bytes that are no UTF-8 stop no job; where a text is decoded, they read as U+FFFD;
 - an empty table gives an empty result with the usual columns;
 - where the documents are returned, their other columns pass through, and one named like a result is replaced.
 """

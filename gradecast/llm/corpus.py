@@ -33,6 +33,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """``whole_text`` for tasks that decode it. Spark lets a string hold bytes that are no UTF-8; they become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def document_key() -> list[Column]:
     """The columns of ``DOCUMENT_KEY``, from a row of documents."""
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]

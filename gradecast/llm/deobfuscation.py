@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.llm.batches import PerWorker, WordCache, by_slices, flat_bytes, sliced_batches
-from gradecast.llm.corpus import whole_text
+from gradecast.llm.corpus import decodable_text, whole_text
 
 # The letters that digits and symbols commonly stand for.
 LEET = {
@@ -91,7 +91,7 @@ def restore_texts(docs: DataFrame, character_model: np.ndarray) -> DataFrame:
     def restore(texts: pa.Array) -> pa.Array:
         return by_slices(decoder.get().restore, texts)
 
-    return docs.withColumn("restored_text", restore(whole_text()))
+    return docs.withColumn("restored_text", restore(decodable_text()))
 
 
 class Decoder:

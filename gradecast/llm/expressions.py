@@ -115,7 +115,7 @@ def replace_spans(
             replaced = replacement(span, _between(wide, start, span["end"]))
             return F.when(start >= place, F.concat_ws("", _between(wide, place, start), replaced))
 
-        rest = _between(wide, _reach_before(layout, F.size(layout["spans"])), F.length(text))
+        rest = _between(wide, _reach_before(layout, F.size(layout["spans"])), F.shiftright(F.length(wide), 2))
         return F.concat(F.array_join(F.transform(layout["spans"], part), ""), rest)
 
     def result(layout: Column) -> Column:

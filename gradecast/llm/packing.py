@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradecast.llm.batches import cut_bytes, sliced_batches
-from gradecast.llm.corpus import whole_text
+from gradecast.llm.corpus import decodable_text
 from gradecast.llm.packing_plan import Pattern, plan_patterns
 from gradecast.llm.tokenizing import ENCODING_BYTES, ID_TYPE, shared_encoder
 from gradecast.sources.frames import small_frame
@@ -52,7 +52,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), decodable_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gradecast.llm.automaton import SEPARATOR, Scanner
 from gradecast.llm.batches import by_slices, flat_bytes
-from gradecast.llm.corpus import whole_text
+from gradecast.llm.corpus import decodable_text
 from gradecast.llm.expressions import SPANS_TYPE, replace_spans
 
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -68,8 +68,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -
     def scan(texts: pa.Array) -> pa.Array:
         return by_slices(spans_of, texts)
 
-    scanned = docs.withColumn("secrets", scan(whole_text()))
-    return scanned.withColumn("redacted_text", replace_spans(whole_text(), F.col("secrets")))
+    scanned = docs.withColumn("secrets", scan(decodable_text()))
+    return scanned.withColumn("redacted_text", replace_spans(decodable_text(), F.col("secrets")))
 
 
 def _spans(scanner: Scanner, rules: Sequence[SecretRule], texts: pa.Array) -> pa.Array:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradecast.llm.batches import bounded_slices, cut_bytes, sliced_batches
-from gradecast.llm.corpus import shuffle_partitions, whole_text
+from gradecast.llm.corpus import decodable_text, shuffle_partitions
 from gradecast.llm.task_files import claim_folder, open_for_ranges, published, qualified, read_integers
 from gradecast.llm.tokenizing import ENCODING_BYTES, ID_TYPE, DocumentEncoder, shared_encoder
 
@@ -53,7 +53,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     # Repeats of one row may stand in any order, so the partition they come from can part them into several shards.
     order = [F.col("doc_id"), F.xxhash64("text"), F.col("origin")]
     origin = F.spark_partition_id().alias("origin")
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), origin)
+    texts = docs.select(F.col("doc_id").cast("bigint"), decodable_text().alias("text"), origin)
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _SHARD_SCHEMA)
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards.withColumn("base", F.zeroifnull(F.sum("n_tokens").over(earlier))).write.parquet(f"{folder}/manifest")

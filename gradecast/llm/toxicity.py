@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradecast.llm.batches import PerWorker, by_slices, sliced_batches
-from gradecast.llm.corpus import unused_name, whole_text
+from gradecast.llm.corpus import decodable_text, unused_name
 from gradecast.llm.deobfuscation import Decoder, fit_character_model, restore_texts
 from gradecast.sources.storage import scratch_folder, write_and_read
 
@@ -84,7 +84,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score")
     def score(texts: pa.Array) -> pa.Array:
         return by_slices(lambda some: pa.array(classifier.probabilities(decoder.get().restore(some))), texts)
 
-    return docs.withColumn(output, score(whole_text()))
+    return docs.withColumn(output, score(decodable_text()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
