@@ -32,7 +32,8 @@ def audit_replicas(catalogue: DataFrame, replicas: Sequence[str], fan_out: int =
     ``replica`` is a place in the list of folders. The condition is 'sound' (the catalogued record, true to its digest,
     to repair the others from), 'foreign' (an intact record, but another one), 'corrupt', 'truncated' or 'missing'.
     Bytes behind a file's last record, and files that the catalogue lacks, are one range without a record id, which is
-    'surplus' where it exists. Equal replicas, and empty ones, give no rows.
+    'surplus' where it exists. A record that no replica holds in full is reported too. Equal and complete replicas, and
+    those of an empty catalogue, give no rows.
     """
     if len(replicas) < 2 or fan_out < 2:
         raise ValueError("an audit needs two replicas or more, and a fan-out of two or more")
@@ -67,9 +68,8 @@ def merkle_levels(ranges: DataFrame, folders: Sequence[str], store: Store, fan_o
 
     def hash_records(rows: Iterator[dict]) -> Iterator[tuple]:
         for row, member in read_ranges(rows):
-            digest = b"" if member is None else hashlib.sha256(b"\x00" + member).digest()
             end = row["offset"] + row["length"]
-            yield row["replica"], row["file_name"], row["position"], row["offset"], end, digest
+            yield row["replica"], row["file_name"], row["position"], row["offset"], end, _leaf_digest(row, member)
 
     schema = "replica int, file_name string, position bigint, offset bigint, end bigint, digest binary"
     leaves = map_rows(_reads(ranges.select(*_NODE, "offset", "length"), folders), hash_records, schema)
@@ -95,6 +95,12 @@ def mismatching_leaves(levels: Sequence[DataFrame], fan_out: int = FAN_OUT) -> D
     return frontier
 
 
+def _leaf_digest(row: dict, member: bytes | None) -> bytes:
+    """A range that is not all there hashes as its replica's number, so that two equal losses never pass for a match."""
+    is_whole = member is not None and len(member) == row["length"]
+    return hashlib.sha256(b"\x00" + member if is_whole else b"\x02%d" % row["replica"]).digest()
+
+
 def _parent(fan_out: int) -> Column:
     return F.call_function("div", F.col("position"), F.lit(fan_out))
 

@@ -87,6 +87,16 @@ def test_every_kind_of_damage_is_located(catalogue, files, original, tmp_path):
     assert len(verdicts) == len(PAGES) + 2
 
 
+def test_records_that_every_replica_has_lost_are_reported(catalogue, files, original, tmp_path):
+    cut, replicas = files[1][-1], [tmp_path / "one", tmp_path / "other"]
+    for replica in replicas:
+        shutil.copytree(original, replica, ignore=shutil.ignore_patterns(files[0][0].file_name))
+        (replica / cut.file_name).write_bytes((original / cut.file_name).read_bytes()[:-1])
+    verdicts = record_verdicts(catalogue, audit_replicas(catalogue, list(map(str, replicas)))).where("NOT agree")
+    expected = {entry[:2]: "0:missing,1:missing" for entry in files[0]} | {cut[:2]: "0:truncated,1:truncated"}
+    assert {row[:2]: row.faults for row in verdicts.collect()} == expected
+
+
 def uncompressed_member(number: int, block: bytes, digest: str) -> bytes:
     head = f"WARC/1.0\r\nWARC-Record-ID: <{number}>\r\nWARC-Block-Digest: {digest}\r\nContent-Length: {len(block)}"
     return gzip.compress(b"\r\n\r\n".join([head.encode(), block, b""]), compresslevel=0, mtime=0)
