@@ -6,7 +6,8 @@ and a document holds each of them with a probability equal to that share.
 
 Items are partitioned by size, in powers of two. A partition's upper bound sets its sketch length and its lower bound
 the least size of a document worth probing it. The sketch is longer than the number of shingles that a match may lack,
-so no match is missed. Candidates are then verified on the shingles themselves.
+so no match is missed. Candidates are then verified on the shingles themselves. The bulk of a corpus is clean, and is
+sifted out in the scan (see ``sieve``) instead of being shuffled to meet the candidates.
 
 Only DataFrame functions are used; no Python runs on the executors.
 """
@@ -27,6 +28,7 @@ from gradecast.llm.corpus import (
     without_documents,
     working_tables,
 )
+from gradecast.llm.sieve import sift
 
 # Sketch values beyond those that a match may lack; a candidate has to hit all of this margin.
 SKETCH_MARGIN = 3
@@ -52,8 +54,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8
     with working_tables(docs.sparkSession, "containment-search") as store:
         item_shingles = store(_shingled(keyed_items, ["item"], width).distinct())
         candidates = store(_candidates(keyed_docs, store(_sketches(item_shingles, share, store)), width))
-        suspects = keyed_docs.join(candidates, "text_hash", "left_semi").select(*DOCUMENT_KEY, _words().alias("words"))
-        suspects = store(suspects)
+        likely, _ = sift(keyed_docs, candidates)
+        suspects = likely.join(candidates, "text_hash", "left_semi")
+        suspects = store(suspects.select(*DOCUMENT_KEY, _words().alias("words")))
         held = _shingled(suspects.dropDuplicates(["text_hash"]), ["text_hash"], width)
         verified = store(_verified(candidates.join(item_shingles, "item"), held, share))
         named = store(verified.join(store(keyed_items.select("item", "item_id").distinct()), "item"))
@@ -64,7 +67,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """The documents in which ``find_contamination`` finds no item."""
-    return without_documents(docs, find_contamination(docs, items, threshold, width))
+    found = find_contamination(docs, items, threshold, width)
+    likely, clean = sift(docs, found)
+    return clean.union(without_documents(likely, found))
 
 
 def _words() -> Column:

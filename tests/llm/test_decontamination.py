@@ -9,6 +9,7 @@ import pytest
 import regex
 
 from gradecast.llm import decontamination
+from gradecast.llm.corpus import read_corpus_table
 from gradecast.llm.decontamination import drop_contaminated, find_contamination
 from gradecast.llm.reports import contamination_report
 from gradecast.llm.reports_sql import CONTAMINATION
@@ -68,6 +69,11 @@ def test_only_the_contaminated_rows_are_dropped(spark, docs, items):
     assert drop_contaminated(frame(spark, docs), frame(spark, [], "item_id")).count() == len(docs)
 
 
+def test_clean_documents_go_straight_from_the_scan_to_the_result(spark, sample_tables, capsys):
+    drop_contaminated(*(read_corpus_table(spark, sample_tables.dir, t) for t in ("documents", "benchmark"))).explain()
+    assert regex.search(r"Union\s+:- BroadcastHashJoin .*LeftAnti.*\s+:\s+:- FileScan", capsys.readouterr().out)
+
+
 def test_the_report_equals_its_sql(spark, sample_tables):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
