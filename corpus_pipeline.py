@@ -8,12 +8,13 @@ empty table passes through every stage.
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradecast.llm.batches import limit_batch_size
-from gradecast.llm.corpus import read_corpus_table, unused_name
+from gradecast.llm.corpus import read_corpus_table, stored, unused_name
 from gradecast.llm.decontamination import drop_contaminated
 from gradecast.llm.line_dedup import remove_common_blocks
 from gradecast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
@@ -22,17 +23,23 @@ from gradecast.llm.simhash import drop_near_duplicates
 from gradecast.llm.tokenizing import tokenizer_file
 from gradecast.llm.toxicity import drop_toxic, fit_toxicity
 from gradecast.session import get_session
-from gradecast.sources.storage import new_folder, write_and_read
+from gradecast.sources.storage import scratch_folder, write_and_read
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on the corpus's labels takes for toxic."""
+    """Drop the documents that a model fitted on the corpus's labels takes for toxic.
+
+    Only the text counts: null and empty texts get the lowest score, and repeated rows stay or go together.
+    """
     limit_batch_size(spark)
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the blocks of lines that earlier documents have. Emptied copies go on, to be dropped as near duplicates."""
+    """Cut the blocks of lines that earlier documents have. Emptied copies go on, to be dropped as near duplicates.
+
+    Rows with a null id or text pass unchanged, repeated rows are cut alike, and ``n_chars`` follows a cut text.
+    """
     n_removed = unused_name(docs, "_n_removed")
     trimmed = remove_common_blocks(docs, output=n_removed)
     n_chars = F.when(F.col(n_removed) > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -40,17 +47,23 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose three-word SimHash fingerprints link within two bits."""
+    """Keep the first document of each group whose three-word SimHash fingerprints link within two bits.
+
+    First is the smallest id, with null last. Of repeated rows one stays, and so does one of all texts without words.
+    """
     return drop_near_duplicates(docs, width=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item, with all their repeats. Null and empty texts contain none."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids and its seat in a sequence."""
+    """One row per piece, with its token ids and its seat in a sequence.
+
+    Every row is packed, whatever its id. A null or empty text is the end id alone, and further columns are left out.
+    """
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_LENGTH)
     return pack_pieces(with_checksum(pieces), SEQUENCE_LENGTH).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
@@ -67,12 +80,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is kept as Parquet in the shared folder."""
+    """Apply the stages to the documents in ``sf_dir``, each from the Parquet table that the one before has written.
+
+    The tables lie in the shared folder. One is removed as soon as the next is complete, so that no more than two
+    stages' copies of the corpus exist at a time. The last stays, for the result to be read from.
+    """
+    *filters, (last_name, last_stage) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
-    folder = new_folder(spark, "corpus-pipeline")
-    for name, stage in STAGES:
-        docs = write_and_read(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    with ExitStack() as input_table:
+        for name, stage in filters:
+            with input_table.pop_all():
+                folder = input_table.enter_context(scratch_folder(spark, name))
+                docs = write_and_read(stage(spark, docs, sf_dir), folder)
+        return stored(last_stage(spark, docs, sf_dir), last_name)
 
 
 def main() -> None:
