@@ -51,6 +51,7 @@ _STRAY_COST = 5.0
 _DOUBLING_COST = 5.0
 _STRETCH_COST = 0.1
 _BEAM = 15.0
+_CACHED_UNITS = 400_000
 
 # The model's symbols are the word break, a to z, and one for all characters beyond ASCII. So its size is fixed, and
 # every character of the corpus can be counted.
@@ -99,13 +100,17 @@ class Decoder:
 
     def __init__(self, character_model: np.ndarray) -> None:
         self._costs = memoryview(character_model)
-        self._readings = WordCache(lambda units: list(map(self.decode, units)), pa.string())
+        self._readings = WordCache(lambda units: list(map(self.decode, units)), pa.string(), _CACHED_UNITS)
 
     def restore(self, texts: pa.Array) -> pa.Array:
+        """The readings of each text's units, joined by blanks. Plain words, the great majority, bypass the cache."""
         split = pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.string())))
         words, text_offsets = pc.utf8_trim(split.flatten(), _EDGE_PUNCTUATION), split.offsets.to_numpy()
         cuts = _unit_offsets(pc.utf8_length(words).to_numpy() == 1, text_offsets)
-        readings = self._readings(pc.binary_join(pa.ListArray.from_arrays(cuts, words), " "))
+        units = pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").dictionary_encode()
+        in_doubt = pa.array(~_are_plain(units.dictionary))
+        decoded = self._readings(units.dictionary.filter(in_doubt))
+        readings = pc.replace_with_mask(units.dictionary, in_doubt, decoded).take(units.indices)
         return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets), readings), " ")
 
     def decode(self, unit: str) -> str:
@@ -155,6 +160,15 @@ def _within_beam(paths: dict[int, tuple]) -> dict[int, tuple]:
     return {context: path for context, path in paths.items() if path[0] <= limit}
 
 
+def _are_plain(units: pa.Array) -> np.ndarray:
+    """Which units are letters alone, none of them twice in a row."""
+    characters = np.frombuffer(flat_bytes(units)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+    owner = np.repeat(np.arange(len(units)), pc.utf8_length(units).to_numpy())
+    is_doubled = (characters[1:] == characters[:-1]) & (owner[1:] == owner[:-1])
+    n_doubled = np.bincount(owner[1:][is_doubled], minlength=len(units))
+    return pc.utf8_is_alpha(units).to_numpy(zero_copy_only=False) & (n_doubled == 0)
+
+
 def _unit_offsets(is_single: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Where units begin among the words, and their end."""
     between_singles = np.pad(is_single[:-1] & is_single[1:], 1)

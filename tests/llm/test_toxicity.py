@@ -4,7 +4,10 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gradecast.llm.deobfuscation import Decoder, fit_character_model, lattice, restore_texts
 from gradecast.llm.reports import toxicity_scores
@@ -62,6 +65,13 @@ def test_viterbi_finds_the_cheapest_path_of_the_lattice(model, unit):
     assert Decoder(model.character_model).decode(unit).split() == "".join(output for output, *_ in best).split()
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aolé日𐐨01-", max_size=6), min_size=1))
+def test_a_batch_reads_as_its_units_do_one_by_one(model, units):
+    decoder = Decoder(model.character_model)
+    assert decoder.restore(pa.array(units)).to_pylist() == list(map(decoder.decode, units))
+
+
 def test_the_character_model_is_a_distribution_whatever_the_partitions(spark, odd_rows):
     costs = fit_character_model(frame(spark, odd_rows))
     np.testing.assert_allclose(np.exp(-costs).reshape(-1, 28).sum(axis=1), 1, rtol=1e-5)
