@@ -2,7 +2,6 @@
 
 import hashlib
 import zlib
-from pathlib import Path
 
 import pytest
 
@@ -10,7 +9,7 @@ from corpus_pipeline import STAGES, run
 from gradecast.llm import reports
 from gradecast.llm.corpus import TABLE_SCHEMAS, read_corpus_table
 from gradecast.sources.frames import small_frame
-from gradecast.sources.storage import shared_root, write_and_read
+from gradecast.sources.storage import write_and_read
 from tests.llm.corpora import prose, with_clashing_columns
 
 ITEM, FOOTER = prose(30, 5000, per_line=99), prose(10, 5001)
@@ -60,15 +59,16 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, corpus, tmp_path):
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) and len(piece.ids) == 4 * piece.length for piece in pieces)
 
 
-def test_a_stage_finds_only_its_own_input_in_the_shared_folder(spark, corpus, monkeypatch):
+def test_a_stage_finds_only_its_own_input_in_the_shared_folder(spark, corpus, monkeypatch, tmp_path):
     def tables() -> list[str]:
-        return [path.name.split("-")[0] for path in Path(shared_root(spark).removeprefix("file:")).glob("*/copy_*")]
+        return [path.name.split("-")[0] for path in tmp_path.glob("*/*")]
 
     def copy(spark, docs, sf_dir):
         seen.append(tables())
         return docs
 
     seen = []
+    monkeypatch.setattr("gradecast.sources.storage.shared_root", lambda spark: str(tmp_path))
     monkeypatch.setattr("corpus_pipeline.STAGES", [(f"copy_{number}", copy) for number in range(4)])
     assert run(spark, corpus).count() == read_corpus_table(spark, corpus, "documents").count()
     assert [*seen, tables()] == [[], ["copy_0"], ["copy_1"], ["copy_2"], ["copy_3"]]
