@@ -92,7 +92,13 @@ def bounded_slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[sli
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    return bounded_slices(flat_bytes(texts)[1], size)
+    """The ``bounded_slices`` of texts. After each, the memory that was used to work it off goes back to the system.
+
+    Arrow's allocator would keep it, and a worker would carry over 100 MB of it into every later stage.
+    """
+    for part in bounded_slices(flat_bytes(texts)[1], size):
+        yield part
+        pa.default_memory_pool().release_unused()
 
 
 def by_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
