@@ -5,6 +5,9 @@ that a document is about entity c is worth IC(c) = -log p(c). Seeing a term t in
 PMI(c, t) = log p(c | t) / p(c) of that, with the probabilities counted over all documents. A term that discloses too
 large a share is generalised, or removed if even its generalisation does (Sánchez and Batet, "C-sanitized", 2016).
 
+Every entity is scored against every term of its texts, even if only one text holds it. A term in the line of an
+identifier is taken at its counts. One further off may be there by chance, so its p(c | t) is smoothed.
+
 Only DataFrame functions are used; no Python runs on the executors.
 """
 
@@ -66,8 +69,8 @@ def initial_letters(term: Column) -> Column:
 class DisclosurePolicy:
     # The share of an entity's information from which a term counts as giving it away.
     max_disclosure: float = 0.9
-    # A term must meet an entity in this many different texts. One text, however often copied, is no evidence.
-    min_texts: int = 3
+    # Imagined documents with the term but not the entity, if none of the entity's texts has it in an identifier's line.
+    smoothing: float = 1.0
     # From a lower-case term to a broader one, which must not itself be spelt like a term.
     generalise: Callable[[Column], Column] = initial_letters
 
@@ -144,6 +147,19 @@ def _terms(text: Column, policy: DisclosurePolicy) -> Column:
     )
 
 
+def _placed_terms(text: Column, policy: DisclosurePolicy) -> Column:
+    """(term, is_beside) for each of a text's ``_terms``: whether some line holds both it and an identifier."""
+    lines = F.filter(F.split(text, "\n"), lambda line: F.size(_entities(line)) > 0)
+
+    def marked(terms: Column, is_beside: bool) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(is_beside).alias("is_beside")))
+
+    return let(
+        _terms(F.array_join(lines, "\n"), policy),
+        lambda beside: F.concat(marked(beside, True), marked(F.array_except(_terms(text, policy), beside), False)),
+    )
+
+
 def _risky_terms(texts: DataFrame, suspects: DataFrame, policy: DisclosurePolicy, store: Store) -> DataFrame:
     """(text_hash, terms): in order, the terms and generalisations that give away one of a text's entities."""
     meetings = store(_meetings(suspects, policy, store))
@@ -153,47 +169,45 @@ def _risky_terms(texts: DataFrame, suspects: DataFrame, policy: DisclosurePolicy
 
 
 def _meetings(suspects: DataFrame, policy: DisclosurePolicy, store: Store) -> DataFrame:
-    """(text_hash, copies, entity, n_entity, term): the terms that stand in one text with a recurring entity."""
-    holders = store(_holders(suspects, policy, store))
+    """(text_hash, copies, entity, n_entity, term, is_beside): the terms that stand in one text with an entity."""
+    holders = store(_holders(suspects, store))
     held_texts = (
         suspects.withColumn("text_hash", F.xxhash64("text"))
         .dropDuplicates(["text_hash"])
         .join(holders, "text_hash", "left_semi")
     )
-    terms = held_texts.select("text_hash", F.explode(_terms(F.col("text"), policy)).alias("term"))
+    terms = held_texts.select("text_hash", F.inline(_placed_terms(F.col("text"), policy)))
     return terms.join(holders, "text_hash")
 
 
-def _holders(suspects: DataFrame, policy: DisclosurePolicy, store: Store) -> DataFrame:
-    """(entity, text_hash, copies, n_entity): the texts of each entity that enough different texts hold.
+def _holders(suspects: DataFrame, store: Store) -> DataFrame:
+    """(entity, text_hash, copies, n_entity): the texts of each entity.
 
     Entities held by the very same texts have the same counts with every term, so one of them stands for all. That
-    keeps a reprinted directory from pairing each of its entries with each of its words.
+    keeps a directory from pairing each of its entries with each of its words.
     """
     entity = F.explode(_entities(F.col("text"))).alias("entity")
     found = suspects.withColumn("text_hash", F.xxhash64("text")).select("text_hash", entity)
     mentions = store(found.groupBy("entity", "text_hash").agg(F.count("*").alias("copies")))
-    recurring = (
+    representatives = (
         mentions.groupBy("entity")
-        .agg(F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts"), F.bit_xor("text_hash").alias("texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
+        .agg(F.sum("copies").alias("n_entity"), F.bit_xor("text_hash").alias("texts"))
         .groupBy("texts", "n_entity")
         .agg(F.min("entity").alias("entity"))
     )
-    return mentions.join(store(recurring.drop("texts")), "entity")
+    return mentions.join(store(representatives.drop("texts")), "entity")
 
 
 def _risky_pairs(texts: DataFrame, meetings: DataFrame, policy: DisclosurePolicy, store: Store) -> DataFrame:
     """(entity, term) where the term's PMI with the entity reaches the policy's share of the entity's information."""
-    together = (
-        meetings.groupBy("entity", "n_entity", "term")
-        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
+    together = meetings.groupBy("entity", "n_entity", "term").agg(
+        F.sum("copies").alias("n_both"), F.bool_or("is_beside").alias("is_beside")
     )
     all_terms = texts.select(F.explode(_terms(F.col("text"), policy)).alias("term"))
     frequencies = all_terms.groupBy("term").agg(F.count("*").alias("n_term"))
     information = F.log(F.lit(texts.count()) / F.col("n_entity"))
-    disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
+    n_imagined = F.when(F.col("is_beside"), 0.0).otherwise(policy.smoothing)
+    disclosed = information + F.log(F.col("n_both") / (F.col("n_term") + n_imagined))
     is_risky = (information > 0) & (disclosed >= policy.max_disclosure * information)
     counted = store(together).join(store(frequencies), "term")
     return counted.where(is_risky).select("entity", "term")

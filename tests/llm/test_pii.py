@@ -41,10 +41,15 @@ def plain_identifiers(text: str) -> list[tuple]:
     ]
 
 
+def plain_terms(text: str) -> set[str]:
+    words = [word.lower() for word in regex.findall(r"[\p{L}\p{M}\p{N}]+", text)]
+    return {form for word in words for form in (word, word[:2] + "*")}
+
+
 def plain_revealing_terms(texts: list[str], max_disclosure: float) -> dict[str, list[tuple]]:
     """Every entity is tried against every term."""
     located = {text: list(regex.finditer(r"[\p{L}\p{M}\p{N}]+", text)) for text in texts}
-    terms = {text: {form for m in located[text] for form in (m[0].lower(), m[0].lower()[:2] + "*")} for text in texts}
+    terms = {text: plain_terms(text) for text in texts}
     n_term = Counter(term for text in texts for term in terms[text])
     holders, risky = defaultdict(list), defaultdict(set)
     for text in texts:
@@ -53,9 +58,10 @@ def plain_revealing_terms(texts: list[str], max_disclosure: float) -> dict[str,
             holders[entity].append(text)
     for held in holders.values():
         information = math.log(len(texts) / len(held))
-        n_texts = Counter(term for text in set(held) for term in terms[text])
+        beside = plain_terms(" ".join(line for text in held for line in text.split("\n") if plain_identifiers(line)))
         for term, n_both in Counter(term for text in held for term in terms[text]).items():
-            if n_texts[term] >= 3 and information + math.log(n_both / n_term[term]) >= max_disclosure * information > 0:
+            disclosed = information + math.log(n_both / (n_term[term] + (term not in beside)))
+            if disclosed >= max_disclosure * information > 0:
                 for text in held:
                     risky[text].add(term)
 
@@ -97,10 +103,25 @@ def test_a_name_goes_with_its_address_and_long_runs_do_no_harm(spark, odd_rows,
     docs = odd_rows + letters + list(enumerate(LONG_RUNS, 600))
     found = dict(sanitise(frame(spark, docs)).select("doc_id", "sanitised_text").collect())
     assert found[500].startswith("<REMOVED> ka* <REMOVED> 0 <REMOVED>: <EMAIL>\n")
-    assert (found[510], found[520]) == ("Quentin is at <IP>", "Kalowska has no address.")
+    assert (found[510], found[520]) == ("<REMOVED> <REMOVED> <REMOVED> <IP>", "Kalowska has no address.")
     assert [found[600 + n] for n in range(5)] == [*LONG_RUNS[:3], "<EMAIL>", LONG_RUNS[4]]
 
 
+@pytest.mark.parametrize("endings", [[""], ["", ""], ["", "."]])
+def test_a_name_goes_with_an_address_that_only_one_or_two_texts_hold(spark, endings):
+    texts = [f"Write to Quentin at q@example.org{ending}" for ending in endings] + ["Write to us at the quay."] * 20
+    found = sanitise(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    expected = [text.replace("Quentin", "qu*").replace("q@example.org", "<EMAIL>") for text in texts]
+    assert [row.sanitised_text for row in found] == expected
+
+
+@pytest.mark.parametrize(("n_others", "distant"), [(20, "Quartz"), (2000, "qu*")])
+def test_a_term_in_another_line_needs_more_evidence(spark, n_others, distant):
+    texts = ["Quartz for sale\nAsk Quentin: q@example.org"] + ["Ask for the quay sale"] * n_others
+    found = sanitise(frame(spark, list(enumerate(texts)))).where("doc_id = 0").first()
+    assert found.sanitised_text == f"{distant} for sale\nAsk qu*: <EMAIL>"
+
+
 def test_a_reprinted_directory_is_sanitised_entry_by_entry(spark):
     n_entries = 30_000
     directory = "".join(f"Zé{n} u{n}@example.org\n" for n in range(n_entries))

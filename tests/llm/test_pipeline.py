@@ -79,15 +79,20 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("report", "counts", "spans"),
+    ("report", "counts", "spans", "added"),
     [
-        (reports.personal_data_report, (2, 1, 0, 0), "email:9:16,email:20:27,ip:33:41"),
-        (reports.secret_report, (1, 0, 1), "assign:47:77,hex:53:77"),
+        (
+            reports.personal_data_report,
+            (2, 1, 0, 0),
+            "email:9:16,email:20:27,ip:33:41",
+            ",removed:0:5,removed:6:8,removed:17:19,removed:28:32,removed:42:46,removed:47:52,removed:53:77",
+        ),
+        (reports.secret_report, (1, 0, 1), "assign:47:77,hex:53:77", ""),
     ],
 )
-def test_span_reports_count_list_and_digest(spark, corpus, report, counts, spans):
+def test_span_reports_count_list_and_digest(spark, corpus, report, counts, spans, added):
     found = {row.doc_id: row[1:] for row in report(spark, corpus).collect()}
-    assert found[306] == (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert found[306] == (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans + added)
     assert found[30] == (*[0] * len(counts), hashlib.sha256().hexdigest(), "")
 
 
