@@ -3,7 +3,7 @@
 A rare line ties each document that holds it to the earliest one that does, so the number of pairs grows with the
 number of lines and never with the square of a group. Each pair is aligned by patience diff on line hashes; texts are
 not moved for that. A frequent line would tie its first holder to a large part of the corpus, and needs no alignment
-to be known as a repeat, so runs of such lines are common blocks as they stand.
+to be known as a repeat, so runs of such lines are common blocks as they stand, however short.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ def remove_common_blocks(
     """The documents with the common blocks cut from ``text``, and in ``output`` the number of lines that went.
 
     Lines are compared without the blanks around them. A line is rare if the corpus holds it at most
-    ``max_rare_count`` times. A block of fewer than ``min_block_chars`` characters is taken for chance and stays.
+    ``max_rare_count`` times. A block of fewer than ``min_block_chars`` characters is taken for chance, and its
+    rare lines stay. A frequent line goes whatever its length, but a blank one only as part of a block with text.
 
     Earlier means a smaller doc_id, and all decisions are made on the texts as they came in. Rows of one id are never
     compared with each other, so repeated rows get the same result. Rows without an id take no part. Every row is
@@ -110,7 +111,7 @@ def _removals(skeletons: DataFrame, min_block_chars: int) -> DataFrame:
     frequent = F.filter("lines", lambda line: line["is_frequent_repeat"])
     return (
         pairs.select("document", aligned("later", "earlier").alias("places"))
-        .union(skeletons.select("document", let(frequent, lambda lines: _long_runs(lines, min_block_chars))))
+        .union(skeletons.select("document", let(frequent, _runs_with_text)))
         .select("document", F.explode_outer("places").alias("place"))
         .groupBy("document")
         .agg(F.collect_set("place").alias("places"))
@@ -133,15 +134,15 @@ def _aligned_places(later: dict[str, list], earlier: dict[str, list], min_block_
     return found
 
 
-def _long_runs(lines: Column, min_block_chars: int) -> Column:
-    """The places of those runs of consecutive lines that have enough characters."""
+def _runs_with_text(lines: Column) -> Column:
+    """The places of those runs of consecutive lines that are not all blank."""
     n_lines = F.size(lines)
     run_starts = F.filter(places(n_lines), lambda i: ~F.get(lines, i - 1)["place"].eqNullSafe(lines[i]["place"] - 1))
 
     def runs(starts: Column) -> Column:
         return F.transform(starts, lambda i, k: F.slice(lines, i + 1, F.coalesce(F.get(starts, k + 1), n_lines) - i))
 
-    def is_long(run: Column) -> Column:
-        return F.aggregate(run["n_chars"], F.lit(0), lambda total, n_chars: total + n_chars) >= min_block_chars
+    def has_text(run: Column) -> Column:
+        return F.array_max(run["n_chars"]) > 0
 
-    return F.flatten(F.filter(let(run_starts, runs), is_long))["place"]
+    return F.flatten(F.filter(let(run_starts, runs), has_text))["place"]

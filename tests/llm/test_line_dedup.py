@@ -64,7 +64,12 @@ def test_common_blocks_leave_the_later_documents(spark):
 def test_frequent_lines_and_large_groups_of_copies_need_no_rare_line(spark):
     pages = [["Menu", "Sign in", "Sign up now", f"page {n}", "Top", f"more {n}", A] for n in range(10)]
     found = deduplicated(spark, *pages, *[[B, "Ok", C]] * 10, max_rare_count=3)
-    assert found == [pages[0], *(page[3:6] for page in pages[1:]), [B, "Ok", C], *[[""]] * 9]
+    assert found == [pages[0], *([page[3], page[5]] for page in pages[1:]), [B, "Ok", C], *[[""]] * 9]
+
+
+def test_a_short_line_goes_once_it_is_frequent_and_blank_lines_stay(spark):
+    pages = [[f"a{n}", "Share", f"b{n}", "", f"c{n}", *["Yes."] * (n < 50)] for n in range(51)]
+    assert deduplicated(spark, *pages) == [pages[0], *([page[0], *page[2:]] for page in pages[1:])]
 
 
 def test_long_documents_align_across_sections_and_with_very_many_partners(spark):
