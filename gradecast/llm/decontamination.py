@@ -42,8 +42,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8
     """(doc_id, text_hash, item_id, n_shared, n_shingles, containment) for each item that a document contains.
 
     ``items`` has an item_id and a text. Words are lower-cased runs of letters and digits, and a shingle is ``width``
-    of them. A shorter text has its whole sequence as its one shingle, so an item such as 'Yes' condemns only documents
-    that say nothing else. Texts without words match nothing. Null ids are reported as they are, and repeated rows on
+    of them. A shorter item is one shingle, and is sought at its own width, so an item such as 'Yes' condemns every
+    document with that word. Texts without words match nothing. Null ids are reported as they are, and repeated rows on
     either side are reported once.
     """
     if not 0 < threshold <= 1:
@@ -52,12 +52,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8
     keyed_items = items.select("item_id", _words().alias("words")).withColumn("item", F.xxhash64("words"))
     keyed_docs = docs.select(*document_key(), "text")
     with working_tables(docs.sparkSession, "containment-search") as store:
-        item_shingles = store(_shingled(keyed_items, ["item"], width).distinct())
-        candidates = store(_candidates(keyed_docs, store(_sketches(item_shingles, share, store)), width))
+        item_shingles = store(_shingled(keyed_items, ["item"], [width]).distinct())
+        widths = _widths(item_shingles) or [width]
+        candidates = store(_candidates(keyed_docs, store(_sketches(item_shingles, share, store)), widths))
         likely, _ = sift(keyed_docs, candidates)
         suspects = likely.join(candidates, "text_hash", "left_semi")
         suspects = store(suspects.select(*DOCUMENT_KEY, _words().alias("words")))
-        held = _shingled(suspects.dropDuplicates(["text_hash"]), ["text_hash"], width)
+        held = _shingled(suspects.dropDuplicates(["text_hash"]), ["text_hash"], widths)
         verified = store(_verified(candidates.join(item_shingles, "item"), held, share))
         named = store(verified.join(store(keyed_items.select("item", "item_id").distinct()), "item"))
         matches = store(suspects.select(*DOCUMENT_KEY).distinct()).join(named, "text_hash")
@@ -76,12 +77,21 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
 
 
-def _shingled(rows: DataFrame, keep: list[str], width: int) -> DataFrame:
+def _widths(shingles: DataFrame) -> list[int]:
+    """The different numbers of words that the shingles have."""
+    return sorted(width for (width,) in shingles.select(F.size(F.split("shingle", " "))).distinct().collect())
+
+
+def _shingled(rows: DataFrame, keep: list[str], widths: list[int]) -> DataFrame:
     """One row per shingle of the array ``words``. Exploding places, not strings, keeps the loop in generated code."""
-    n_words = F.size("words")
+    n_words, width = F.size("words"), F.col("width")
     starts = F.when(n_words > 0, F.sequence(F.lit(0), F.greatest(n_words - width, F.lit(0))))
-    shingle = F.concat_ws(" ", *(F.get("words", F.col("place") + step) for step in range(width)))
-    return rows.select(*keep, "words", F.explode(starts).alias("place")).select(*keep, shingle.alias("shingle"))
+    parts = (F.when(width > step, F.get("words", F.col("place") + step)) for step in range(max(widths)))
+    return (
+        rows.select(*keep, "words", F.explode(F.lit(widths)).alias("width"))
+        .select(*keep, "words", "width", F.explode(starts).alias("place"))
+        .select(*keep, F.concat_ws(" ", *parts).alias("shingle"))
+    )
 
 
 def _sketches(item_shingles: DataFrame, share: Column, store: Store) -> DataFrame:
@@ -114,11 +124,11 @@ def _sketches(item_shingles: DataFrame, share: Column, store: Store) -> DataFram
     )
 
 
-def _candidates(keyed_docs: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
+def _candidates(keyed_docs: DataFrame, sketches: DataFrame, widths: list[int]) -> DataFrame:
     """(text_hash, item, n_shingles) where a text holds enough of an item's sketch."""
     index = F.broadcast(sketches) if sketches.count() <= MAX_BROADCAST_VALUES else sketches
     worded = keyed_docs.select("text_hash", _words().alias("words")).withColumn("n_words", F.size("words"))
-    probes = _shingled(worded, ["text_hash", "n_words"], width).withColumn("value", F.xxhash64("shingle"))
+    probes = _shingled(worded, ["text_hash", "n_words"], widths).withColumn("value", F.xxhash64("shingle"))
     return (
         probes.join(index, "value")
         .where(F.col("n_words") >= F.col("least_size"))

@@ -7,10 +7,12 @@ WITH texts AS (
     SELECT 'item', item_id, text FROM benchmark
 ), worded AS (
     SELECT side, id, md5(text) AS version, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE side = 'item' AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT side, id, version,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM worded WHERE len(words) > 0
+           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS shingle
+    FROM worded, widths WHERE side = 'document' OR width = least(len(words), 5)
 ), item_shingles AS (
     SELECT *, count(*) OVER (PARTITION BY id, version) AS n_shingles FROM shingles WHERE side = 'item'
 )

@@ -16,9 +16,9 @@ from gradecast.llm.reports_sql import CONTAMINATION
 from tests.llm.corpora import frame, prose, tally, words
 
 
-def shingles(text: str | None) -> set[tuple]:
+def shingles(text: str | None, width: int = 5) -> set[tuple]:
     found = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(found[i : i + 5]) for i in range(max(len(found) - 4, 1))} - {()}
+    return {tuple(found[i : i + width]) for i in range(max(len(found) - width + 1, 1))} - {()}
 
 
 @pytest.fixture(scope="module")
@@ -45,12 +45,13 @@ def docs(odd_rows, items) -> list[tuple]:
 
 
 def plain_matches(docs: list[tuple], items: list[tuple], threshold: float) -> list[tuple]:
-    sets = {text: shingles(text) for _, text in docs + items}
+    sets = {text: shingles(text) for _, text in items}
+    held = {text: set().union(*(shingles(text, width) for width in range(1, 6))) for _, text in docs}
     return [
-        ((doc_id, text), item_id, len(sets[text] & sets[item]), len(sets[item]))
+        ((doc_id, text), item_id, len(held[text] & sets[item]), len(sets[item]))
         for doc_id, text in set(docs)
         for item_id, item in set(items)
-        if len(sets[text] & sets[item]) >= Fraction(str(threshold)) * len(sets[item]) > 0
+        if len(held[text] & sets[item]) >= Fraction(str(threshold)) * len(sets[item]) > 0
     ]
 
 
@@ -69,6 +70,18 @@ def test_only_the_contaminated_rows_are_dropped(spark, docs, items):
     assert drop_contaminated(frame(spark, docs), frame(spark, [], "item_id")).count() == len(docs)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    items = [(1, "Quartz"), (2, "red fox"), (3, "a red fox"), (4, "saw a red fox")]
+    docs = [(1, f"{prose(30, 1)} Saw a RED fox."), (2, f"Quartz {prose(30, 2)}"), (3, "red fox"), (4, "fox red foxy")]
+    expected = Counter((*pair, 1, 1, 1.0) for pair in [(1, 2), (1, 3), (1, 4), (2, 1), (3, 2)])
+    assert tally(find_contamination(frame(spark, docs), frame(spark, items, "item_id")).drop("text_hash")) == expected
+    with duckdb.connect() as connection:
+        for table, key, rows in (("documents", "doc_id", docs), ("benchmark", "item_id", items)):
+            connection.execute(f"CREATE TABLE {table} ({key} BIGINT, text VARCHAR)")
+            connection.executemany(f"INSERT INTO {table} VALUES (?, ?)", rows)
+        assert Counter(connection.execute(CONTAMINATION).fetchall()) == expected
+
+
 def test_clean_documents_go_straight_from_the_scan_to_the_result(spark, sample_tables, capsys):
     drop_contaminated(*(read_corpus_table(spark, sample_tables.dir, t) for t in ("documents", "benchmark"))).explain()
     assert regex.search(r"Union\s+:- BroadcastHashJoin .*LeftAnti.*\s+:\s+:- FileScan", capsys.readouterr().out)
