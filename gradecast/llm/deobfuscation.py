@@ -43,6 +43,8 @@ LEET = {
 # What is put between letters, the soft hyphen and the zero-width characters included.
 SPACERS = " .-_*~'/\u00ad\u200b\u200c\u200d"
 _EDGE_PUNCTUATION = ".,;:!?\"'()[]…"
+_LEET_PUNCTUATION = [mark for mark in _EDGE_PUNCTUATION if mark in LEET]
+_PLAIN_PUNCTUATION = "".join(mark for mark in _EDGE_PUNCTUATION if mark not in LEET)
 
 _LEET_COST = 1.0
 _SPACER_COST = 1.0
@@ -50,6 +52,8 @@ _BREAK_COST = 2.5
 _STRAY_COST = 5.0
 _DOUBLING_COST = 5.0
 _STRETCH_COST = 0.1
+# The character model knows no numbers. Keeping one costs its rarity among words, and a choice of one in ten per place.
+_KEEP_COST, _KEPT_CHARACTER_COST = 5.0, 2.3
 _BEAM = 15.0
 _CACHED_UNITS = 400_000
 
@@ -105,8 +109,8 @@ class Decoder:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The readings of each text's units, joined by blanks. Plain words, the great majority, bypass the cache."""
         split = pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.string())))
-        words, text_offsets = pc.utf8_trim(split.flatten(), _EDGE_PUNCTUATION), split.offsets.to_numpy()
-        cuts = _unit_offsets(pc.utf8_length(words).to_numpy() == 1, text_offsets)
+        (words, is_single), text_offsets = _trimmed(split.flatten()), split.offsets.to_numpy()
+        cuts = _unit_offsets(is_single, text_offsets)
         units = pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").dictionary_encode()
         in_doubt = pa.array(~_are_plain(units.dictionary))
         decoded = self._readings(units.dictionary.filter(in_doubt))
@@ -114,8 +118,9 @@ class Decoder:
         return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets), readings), " ")
 
     def decode(self, unit: str) -> str:
-        """The cheapest reading. A plain word has only one, and a unit without any letter is left as it is."""
-        if (unit.isalpha() and not _DOUBLED.search(unit)) or not any(map(str.isalpha, unit)):
+        """The cheapest reading. A plain word has only one, and a unit without any letter may also stay as written."""
+        has_letter = any(map(str.isalpha, unit))
+        if (unit.isalpha() and not _DOUBLED.search(unit)) or (not has_letter and LEET.keys().isdisjoint(unit)):
             return unit
         costs = self._costs
         paths: dict[int, tuple[float, tuple | None]] = {_BREAK: (0.0, None)}
@@ -129,7 +134,10 @@ class Decoder:
                     if following not in reached or total < reached[following][0]:
                         reached[following] = total, (output, path)
             paths = reached if len(reached) < 8 else _within_beam(reached)
-        outputs, path = [], paths[_BREAK][1]
+        outputs, (cost, path) = [], paths[_BREAK]
+        written = unit.lstrip(_EDGE_PUNCTUATION)
+        if not has_letter and _KEEP_COST + _KEPT_CHARACTER_COST * len(written) <= cost:
+            return written
         while path:
             output, path = path
             outputs.append(output)
@@ -137,13 +145,21 @@ class Decoder:
 
 
 def lattice(unit: str) -> Iterator[list[Arc]]:
-    """For each character, and then for the end, the (output, symbol, channel cost) of each thing it may stand for."""
-    for character, run in groupby(unit):
+    """For each character, and then for the end, the (output, symbol, channel cost) of each thing it may stand for.
+
+    Leading punctuation goes at no cost unless it is read as a letter. A unit without letters is a disguised word only
+    if its digits and symbols spell one, so they are not taken for breaks or strays there.
+    """
+    body, has_letter = unit.lstrip(_EDGE_PUNCTUATION), any(map(str.isalpha, unit))
+    for mark in unit.removesuffix(body):
+        yield [*_leet_arcs(mark), ("", None, 0.0)]
+    for character, run in groupby(body):
         if character.isalpha():
             arcs = [(character, _symbol(character), 0.0)]
         else:
-            arcs = [(letter, _symbol(letter), _LEET_COST) for letter in LEET.get(character, "")]
-            arcs += [(" ", _BREAK, _BREAK_COST), ("", None, _SPACER_COST if character in SPACERS else _STRAY_COST)]
+            arcs = _leet_arcs(character)
+            if has_letter or not arcs or character in _EDGE_PUNCTUATION:
+                arcs += [(" ", _BREAK, _BREAK_COST), ("", None, _SPACER_COST if character in SPACERS else _STRAY_COST)]
         yield arcs
         if repeats := len(list(run)) - 1:
             # No word has a letter three times in a row, so a longer run reads as a run of three does.
@@ -151,6 +167,10 @@ def lattice(unit: str) -> Iterator[list[Arc]]:
     yield [("", _BREAK, 0.0)]
 
 
+def _leet_arcs(character: str) -> list[Arc]:
+    return [(letter, _symbol(letter), _LEET_COST) for letter in LEET.get(character, "")]
+
+
 def _symbol(letter: str) -> int:
     return ord(letter) & 31 if letter.isascii() else _N_SYMBOLS - 1
 
@@ -160,6 +180,21 @@ def _within_beam(paths: dict[int, tuple]) -> dict[int, tuple]:
     return {context: path for context, path in paths.items() if path[0] <= limit}
 
 
+def _trimmed(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words without the punctuation around them, and which are single characters.
+
+    A mark that may stand for a letter stays if it leads a word or stands alone, for the decoder to judge.
+    """
+    bare, opened = pc.utf8_trim(words, _EDGE_PUNCTUATION), pc.utf8_ltrim(words, _PLAIN_PUNCTUATION)
+    is_single = pc.utf8_length(bare).to_numpy() == 1
+    is_led = np.any([pc.starts_with(opened, mark).to_numpy(zero_copy_only=False) for mark in _LEET_PUNCTUATION], axis=0)
+    led = pc.utf8_rtrim(opened.filter(is_led), _PLAIN_PUNCTUATION)
+    is_alone = pc.utf8_length(led).to_numpy() == 1
+    is_single[is_led] |= is_alone
+    kept = pc.if_else(is_alone, led, pc.utf8_rtrim(led, _EDGE_PUNCTUATION))
+    return pc.replace_with_mask(bare, is_led, kept), is_single
+
+
 def _are_plain(units: pa.Array) -> np.ndarray:
     """Which units are letters alone, none of them twice in a row."""
     characters = np.frombuffer(flat_bytes(units)[0].tobytes().decode().encode("utf-32-le"), np.uint32)

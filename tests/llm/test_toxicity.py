@@ -50,6 +50,22 @@ def test_disguises_are_undone_and_ordinary_words_stay(spark, model):
     assert dict(restored.select("text", "restored_text").collect()) == expected
 
 
+def test_words_without_letters_or_led_by_a_mark_are_restored_while_numbers_and_brackets_are_not(spark):
+    corpus = frame(spark, [(n, f"{prose(20, n)} ass idiot clown loser") for n in range(200)])
+    expected = {
+        "@$$ 455, (455)": "ass ass ass",
+        "4 5 5": "ass",
+        '!diot "(lown!"': "idiot clown",
+        "! d ! o t": "idiot",
+        "(loser) !clown (!diot)": "loser clown idiot",
+        "(l o s e r)": "loser",
+        "2031 (1987) 3.14 $25 100% ---": "2031 1987 3.14 $25 100% ---",
+        "!": "",
+    }
+    restored = Decoder(fit_character_model(corpus)).restore(pa.array(list(expected)))
+    assert restored.to_pylist() == list(expected.values())
+
+
 @pytest.mark.parametrize("unit", ["1d10t", "k4l0-m1", "l00s3r", "b!b!", "m.1.é", "gooood"])
 def test_viterbi_finds_the_cheapest_path_of_the_lattice(model, unit):
     costs = model.character_model.reshape([28] * 4)
